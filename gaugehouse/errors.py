@@ -21,6 +21,10 @@ class ConcurrentWrite(GaugehouseError):
     """Another writer committed to a table first."""
 
 
+class DataTestFailed(GaugehouseError):
+    """Stored data breaks a rule that its users rely on."""
+
+
 class StageFailed(GaugehouseError):
     """A stage of a multi-stage job failed; the stages after it did not run."""
 

@@ -33,6 +33,13 @@ def current_members(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNull())
 
 
+def hard_deletes(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions that were closed by absence, with the date their key ``returned_on``."""
+    returned_on = F.lead("valid_from").over(Window.partitionBy(dimension.key).orderBy("valid_from"))
+    followed = history.withColumn("returned_on", returned_on)
+    return followed.where(~F.col("valid_to").eqNullSafe(F.col("returned_on")))
+
+
 def rewind(history: DataFrame, day: date) -> DataFrame:
     """The history as it stood before the list of ``day`` was applied."""
     closed_earlier = F.when(F.col("valid_to") < day, F.col("valid_to"))

@@ -1,26 +1,36 @@
-"""The staging, dimension and roll-up models as queries over a folder of input tables."""
+"""The staging, dimension and roll-up models as queries over a folder of input tables.
+
+Intermediate steps have queries too, so that a surprising figure can be traced to its cause.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import clock
 from gaugehouse.operators import daily, dimensions, history, staging
+from gaugehouse.operators.compass import translate_directions
 from gaugehouse.operators.ids import consecutive_ids
-from gaugehouse.operators.incremental import load_decisions
-from gaugehouse.schemas import READING_KEY
+from gaugehouse.operators.incremental import load_decisions, marks_before
+from gaugehouse.schemas import DIRECTIONS, MEASURES, READING_KEY, STATION, STATION_DAY
 from gaugehouse.sources.dataset import read_input
 
 
-def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw reading with real types; bad cells become null and the row stays."""
+def numeric_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's eight measures as numbers; bad cells become null and the row stays."""
     readings = read_input(spark, data_dir, "raw_readings")
-    return staging.typed_readings(readings, read_input(spark, data_dir, "directions"))
+    return staging.safe_cast(readings.select(*READING_KEY, *MEASURES))
 
 
-def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily mean readings and prevailing winds, from all raw readings."""
+def english_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's two wind directions as English compass points."""
+    winds = read_input(spark, data_dir, "raw_readings").select(*READING_KEY, *DIRECTIONS)
+    return translate_directions(winds, DIRECTIONS, read_input(spark, data_dir, "directions"))
+
+
+def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with an instant, numeric measures and English wind directions."""
     readings = read_input(spark, data_dir, "raw_readings")
-    return daily.daily_summary(readings, read_input(spark, data_dir, "directions"))
+    return staging.typed_readings(readings, read_input(spark, data_dir, "directions"))
 
 
 def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +38,32 @@ def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_means(read_input(spark, data_dir, "raw_readings"))
 
 
+def direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each raw label occurs in both direction columns of each station-day."""
+    return daily.direction_counts(read_input(spark, data_dir, "raw_readings"))
+
+
+def dominant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-day's most frequent raw labels, which explain a null prevailing wind."""
+    return daily.dominant_categories(direction_counts(spark, data_dir), STATION_DAY, DIRECTIONS)
+
+
+def station_label_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's raw direction labels, ranked by frequency over its whole record."""
+    readings = staging.without_nulls(read_input(spark, data_dir, "raw_readings"), STATION)
+    return daily.frequency_rank(daily.category_counts(readings, STATION, DIRECTIONS), STATION)
+
+
 def daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily prevailing direction of the mean wind and of the peak wind."""
-    counts = daily.direction_counts(read_input(spark, data_dir, "raw_readings"))
-    return daily.prevailing_winds(counts, read_input(spark, data_dir, "directions"))
+    directions = read_input(spark, data_dir, "directions")
+    return daily.prevailing_winds(direction_counts(spark, data_dir), directions)
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily mean readings and prevailing winds, from all raw readings."""
+    readings = read_input(spark, data_dir, "raw_readings")
+    return daily.daily_summary(readings, read_input(spark, data_dir, "directions"))
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str, last_id: int = 1000) -> DataFrame:
@@ -41,10 +73,9 @@ def surrogate_ids(spark: SparkSession, data_dir: str, last_id: int = 1000) -> Da
     return consecutive_ids(readings, load_order, last_id)
 
 
-def load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run request's business date and file name, and whether its day is already loaded."""
-    requests = read_input(spark, data_dir, "run_requests")
-    return load_decisions(requests, read_input(spark, data_dir, "raw_readings"))
+def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each load, the high-water mark that it met: the latest day of all earlier loads."""
+    return marks_before(read_input(spark, data_dir, "raw_readings"))
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +91,22 @@ def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run request's business date and file name, and whether its day is already loaded."""
+    requests = read_input(spark, data_dir, "run_requests")
+    return load_decisions(requests, read_input(spark, data_dir, "raw_readings"))
+
+
+def real_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all station lists, without those of null and excluded codes."""
+    return dimensions.real_stations(read_input(spark, data_dir, "raw_cities"))
+
+
+def clean_station_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All station lists as staged: without excluded codes and without repeated rows."""
+    return dimensions.clean_stations(read_input(spark, data_dir, "raw_cities"))
+
+
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest station list, cleaned and with English names."""
     stations = dimensions.latest_list(read_input(spark, data_dir, "raw_cities"))
@@ -68,5 +115,11 @@ def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in use, each with the date since which its present version has held."""
-    lists = dimensions.real_stations(read_input(spark, data_dir, "raw_cities"))
-    return history.current_members(history.replay_lists(lists, history.STATIONS)).drop("valid_to")
+    versions = history.replay_lists(real_station_rows(spark, data_dir), history.STATIONS)
+    return history.current_members(versions).drop("valid_to")
+
+
+def delisted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station versions that ended because the code left the list, and when it came back."""
+    versions = history.replay_lists(real_station_rows(spark, data_dir), history.STATIONS)
+    return history.hard_deletes(versions, history.STATIONS)

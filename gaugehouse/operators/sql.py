@@ -1,6 +1,7 @@
 """DuckDB statements of what the staging, dimension and roll-up queries return."""
 
 from gaugehouse.functions.sql import (
+    HAS_KEY,
     INSTANT,
     IS_SLOT,
     KEY,
@@ -13,15 +14,48 @@ from gaugehouse.functions.sql import (
 )
 from gaugehouse.schemas import MEASURES
 
-TYPED_READINGS_SQL = f"""
-SELECT {KEY}, CASE WHEN {IS_SLOT} THEN {INSTANT} END AS observed_at,
-       {", ".join(f"{number(name, 'DOUBLE')} AS {name}" for name in MEASURES)},
+_NUMBERS = ", ".join(f"{number(name, 'DOUBLE')} AS {name}" for name in MEASURES)
+
+_ENGLISH_DIRECTIONS = """
        mean_wind.direction_en AS wind_direction_avg, peak_wind.direction_en AS wind_direction_max
 FROM raw_readings
 LEFT JOIN directions AS mean_wind ON mean_wind.direction_ja = raw_readings.wind_direction_avg
 LEFT JOIN directions AS peak_wind ON peak_wind.direction_ja = raw_readings.wind_direction_max
 """
 
+NUMERIC_READINGS_SQL = f"SELECT {KEY}, obs_time, {_NUMBERS} FROM raw_readings"
+ENGLISH_DIRECTIONS_SQL = f"SELECT {KEY}, obs_time, {_ENGLISH_DIRECTIONS}"
+
+TYPED_READINGS_SQL = f"""
+SELECT {KEY}, CASE WHEN {IS_SLOT} THEN {INSTANT} END AS observed_at, {_NUMBERS},
+{_ENGLISH_DIRECTIONS}
+"""
+
+_LABELS = """raw_readings UNPIVOT INCLUDE NULLS (
+    label FOR column_name IN (wind_direction_avg, wind_direction_max))"""
+
+DIRECTION_COUNTS_SQL = f"""
+SELECT {KEY}, column_name, label, count(*) AS readings FROM {_LABELS} WHERE {HAS_KEY} GROUP BY ALL
+"""
+
+DOMINANT_LABELS_SQL = f"""
+SELECT {KEY},
+       first(label ORDER BY readings DESC, label NULLS LAST)
+           FILTER (column_name = 'wind_direction_avg') AS wind_direction_avg,
+       first(label ORDER BY readings DESC, label NULLS LAST)
+           FILTER (column_name = 'wind_direction_max') AS wind_direction_max
+FROM ({DIRECTION_COUNTS_SQL}) GROUP BY {KEY}
+"""
+
+STATION_LABEL_RANKS_SQL = f"""
+SELECT province_code, city_code, column_name, label, count(*) AS readings,
+       row_number() OVER (
+           PARTITION BY province_code, city_code, column_name
+           ORDER BY count(*) DESC, label NULLS LAST)::INT AS frequency_rank
+FROM {_LABELS} WHERE province_code IS NOT NULL AND city_code IS NOT NULL
+GROUP BY province_code, city_code, column_name, label
+"""
+
 DAILY_SUMMARY_SQL = daily_summary()
 DAILY_MEANS_SQL = daily_means()
 DAILY_WIND_SQL = daily_winds()
@@ -50,6 +84,12 @@ FROM (
 )
 """
 
+LOAD_MARKS_SQL = """
+SELECT loaded_at, max(max(input_date)) OVER (
+           ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+FROM raw_readings GROUP BY loaded_at
+"""
+
 LOAD_LABELS_SQL = """
 SELECT loaded_at, loaded_at::DATE - 1 AS business_date,
        strftime(business_date, '%Y/%m/%d') AS execution_date,
@@ -57,6 +97,9 @@ SELECT loaded_at, loaded_at::DATE - 1 AS business_date,
 FROM (SELECT loaded_at, max(input_date) AS newest_date FROM raw_readings GROUP BY loaded_at)
 """
 
+REAL_STATION_ROWS_SQL = f"SELECT * FROM {STATION_LISTS}"
+CLEAN_STATION_LISTS_SQL = f"SELECT DISTINCT * FROM {STATION_LISTS}"
+
 STATION_DIMENSION_SQL = f"""
 SELECT city_code, listed.city_name, city_names.city_name AS city_en, province_code, url
 FROM (
@@ -68,3 +111,14 @@ FROM (
 CURRENT_STATIONS_SQL = f"""
 SELECT * EXCLUDE (valid_to) FROM ({STATION_HISTORY}) WHERE valid_to IS NULL
 """
+
+DELISTED_STATIONS_SQL = f"""
+WITH versions AS ({STATION_HISTORY})
+SELECT *, (
+    SELECT min(later.valid_from) FROM versions AS later
+    WHERE later.city_code = ended.city_code AND later.valid_from > ended.valid_from
+) AS returned_on
+FROM versions AS ended
+ANTI JOIN raw_cities ON raw_cities.city_code = ended.city_code AND list_date = valid_to
+WHERE valid_to IS NOT NULL
+"""

@@ -6,15 +6,17 @@ late for a stored day are therefore left out until that day is backfilled.
 
 import logging
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gaugehouse.errors import DataTestFailed
 from gaugehouse.operators.daily import daily_summary
 from gaugehouse.operators.incremental import newer_than
-from gaugehouse.quality.checks import not_null_check
+from gaugehouse.quality.checks import not_null_check, source_freshness
 from gaugehouse.runtime import concurrently
+from gaugehouse.schemas import STATION
 from gaugehouse.sources.table import Day, Table
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -81,10 +83,34 @@ def report_null_codes(warehouse: Warehouse, changed: Collection[Day] = ()) -> No
     rechecked = F.coalesce(F.col("input_date").isin(*days - {None}), F.lit(None in days))
     fresh = not_null_check(fact.read(days), by=["input_date"])
     progress = {_CHECKED_THROUGH: (fact.latest_day() or date.min).isoformat()}
-    report.overwrite(report.read().where(~rechecked).unionByName(fresh), progress)
-    for column, failures in report.read().groupBy("column_name").sum("failures").collect():
+    totals = Observation()
+    sums = (
+        F.sum(F.when(F.col("column_name") == code, F.col("failures"))).alias(code)
+        for code in STATION
+    )
+    updated = report.read().where(~rechecked).unionByName(fresh)
+    report.overwrite(updated.observe(totals, *sums), progress)
+    for code, failures in totals.get.items():
         if failures:
-            log.warning("the detail fact has %d rows with a null %s", failures, column)
+            log.warning("the detail fact has %d rows with a null %s", failures, code)
+
+
+def run_data_tests(warehouse: Warehouse, now: datetime) -> None:
+    """Raise ``DataTestFailed`` if the detail fact has null codes or the raw table is stale."""
+    problems = [
+        f"{test.failures} of {test.checked_rows} detail rows have a null {test.column_name}"
+        for test in not_null_check(warehouse.read("warehouse.detail_fact")).collect()
+        if not test.passed
+    ]
+    newest = stored_readings(warehouse, [warehouse.table("raw.readings").latest_day()])
+    source = source_freshness(newest, now).where(F.col("grain") == "source").first()
+    age = f"the newest readings are from {source.newest_date or 'no day at all'}"
+    if source.status == "warn":
+        log.warning("%s", age)
+    elif source.status == "error":
+        problems.append(age)
+    if problems:
+        raise DataTestFailed("; ".join(problems))
 
 
 def rows_by_day(warehouse: Warehouse) -> DataFrame:

@@ -4,13 +4,14 @@ They replay a stretch of the archive, by default the nights around the start of
 maintain a lasting warehouse, call the jobs themselves or use the command line.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.errors import StageFailed
+from gaugehouse.errors import SchemaChanged, StageFailed
 from gaugehouse.forecast.features import training_window
 from gaugehouse.functions.clock import instant
 from gaugehouse.operators.daily import daily_temperatures, station_day_rows
@@ -21,9 +22,12 @@ from gaugehouse.plans.nightly import run_night
 from gaugehouse.runtime import concurrently, pin, scratch_path
 from gaugehouse.schemas import READING_COLUMNS, STATION_DAY
 from gaugehouse.sources.dataset import read_as_delivered, read_input, read_texts
+from gaugehouse.sources.landed_files import header_changes
 from gaugehouse.sources.pages import extract_provinces
 from gaugehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FIRST_OF_MARCH = datetime(2024, 3, 1)
 
 
@@ -82,6 +86,16 @@ def landed_files_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("raw.readings").select("file_id", *READING_COLUMNS)
 
 
+def schema_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a load that checks headers, and show how each file's columns differ from the fact's."""
+    files = read_input(spark, data_dir, "landed_files")
+    try:
+        ingest.load_landed_files(Warehouse.scratch(spark), files, check_headers=True)
+    except SchemaChanged as refusal:
+        log.warning("nothing was appended: %s", refusal)
+    return header_changes(files)
+
+
 def detail_fact_job(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_OF_MARCH
 ) -> DataFrame:

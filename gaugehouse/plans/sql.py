@@ -19,7 +19,7 @@ from gaugehouse.functions.sql import (
     mean,
     number,
 )
-from gaugehouse.schemas import CELLS
+from gaugehouse.schemas import CELLS, READING_COLUMNS
 from gaugehouse.sources.sql import PAGE_READINGS_SQL, READING_PAGES, SOUND_RECORDS, map_links
 
 _PROVINCE_LINKS = f"(SELECT *, label AS province_name FROM {map_links('index_pages')})"
@@ -101,6 +101,24 @@ INGESTED_ROWS_SQL = _ingested(STATIONS_IN_USE)
 
 LOADED_FILES_SQL = f"FROM {SOUND_RECORDS}"
 
+HEADER_CHANGES_SQL = rf"""
+SELECT file_id, added, missing, added = '' AND missing = '' AS passes
+FROM (
+    SELECT file_id,
+        coalesce(array_to_string(list_sort(list_distinct(
+            [name FOR name IN names IF name <> '' AND name NOT IN expected])), ','), '') AS added,
+        coalesce(array_to_string(list_sort(
+            [name FOR name IN expected IF name NOT IN names]), ','), '') AS missing
+    FROM (
+        SELECT file_id, {READING_COLUMNS} AS expected, [
+            lower(trim(name, ' ')) FOR name IN string_split(
+                string_split_regex(ltrim(coalesce(content, ''), chr(65279)), '\r?\n')[1], ',')
+        ] AS names
+        FROM landed_files
+    )
+)
+"""
+
 DETAIL_FACT_ROWS_SQL = f"""
 {_admitted("2024-03-01")}
 UNION ALL FROM raw_readings WHERE loaded_at < '2024-03-01' AND input_date IS NULL

@@ -4,7 +4,7 @@ Files are ``(file_id, file_name, landed_at, content)``: a header line, then one
 A file is judged as a whole by the task that reads it, so refusing it takes no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.errors import SchemaChanged
@@ -21,6 +21,17 @@ _SKIPPED, _GOOD, _BAD_DATE, _BAD_WIDTH = range(4)
 _VERDICTS = ["empty", "sound", "refused", "refused"]
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.csv`` files of a folder as landed files, each landed when it was last modified."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("content").cast("string"),
+    )
+
+
 def sound_files(files: DataFrame) -> DataFrame:
     """The files that have records, all of the right width and with a real date or none."""
     return files.where(F.array_max(_line_states()) == _GOOD)

@@ -66,11 +66,3 @@ def dated_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed file, whether it would be refused or doubled, and why."""
     return landed_files.audit_files(read_texts(spark, data_dir, "landed_files"))
-
-
-def schema_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every landed file, how its columns differ from those of the fact table.
-
-    ``plans.ingest.load_landed_files(..., check_headers=True)`` fails a load on these findings.
-    """
-    return landed_files.header_changes(read_input(spark, data_dir, "landed_files"))

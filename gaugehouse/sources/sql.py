@@ -160,21 +160,3 @@ SELECT file_id, file_name, records, bad_width, bad_dates, first_bad_line,
            PARTITION BY file_name, content ORDER BY landed_at, file_id) > 1 AS is_repeat
 FROM landed_files JOIN counted USING (file_id)
 """
-
-HEADER_CHANGES_SQL = rf"""
-SELECT file_id, added, missing, added = '' AND missing = '' AS passes
-FROM (
-    SELECT file_id,
-        coalesce(array_to_string(list_sort(list_distinct(
-            [name FOR name IN names IF name <> '' AND name NOT IN expected])), ','), '') AS added,
-        coalesce(array_to_string(list_sort(
-            [name FOR name IN expected IF name NOT IN names]), ','), '') AS missing
-    FROM (
-        SELECT file_id, {READING_COLUMNS} AS expected, [
-            lower(trim(name, ' ')) FOR name IN string_split(
-                string_split_regex(ltrim(coalesce(content, ''), chr(65279)), '\r?\n')[1], ',')
-        ] AS names
-        FROM landed_files
-    )
-)
-"""
