@@ -61,7 +61,8 @@ def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings(
     inputs = _inputs(training.target)
     derive = _select(", ".join(f"{formula} AS x_{name}" for name, formula in inputs.items()))
     assemble = VectorAssembler(inputCols=[f"x_{name}" for name in inputs], outputCol="features")
-    in_range = f"least(greatest(running_mean + change / 100, {training.least!r}D), {training.greatest!r}D)"
+    low, high = f"{training.least!r}D", f"{training.greatest!r}D"
+    finish = _select(f"least(greatest(running_mean + change / 100, {low}), {high}) AS forecast")
 
     # Bagging goes by a row's position, so rows are laid out by the window alone. Whole-number
     # labels add up alike in any order. Together these make the forest reproducible.
@@ -81,12 +82,16 @@ def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=5,
+            # Many stations lack most instruments, so a random few inputs are often all absent.
+            featureSubsetStrategy="all",
             seed=settings.seed,
         ).fit(assemble.transform(derive.transform(examples)))
-    return PipelineModel([derive, assemble, forest, _select(f"{in_range} AS forecast")])
+    return PipelineModel([derive, assemble, forest, finish])
 
 
-def predict(model: PipelineModel, rows: DataFrame, as_of: date, target: str = "temperature_c") -> DataFrame:
+def predict(
+    model: PipelineModel, rows: DataFrame, as_of: date, target: str = "temperature_c"
+) -> DataFrame:
     """Forecast the three days after ``as_of`` from that day's ``feature_rows``.
 
     Gives ``as_of``, the station-day forecast, the target's ``latest`` value and the ``forecast``.
@@ -100,7 +105,9 @@ def predict(model: PipelineModel, rows: DataFrame, as_of: date, target: str = "t
     )
 
 
-def fit_and_predict(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def fit_and_predict(
+    training: TrainingSet, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Learn from a window and forecast from its last day."""
     return predict(fit_forest(training, settings), training.rows, training.as_of, training.target)
 

@@ -1,4 +1,4 @@
-"""Reading numbers out of scraped text cells."""
+"""Scraped text cells: the numbers in them, and whether they differ."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,5 +18,13 @@ def number(cell: str) -> Column:
     return F.when(is_numeric(cell), F.col(cell).cast("double"))
 
 
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash by which rows of one key can be told apart without shuffling their text.
+
+    The hash passes over nulls, so it is also told which of the columns are null.
+    """
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))

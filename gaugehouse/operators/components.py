@@ -38,7 +38,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
         for end in ("node", "other")
     ]
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("offer"))
+    offers = edges.select(
+        F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("offer")
+    )
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 

@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.cells import fingerprint
 from gaugehouse.operators.incremental import distinct_days
-from gaugehouse.runtime import small_frame
+from gaugehouse.runtime import broadcast_if_small, small_frame
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,9 @@ def rewind(history: DataFrame, day: date) -> DataFrame:
 def conflicting_rows(lists: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct rows, with their ``row_count``, of the keys that differ within a list."""
     member = ["list_date", dimension.key]
-    variants = lists.groupBy(*member, *dimension.tracked).agg(F.count("*").alias("row_count"))
-    conflicts = variants.groupBy(member).count().where(F.col("count") > 1)
-    return variants.join(conflicts, member, "left_semi")
+    conflicts = lists.groupBy(member).agg(_conflicted(dimension)).where("conflicted")
+    rows = lists.join(broadcast_if_small(conflicts), member, "left_semi")
+    return rows.groupBy(*member, *dimension.tracked).agg(F.count("*").alias("row_count"))
 
 
 def apply_snapshot(
@@ -68,32 +69,28 @@ def apply_snapshot(
     """
     key = dimension.key
     carried = [name for name in snapshot.columns if name not in (key, *dimension.tracked)]
-    listed = _members(snapshot, dimension, carried=carried).select(
-        key, "conflicted", F.struct(*dimension.tracked, *carried).alias("listed")
-    )
-    stored = current_members(history).select(key, F.struct("*").alias("stored"))
+    listed = _members(snapshot, dimension, carried=carried).withColumn("valid_from", F.lit(as_of))
+    old_key, new_key = F.col(f"old.{key}"), F.col(f"new.{key}")
+    stored = current_members(history).alias("old")
+    pairs = stored.join(listed.alias("new"), old_key == new_key, "full")
 
     def tracked(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in dimension.tracked))
-
-    def version(side: str, values: dict[str, Column]) -> Column:
-        fields = (values.get(name, F.col(f"{side}.{name}")).alias(name) for name in history.columns)
-        return F.struct(*fields)
-
-    is_stored, is_listed = F.col("stored").isNotNull(), F.col("listed").isNotNull()
-    differs = ~is_stored | (tracked("stored") != tracked("listed"))
-    opens = is_listed & ~F.col("conflicted") & differs
-    closes = opens | (~is_listed & close_absent)
-    unset = {
-        column.name: F.lit(None).cast(column.dataType)
-        for column in history.schema
-        if column.name not in snapshot.columns
-    }
-    old = version("stored", {"valid_to": F.when(closes, as_of)})
-    new = version("listed", {**unset, key: F.col(key), "valid_from": F.lit(as_of)})
-    versions = F.array_compact(F.array(F.when(is_stored, old), F.when(opens, new)))
-    touched = stored.join(listed, key, "full").select(F.inline(versions))
-    return _closed(history).unionByName(touched)
+        return F.struct(*(f"{side}.{name}" for name in (key, *dimension.tracked)))
+
+    opens = new_key.isNotNull() & ~F.col("conflicted") & (tracked("old") != tracked("new"))
+    closes = opens | (new_key.isNull() & close_absent)
+    is_new = F.col("is_new")
+
+    def value(name: str) -> Column:
+        old = F.when(closes, as_of) if name == "valid_to" else F.col(f"old.{name}")
+        new = F.col(f"new.{name}") if name in listed.columns else None
+        return F.when(is_new, new).otherwise(old).alias(name)
+
+    # Each pair gives its old version if it has one, and a new version if it opens one.
+    versions = pairs.withColumn("is_new", F.explode(F.lit([False, True]))).where(
+        F.when(is_new, opens).otherwise(old_key.isNotNull())
+    )
+    return _closed(history).union(versions.select(*map(value, history.columns)))
 
 
 def replay_lists(
@@ -152,15 +149,12 @@ def _members(
     rows: DataFrame, dimension: Dimension, by: Sequence[str] = (), carried: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key, saying whether its rows are ``conflicted``. Null keys are no members."""
-    values = F.struct(*dimension.tracked)
-    extremes = (
-        rows.where(F.col(dimension.key).isNotNull())
-        .groupBy(*by, dimension.key)
-        .agg(
-            F.min(values).alias("least"),
-            F.max(values).alias("greatest"),
-            *(F.min(name).alias(name) for name in carried),
-        )
-    )
-    conflicted = (F.col("least") != F.col("greatest")).alias("conflicted")
-    return extremes.select(*by, dimension.key, "least.*", *carried, conflicted)
+    values = (F.min(name).alias(name) for name in (*dimension.tracked, *carried))
+    keyed = rows.where(F.col(dimension.key).isNotNull())
+    return keyed.groupBy(dimension.key, *by).agg(*values, _conflicted(dimension))
+
+
+def _conflicted(dimension: Dimension) -> Column:
+    """Aggregate: whether the rows differ in a tracked column."""
+    values = fingerprint(*dimension.tracked)
+    return (F.min(values) != F.max(values)).alias("conflicted")

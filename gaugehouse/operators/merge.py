@@ -41,6 +41,8 @@ def upsert(
     table: Table, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str | Column]
 ) -> set[Day]:
     """Merge so that each key keeps its row of the highest precedence. Repeating it is harmless."""
-    return merge_into(
-        table, batch, lambda stored, new: greatest_per_key(stored.unionByName(new), keys, precedence)
-    )
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return greatest_per_key(stored.unionByName(new), keys, precedence)
+
+    return merge_into(table, batch, combine)

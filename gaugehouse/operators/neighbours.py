@@ -12,6 +12,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLES_PER_CELL = 16
 DEEPEST_CUT = 16
+CELLS_PER_TASK = 16
 # Radii are widened by this much, so that rounding cannot hide a neighbour on the boundary.
 _MARGIN = 1e-9
 _DISTANCES_AT_ONCE = 4_000_000
 
+_Batches = Iterator[pd.DataFrame]
+
 
 def nearest_neighbours(
     points: DataFrame, keys: Sequence[str], vector: str, k: int, cell_size: int = 256
@@ -74,52 +78,68 @@ def _search(sites: DataFrame, wanted: int, cell_size: int) -> DataFrame:
     def cell_of(vectors: pd.Series) -> pd.Series:
         return pd.Series(grid.locate(np.stack(vectors)))
 
-    def plan_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for ids, flat in zip(batch["sites"], batch["vectors"]):
-                vectors = flat.reshape(len(ids), -1)
-                radii = np.full(len(ids), np.inf)
-                if len(ids) >= wanted:
-                    radii = _nearest(vectors, vectors, wanted)[1].max(axis=1) * (1 + _MARGIN) + _MARGIN
-                visits = [
-                    (cell, ids[who], vectors[who].ravel(), radii[who])
-                    for cell, who in grid.within_reach(vectors, radii)
-                ]
-                yield pd.DataFrame(visits, columns=["cell", "visitors", "origins", "radii"])
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            finds = []
-            for visit in batch.itertuples():
-                origins = visit.origins.reshape(len(visit.visitors), -1)
-                residents = visit.vectors.reshape(len(visit.sites), -1)
-                places, distances = _nearest(origins, residents, wanted)
-                who, rank = np.nonzero(distances <= visit.radii[:, None])
-                finds.append((visit.visitors[who], visit.sites[places[who, rank]], distances[who, rank]))
-            columns = map(np.concatenate, zip(*finds))
-            yield pd.DataFrame(dict(zip(["site", "found", "distance"], columns)))
-
-    cells = (
-        sites.groupBy(cell_of("vector").alias("cell"))
-        .agg(F.collect_list(F.struct("site", "vector")).alias("residents"))
-        .select("cell", F.col("residents.site").alias("sites"), F.flatten("residents.vector").alias("vectors"))
+    residents = F.collect_list(F.struct("site", "vector"))
+    cells = sites.groupBy(cell_of("vector").alias("cell")).agg(
+        residents["site"].alias("sites"), F.flatten(residents["vector"]).alias("vectors")
     )
-    cells = pin(cells)
+    # A cell is few bytes but much work, so tasks are sized by cells and not by Spark's estimate.
+    tasks = math.ceil(len(grid.cuts) / CELLS_PER_TASK)
+    cells = pin(cells).repartition(tasks, "cell")
     visits = cells.mapInPandas(
-        plan_visits, "cell long, visitors array<long>, origins array<double>, radii array<double>"
+        partial(_plan_visits, grid, wanted),
+        "cell long, visitors array<long>, origins array<double>, radii array<double>",
+    )
+    return (
+        visits.repartition(tasks, "cell")
+        .join(cells, "cell")
+        .mapInPandas(partial(_compare, wanted), "site long, found long, distance double")
     )
-    return visits.join(cells, "cell").mapInPandas(compare, "site long, found long, distance double")
 
 
-def _nearest(origins: np.ndarray, residents: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+def _plan_visits(grid: "_Grid", wanted: int, cells: _Batches) -> _Batches:
+    """For each cell, one row per cell that some of its sites must visit, its own included."""
+    for batch in cells:
+        for ids, flat in zip(batch["sites"], batch["vectors"]):
+            vectors, radii = flat.reshape(len(ids), -1), np.full(len(ids), np.inf)
+            if len(ids) >= wanted:
+                _, distances = _nearest(vectors, vectors, wanted)
+                radii = distances.max(axis=1) * (1 + _MARGIN) + _MARGIN
+            visits = [
+                (cell, ids[who], vectors[who].ravel(), radii[who])
+                for cell, who in grid.within_reach(vectors, radii)
+            ]
+            yield pd.DataFrame(visits, columns=["cell", "visitors", "origins", "radii"])
+
+
+def _compare(wanted: int, visits: _Batches) -> _Batches:
+    """Each visitor's nearest residents of the visited cell, as far as they lie in its radius."""
+    for batch in visits:
+        finds = []
+        for visit in batch.itertuples():
+            origins = visit.origins.reshape(len(visit.visitors), -1)
+            residents = visit.vectors.reshape(len(visit.sites), -1)
+            places, distances = _nearest(origins, residents, wanted)
+            near = distances <= visit.radii[:, None]
+            visitors = visit.visitors[near.nonzero()[0]]
+            finds.append((visitors, visit.sites[places[near]], distances[near]))
+        columns = map(np.concatenate, zip(*finds))
+        yield pd.DataFrame(dict(zip(["site", "found", "distance"], columns)))
+
+
+def _nearest(
+    origins: np.ndarray, residents: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each origin, the positions of its nearest residents and their distances, unordered."""
     wanted = min(wanted, len(residents))
-    centre = residents.mean(axis=0)
+    centre = np.median(residents, axis=0)
     targets = residents - centre
     half_norms = (targets**2).sum(axis=1) / 2
-    chunks = np.array_split(origins - centre, 1 + len(origins) * len(residents) // _DISTANCES_AT_ONCE)
+    chunks = 1 + len(origins) * len(residents) // _DISTANCES_AT_ONCE
     places = np.concatenate(
-        [np.argpartition(half_norms - chunk @ targets.T, wanted - 1)[:, :wanted] for chunk in chunks]
+        [
+            np.argpartition(half_norms - chunk @ targets.T, wanted - 1)[:, :wanted]
+            for chunk in np.array_split(origins - centre, chunks)
+        ]
     )
     return places, np.linalg.norm(origins[:, None, :] - residents[places], axis=2)
 
@@ -168,7 +188,9 @@ class _Grid:
             nodes = 2 * nodes + (turned[everyone, self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
-    def within_reach(self, vectors: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def within_reach(
+        self, vectors: np.ndarray, radii: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell that lies within some vector's radius, with the positions of those vectors."""
         turned = self._turn(vectors)
         # For each vector, how far it lies outside the node's box along each axis.

@@ -6,28 +6,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]
+def histogram_percentiles(
+    histogram: DataFrame,
+    keys: Sequence[str],
+    percentiles: Mapping[str, int],
+    interpolate: bool = True,
 ) -> DataFrame:
-    """Per group, its ``size`` and a column for each named percentile, interpolated linearly.
+    """Per group, its ``size`` and a column for each named percentile.
 
-    Rows are first counted by value. What is then ordered is a group's histogram, whose length
-    depends on the range and resolution of the instrument and not on the number of rows.
+    ``histogram`` has a ``count`` for each ``value``; values may repeat, and nulls are skipped. Its
+    length depends on the range and resolution of the instrument, not on the number of readings.
+    A percentile between two values is interpolated linearly, or else is the lower of them.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    value = F.col("value")
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Nulls get no weight rather than a filter, which Spark would push down to every counted row.
+    weight = F.sum(F.when(value.isNotNull(), F.col("count")))
     ranked = histogram.withColumns(
-        {"up_to": F.sum("count").over(ascending), "size": F.sum("count").over(whole_group)}
-    )
+        {"up_to": weight.over(ascending), "size": weight.over(whole_group)}
+    ).where(F.col("up_to") > 0)
 
     def percentile(percent: int) -> Column:
         # Positions are counted from 0 and kept in hundredths, so that they stay whole numbers.
         position = (F.col("size") - 1) * percent
         last_position = (F.col("up_to") - 1) * 100
-        below = F.min(F.when(last_position > position - 100, F.col(value)))
-        above = F.min(F.when(last_position >= position, F.col(value)))
-        return below + (above - below) * F.max(position % 100) / 100
+        below = F.min(F.when(last_position > position - 100, value))
+        above = F.min(F.when(last_position >= position, value))
+        return below + (above - below) * F.max(position % 100) / 100 if interpolate else below
 
     return ranked.groupBy(*keys).agg(
         F.max("size").alias("size"),

@@ -55,6 +55,17 @@ def safe_cast(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     return rows.withColumns({column: number(column) for column in columns})
 
 
+def cell_counts(
+    readings: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Per group and ``measure_name``: each ``cell`` text, its ``count`` and its numeric ``value``.
+
+    Cells repeat so much in large groups that counting first saves nearly all of the parsing.
+    """
+    cells = readings.unpivot(list(keys), list(measures), "measure_name", "cell")
+    return cells.groupBy(*keys, "measure_name", "cell").count().withColumn("value", number("cell"))
+
+
 def typed_readings(readings: DataFrame, directions: DataFrame) -> DataFrame:
     """Every reading with an instant, numeric measures and English wind directions."""
     time = F.col("obs_time")

@@ -26,7 +26,8 @@ def backfill(
     if not days:
         return days
 
-    detail, daily = warehouse.table("warehouse.detail_fact"), warehouse.table("warehouse.daily_fact")
+    detail = warehouse.table("warehouse.detail_fact")
+    daily = warehouse.table("warehouse.daily_fact")
     if any(max(days) > (fact.latest_day() or date.min) for fact in (detail, daily)):
         # Writing beyond a fact's latest day would make it skip the days in between for good.
         update_facts(warehouse, directions)

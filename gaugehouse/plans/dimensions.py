@@ -26,7 +26,7 @@ from gaugehouse.operators.history import (
 )
 from gaugehouse.operators.incremental import distinct_days, high_watermark
 from gaugehouse.runtime import concurrently, small_frame
-from gaugehouse.schemas import PROVINCE_SCHEMA, STATION_SCHEMA
+from gaugehouse.schemas import PROVINCE_SCHEMA
 from gaugehouse.sources.pages import extract_provinces, extract_stations, fetch_date
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def refresh_provinces(
     """Apply the province list of the pages fetched on ``run_date``; exposes ``dim_province``."""
     listed = extract_provinces(index_pages.where(fetch_date() == run_date)).drop("list_date")
     _admit(warehouse.table("warehouse.province_history"), listed, run_date)
-    raw = _land_and_reload(warehouse, listed, "province", run_date, "raw.provinces", PROVINCE_SCHEMA)
+    raw = _land_and_reload(warehouse, listed, "province", run_date, "raw.provinces")
     view = warehouse.materialize(province_dimension(raw, province_names), "dim_province", "view")
     _record(warehouse, "province", PROVINCES, view, run_date)
 
@@ -57,7 +57,7 @@ def refresh_stations(
     """Apply the stations of ``provinces`` found on ``run_date``'s pages; exposes ``dim_city``."""
     listed = extract_stations(station_pages.where(fetch_date() == run_date), provinces)
     _admit(warehouse.table("warehouse.station_history"), real_stations(listed), run_date)
-    raw = _land_and_reload(warehouse, listed, "city", run_date, "raw.stations", STATION_SCHEMA)
+    raw = _land_and_reload(warehouse, listed, "city", run_date, "raw.stations")
     view = warehouse.materialize(station_dimension(raw, city_names), "dim_city", "view")
     _record(warehouse, "station", STATIONS, view, run_date)
 
@@ -111,7 +111,7 @@ def rebuild_station_history(
     quarantine = warehouse.table("quarantine.station_conflicts")
     concurrently(
         warehouse.spark,
-        lambda: quarantine.overwrite(conflicting_rows(lists.distinct(), STATIONS)),
+        lambda: quarantine.overwrite(conflicting_rows(lists, STATIONS).drop("row_count")),
         lambda: history.overwrite(versions, {_LAST_LIST: last_list.isoformat()}),
     )
 
@@ -120,7 +120,8 @@ def _run_due_dates(
     history: Table, pages: DataFrame, until: date, refresh: Callable[[date], None]
 ) -> None:
     """The last applied date is due again, as its run may have been cut off or short of pages."""
-    fetched, since = distinct_days(pages.select(fetch_date().alias("day")), "day"), _last_list(history)
+    fetched = distinct_days(pages.select(fetch_date().alias("day")), "day")
+    since = _last_list(history)
     for day in sorted(day for day in fetched if since <= day <= until):
         try:
             refresh(day)
@@ -140,11 +141,13 @@ def _admit(history: Table, members: DataFrame, run_date: date) -> None:
 
 
 def _land_and_reload(
-    warehouse: Warehouse, rows: DataFrame, job: str, run_date: date, table: str, schema: str
+    warehouse: Warehouse, rows: DataFrame, job: str, run_date: date, table: str
 ) -> DataFrame:
     name = extract_name_of(job, day_before(run_date))
     warehouse.landing.put(rows, name)
-    return warehouse.materialize(warehouse.landing.read(name, schema), table)
+    raw = warehouse.table(table)
+    raw.overwrite(warehouse.landing.read(name, raw.layout.schema))
+    return raw.read()
 
 
 def _record(
@@ -154,9 +157,10 @@ def _record(
     history = warehouse.table(f"warehouse.{subject}_history")
     quarantine = warehouse.table(f"quarantine.{subject}_conflicts")
 
-    conflicts = conflicting_rows(snapshot.withColumn("list_date", F.lit(run_date)), dimension)
-    if quarantine.exists():
-        conflicts = conflicts.unionByName(quarantine.read().where(F.col("list_date") != run_date))
+    def store_conflicts() -> None:
+        found = conflicting_rows(snapshot.withColumn("list_date", F.lit(run_date)), dimension)
+        earlier = quarantine.read().where(F.col("list_date") != run_date)
+        quarantine.overwrite(earlier.unionByName(found.drop("row_count")))
 
     stored = history.read()
     versions = apply_snapshot(rewind(stored, run_date), snapshot, dimension, run_date)
@@ -167,6 +171,6 @@ def _record(
 
     concurrently(
         warehouse.spark,
-        lambda: quarantine.overwrite(conflicts),
+        store_conflicts,
         lambda: history.overwrite(versions, {_LAST_LIST: run_date.isoformat()}),
     )

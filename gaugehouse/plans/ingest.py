@@ -107,9 +107,10 @@ def merge_latest_readings(warehouse: Warehouse, batch: DataFrame) -> None:
     Rows with a null in their key are quarantined instead, each distinct row once.
     """
     latest = warehouse.table("warehouse.latest_readings")
+    keyed = without_nulls(batch, READING_KEY)
     keyless = batch.where(" OR ".join(f"{column} IS NULL" for column in READING_KEY))
     concurrently(
         warehouse.spark,
         lambda: warehouse.quarantine("readings", keyless),
-        lambda: upsert(latest, without_nulls(batch, READING_KEY), READING_KEY, ["loaded_at", *CELLS]),
+        lambda: upsert(latest, keyed, READING_KEY, ["loaded_at", *CELLS]),
     )

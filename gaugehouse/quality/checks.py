@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.cells import number
+from gaugehouse.functions.cells import fingerprint
 from gaugehouse.functions.clock import SLOTS_PER_DAY, instant, is_slot_time, slot_of_day
 from gaugehouse.operators.daily import station_day_rows
-from gaugehouse.schemas import CELLS, MEASURES, STATION, STATION_DAY
+from gaugehouse.operators.staging import cell_counts
+from gaugehouse.schemas import CELLS, STATION, STATION_DAY
 
 
 def not_null_check(
@@ -49,38 +50,30 @@ def source_freshness(
 
 
 def cell_quality_profile(readings: DataFrame) -> DataFrame:
-    """Per day and measure: how many cells are null, blank, numeric or other, and their range.
-
-    Cells repeat a lot, so they are counted by text first and each text is parsed only once.
-    """
-    texts = (
-        readings.unpivot("input_date", MEASURES, "measure_name", "cell")
-        .groupBy("input_date", "measure_name", "cell")
-        .count()
-        .withColumn("value", number("cell"))
-    )
+    """Per day and measure: how many cells are null, blank, numeric or other, and their range."""
     kinds = {
         "null_cells": F.col("cell").isNull(),
         "blank_cells": F.trim("cell") == "",
         "numeric_cells": F.col("value").isNotNull(),
         "other_cells": F.col("value").isNull() & (F.trim("cell") != ""),
     }
-    return texts.groupBy("input_date", "measure_name").agg(
-        *(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(kind) for kind, test in kinds.items()),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    counts = (
+        F.sum(F.when(test, F.col("count")).otherwise(0)).alias(kind) for kind, test in kinds.items()
+    )
+    return (
+        cell_counts(readings, ["input_date"])
+        .groupBy("input_date", "measure_name")
+        .agg(*counts, F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     )
 
 
 def day_completeness(readings: DataFrame) -> DataFrame:
     """Set each station-day against its 144 slots: missing, repeated and contradictory readings."""
     time = F.col("obs_time")
-    # Rows are compared by a 64-bit fingerprint, which keeps the cells out of the shuffle. The
-    # hash passes over nulls, so it is also told which cells are null.
-    fingerprint = F.xxhash64(*CELLS, *(F.isnull(cell) for cell in CELLS))
     slots = (
         station_day_rows(readings)
-        .withColumns({"slot": F.when(is_slot_time(time), slot_of_day(time)), "cells": fingerprint})
+        .withColumn("slot", F.when(is_slot_time(time), slot_of_day(time)))
+        .withColumn("cells", fingerprint(*CELLS))
         .groupBy(*STATION_DAY, "slot")
         .agg(F.count("*").alias("rows"), (F.min("cells") != F.max("cells")).alias("conflicts"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import SLOT_MINUTES, SLOTS_PER_HOUR, slot_instant
 from gaugehouse.functions.exact import MILLION, hundredths, millionths, rounded_ratio
-from gaugehouse.operators.quantiles import exact_percentiles
+from gaugehouse.operators.quantiles import histogram_percentiles
 from gaugehouse.operators.series import (
     BLOCK_SLOTS,
     block_order,
@@ -14,7 +14,7 @@ from gaugehouse.operators.series import (
     station_series,
     timed_readings,
 )
-from gaugehouse.runtime import pin
+from gaugehouse.runtime import broadcast_if_small, pin
 from gaugehouse.schemas import STATION, STATION_DAY
 
 
@@ -77,8 +77,8 @@ def temperature_spikes(readings: DataFrame, jump_c: float = 5) -> DataFrame:
     close = (F.col("since") <= SLOTS_PER_HOUR) & (F.col("until") <= SLOTS_PER_HOUR)
     neighbours = ["previous_c", "next_c"]
     jump = F.greatest(value - F.greatest(*neighbours), F.least(*neighbours) - value)
-    spikes = neighboured.where(F.col("is_own") & close & (millionths(jump) > round(jump_c * MILLION)))
-    return spikes.select(
+    too_far = millionths(jump) > round(jump_c * MILLION)
+    return neighboured.where(F.col("is_own") & close & too_far).select(
         "city_code",
         slot_instant(slot).alias("observed_at"),
         value.alias("temperature_c"),
@@ -118,7 +118,8 @@ def province_outliers(daily: DataFrame, limit_c: float = 5, min_peers: int = 3)
     level = hundredths(F.col("temperature_c"))
     usual = F.percentile(level, 0.5).over(Window.partitionBy(STATION))
     anomalies = pin(daily.select(*STATION_DAY, (level - usual).alias("anomaly")))
-    peers = pin(exact_percentiles(anomalies, province_day, "anomaly", {"shared": 50}))
+    histogram = anomalies.groupBy(*province_day, F.col("anomaly").alias("value")).count()
+    peers = broadcast_if_small(histogram_percentiles(histogram, province_day, {"shared": 50}))
     deviation = (F.col("anomaly") - F.col("shared")) / 100
     return anomalies.join(peers, province_day).select(
         *STATION_DAY,

@@ -1,16 +1,15 @@
-"""Cheap profiles of the whole archive, from summaries of bounded size that tasks can merge."""
+"""Cheap profiles of the whole archive, from small summaries that tasks can merge."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.cells import is_numeric
-from gaugehouse.operators.staging import safe_cast, without_nulls
+from gaugehouse.operators.quantiles import histogram_percentiles
+from gaugehouse.operators.staging import cell_counts, without_nulls
 from gaugehouse.schemas import MEASURES
 
-# Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 1000
 # 2 ** 15 registers: 32 KB a sketch, and a standard error of 0.6 percent.
 DISTINCT_PRECISION = 15
 # Counts of frequent texts are off by less than 0.1 percent of all texts.
@@ -20,38 +19,34 @@ TRACKED_TEXTS = 10_000
 def measure_quantiles(
     readings: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimated percentiles of each measure in each province, with the exact number of values."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.count(name).alias("readings"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name in MEASURES
-    ]
-    provinces = (
-        safe_cast(without_nulls(readings, ["province_code"]))
-        .groupBy("province_code")
-        .agg(F.array(*summaries).alias("measures"))
-    )
-    estimates = provinces.select("province_code", F.inline("measures")).select(
-        "*", F.posexplode("estimates").alias("i", "estimate")
+    """Percentiles of each measure in each province, with the number of values.
+
+    The summary here is a histogram of cell texts. For readings of fixed resolution it is faster
+    than a quantile sketch, merges on many tasks instead of one, and has no error at all.
+    """
+    group = ["province_code", "measure_name"]
+    histogram = cell_counts(without_nulls(readings, ["province_code"]), ["province_code"])
+    wanted = {str(percent): percent for percent in percents}
+    found = histogram_percentiles(histogram, group, wanted, interpolate=False)
+    return found.unpivot([*group, "size"], list(wanted), "pct", "estimate").select(
+        *group, F.col("pct").cast("int"), F.col("size").alias("readings"), "estimate"
     )
-    percent = F.lit(list(percents))[F.col("i")].alias("pct")
-    return estimates.select("province_code", "measure_name", percent, "readings", "estimate")
 
 
 def coverage_sketches(readings: DataFrame) -> DataFrame:
     """One row per day: its number of rows, and HyperLogLog sketches of its slots and stations."""
-    # Keys are hashed first because the sketch would ignore an empty text.
+
+    def sketch(*columns: str) -> Column:
+        # Keys are hashed first because the sketch would ignore an empty text.
+        return F.hll_sketch_agg(F.xxhash64(*columns), DISTINCT_PRECISION)
+
     return (
         without_nulls(readings, ["input_date", "city_code", "obs_time"])
         .groupBy("input_date")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_agg(F.xxhash64("city_code", "obs_time"), DISTINCT_PRECISION).alias("slots"),
-            F.hll_sketch_agg(F.xxhash64("city_code"), DISTINCT_PRECISION).alias("stations"),
+            sketch("city_code", "obs_time").alias("slots"),
+            sketch("city_code").alias("stations"),
         )
     )
 

@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.cells import number
-from gaugehouse.functions.clock import (
-    SLOT_MINUTES,
-    SLOTS_PER_HOUR,
-    is_slot_time,
-    slot_instant,
-    slot_of_day,
-)
+from gaugehouse.functions.clock import SLOTS_PER_HOUR, is_slot_time, slot_instant
 from gaugehouse.functions.exact import MILLION, exact_mean, exact_sum, millionths
 from gaugehouse.operators.daily import station_day_rows
 from gaugehouse.operators.dimensions import with_city_en, with_province_en
-from gaugehouse.operators.quantiles import exact_percentiles
+from gaugehouse.operators.quantiles import histogram_percentiles
 from gaugehouse.operators.series import block_order, in_blocks, station_series
-from gaugehouse.operators.staging import safe_cast, without_nulls
+from gaugehouse.operators.staging import cell_counts, safe_cast, without_nulls
 from gaugehouse.schemas import STATION, STATION_DAY
 
 
@@ -33,21 +27,17 @@ def daily_extremes_and_totals(readings: DataFrame) -> DataFrame:
         delivery = F.when(F.col(name).isNotNull(), F.struct("loaded_at", name))
         return F.max(delivery)[name].alias(name)
 
-    time = F.col("obs_time")
     slots = (
-        safe_cast(station_day_rows(readings).where(is_slot_time(time)), measures)
-        .groupBy(*reversed(STATION_DAY), slot_of_day(time).alias("slot"))
+        safe_cast(station_day_rows(readings).where(is_slot_time(F.col("obs_time"))), measures)
+        .groupBy("city_code", "obs_time", "input_date", "province_code")
         .agg(*map(loaded_last, measures))
     )
     temperature = F.col("temperature_c")
-    warmest_slot = F.min(F.when(temperature.isNotNull(), F.struct(-temperature, "slot")))["slot"]
-    high_time = F.format_string(
-        "%02d:%02d", F.floor(warmest_slot / SLOTS_PER_HOUR), warmest_slot % SLOTS_PER_HOUR * SLOT_MINUTES
-    )
+    warmest = F.min(F.when(temperature.isNotNull(), F.struct(-temperature, "obs_time")))
     return slots.groupBy(STATION_DAY).agg(
         F.min(temperature).alias("low_c"),
         F.max(temperature).alias("high_c"),
-        F.when(warmest_slot.isNotNull(), high_time).alias("high_time"),
+        warmest["obs_time"].alias("high_time"),
         F.max("wind_speed_max").alias("peak_wind"),
         exact_sum(F.col("precipitation_mm")).cast("double").alias("rain_mm"),
         exact_sum(F.col("daylight_minutes")).cast("double").alias("sunshine_minutes"),
@@ -80,9 +70,10 @@ def province_rollup(daily: DataFrame, province_names: DataFrame) -> DataFrame:
 
 def province_percentiles(readings: DataFrame) -> DataFrame:
     """The exact 5th, 50th and 95th percentile of each province's ten-minute temperatures."""
-    values = safe_cast(without_nulls(readings, ["province_code"]), ["temperature_c"])
+    province = ["province_code"]
+    histogram = cell_counts(without_nulls(readings, province), province, ["temperature_c"])
     wanted = {"p05_c": 5, "median_c": 50, "p95_c": 95}
-    percentiles = exact_percentiles(values, ["province_code"], "temperature_c", wanted)
+    percentiles = histogram_percentiles(histogram, province, wanted)
     return percentiles.withColumnRenamed("size", "readings")
 
 

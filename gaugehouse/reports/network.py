@@ -155,9 +155,10 @@ def station_lineage(station_lists: DataFrame) -> DataFrame:
         named.groupBy(site)
         .agg(F.min("city_code").alias("hub"), F.max("city_code").alias("last"))
         .where("hub != last")
+        .drop("last")
     )
     links = named.select(*site, "city_code").distinct().join(pin(hubs), site)
-    components = connected_components(links.select("city_code", "hub")).toDF("city_code", "component")
+    components = connected_components(links.drop(*site)).toDF("city_code", "component")
 
     codes = rows.groupBy("city_code").agg(
         F.min("list_date").alias("first_listed"), F.max("list_date").alias("last_listed")

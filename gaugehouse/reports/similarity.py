@@ -47,16 +47,17 @@ def climate_clusters(readings: DataFrame, zones: int = 5, iterations: int = 10)
     count, *moments = stations.agg(
         F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in CLIMATE_MEASURES)
     ).first()
-    points = consecutive_ids(stations, ["temperature_c", "city_code"], last_id=-1).withColumns(
+    points = stations.withColumn("warmth", F.col("temperature_c")).withColumns(
         {
             name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
             for name, (mean, spread) in zip(CLIMATE_MEASURES, moments)
         }
     )
 
-    zone = F.floor(F.col("id") * zones / max(count, 1)).cast("int")
-    centres, sizes = _centres(points, zone)
-    for _ in range(iterations if count else 0):
+    ranked = consecutive_ids(points, ["warmth", "city_code"], last_id=-1)
+    centres, sizes = _centres(ranked, F.floor(F.col("id") * zones / max(count, 1)))
+    zone = F.lit(0)
+    for _ in range(iterations if centres else 0):
         zone, previous = _nearest_centre(centres), centres
         centres, sizes = _centres(points, zone)
         if centres == previous:

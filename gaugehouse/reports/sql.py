@@ -231,7 +231,10 @@ reach AS (
     SELECT city_code, city_code AS reached FROM names
     UNION SELECT city_code, onward FROM reach JOIN links USING (reached)
 )
-FROM (SELECT city_code, min(reached) AS lineage_code, count(*) AS lineage_size FROM reach GROUP BY 1)
+FROM (
+    SELECT city_code, min(reached) AS lineage_code, count(*) AS lineage_size
+    FROM reach GROUP BY city_code
+)
 JOIN (
     SELECT city_code, min(list_date) AS first_listed, max(list_date) AS last_listed
     FROM raw_cities GROUP BY city_code

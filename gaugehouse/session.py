@@ -29,6 +29,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression slows plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job reuses several hundred generated classes; Spark keeps only 100 by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(settings or {}),
     }
     return apply_defaults(SparkSession.builder.config(map=options).getOrCreate())

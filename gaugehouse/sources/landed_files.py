@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.errors import SchemaChanged
-from gaugehouse.runtime import pin
+from gaugehouse.files import Folder
+from gaugehouse.runtime import broadcast_if_small, pin
 from gaugehouse.schemas import READING_COLUMNS, READING_SCHEMA
 
+_COMMAS = len(READING_COLUMNS) - 1
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(READING_COLUMNS) - 1}}}+\z"
-_UNDATED = r'\A(?:"")?,'
-_DATED = r'\A("?)((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\1,'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{_COMMAS}}}+\z"
+_DATE_FIELD = r'\A("?)((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\1\z'
 
 # What a line can be, from harmless to worst. A file's verdict is that of its worst line.
 _SKIPPED, _GOOD, _BAD_DATE, _BAD_WIDTH = range(4)
@@ -23,7 +24,8 @@ _VERDICTS = ["empty", "sound", "refused", "refused"]
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.csv`` files of a folder as landed files, each landed when it was last modified."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    names = [name for name in Folder(spark, folder).entries() if name.endswith(".csv")]
+    files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in names])
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -89,10 +91,13 @@ def refused_files(files: DataFrame) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """Say for every file whether it would load, and whether it repeats an earlier delivery."""
     identity = ["file_name", "digest"]
-    inspected = pin(inspect_files(files).withColumn("digest", F.sha2("content", 256)).drop("content"))
+    digested = inspect_files(files).withColumn("digest", F.sha2("content", 256))
+    inspected = pin(digested.drop("content"))
     arrival = F.struct("landed_at", "file_id")
-    originals = inspected.groupBy(identity).agg(F.min(arrival).alias("original"), F.count("*").alias("n"))
-    repeated = pin(originals.where(F.col("n") > 1))
+    originals = inspected.groupBy(identity).agg(
+        F.min(arrival).alias("original"), F.count("*").alias("deliveries")
+    )
+    repeated = broadcast_if_small(originals.where(F.col("deliveries") > 1))
     return inspected.join(repeated, identity, "left").select(
         "file_id",
         "file_name",
@@ -142,11 +147,15 @@ def _is_record(line: Column, position: Column) -> Column:
 
 def _line_states() -> Column:
     def state(line: Column, position: Column) -> Column:
-        has_date = F.regexp_extract(line, _DATED, 2).try_cast("date").isNotNull()
+        # Few lines have quotes, and in the others counting commas is much cheaper than matching.
+        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        fits = F.when(line.contains('"'), line.rlike(_RECORD)).otherwise(commas == _COMMAS)
+        start = F.substring_index(line, ",", 1)
+        has_date = F.regexp_extract(start, _DATE_FIELD, 2).try_cast("date").isNotNull()
         return (
             F.when(~_is_record(line, position), _SKIPPED)
-            .when(~line.rlike(_RECORD), _BAD_WIDTH)
-            .when(has_date | line.rlike(_UNDATED), _GOOD)
+            .when(~fits, _BAD_WIDTH)
+            .when(has_date | start.isin("", '""'), _GOOD)
             .otherwise(_BAD_DATE)
         )
 

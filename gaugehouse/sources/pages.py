@@ -83,11 +83,12 @@ def extract_readings(reading_pages: DataFrame) -> DataFrame:
     readings = F.filter(cells, lambda row: F.size(row) == len(_ROW_COLUMNS))
     pages = _with_station_day(_answered(reading_pages)).dropna(subset=STATION_DAY)
     found = pages.select("page_id", *STATION_DAY, F.posexplode(readings).alias("i", "cells"))
+    cleaned = found.withColumn("texts", F.transform("cells", markup.inner_text))
     texts = (
-        empty_as_null(markup.inner_text(F.col("cells")[position])).alias(name)
+        empty_as_null(F.col("texts")[position]).alias(name)
         for position, name in enumerate(_ROW_COLUMNS)
     )
-    return found.select("page_id", (F.col("i") + 1).alias("row_no"), *STATION_DAY, *texts)
+    return cleaned.select("page_id", (F.col("i") + 1).alias("row_no"), *STATION_DAY, *texts)
 
 
 def latest_pages(reading_pages: DataFrame, stations: DataFrame, day: date) -> DataFrame:

@@ -57,7 +57,7 @@ _LANDED_LINES = r"""(
                AND TRY_CAST(fields[1] AS DATE) IS NOT NULL) AS bad_date
     FROM (
         SELECT file_id, line_no, [
-            nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS fields
         FROM (

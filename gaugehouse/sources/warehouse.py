@@ -56,6 +56,8 @@ LAYOUTS = {
     ),
     "warehouse.latest_readings": _by_day(_LOADED_READING),
     "published.temperatures": _by_day(_TEMPERATURE),
+    "quarantine.province_conflicts": Layout(f"list_date date, {PROVINCE_SCHEMA}"),
+    "quarantine.station_conflicts": Layout(f"list_date date, {STATION_SCHEMA}"),
     "quality.null_codes": Layout(
         "input_date date, column_name string, checked_rows bigint, failures bigint, passed boolean"
     ),
@@ -118,7 +120,9 @@ class Warehouse:
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Add to the table ``quarantine.<name>`` the distinct rows that it does not hold yet."""
         table = self.table(f"quarantine.{name}")
-        table.append(rows.subtract(table.read().select(rows.columns)) if table.exists() else rows.distinct())
+        if table.exists():
+            rows = rows.subtract(table.read().select(rows.columns))
+        table.append(rows.distinct())
 
     def materialize(
         self, rows: DataFrame, name: str, kind: Literal["inline", "view", "table"] = "table"

@@ -18,10 +18,11 @@ def maintain_station_history(
     Rows are archived by list. The history is then rewound to before the earliest list that the
     batch touched, usually just the newest, and the archived lists from there on are replayed.
     """
-    lists, history = warehouse.table("stream.station_lists"), warehouse.table("stream.station_history")
+    lists = warehouse.table("stream.station_lists")
+    history = warehouse.table("stream.station_history")
 
     def update(batch: Batch) -> None:
-        touched = merge_into(lists, batch.rows, lambda stored, new: stored.unionByName(new).distinct())
+        touched = merge_into(lists, batch.rows, lambda old, new: old.unionByName(new).distinct())
         if touched:
             earliest = min(touched)
             replayed = lists.read({day for day in lists.days() if day >= earliest})

@@ -28,7 +28,9 @@ def load_landed_files(
     return start("landed_files", files, warehouse, load, every)
 
 
-def drop_copies(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
+def drop_copies(
+    warehouse: Warehouse, readings: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append the first copy of each reading to ``stream.distinct_readings``.
 
     Copies share their date, so a batch is compared only with the stored rows of its own days.
@@ -41,4 +43,5 @@ def drop_copies(warehouse: Warehouse, readings: DataFrame, every: str | None = N
             unseen = unseen.subtract(table.read(distinct_days(batch.rows)))
         table.append(unseen)
 
-    return start("distinct_readings", readings.select(READING_COLUMNS), warehouse, append_unseen, every)
+    stream = readings.select(READING_COLUMNS)
+    return start("distinct_readings", stream, warehouse, append_unseen, every)

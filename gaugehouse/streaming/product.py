@@ -38,7 +38,9 @@ def maintain_temperatures(
         return reduced.select(*STATION_DAY, "latest.*", total, count)
 
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        new = per_station_day(rows, exact_sum(temperature).alias(total), F.count(temperature).alias(count))
+        new = per_station_day(
+            rows, exact_sum(temperature).alias(total), F.count(temperature).alias(count)
+        )
         both = stored.select(new.columns).union(new)
         merged = per_station_day(both, F.sum(total).alias(total), F.sum(count).alias(count))
         actual = rounded_mean(F.col(total), F.col(count))

@@ -42,7 +42,8 @@ def maintain_daily_fact(
     Means and prevailing winds cannot be merged, so each batch is added to stored totals and label
     counts, and the days it touched are finished again from those.
     """
-    totals, counts = warehouse.table("stream.measure_totals"), warehouse.table("stream.direction_counts")
+    totals = warehouse.table("stream.measure_totals")
+    counts = warehouse.table("stream.direction_counts")
 
     def update(batch: Batch) -> None:
         labelled = [*STATION_DAY, "column_name", "label"]

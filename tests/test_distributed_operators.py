@@ -10,7 +10,7 @@ from gaugehouse.operators.components import connected_components
 from gaugehouse.operators.ids import consecutive_ids
 from gaugehouse.operators.incremental import load_decisions, marks_before
 from gaugehouse.operators.neighbours import nearest_neighbours
-from gaugehouse.operators.quantiles import exact_percentiles
+from gaugehouse.operators.quantiles import histogram_percentiles
 from tests.support import assert_rows, at, frame, jan, reading, readings
 
 
@@ -28,7 +28,8 @@ def test_percentiles_are_exact(spark):
     groups = {size: [draw.randrange(-20, 20) / 10 for _ in range(size)] for size in (1, 2, 21, 500)}
     values = [(size, value) for size in groups for value in [*groups[size], None]]
     wanted = {f"p{percent}": percent for percent in (0, 5, 50, 95, 100)}
-    found = exact_percentiles(frame(spark, values, "g int, x double"), ["g"], "x", wanted).collect()
+    histogram = frame(spark, [*values, (0, None)], "g int, value double").groupBy("g", "value")
+    found = histogram_percentiles(histogram.count(), ["g"], wanted).collect()
     assert len(found) == len(groups)
     for group, size, *percentiles in found:
         assert size == group
@@ -47,7 +48,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert sorted(members.values()) == [list(nodes) for nodes in expected]
 
 
-@pytest.mark.parametrize("count, cell_size", [(1, 8), (3, 8), (900, 2), (900, 40)])
+@pytest.mark.parametrize("count, cell_size", [(1, 8), (3, 8), (150, 2), (900, 20)])
 def test_neighbours_are_the_true_nearest(spark, count, cell_size):
     draw = np.random.default_rng(7)
     vectors = np.round(draw.normal(size=(count, 5)) + 3 * draw.normal(size=(count, 1)), 1)

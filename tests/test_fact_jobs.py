@@ -18,13 +18,14 @@ def stop(*_):
 def test_the_detail_fact_takes_only_strictly_newer_days(spark, warehouse):
     first = [reading(1), reading(2), reading(2), reading(None)]
     later = readings(spark, *first, reading(2, "13:00"), reading(None), reading(3))
+    widened = readings(spark, reading(4)).withColumn("snow_cm", F.lit("1"))
     facts.append_detail_fact(warehouse, readings(spark, *first))
     stored = bag(warehouse.read(DETAIL))
 
     assert facts.append_detail_fact(warehouse, later) == {jan(3)}
     assert facts.append_detail_fact(warehouse, later) == set()
     with pytest.raises(SchemaChanged, match="added snow_cm"):
-        facts.append_detail_fact(warehouse, readings(spark, reading(4)).withColumn("snow_cm", F.lit("1")))
+        facts.append_detail_fact(warehouse, widened)
 
     assert [row[1] for row in bag(warehouse.read(DETAIL)) - stored] == [jan(3)]
     assert warehouse.read(DETAIL).count() == 5
@@ -56,7 +57,7 @@ def test_stored_days_of_the_daily_fact_ignore_late_rows(spark, warehouse):
     def append(*rows, **options):
         return facts.append_daily_fact(warehouse, readings(spark, *rows), compass(spark), **options)
 
-    rows = [reading(day, temperature_c=str(value)) for day, value in [(1, 1), (1, 9), (2, 2), (3, 3)]]
+    rows = [reading(day, temperature_c=t) for day, t in [(1, "1"), (1, "9"), (2, "2"), (3, "3")]]
     append(rows[0])
     stored = bag(warehouse.read(DAILY))
     assert append(*rows, through=jan(2)) == {jan(2)}

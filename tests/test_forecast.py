@@ -141,8 +141,9 @@ def test_tuning_chooses_the_least_error(spark, data_dir, archive):
     (chosen,) = [row for row in scores if row.chosen]
     as_of = queries.LAST_DAY_WITH_OUTCOMES
     measured = archive.dropna(subset="temperature_c")
-    outcomes = measured[measured.input_date > as_of].merge(measured[measured.input_date == as_of][STATION])
-    baseline = (outcomes.temperature_c - window_of(archive, as_of).temperature_c.mean()).abs().mean()
+    reporting = measured[measured.input_date == as_of][STATION]
+    outcomes = measured[measured.input_date > as_of].merge(reporting).temperature_c
+    baseline = (outcomes - window_of(archive, as_of).temperature_c.mean()).abs().mean()
     assert sorted(row[:3] for row in scores) == [
         (trees, depth, len(outcomes)) for trees in (20, 50) for depth in (4, 8)
     ]

@@ -74,8 +74,9 @@ def test_labels_of_a_business_date(spark):
         clock.extract_name(F.lit("city"), day),
         clock.extract_name(F.lit("City"), day),
     )
-    assert tuple(labels.first()) == ("2024/02/29", date(2024, 2, 29), "city_table-20240229.csv", None)
-    assert clock.extract_name_of("city", clock.day_before(interval_end)) == "city_table-20240229.csv"
+    name = "city_table-20240229.csv"
+    assert tuple(labels.first()) == ("2024/02/29", date(2024, 2, 29), name, None)
+    assert clock.extract_name_of("city", clock.day_before(interval_end)) == name
 
 
 def test_query_parameters_match_whole_and_first(spark):

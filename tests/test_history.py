@@ -80,7 +80,8 @@ def test_untracked_columns_are_carried_but_make_no_version(spark):
 def test_absent_keys_can_be_left_open(spark):
     stored = [("A", "a", jan(1), None)]
     nobody = frame(spark, [], "code string, name string")
-    kept = apply_snapshot(frame(spark, stored, HISTORY), nobody, MEMBERS, jan(2), close_absent=False)
+    history = frame(spark, stored, HISTORY)
+    kept = apply_snapshot(history, nobody, MEMBERS, jan(2), close_absent=False)
     assert_rows(kept, COLUMNS, stored)
 
 

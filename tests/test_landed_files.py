@@ -60,7 +60,8 @@ def test_a_faulty_file_is_quarantined_whole_and_a_repeat_loads_twice(spark, ware
 
 
 def test_headers_are_compared_as_sets(spark):
-    harmless = "\N{ZERO WIDTH NO-BREAK SPACE}" + " , ".join(READING_COLUMNS[::-1]).upper() + ",,\r\nx"
+    reordered = " , ".join(READING_COLUMNS[::-1]).upper()
+    harmless = f"\N{ZERO WIDTH NO-BREAK SPACE}{reordered},,\r\nx"
     changed = HEADER.replace("obs_time", "time,snow,snow")
     assert_rows(
         landed_files.header_changes(files(spark, harmless, changed, None)),

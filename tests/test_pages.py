@@ -85,7 +85,8 @@ def test_the_last_answered_page_of_a_station_in_use_counts(spark):
         page(4, "", fetched=5, day=2),
         page(5, "", city="0002"),
     ]
-    chosen = pages.latest_pages(frame(spark, fetched, "reading_pages"), stations(spark, "0001"), jan(1))
+    in_use = stations(spark, "0001")
+    chosen = pages.latest_pages(frame(spark, fetched, "reading_pages"), in_use, jan(1))
     assert_rows(chosen, "page_id", [(2,)])
 
 

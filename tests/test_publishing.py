@@ -53,8 +53,9 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, warehouse):
     publish.merge_forecasts(warehouse, forecast(spark, 1, 5.0))
     before = bag(warehouse.read(PUBLISHED))
     unreadable = F.raise_error("unreadable").cast("double")
+    batch = warehouse.read(PUBLISHED).withColumn("temperature_c", unreadable)
     with pytest.raises(Exception, match="unreadable"):
-        publish.merge_actuals(warehouse, warehouse.read(PUBLISHED).withColumn("temperature_c", unreadable))
+        publish.merge_actuals(warehouse, batch)
     assert bag(warehouse.read(PUBLISHED)) == before
 
 

@@ -16,10 +16,12 @@ from tests.support import assert_rows, at, frame, jan, reading, readings, run_sq
 
 
 @pytest.mark.parametrize(
-    "minutes, status", [(-60, "pass"), (1440, "pass"), (1441, "warn"), (4320, "warn"), (4321, "error")]
+    "minutes, status",
+    [(-60, "pass"), (1440, "pass"), (1441, "warn"), (4320, "warn"), (4321, "error")],
 )
 def test_freshness_thresholds_are_inclusive(spark, minutes, status):
-    graded = checks.source_freshness(readings(spark, reading(1)), at(1) + timedelta(minutes=minutes))
+    now = at(1) + timedelta(minutes=minutes)
+    graded = checks.source_freshness(readings(spark, reading(1)), now)
     assert_rows(graded, "age_hours status", [(minutes // 60, status)] * 2)
 
 
@@ -68,7 +70,13 @@ def test_late_rows_and_the_drift_they_cause(spark):
 
 
 def test_a_cold_station_is_no_outlier_but_a_sudden_jump_is(spark):
-    days = {"peak": [-20, -20, -19], "a": [5, 5, 6], "b": [5, 5, 6], "edge": [0.3, 0.3, 6.3], "jump": [5, 5, 11.01]}
+    days = {
+        "peak": [-20, -20, -19],
+        "a": [5, 5, 6],
+        "b": [5, 5, 6],
+        "edge": [0.3, 0.3, 6.3],
+        "jump": [5, 5, 11.01],
+    }
     rows = [(jan(day), "01", code, float(t)) for code in days for day, t in enumerate(days[code])]
     flagged = province_outliers(frame(spark, rows, f"{STATION_DAY_SCHEMA}, temperature_c double"))
     assert_rows(flagged.where("is_outlier"), "city_code deviation_c", [("jump", 5.01)])
@@ -102,7 +110,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     )
     estimates = sorted(queries.approx_distinct_coverage(spark, data_dir).collect())
     for estimate, day in zip(estimates, exact, strict=True):
-        window = [other for other in exact if 0 <= (day["input_date"] - other["input_date"]).days < 10]
+        window = [old for old in exact if 0 <= (day["input_date"] - old["input_date"]).days < 10]
         stations = len({code for other in window for code in other["codes"]})
         assert estimate[:2] == (day["input_date"], day["n"])
         assert estimate[2:] == pytest.approx((day["slots"], stations), rel=0.05)

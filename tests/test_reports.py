@@ -132,7 +132,8 @@ def test_clusters_are_those_of_ten_plain_iterations(spark, data_dir):
 
 def test_identical_stations_end_in_the_lowest_cluster(spark):
     cells = {"temperature_c": "0.1", "humidity_pct": "50", "wind_speed_avg": "1.1"}
-    rows = [reading(city=code, **cells) for code in "abbccc"] + [reading(city="d", temperature_c="9")]
+    rows = [reading(city=code, **cells) for code in "abbccc"]
+    rows.append(reading(city="d", temperature_c="9"))
     clusters = similarity.climate_clusters(readings(spark, *rows))
     assert_rows(clusters, "city_code cluster_no cluster_size", [(code, 0, 3) for code in "abc"])
 

@@ -82,7 +82,9 @@ def test_spikes(series, raw):
     expected = [
         (code, moment, float(value), float(previous), float(following))
         for code, points in series.items()
-        for ((before, previous), (moment, value)), (after, following) in zip(pairwise(points), points[2:])
+        for (before, previous), (moment, value), (after, following) in zip(
+            points, points[1:], points[2:]
+        )
         if max(moment - before, after - moment) <= HOUR
         and (value - max(previous, following) > 5 or min(previous, following) - value > 5)
     ]
@@ -113,7 +115,7 @@ def test_rain_peaks(series, raw):
     for code, points in series.items():
         for hours in (1, 3, 24):
             periods = {
-                end: [mm for moment, mm in points[max(i - 144, 0) : i + 1] if end - moment < hours * HOUR]
+                end: [mm for t, mm in points[max(i - 144, 0) : i + 1] if end - t < hours * HOUR]
                 for i, (end, _) in enumerate(points)
             }
             end, values = max(periods.items(), key=lambda period: sum(period[1]))
