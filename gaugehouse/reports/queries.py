@@ -69,15 +69,17 @@ def vector_mean_wind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stations with all their names; exposes ``dim_city`` and ``dim_province``."""
-    station_dimension(
+    stations = station_dimension(
         latest_list(read_input(spark, data_dir, "raw_cities")),
         read_input(spark, data_dir, "city_names"),
-    ).createOrReplaceTempView("dim_city")
-    province_dimension(
+    )
+    provinces = province_dimension(
         latest_list(read_input(spark, data_dir, "raw_provinces")),
         read_input(spark, data_dir, "province_names"),
-    ).createOrReplaceTempView("dim_province")
-    return network.station_directory(spark.table("dim_city"), spark.table("dim_province"))
+    )
+    stations.createOrReplaceTempView("dim_city")
+    provinces.createOrReplaceTempView("dim_province")
+    return network.station_directory(stations, provinces)
 
 
 def station_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

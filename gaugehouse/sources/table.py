@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugehouse.errors import ConcurrentWrite
@@ -85,12 +86,11 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self._folder.location}")
         chosen = [name for name in head.folders if days is None or _day_of(name) in days]
         if not chosen:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
         reader = self.spark.read.schema(StructType(list(schema)).add("write_id", "string"))
         paths = (self._folder.path(f"data/{name}") for name in chosen)
         rows = reader.option("basePath", self._folder.path("data")).parquet(*paths)
-        return rows.select(*map(quoted, schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
         """Add rows. Fails, naming the columns, if they differ from the table's."""
@@ -132,7 +132,7 @@ class Table:
         require_same_columns(rows.schema, schema, self._folder.location)
 
         write = f"write_id={uuid4().hex}"
-        ordered = rows.select(*map(quoted, schema.names)).toDF(*schema.names)
+        ordered = rows.selectExpr(*map(quoted, schema.names)).toDF(*schema.names)
         last_id = self._save(ordered, write, head.last_id)
         added = self._parts(write)
         written = {_day_of(name) for name in added}

@@ -135,9 +135,7 @@ class Warehouse:
             self.table(name).overwrite(rows)
             return self.read(name)
         if kind == "view":
-            view = name.rpartition(".")[2]
-            rows.createOrReplaceTempView(view)
-            return rows.sparkSession.table(view)
-        if kind == "inline":
-            return rows
-        raise ValueError(f"unknown kind of materialization: {kind!r}")
+            rows.createOrReplaceTempView(name.rpartition(".")[2])
+        elif kind != "inline":
+            raise ValueError(f"unknown kind of materialization: {kind!r}")
+        return rows

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its DuckDB statement does, over the whole tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gaugehouse.forecast import queries as forecasts
@@ -12,6 +14,7 @@ from gaugehouse.quality import queries as quality
 from gaugehouse.quality import sql as quality_sql
 from gaugehouse.reports import queries as reports
 from gaugehouse.reports import sql as report_sql
+from gaugehouse.runtime import pin
 from gaugehouse.sources import queries as sources
 from gaugehouse.sources import sql as source_sql
 from gaugehouse.streaming import queries as streams
@@ -114,21 +117,34 @@ def each(cases):
     return pytest.mark.parametrize("query, statement", cases, ids=names)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected queries, run a few at a time because no small job can keep the cores busy."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        queries = (item.callspec.params["query"] for item in selected)
+        yield {query: pool.submit(lambda q: pin(q(spark, data_dir)), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running, query):
+    return running[query].result()
+
+
 @each(FULLY_STATED)
-def test_rows_match(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_rows_match(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 @each(WITH_GENERATED_IDS)
-def test_rows_match_and_ids_are_unique(spark, data_dir, query, statement):
-    result = query(spark, data_dir)
+def test_rows_match_and_ids_are_unique(result, data_dir, statement):
     assert_matches_sql(result, data_dir, statement, free_columns=["id"])
     assert result.select("id").dropna().distinct().count() == result.count()
 
 
 @each(WITH_FORECASTS)
-def test_actuals_match_and_forecasts_lie_among_them(spark, data_dir, query, statement):
-    result = query(spark, data_dir)
+def test_actuals_match_and_forecasts_lie_among_them(result, data_dir, statement):
     assert_matches_sql(result, data_dir, statement, free_columns=["temperature_c"])
     rows = result.collect()
     actuals = [row.actual_c for row in rows if not row.is_forecast]
