@@ -15,7 +15,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.forecast.features import HORIZONS, feature_rows, training_window
+from gaugehouse.forecast.features import feature_rows
+from gaugehouse.functions.exact import hundredths
 from gaugehouse.runtime import pin
 from gaugehouse.schemas import MEASURES, STATION, STATION_DAY
 
@@ -34,22 +35,22 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The pinned ``feature_rows`` of one window, with the range of its target."""
+    """The pinned ``feature_rows`` of a window, how many are labelled, and the target's range."""
 
     rows: DataFrame
     target: str
     as_of: date
-    station_days: int
+    examples: int
     least: float
     greatest: float
 
     @classmethod
     def prepare(cls, daily: DataFrame, as_of: date, target: str = "temperature_c") -> "TrainingSet":
-        """``daily`` is read twice, so it should be a stored or pinned table."""
-        window = training_window(daily, as_of)
-        count, least, greatest = window.agg(F.count(target), F.min(target), F.max(target)).first()
-        rows = pin(feature_rows(window, as_of, target))
-        return cls(rows, target, as_of, count, least or 0.0, greatest or 0.0)
+        rows = pin(feature_rows(daily, as_of, target))
+        examples, least, greatest = rows.agg(
+            F.count("label"), F.min(F.least(target, "label")), F.max(F.greatest(target, "label"))
+        ).first()
+        return cls(rows, target, as_of, examples, least or 0.0, greatest or 0.0)
 
 
 def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> PipelineModel:
@@ -64,28 +65,27 @@ def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings(
     low, high = f"{training.least!r}D", f"{training.greatest!r}D"
     finish = _select(f"least(greatest(running_mean + change / 100, {low}), {high}) AS forecast")
 
+    if not training.examples:
+        return PipelineModel([derive, assemble, _select("0D AS change"), finish])
+
     # Bagging goes by a row's position, so rows are laid out by the window alone. Whole-number
     # labels add up alike in any order. Together these make the forest reproducible.
-    tasks = max(math.ceil(training.station_days * len(HORIZONS) / ROWS_PER_TASK), FEWEST_TASKS)
-    labelled = training.rows.where(F.col("label").isNotNull())
     examples = (
-        labelled.withColumn("seen_change", F.rint((F.col("label") - F.col("running_mean")) * 100))
-        .repartition(tasks, *STATION)
+        training.rows.where(F.col("label").isNotNull())
+        .withColumn("seen_change", hundredths(F.col("label") - F.col("running_mean")))
+        .repartition(max(math.ceil(training.examples / ROWS_PER_TASK), FEWEST_TASKS), *STATION)
         .sortWithinPartitions(*STATION_DAY, "horizon")
     )
-    if labelled.isEmpty():
-        forest = _select("0D AS change")
-    else:
-        forest = RandomForestRegressor(
-            labelCol="seen_change",
-            predictionCol="change",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=5,
-            # Many stations lack most instruments, so a random few inputs are often all absent.
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-        ).fit(assemble.transform(derive.transform(examples)))
+    forest = RandomForestRegressor(
+        labelCol="seen_change",
+        predictionCol="change",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=5,
+        # Many stations lack most instruments, so a random few inputs are often all absent.
+        featureSubsetStrategy="all",
+        seed=settings.seed,
+    ).fit(assemble.transform(derive.transform(examples)))
     return PipelineModel([derive, assemble, forest, finish])
 
 

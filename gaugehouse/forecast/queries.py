@@ -37,10 +37,8 @@ def forecast_features(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY
 
 def forecast_temperatures(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
     """The random forest's next three daily temperatures for each station."""
-    window = studies.pin_windows(_daily_means(spark, data_dir), [as_of])
-    return fit_and_predict(TrainingSet.prepare(window, as_of)).withColumnsRenamed(
-        {"latest": "latest_c", "forecast": "forecast_c"}
-    )
+    forecasts = fit_and_predict(TrainingSet.prepare(_daily_means(spark, data_dir), as_of))
+    return forecasts.withColumnsRenamed({"latest": "latest_c", "forecast": "forecast_c"})
 
 
 def forecast_backtest(

@@ -87,7 +87,7 @@ def tune(daily: DataFrame, as_of: date, grid: Sequence[ForestSettings] = TUNING_
 
 def rank_features(daily: DataFrame, as_of: date) -> DataFrame:
     """The temperature forest's inputs, from the most important to the least."""
-    model = fit_forest(TrainingSet.prepare(pin_windows(daily, [as_of]), as_of))
+    model = fit_forest(TrainingSet.prepare(daily, as_of))
     ranked = sorted(feature_importances(model).items(), key=lambda item: (-item[1], item[0]))
     return small_frame(
         daily.sparkSession,

@@ -20,7 +20,7 @@ def millionths(value: Column) -> Column:
 
 
 def hundredths(value: Column) -> Column:
-    """A value of two decimal places, such as a daily mean, as a whole number of hundredths."""
+    """``value`` as a whole number of hundredths, which loses nothing of a daily mean."""
     return F.rint(value * 100)
 
 

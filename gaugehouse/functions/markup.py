@@ -7,9 +7,8 @@ broken page cannot overflow the stack of the JVM's pattern matcher.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The character references that the source's pages use. The ampersand comes last, so that
-# "&amp;lt;" is decoded once, to "&lt;".
-ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+# The named character references that are decoded, besides all numeric ones.
+ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
@@ -42,9 +41,16 @@ def attribute(tag: Column, name: str) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    """Decode character references once, so "&amp;lt;" gives "&lt;". Unknown ones stay as text."""
+    named = F.map_from_arrays(F.lit(list(ENTITIES)), F.lit(list(ENTITIES.values())))
+
+    def decode(piece: Column) -> Column:
+        name = F.regexp_extract(piece, r"\A&(\w++);", 1)
+        character = F.coalesce(F.try_element_at(named, name), _numbered_character(piece))
+        rest = F.substr(piece, F.instr(piece, ";") + 1)
+        return F.coalesce(F.when(piece.startswith("&"), F.concat(character, rest)), piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decode), "")
 
 
 def inner_text(content: Column) -> Column:
@@ -52,3 +58,12 @@ def inner_text(content: Column) -> Column:
     cleaned = decode_entities(F.regexp_replace(content, rf"</?[A-Za-z]{_REST_OF_TAG}", ""))
     has_markup = content.contains("<") | content.contains("&")
     return F.trim(F.when(has_markup, cleaned).otherwise(content))
+
+
+def _numbered_character(text: Column) -> Column:
+    """The character of the numeric reference that ``text`` starts with, if it is a valid one."""
+    decimal = F.regexp_extract(text, r"\A&#([0-9]{1,7});", 1).try_cast("int")
+    hexadecimal = F.conv(F.regexp_extract(text, r"(?i)\A&#x([0-9a-f]{1,6});", 1), 16, 10)
+    code = F.coalesce(decimal, hexadecimal.try_cast("int"))
+    is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))

@@ -61,11 +61,9 @@ def load_landed_files(warehouse: Warehouse, files: DataFrame, check_headers: boo
     """
     if check_headers:
         landed_files.require_expected_headers(files)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table("quarantine.files").append(landed_files.refused_files(files)),
-        lambda: append_raw(warehouse, landed_files.records(landed_files.sound_files(files))),
-    )
+    # The append comes last, so a load that fails has loaded nothing and can be run again.
+    warehouse.quarantine("files", landed_files.refused_files(files))
+    append_raw(warehouse, landed_files.records(landed_files.sound_files(files)))
 
 
 def append_waiting_loads(

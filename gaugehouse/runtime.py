@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from gaugehouse.errors import GaugehouseError
 from gaugehouse.files import Folder
+from gaugehouse.session import is_local
 
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -29,7 +31,7 @@ def scratch_path(spark: SparkSession) -> str:
 @lru_cache(maxsize=16)
 def _application_scratch(spark: SparkSession, shared: str | None) -> str:
     if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise GaugehouseError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     return Folder(spark, shared).make_temporary(f"gaugehouse-{uuid4().hex}")
@@ -47,9 +49,9 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Prepare the narrow side of a join: broadcast up to ``limit`` rows, pinned beyond that."""
+    """Prepare the narrow side of a join: broadcast if its rows and bytes are few, else pinned."""
     head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
+    if head.num_rows > limit or head.nbytes > BROADCAST_BYTE_LIMIT:
         return pin(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 

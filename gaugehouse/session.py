@@ -8,14 +8,30 @@ SQL_DEFAULTS = {
     # A reading compresses to about six bytes, so Spark's smallest split of 4 MB would hand
     # 700,000 rows to one core while the others idle. Large inputs split as they did before.
     "spark.sql.files.openCostInBytes": "512k",
+    # A task's rows span few days. One open file for each saves sorting, and spilling, them all.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of ``SQL_DEFAULTS`` that the session's owner has left unset."""
-    for key, value in SQL_DEFAULTS.items():
+    """Tune the options that the session's owner has left unset. None of them changes a result."""
+    defaults, cores = dict(SQL_DEFAULTS), spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(2 * cores)
+        # Local tasks cost next to nothing, so even a small write of many days is shared out.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
+    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Shuffles start wide, and Spark merges the partitions that turn out small.
+        width = max(8 * cores, 2000)
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(width)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -153,7 +153,7 @@ class Table:
             rows = rows.observe(ids, F.max("id").alias("greatest"))
         writer = rows.write.partitionBy(layout.day_column) if layout.day_column else rows.write
         writer.parquet(self._folder.path(f"data/{write}"))
-        return max(last_id, ids.get.get("greatest") or 0) if layout.numbered else last_id
+        return max(last_id, ids.get["greatest"] or 0) if layout.numbered else last_id
 
     def _parts(self, write: str) -> list[str]:
         if not self.layout.day_column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.sources.table import Progress, Table
+from gaugehouse.sources.table import Day, Progress, Table
 from gaugehouse.sources.warehouse import Warehouse
 
 
@@ -18,15 +18,14 @@ class Batch:
     number: int
     rows: DataFrame
 
-    def once(self, table: Table, write: Callable[[Progress], object]) -> None:
+    def once(self, table: Table, write: Callable[[Progress], set[Day]]) -> set[Day] | None:
         """Call ``write`` unless ``table`` has this batch; it must commit the progress it gets.
 
         Writes that are harmless to repeat, such as upserts, need not go through here.
         """
         name = f"stream.{self.stream}"
         applied = table.progress(name)
-        if applied is None or applied < self.number:
-            write({name: self.number})
+        return write({name: self.number}) if applied is None or applied < self.number else None
 
 
 def start(

@@ -29,7 +29,7 @@ from gaugehouse.operators.series import measured_points, runs
 from gaugehouse.operators.staging import without_nulls
 from gaugehouse.runtime import concurrently
 from gaugehouse.schemas import CELLS, STATION_DAY
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Day, Table
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.batches import Batch, start
 
@@ -47,12 +47,12 @@ def maintain_daily_fact(
 
     def update(batch: Batch) -> None:
         labelled = [*STATION_DAY, "column_name", "label"]
-        days, *_ = concurrently(
+        merged_days, _ = concurrently(
             warehouse.spark,
-            lambda: distinct_days(batch.rows),
             lambda: _add_up(batch, totals, measure_totals(batch.rows, STATION_DAY), STATION_DAY),
             lambda: _add_up(batch, counts, direction_counts(batch.rows), labelled),
         )
+        days = distinct_days(batch.rows) if merged_days is None else merged_days
         means = totals.read(days).select(*STATION_DAY, "readings", *means_of_totals())
         summary = means.join(prevailing_winds(counts.read(days), directions), STATION_DAY)
         warehouse.table("stream.daily_fact").replace_days(summary)
@@ -157,11 +157,11 @@ def maintain_rain_events(
     return start("rain_events", stream, warehouse, update, every)
 
 
-def _add_up(batch: Batch, table: Table, amounts: DataFrame, keys: list[str]) -> None:
-    """Add a batch's amounts to the stored ones, exactly once."""
+def _add_up(batch: Batch, table: Table, amounts: DataFrame, keys: list[str]) -> set[Day] | None:
+    """Add a batch's amounts to the stored ones and return their days, unless that was done."""
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in new.columns if name not in keys)
         return stored.unionByName(new).groupBy(keys).agg(*sums)
 
-    batch.once(table, lambda progress: merge_into(table, amounts, combine, progress))
+    return batch.once(table, lambda progress: merge_into(table, amounts, combine, progress))

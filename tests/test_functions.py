@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from gaugehouse.functions import clock, exact, urls
+from gaugehouse.functions import clock, exact, markup, urls
 from gaugehouse.functions.cells import number
 from tests.support import frame
 
@@ -79,6 +79,17 @@ def test_labels_of_a_business_date(spark):
     assert clock.extract_name_of("city", clock.day_before(interval_end)) == name
 
 
+def test_character_references_are_decoded_once(spark):
+    decoded = {
+        "&lt;a&gt; &quot;b&#39; &amp;c": "<a> \"b' &c",
+        "&amp;lt;&#38;amp;": "&lt;&amp;",
+        "&#21271;&#x20BB7;;": "北𠮷;",
+    }
+    unchanged = ["", "a & b; c", "&&", "&amp", "&what;", "&#0;", "&#xD800;", "&#9999999;", None]
+    expected = {**decoded, **{text: text for text in unchanged}}
+    assert evaluate(spark, markup.decode_entities(F.col("x")), expected) == expected
+
+
 def test_query_parameters_match_whole_and_first(spark):
     expected = {
         "/p?prec_no=03": "03",
