@@ -128,11 +128,14 @@ class Commands:
 
     def query(self, name: str, output: str | None) -> None:
         """Run a query over the input tables; show its first rows, or write it all as Parquet."""
-        result = QUERIES[name](self.spark, self.data)
-        if output:
-            result.write.parquet(output)
-        else:
-            result.show()
+        _deliver(QUERIES[name](self.spark, self.data), output)
+
+    def sql(self, statement: str, output: str | None) -> None:
+        """Run Spark SQL over dim_province, dim_city and stored tables like warehouse_daily_fact."""
+        self._warehouse.expose_tables()
+        dimensions.province_view(self._warehouse, self._lookup("province_names"))
+        dimensions.station_view(self._warehouse, self._lookup("city_names"))
+        _deliver(self.spark.sql(statement), output)
 
     @property
     def _warehouse(self) -> Warehouse:
@@ -150,6 +153,13 @@ class Commands:
         return read_texts(self.spark, self.data, "landed_files")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugehouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -190,7 +200,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running, at an interval such as "10 minutes"')
     query = add(Commands.query, store=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--output", help="a folder that does not exist yet")
+    sql = add(Commands.sql)
+    sql.add_argument("statement")
+    for command in (query, sql):
+        command.add_argument("--output", help="write Parquet to this new folder")
     return parser
 
 

@@ -1 +1 @@
-"""Three-day forecasts from the last ten days, and the means to judge them."""
+"""Three-day forecasts from the last ten days, and the means to score them."""

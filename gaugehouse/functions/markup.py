@@ -7,7 +7,7 @@ broken page cannot overflow the stack of the JVM's pattern matcher.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The named character references that are decoded, besides all numeric ones.
+# The named entities that are decoded, besides all numeric ones.
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
@@ -41,7 +41,7 @@ def attribute(tag: Column, name: str) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode character references once, so "&amp;lt;" gives "&lt;". Unknown ones stay as text."""
+    """Decode entities once, so "&amp;lt;" gives "&lt;". Unknown ones stay as text."""
     named = F.map_from_arrays(F.lit(list(ENTITIES)), F.lit(list(ENTITIES.values())))
 
     def decode(piece: Column) -> Column:
@@ -61,7 +61,7 @@ def inner_text(content: Column) -> Column:
 
 
 def _numbered_character(text: Column) -> Column:
-    """The character of the numeric reference that ``text`` starts with, if it is a valid one."""
+    """The character of the numeric entity that ``text`` starts with, if it is a valid one."""
     decimal = F.regexp_extract(text, r"\A&#([0-9]{1,7});", 1).try_cast("int")
     hexadecimal = F.conv(F.regexp_extract(text, r"(?i)\A&#x([0-9a-f]{1,6});", 1), 16, 10)
     code = F.coalesce(decimal, hexadecimal.try_cast("int"))

@@ -52,7 +52,7 @@ def load_decisions(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Give each run request its business date and file name, and decide to load or skip it.
 
     A weather run is skipped if its day is not after the latest day loaded when it started; one
-    that is still queued is judged by everything loaded so far.
+    that is still queued is compared with everything loaded so far.
     """
     started = F.coalesce("started_at", F.lit(_END_OF_TIME).cast("timestamp_ntz"))
     asked = requests.withColumns(

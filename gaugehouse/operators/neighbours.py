@@ -36,7 +36,7 @@ _Batches = Iterator[pd.DataFrame]
 
 
 def nearest_neighbours(
-    points: DataFrame, keys: Sequence[str], vector: str, k: int, cell_size: int = 256
+    points: DataFrame, keys: Sequence[str], vector: str, k: int, cell_size: int = 512
 ) -> DataFrame:
     """For each point its ``k`` nearest others: ``place``, ``other`` (its keys) and ``distance``."""
     points = pin(points.select(F.struct(*keys).alias("point"), F.col(vector).alias("vector")))

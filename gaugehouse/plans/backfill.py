@@ -18,10 +18,13 @@ def backfill(
 ) -> set[date]:
     """Replace ``dates`` in the raw table and both facts, and return those that had corrections.
 
-    Per file name only the last sound delivery counts, and all files are judged before any table
+    Per file name only the last sound delivery counts, and all files are checked before any table
     is written. Other dates keep their rows and ids. An interrupted backfill is simply run again.
     """
-    corrections = records(last_deliveries(files)).where(F.col("input_date").isin(*dates))
+    # Only a file in which one of the dates occurs at all is worth parsing.
+    mentions_a_date = F.col("content").rlike("|".join(day.isoformat() for day in dates))
+    relevant = last_deliveries(files).where(mentions_a_date)
+    corrections = records(relevant).where(F.col("input_date").isin(*dates))
     days = warehouse.table("raw.readings").replace_days(corrections)
     if not days:
         return days

@@ -42,9 +42,8 @@ def refresh_provinces(
     """Apply the province list of the pages fetched on ``run_date``; exposes ``dim_province``."""
     listed = extract_provinces(index_pages.where(fetch_date() == run_date)).drop("list_date")
     _admit(warehouse.table("warehouse.province_history"), listed, run_date)
-    raw = _land_and_reload(warehouse, listed, "province", run_date, "raw.provinces")
-    view = warehouse.materialize(province_dimension(raw, province_names), "dim_province", "view")
-    _record(warehouse, "province", PROVINCES, view, run_date)
+    _land_and_reload(warehouse, listed, "province", run_date, "raw.provinces")
+    _record(warehouse, "province", PROVINCES, province_view(warehouse, province_names), run_date)
 
 
 def refresh_stations(
@@ -57,9 +56,20 @@ def refresh_stations(
     """Apply the stations of ``provinces`` found on ``run_date``'s pages; exposes ``dim_city``."""
     listed = extract_stations(station_pages.where(fetch_date() == run_date), provinces)
     _admit(warehouse.table("warehouse.station_history"), real_stations(listed), run_date)
-    raw = _land_and_reload(warehouse, listed, "city", run_date, "raw.stations")
-    view = warehouse.materialize(station_dimension(raw, city_names), "dim_city", "view")
-    _record(warehouse, "station", STATIONS, view, run_date)
+    _land_and_reload(warehouse, listed, "city", run_date, "raw.stations")
+    _record(warehouse, "station", STATIONS, station_view(warehouse, city_names), run_date)
+
+
+def province_view(warehouse: Warehouse, province_names: DataFrame) -> DataFrame:
+    """Expose the stored province list, with English names, as the view ``dim_province``."""
+    dimension = province_dimension(warehouse.read("raw.provinces"), province_names)
+    return warehouse.materialize(dimension, "dim_province", "view")
+
+
+def station_view(warehouse: Warehouse, city_names: DataFrame) -> DataFrame:
+    """Expose the stored station list, cleaned and with English names, as the view ``dim_city``."""
+    dimension = station_dimension(warehouse.read("raw.stations"), city_names)
+    return warehouse.materialize(dimension, "dim_city", "view")
 
 
 def catch_up_provinces(
@@ -93,8 +103,11 @@ def catch_up_stations(
 def landed_provinces(warehouse: Warehouse, run_date: date) -> DataFrame:
     """The province list that the last run up to ``run_date`` landed; empty if there was none."""
     newest = extract_name_of("province", day_before(run_date))
-    names = warehouse.landing.names()
-    landed = [name for name in names if EXTRACT_PREFIXES["province"] < name <= newest]
+    landed = [
+        name
+        for name in warehouse.landing.names()
+        if name.startswith(EXTRACT_PREFIXES["province"]) and name <= newest
+    ]
     if not landed:
         return small_frame(warehouse.spark, [], PROVINCE_SCHEMA)
     return warehouse.landing.read(landed[-1], PROVINCE_SCHEMA)
@@ -142,12 +155,11 @@ def _admit(history: Table, members: DataFrame, run_date: date) -> None:
 
 def _land_and_reload(
     warehouse: Warehouse, rows: DataFrame, job: str, run_date: date, table: str
-) -> DataFrame:
+) -> None:
     name = extract_name_of(job, day_before(run_date))
     warehouse.landing.put(rows, name)
     raw = warehouse.table(table)
     raw.overwrite(warehouse.landing.read(name, raw.layout.schema))
-    return raw.read()
 
 
 def _record(

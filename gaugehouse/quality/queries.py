@@ -75,9 +75,9 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct readings and its ten-day window's stations, from stored sketches."""
-    daily = sketches.coverage_sketches(read_input(spark, data_dir, "raw_readings"))
-    stored = Warehouse.scratch(spark).materialize(daily, "quality.coverage_sketches")
-    return sketches.distinct_coverage(stored)
+    stored = Warehouse.scratch(spark).table("quality.coverage_sketches")
+    stored.replace_days(sketches.coverage_sketches(read_input(spark, data_dir, "raw_readings")))
+    return sketches.distinct_coverage(stored.read())
 
 
 def approx_frequent_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:

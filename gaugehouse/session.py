@@ -8,8 +8,6 @@ SQL_DEFAULTS = {
     # A reading compresses to about six bytes, so Spark's smallest split of 4 MB would hand
     # 700,000 rows to one core while the others idle. Large inputs split as they did before.
     "spark.sql.files.openCostInBytes": "512k",
-    # A task's rows span few days. One open file for each saves sorting, and spilling, them all.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

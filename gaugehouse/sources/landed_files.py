@@ -1,7 +1,7 @@
 """Checking and reading delivered CSV files of readings.
 
 Files are ``(file_id, file_name, landed_at, content)``: a header line, then one record per line.
-A file is judged as a whole by the task that reads it, so refusing it takes no shuffle.
+A file is checked as a whole by the task that reads it, so refusing it takes no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions import markup
 from gaugehouse.functions.cells import empty_as_null
 from gaugehouse.functions.urls import query_parameter, requested_date
+from gaugehouse.runtime import broadcast_if_small
 from gaugehouse.schemas import CELLS, STATION, STATION_DAY
 
 READINGS_URL = "https://obs.example.org/stats/tenmin"
@@ -67,10 +68,9 @@ def extract_station_links(station_pages: DataFrame) -> DataFrame:
 
 def extract_stations(station_pages: DataFrame, provinces: DataFrame) -> DataFrame:
     """The raw station list: the links that lead into one of ``provinces``."""
-    links = extract_station_links(station_pages)
-    return links.join(provinces.select("province_code"), "province_code", "left_semi").select(
-        "city_code", "city_name", "province_code", "url"
-    )
+    codes = broadcast_if_small(provinces.select("province_code"))
+    links = extract_station_links(station_pages).join(codes, "province_code", "left_semi")
+    return links.select("city_code", "city_name", "province_code", "url")
 
 
 def extract_readings(reading_pages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugehouse.files import Folder
 from gaugehouse.functions.exact import TOTAL_TYPE
 from gaugehouse.runtime import scratch_path
 from gaugehouse.schemas import (
@@ -61,6 +62,9 @@ LAYOUTS = {
     "quality.null_codes": Layout(
         "input_date date, column_name string, checked_rows bigint, failures bigint, passed boolean"
     ),
+    "quality.coverage_sketches": _by_day(
+        "input_date date, row_count bigint, slots binary, stations binary"
+    ),
     "stream.distinct_readings": _by_day(READING_SCHEMA),
     "stream.measure_totals": _by_day(
         f"{STATION_DAY_SCHEMA}, readings bigint, {_totals(*MEASURES)}"
@@ -93,7 +97,7 @@ LAYOUTS = {
 
 
 class Warehouse:
-    """Tables, landed extracts, models and stream checkpoints under one shared location."""
+    """Tables, landed extracts and stream checkpoints under one shared location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -117,6 +121,15 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def expose_tables(self) -> None:
+        """Make each stored table, as it is now, a session view such as ``raw_readings``."""
+        folder = Folder(self.spark, self.location)
+        for layer in {name.partition(".")[0] for name in LAYOUTS}:
+            for name in folder.entries(layer):
+                table = self.table(f"{layer}.{name}")
+                if table.exists():
+                    table.read().createOrReplaceTempView(f"{layer}_{name}")
+
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Add to the table ``quarantine.<name>`` the distinct rows that it does not hold yet."""
         table = self.table(f"quarantine.{name}")

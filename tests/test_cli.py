@@ -6,9 +6,10 @@ from gaugehouse.cli import main
 from tests.support import bag, csv_text, jan, reading
 
 
-def test_single_commands_add_up_to_a_night(tiny_data_dir, warehouse, tmp_path):
+def test_single_commands_add_up_to_a_night(spark, tiny_data_dir, warehouse, tmp_path):
     store, data = ["--store", warehouse.location], ["--data", tiny_data_dir]
     (tmp_path / "fix.csv").write_text(csv_text(reading(65, temperature_c="3.5")))
+    unlisted = "SELECT city_code FROM warehouse_daily_fact ANTI JOIN dim_city USING (city_code)"
     commands = [
         ["provinces", "--until", "2024-03-09", *data],
         ["stations", "--until", "2024-03-09", *data],
@@ -17,15 +18,17 @@ def test_single_commands_add_up_to_a_night(tiny_data_dir, warehouse, tmp_path):
         ["daily-fact", *data],
         ["backfill", "2024-03-05", "--csv-dir", str(tmp_path), *data],
         ["forecast", "--as-of", "2024-03-09"],
+        ["sql", unlisted, "--output", str(tmp_path / "unlisted"), *data],
     ]
     assert [main([*command, *store]) for command in commands] == [0] * len(commands)
 
     published = warehouse.table("published.temperatures")
     assert published.days() == {jan(day) for day in range(60, 73)}
     assert bag(published.read([jan(65)]), "city_code", "temperature_c") == {("0001", 3.5): 1}
+    assert bag(spark.read.parquet(str(tmp_path / "unlisted")))["0001",] == 1
 
 
-def test_a_refusal_becomes_the_exit_status(warehouse, caplog):
+def test_a_refusal_becomes_the_exit_status(spark, warehouse, caplog):
     assert main(["check", "--store", warehouse.location]) == 1
     assert "newest readings" in caplog.text
 

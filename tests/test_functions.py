@@ -79,7 +79,7 @@ def test_labels_of_a_business_date(spark):
     assert clock.extract_name_of("city", clock.day_before(interval_end)) == name
 
 
-def test_character_references_are_decoded_once(spark):
+def test_entities_are_decoded_once(spark):
     decoded = {
         "&lt;a&gt; &quot;b&#39; &amp;c": "<a> \"b' &c",
         "&amp;lt;&#38;amp;": "&lt;&amp;",

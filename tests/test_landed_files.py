@@ -1,4 +1,4 @@
-"""Judging and loading delivered files. The damaged files here are made up for the tests."""
+"""Checking and loading delivered files. The damaged files here are made up for the tests."""
 
 import csv
 import io
