@@ -9,7 +9,7 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.forecast.features import feature_rows
 from gaugehouse.functions.exact import hundredths
-from gaugehouse.runtime import pin
+from gaugehouse.runtime import checkpoint, pin
 from gaugehouse.schemas import MEASURES, STATION, STATION_DAY
 
 # Stands in for the measure of an instrument that a station lacks; trees split it off.
@@ -35,22 +35,23 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The pinned ``feature_rows`` of a window, how many are labelled, and the target's range."""
+    """A window's pinned ``feature_rows``, its target's range, and any labelled ``examples``."""
 
     rows: DataFrame
+    examples: DataFrame | None
     target: str
     as_of: date
-    examples: int
     least: float
     greatest: float
 
     @classmethod
     def prepare(cls, daily: DataFrame, as_of: date, target: str = "temperature_c") -> "TrainingSet":
         rows = pin(feature_rows(daily, as_of, target))
-        examples, least, greatest = rows.agg(
+        labelled, least, greatest = rows.agg(
             F.count("label"), F.min(F.least(target, "label")), F.max(F.greatest(target, "label"))
         ).first()
-        return cls(rows, target, as_of, examples, least or 0.0, greatest or 0.0)
+        examples = _examples(rows, target, labelled) if labelled else None
+        return cls(rows, examples, target, as_of, least or 0.0, greatest or 0.0)
 
 
 def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> PipelineModel:
@@ -59,44 +60,29 @@ def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings(
     The pipeline holds everything that forecasting needs, so it can be saved and loaded as it is.
     A window without any labelled row gives a pipeline that repeats each station's mean.
     """
-    inputs = _inputs(training.target)
-    derive = _select(", ".join(f"{formula} AS x_{name}" for name, formula in inputs.items()))
-    assemble = VectorAssembler(inputCols=[f"x_{name}" for name in inputs], outputCol="features")
+    if training.examples is None:
+        forest = _select("0D AS change")
+    else:
+        forest = RandomForestRegressor(
+            predictionCol="change",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=5,
+            # Many stations lack most instruments, so a random few inputs are often all absent.
+            featureSubsetStrategy="all",
+            seed=settings.seed,
+        ).fit(training.examples)
     low, high = f"{training.least!r}D", f"{training.greatest!r}D"
     finish = _select(f"least(greatest(running_mean + change / 100, {low}), {high}) AS forecast")
+    return PipelineModel([*_input_stages(training.target), forest, finish])
 
-    if not training.examples:
-        return PipelineModel([derive, assemble, _select("0D AS change"), finish])
 
-    # Bagging goes by a row's position, so rows are laid out by the window alone. Whole-number
-    # labels add up alike in any order. Together these make the forest reproducible.
-    examples = (
-        training.rows.where(F.col("label").isNotNull())
-        .withColumn("seen_change", hundredths(F.col("label") - F.col("running_mean")))
-        .repartition(max(math.ceil(training.examples / ROWS_PER_TASK), FEWEST_TASKS), *STATION)
-        .sortWithinPartitions(*STATION_DAY, "horizon")
-    )
-    forest = RandomForestRegressor(
-        labelCol="seen_change",
-        predictionCol="change",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=5,
-        # Many stations lack most instruments, so a random few inputs are often all absent.
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    ).fit(assemble.transform(derive.transform(examples)))
-    return PipelineModel([derive, assemble, forest, finish])
-
-
-def predict(
-    model: PipelineModel, rows: DataFrame, as_of: date, target: str = "temperature_c"
-) -> DataFrame:
-    """Forecast the three days after ``as_of`` from that day's ``feature_rows``.
+def predict(model: PipelineModel, rows: DataFrame, target: str = "temperature_c") -> DataFrame:
+    """Forecast from each of the given ``feature_rows``.
 
     Gives ``as_of``, the station-day forecast, the target's ``latest`` value and the ``forecast``.
     """
-    return model.transform(rows.where(F.col("input_date") == as_of)).select(
+    return model.transform(rows).select(
         F.col("input_date").alias("as_of"),
         F.date_add("input_date", "horizon").alias("input_date"),
         *STATION,
@@ -108,8 +94,9 @@ def predict(
 def fit_and_predict(
     training: TrainingSet, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Learn from a window and forecast from its last day."""
-    return predict(fit_forest(training, settings), training.rows, training.as_of, training.target)
+    """Learn from a window and forecast the three days after it."""
+    last_day = training.rows.where(F.col("input_date") == training.as_of)
+    return predict(fit_forest(training, settings), last_day, training.target)
 
 
 def feature_importances(model: PipelineModel) -> dict[str, float]:
@@ -121,15 +108,36 @@ def feature_importances(model: PipelineModel) -> dict[str, float]:
     return dict(zip(names, forest.featureImportances.toArray().tolist()))
 
 
-def _inputs(target: str) -> dict[str, str]:
-    """The forest's inputs, as SQL over ``feature_rows``."""
-    return {
+def _examples(rows: DataFrame, target: str, count: int) -> DataFrame:
+    """The labelled rows as MLlib takes them.
+
+    Bagging goes by a row's position, so rows are laid out by the window alone, and whole-number
+    labels add up alike in any order. Together these make the forest reproducible. The checkpoint
+    lets a fit outlive an executor, which Spark cannot promise for a sample of shuffled rows.
+    """
+    in_order = (
+        rows.where(F.col("label").isNotNull())
+        .repartition(max(math.ceil(count / ROWS_PER_TASK), FEWEST_TASKS), *STATION)
+        .sortWithinPartitions(*STATION_DAY, "horizon")
+    )
+    change = hundredths(F.col("label") - F.col("running_mean")).alias("label")
+    vectors = PipelineModel(_input_stages(target)).transform(in_order)
+    return checkpoint(vectors.select("features", change))
+
+
+def _input_stages(target: str) -> list[Transformer]:
+    """The stages that turn ``feature_rows`` into the forest's vector of ``features``."""
+    inputs = {
         "horizon": "horizon",
         **{name: f"coalesce({name}, {ABSENT})" for name in MEASURES},
         "change_since_previous_day": f"coalesce({target} - previous, 0)",
         "above_trailing_mean": f"{target} - trailing_mean",
         "above_running_mean": f"{target} - running_mean",
     }
+    return [
+        _select(", ".join(f"{formula} AS x_{name}" for name, formula in inputs.items())),
+        VectorAssembler(inputCols=[f"x_{name}" for name in inputs], outputCol="features"),
+    ]
 
 
 def _select(columns: str) -> SQLTransformer:

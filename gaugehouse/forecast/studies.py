@@ -103,11 +103,9 @@ def save_model(daily: DataFrame, as_of: date, path: str) -> None:
 
 def forecast_from_saved(path: str, daily: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
     """Forecast from each of ``as_of_dates`` with a stored model, without training."""
-    model = PipelineModel.load(path)
-    nights = (predict(model, feature_rows(daily, as_of), as_of) for as_of in as_of_dates)
-    return reduce(DataFrame.union, nights).withColumnsRenamed(
-        {"latest": "latest_c", "forecast": "forecast_c"}
-    )
+    nights = (feature_rows(daily, day).where(F.col("input_date") == day) for day in as_of_dates)
+    forecasts = predict(PipelineModel.load(path), reduce(DataFrame.union, nights))
+    return forecasts.withColumnsRenamed({"latest": "latest_c", "forecast": "forecast_c"})
 
 
 def pin_windows(daily: DataFrame, as_of_dates: Sequence[date], ahead: int = 0) -> DataFrame:

@@ -48,6 +48,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, for rows that must keep their partitions and their order within them."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Prepare the narrow side of a join: broadcast if its rows and bytes are few, else pinned."""
     head = rows.limit(limit + 1).toArrow()

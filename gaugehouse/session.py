@@ -41,6 +41,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "gaugehouse",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression slows plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A job reuses several hundred generated classes; Spark keeps only 100 by default.

@@ -93,7 +93,8 @@ def test_a_loaded_model_forecasts_as_before_even_for_new_stations(spark, seesaw,
     model = fit_forest(TrainingSet.prepare(daily, jan(10)))
     studies.save_model(daily, jan(10), str(tmp_path / "model"))
     loaded = studies.forecast_from_saved(str(tmp_path / "model"), daily, [jan(13)])
-    assert bag(loaded) == bag(predict(model, feature_rows(daily, jan(13)), jan(13)))
+    last_day = feature_rows(daily, jan(13)).where(F.col("input_date") == jan(13))
+    assert bag(loaded) == bag(predict(model, last_day))
     warmest = max(value for values in seesaw.values() for value in values[:10])
     assert_rows(loaded.where("city_code = 'new'"), "forecast_c", [(warmest,)] * 3)
 
