@@ -27,7 +27,7 @@ from gaugehouse.operators.history import (
 from gaugehouse.operators.incremental import distinct_days, high_watermark
 from gaugehouse.runtime import concurrently, small_frame
 from gaugehouse.schemas import PROVINCE_SCHEMA
-from gaugehouse.sources.pages import extract_provinces, extract_stations, fetch_date
+from gaugehouse.sources.pages import extract_provinces, extract_stations, fetch_date, fetched_on
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def refresh_provinces(
     warehouse: Warehouse, index_pages: DataFrame, province_names: DataFrame, run_date: date
 ) -> None:
     """Apply the province list of the pages fetched on ``run_date``; exposes ``dim_province``."""
-    listed = extract_provinces(index_pages.where(fetch_date() == run_date)).drop("list_date")
+    listed = extract_provinces(fetched_on(index_pages, run_date)).drop("list_date")
     _admit(warehouse.table("warehouse.province_history"), listed, run_date)
     _land_and_reload(warehouse, listed, "province", run_date, "raw.provinces")
     _record(warehouse, "province", PROVINCES, province_view(warehouse, province_names), run_date)
@@ -54,7 +54,7 @@ def refresh_stations(
     run_date: date,
 ) -> None:
     """Apply the stations of ``provinces`` found on ``run_date``'s pages; exposes ``dim_city``."""
-    listed = extract_stations(station_pages.where(fetch_date() == run_date), provinces)
+    listed = extract_stations(fetched_on(station_pages, run_date), provinces)
     _admit(warehouse.table("warehouse.station_history"), real_stations(listed), run_date)
     _land_and_reload(warehouse, listed, "city", run_date, "raw.stations")
     _record(warehouse, "station", STATIONS, station_view(warehouse, city_names), run_date)

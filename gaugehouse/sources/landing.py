@@ -16,6 +16,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file whose fields may span lines is read by one task, so extracts are cut into modest files.
+_WRITE_OPTIONS = {**CSV_DIALECT, "maxRecordsPerFile": 1_000_000}
 
 
 def read_csv(
@@ -46,14 +48,14 @@ class Landing:
     def put(self, rows: DataFrame, name: str) -> None:
         """Land ``rows`` as one extract."""
         draft = f"_drafts/{uuid4().hex}"
-        rows.write.options(**CSV_DIALECT).csv(self._folder.path(draft))
+        rows.write.options(**_WRITE_OPTIONS).csv(self._folder.path(draft))
         self._publish(draft, name)
 
     def put_each(self, rows: DataFrame, name: Column) -> list[str]:
         """Land one extract per value of ``name`` in a single pass, and return their names."""
         draft = f"_drafts/{uuid4().hex}"
         writer = rows.withColumn("extract", name).write.partitionBy("extract")
-        writer.options(**CSV_DIALECT).csv(self._folder.path(draft))
+        writer.options(**_WRITE_OPTIONS).csv(self._folder.path(draft))
         names = [entry.removeprefix("extract=") for entry in self._folder.entries(draft)]
         for extract in names:
             self._publish(f"{draft}/extract={extract}", extract)

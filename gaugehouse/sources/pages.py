@@ -5,13 +5,14 @@ page is taken apart by the task that reads it. Fetching is left to whatever cons
 ``request_manifest`` and ``refetch_list``.
 """
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import markup
 from gaugehouse.functions.cells import empty_as_null
+from gaugehouse.functions.clock import instant
 from gaugehouse.functions.urls import query_parameter, requested_date
 from gaugehouse.runtime import broadcast_if_small
 from gaugehouse.schemas import CELLS, STATION, STATION_DAY
@@ -26,6 +27,12 @@ def fetch_date() -> Column:
     return F.col("fetched_at").cast("date")
 
 
+def fetched_on(pages: DataFrame, day: date) -> DataFrame:
+    """The pages of one ``fetch_date``, as a range of time by which the scan can skip the rest."""
+    bounds = (instant(datetime.combine(day, moment)) for moment in (time.min, time.max))
+    return pages.where(F.col("fetched_at").between(*bounds))
+
+
 def map_links(pages: DataFrame) -> DataFrame:
     """The image-map links that name a province, numbered from 1 within each answered page."""
 
@@ -142,7 +149,16 @@ def _answered(pages: DataFrame) -> DataFrame:
 
 
 def _attempts(reading_pages: DataFrame, day: date) -> DataFrame:
-    return _with_station_day(reading_pages).where(F.col("input_date") == day)
+    """The fetches of ``day``'s pages.
+
+    A file scan cannot skip by address. So the addresses alone are read first, to find the span of
+    time in which these fetches fell, and page texts outside that span are never read.
+    """
+    attempts = _with_station_day(reading_pages).where(F.col("input_date") == day)
+    span = attempts.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if None in span:
+        return attempts.limit(0)
+    return attempts.where(F.col("fetched_at").between(*map(instant, span)))
 
 
 def _with_station_day(reading_pages: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def extract_current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw station list of the newest sheets, for the provinces on the newest index."""
     provinces = latest_list(pages.extract_provinces(read_input(spark, data_dir, "index_pages")))
     sheets = read_input(spark, data_dir, "station_pages").withColumn("day", pages.fetch_date())
-    newest = sheets.where(F.col("day") == F.lit(high_watermark(sheets, "day")))
+    newest = pages.fetched_on(sheets, high_watermark(sheets, "day") or date.min)
     return pages.extract_stations(newest, provinces)
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugehouse.errors import OutOfOrderRun
 from gaugehouse.sources.table import Day, Progress, Table
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -25,7 +26,9 @@ class Batch:
         """
         name = f"stream.{self.stream}"
         applied = table.progress(name)
-        return write({name: self.number}) if applied is None or applied < self.number else None
+        if applied is not None and applied > self.number:
+            raise OutOfOrderRun(f"the checkpoint of {name} is older than its table; was it lost?")
+        return None if applied == self.number else write({name: self.number})
 
 
 def start(

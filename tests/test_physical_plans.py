@@ -13,7 +13,7 @@ from gaugehouse.reports.queries import warmest_and_coldest_stations
 from gaugehouse.runtime import pin
 from gaugehouse.sources.dataset import read_input
 from gaugehouse.sources.landed_files import records, sound_files
-from gaugehouse.sources.pages import extract_readings
+from gaugehouse.sources.pages import extract_readings, fetched_on, latest_pages
 from tests.support import frame, jan
 
 
@@ -64,6 +64,14 @@ def test_the_training_window_reaches_every_scan(spark, data_dir, plan_of):
     assert filters and all("GreaterThanOrEqual(input_date,2024-02-28)" in scan for scan in filters)
 
 
+def test_a_night_skips_the_older_pages_of_the_archive(spark, data_dir, plan_of):
+    pages = read_input(spark, data_dir, "reading_pages")
+    stations = read_input(spark, data_dir, "raw_cities")
+    for chosen in (fetched_on(pages, jan(70)), latest_pages(pages, stations, jan(69))):
+        scans = re.findall("PushedFilters: (.*)\nReadSchema: .*html", plan_of(chosen))
+        assert scans and all("GreaterThanOrEqual(fetched_at,2024-03-10" in scan for scan in scans)
+
+
 def test_rankings_read_one_measure_and_limit_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(warmest_and_coldest_stations(spark, data_dir))
     assert "humidity_pct" not in plan and "row_number(), 10, Partial" in plan

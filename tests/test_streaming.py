@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugehouse.cli import STREAMS, Commands
+from gaugehouse.errors import OutOfOrderRun
 from gaugehouse.functions.sql import STATION_HISTORY
 from gaugehouse.plans.sql import LOADED_FILES_SQL
 from gaugehouse.sources.table import Table
 from gaugehouse.streaming import sql
+from gaugehouse.streaming.batches import Batch
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -85,6 +87,20 @@ def test_shuffled_batches_and_a_crash_after_a_commit(
     assert_matches_sql(warehouse.read(table).select(columns), tiny_data_dir, statement)
 
 
+def test_a_batch_is_applied_once_and_a_lost_checkpoint_is_noticed(spark, warehouse):
+    table = warehouse.table("stream.numbers")
+
+    def apply(number):
+        batch = Batch("numbers", number, spark.range(1))
+        batch.once(table, lambda progress: table.append(batch.rows, progress))
+
+    for number in (0, 1, 1):
+        apply(number)
+    with pytest.raises(OutOfOrderRun):
+        apply(0)
+    assert table.read().count() == 2
+
+
 def test_a_late_reading_joins_rain_events_that_began_days_earlier(warehouse, deliver, drain):
     def rain(*moments):
         rows = [reading_at(moment, precipitation_mm="0.1") for moment in moments]
