@@ -155,10 +155,10 @@ def _attempts(reading_pages: DataFrame, day: date) -> DataFrame:
     time in which these fetches fell, and page texts outside that span are never read.
     """
     attempts = _with_station_day(reading_pages).where(F.col("input_date") == day)
-    span = attempts.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-    if None in span:
+    first, last = attempts.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
         return attempts.limit(0)
-    return attempts.where(F.col("fetched_at").between(*map(instant, span)))
+    return attempts.where(F.col("fetched_at").between(instant(first), instant(last)))
 
 
 def _with_station_day(reading_pages: DataFrame) -> DataFrame:

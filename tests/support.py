@@ -84,33 +84,43 @@ def assert_rows(rows, columns, expected):
     assert bag(rows, *columns.split()) == Counter(expected)
 
 
+def connect(data_dir):
+    """An in-process DuckDB with the input tables as views."""
+    connection = duckdb.connect()
+    for name in INPUT_SCHEMAS:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB SQL over the input tables and return its rows as dicts."""
-    with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    with connect(data_dir) as connection:
         result = connection.sql(statement)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
 def assert_matches_sql(result, data_dir, statement, free_columns=()):
-    """``result`` has the statement's rows and columns, and besides them only ``free_columns``."""
-    expected = run_sql(data_dir, statement)
-    columns = [name for name in result.columns if name not in free_columns]
-    assert expected and list(expected[0]) == columns
-    found = Counter(zip(*result.select(columns).toArrow().to_pydict().values()))
-    wanted = Counter(tuple(row.values()) for row in expected)
-
-    def unmatched(rows):
-        def without_floats(row):
-            return repr([value for value in row if not isinstance(value, float)])
-
-        return sorted(rows.elements(), key=without_floats)
+    """``result`` has the statement's rows and columns, and besides them only ``free_columns``.
+
+    Rows that are not identical must pair up and differ only in the last digits of a double.
+    """
+    stated = result.drop(*free_columns)
+    with connect(data_dir) as connection:
+        connection.register("found", stated.toArrow())
+        connection.execute(f"CREATE TABLE wanted AS {statement}")
+        assert connection.sql("FROM wanted").columns == stated.columns
+        assert connection.sql("FROM wanted LIMIT 1").fetchall()
+        surplus = connection.sql("FROM found EXCEPT ALL FROM wanted").fetchall()
+        missing = connection.sql("FROM wanted EXCEPT ALL FROM found").fetchall()
+
+    def without_floats(row):
+        return repr([value for value in row if not isinstance(value, float)])
 
     def close(one, other):
         both_floats = isinstance(one, float) and isinstance(other, float)
         return one == other or (both_floats and math.isclose(one, other, abs_tol=1e-9))
 
-    assert found.total() == wanted.total()
-    for ours, theirs in zip(unmatched(found - wanted), unmatched(wanted - found)):
-        assert all(map(close, ours, theirs)), (ours, theirs)
+    assert len(surplus) == len(missing), (surplus[:3], missing[:3])
+    for pair in zip(sorted(surplus, key=without_floats), sorted(missing, key=without_floats)):
+        assert all(map(close, *pair)), pair

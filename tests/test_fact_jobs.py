@@ -84,6 +84,10 @@ def test_a_night_is_ingested_once_and_earlier_ones_are_skipped(warehouse, ingest
         assert_rows(warehouse.read(table), "input_date temperature_c", [(jan(2), "1,5")] * 2)
 
 
+def test_a_night_without_pages_does_not_block_an_earlier_one(ingest_night):
+    assert [ingest_night(end) for end in (jan(9), jan(2))] == [set(), {jan(1)}]
+
+
 def test_an_ingest_that_stopped_before_the_fact_is_finished(warehouse, ingest_night, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ingest, "append_detail_fact", stop)
