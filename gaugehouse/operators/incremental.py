@@ -3,7 +3,7 @@
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import business_date, extract_name, slash_date
@@ -36,16 +36,15 @@ def marks_before(loads: DataFrame) -> DataFrame:
     moments = pin(loads.groupBy("loaded_at").agg(F.max("input_date").alias("newest")))
     moments = moments.withColumn("load_day", F.col("loaded_at").cast("date"))
 
-    def newest_before(order):
+    def newest_before(order: WindowSpec) -> Column:
         return F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
 
     days = moments.groupBy("load_day").agg(F.max("newest").alias("newest"))
     carried = days.select("load_day", newest_before(Window.orderBy("load_day")).alias("carried"))
     same_day = newest_before(Window.partitionBy("load_day").orderBy("loaded_at"))
-    marks = moments.join(carried, "load_day").select(
+    return moments.join(carried, "load_day").select(
         "loaded_at", F.greatest("carried", same_day).alias("high_mark")
     )
-    return broadcast_if_small(marks)
 
 
 def load_decisions(requests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def load_decisions(requests: DataFrame, readings: DataFrame) -> DataFrame:
         empty_loads, allowMissingColumns=True
     )
     day = F.col("business_date")
-    return asked.join(marks_before(timeline), "loaded_at", "left").select(
+    return asked.join(broadcast_if_small(marks_before(timeline)), "loaded_at", "left").select(
         "run_id",
         "business_date",
         slash_date(day).alias("execution_date"),

@@ -19,6 +19,7 @@ from gaugehouse.operators.dimensions import latest_list, stations_in_use
 from gaugehouse.plans import dimensions, facts, ingest, publish
 from gaugehouse.plans.backfill import backfill
 from gaugehouse.plans.nightly import run_night
+from gaugehouse.plans.stages import StageListener
 from gaugehouse.runtime import concurrently, pin, scratch_path
 from gaugehouse.schemas import READING_COLUMNS, STATION_DAY
 from gaugehouse.sources.dataset import read_as_delivered, read_input, read_texts
@@ -166,7 +167,7 @@ def ingest_restart_job(
     loads = read_input(spark, data_dir, "raw_readings")
     directions = read_input(spark, data_dir, "directions")
 
-    def run(before: datetime | None, before_stage=None) -> None:
+    def run(before: datetime | None, before_stage: StageListener | None = None) -> None:
         ingest.catch_up(Warehouse(spark, location), loads, directions, before, before_stage)
 
     def stop_before_facts(stage: str) -> None:

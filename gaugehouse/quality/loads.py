@@ -7,7 +7,7 @@ from gaugehouse.functions.exact import rounded_mean
 from gaugehouse.operators.daily import measure_totals, station_day_rows
 from gaugehouse.operators.incremental import marks_before
 from gaugehouse.operators.staging import without_nulls
-from gaugehouse.runtime import pin
+from gaugehouse.runtime import broadcast_if_small, pin
 from gaugehouse.schemas import READING_KEY, STATION_DAY
 
 
@@ -18,9 +18,8 @@ def late_rows_report(readings: DataFrame) -> DataFrame:
     """
     delivery = ["loaded_at", "input_date"]
     per_station = readings.groupBy(*delivery, "city_code").count()
-    late = pin(
-        per_station.join(marks_before(readings), "loaded_at").where("input_date <= high_mark")
-    )
+    marks = broadcast_if_small(marks_before(readings))
+    late = pin(per_station.join(marks, "loaded_at").where("input_date <= high_mark"))
     totals = late.groupBy(*delivery, "high_mark").agg(
         F.sum("count").alias("late_rows"), F.count("city_code").alias("stations")
     )
@@ -40,7 +39,7 @@ def daily_fact_drift(readings: DataFrame) -> DataFrame:
     on_time = F.col("high_mark").isNull() | (F.col("input_date") > F.col("high_mark"))
     stored = rounded_mean(F.sum(F.when(on_time, total)), F.sum(F.when(on_time, count)))
     compared = (
-        per_load.join(marks_before(rows), "loaded_at")
+        per_load.join(broadcast_if_small(marks_before(rows)), "loaded_at")
         .groupBy(STATION_DAY)
         .agg(
             F.bool_or(on_time).alias("is_stored"),

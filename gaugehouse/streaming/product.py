@@ -1,6 +1,6 @@
 """The published temperatures from two streams, forecasts and readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +33,7 @@ def maintain_temperatures(
     latest_forecast = F.max(F.struct("issued_at", "as_of", "forecast_c")).alias("latest")
     total, count = "temperature_c_total", "temperature_c_count"
 
-    def per_station_day(rows: DataFrame, *sums) -> DataFrame:
+    def per_station_day(rows: DataFrame, *sums: Column) -> DataFrame:
         reduced = rows.groupBy(STATION_DAY).agg(latest_forecast, *sums)
         return reduced.select(*STATION_DAY, "latest.*", total, count)
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -130,7 +130,7 @@ def maintain_rain_events(
     """
     wet, events = warehouse.table("stream.wet_readings"), warehouse.table("stream.rain_events")
 
-    def calendar_day(slot: str):
+    def calendar_day(slot: str) -> Column:
         return F.date_from_unix_date(F.floor(F.col(slot) / SLOTS_PER_DAY).cast("int"))
 
     def update(batch: Batch) -> None:

@@ -2,12 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugehouse.session import build_session
+from gaugehouse.sources.dataset import INPUT_SCHEMAS
 from gaugehouse.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import arrow_table, odd_readings
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,18 @@ def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="module", params=["sample", "made-up"])
+def readings_dir(request, spark, data_dir, tmp_path_factory):
+    """In turn the sample input tables, and tables that hold only odd, made-up readings."""
+    if request.param == "sample":
+        return data_dir
+    folder = tmp_path_factory.mktemp("odd")
+    for name in INPUT_SCHEMAS:
+        rows = odd_readings() if name == "raw_readings" else []
+        pq.write_table(arrow_table(rows, name), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,6 +1,7 @@
 """Builders of small made-up tables, and comparisons of results."""
 
 import math
+import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugehouse.schemas import READING_COLUMNS
+from gaugehouse.schemas import MEASURES, READING_COLUMNS
 from gaugehouse.sources.dataset import INPUT_SCHEMAS
 
 
@@ -58,6 +59,21 @@ def readings(spark, *rows):
     return frame(spark, rows, "raw_readings")
 
 
+def odd_readings():
+    """A made-up month of a small network, with gaps, repeats, bad cells and null keys."""
+    draw, rows = random.Random(12), []
+    for number in range(30):
+        usual = {name: draw.uniform(-15, 15) for name in MEASURES}
+        for day in draw.sample(range(41, 69), 25):
+            for time in ("06:00", "24:00", "7:5"):
+                cells = {name: f"{draw.gauss(level, 1):.1f}" for name, level in usual.items()}
+                cells[draw.choice(MEASURES)] = draw.choice([None, "", "--", "NaN", "1e2", " +1.5 "])
+                rows.append(reading(day, time, f"{number:04}", f"{number % 3:02}", **cells))
+    changes = [{}, {"input_date": None}, {"province_code": None}, {"city_code": None}]
+    rows += [{**row, **draw.choice(changes)} for row in draw.sample(rows, 300)]
+    return [*rows, reading(68, city="0001", province="", temperature_c="1.005")]
+
+
 def compass(spark):
     points = [
         (1, "North", "北", "0° or 360°"),

@@ -38,8 +38,8 @@ def seesaw():
 
 
 @pytest.fixture(scope="module")
-def archive(data_dir):
-    return pd.DataFrame(run_sql(data_dir, daily_means()))
+def archive(readings_dir):
+    return pd.DataFrame(run_sql(readings_dir, daily_means()))
 
 
 def window_of(archive, as_of):
@@ -124,8 +124,8 @@ def test_smoothing_moves_by_half_of_each_error(spark):
     )
 
 
-def test_the_backtest_beats_the_window_mean(spark, data_dir, archive):
-    replayed = queries.forecast_backtest(spark, data_dir).toPandas()
+def test_the_backtest_beats_the_window_mean(spark, readings_dir, archive):
+    replayed = queries.forecast_backtest(spark, readings_dir).toPandas()
     assert replayed.as_of.nunique() == 3
     for as_of, forecasts in replayed.groupby("as_of"):
         known = window_of(archive, as_of).temperature_c
@@ -137,8 +137,8 @@ def test_the_backtest_beats_the_window_mean(spark, data_dir, archive):
     assert errors.forecast_c <= 0.75 * errors.baseline
 
 
-def test_tuning_chooses_the_least_error(spark, data_dir, archive):
-    scores = queries.forecast_tuning(spark, data_dir).collect()
+def test_tuning_chooses_the_least_error(spark, readings_dir, archive):
+    scores = queries.forecast_tuning(spark, readings_dir).collect()
     (chosen,) = [row for row in scores if row.chosen]
     as_of = queries.LAST_DAY_WITH_OUTCOMES
     measured = archive.dropna(subset="temperature_c")
@@ -152,8 +152,8 @@ def test_tuning_chooses_the_least_error(spark, data_dir, archive):
     assert chosen.mae_c == min(row.mae_c for row in scores) <= 0.75 * baseline
 
 
-def test_every_measure_is_forecast_within_its_range(spark, data_dir, archive):
-    found = queries.forecast_all_measures(spark, data_dir).toPandas()
+def test_every_measure_is_forecast_within_its_range(spark, readings_dir, archive):
+    found = queries.forecast_all_measures(spark, readings_dir).toPandas()
     for measure in MEASURES:
         forecasts = found[found.measure_name == measure]
         known = window_of(archive, queries.LAST_DAY)[measure]
@@ -170,8 +170,9 @@ def test_every_measure_is_forecast_within_its_range(spark, data_dir, archive):
         (queries.forecast_saved_model, queries.LAST_DAY_WITH_OUTCOMES, 3),
     ],
 )
-def test_every_reporting_station_is_forecast(spark, data_dir, archive, query, trained_on, nights):
-    found, known = query(spark, data_dir).toPandas(), window_of(archive, trained_on).temperature_c
+def test_reporting_stations_are_forecast(spark, readings_dir, archive, query, trained_on, nights):
+    found = query(spark, readings_dir).toPandas()
+    known = window_of(archive, trained_on).temperature_c
     assert found.as_of.nunique() == nights
     for as_of, forecasts in found.groupby("as_of"):
         assert_three_days_each(forecasts, archive, as_of)
@@ -179,8 +180,8 @@ def test_every_reporting_station_is_forecast(spark, data_dir, archive, query, tr
     assert found.forecast_c.corr(found.latest_c) > 0.5
 
 
-def test_station_forecasts_stay_within_their_own_window(spark, data_dir, archive):
-    found = queries.forecast_per_station(spark, data_dir).toPandas()
+def test_station_forecasts_stay_within_their_own_window(spark, readings_dir, archive):
+    found = queries.forecast_per_station(spark, readings_dir).toPandas()
     assert_three_days_each(found, archive, queries.LAST_DAY)
     known = window_of(archive, queries.LAST_DAY).groupby(STATION).temperature_c
     expected = found[STATION].join(known.agg(["count", "min", "max"]), on=STATION)
@@ -188,8 +189,8 @@ def test_station_forecasts_stay_within_their_own_window(spark, data_dir, archive
     assert found.forecast_c.between(found.window_min_c, found.window_max_c).all()
 
 
-def test_importances_cover_the_measures_and_add_up_to_one(spark, data_dir):
-    ranked = sorted(queries.forecast_feature_importance(spark, data_dir).collect())
+def test_importances_cover_the_measures_and_add_up_to_one(spark, readings_dir):
+    ranked = sorted(queries.forecast_feature_importance(spark, readings_dir).collect())
     shares = [row.importance for row in ranked]
     assert set(MEASURES) < {row.feature_name for row in ranked}
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)

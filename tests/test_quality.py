@@ -82,15 +82,15 @@ def test_a_cold_station_is_no_outlier_but_a_sudden_jump_is(spark):
     assert_rows(flagged.where("is_outlier"), "city_code deviation_c", [("jump", 5.01)])
 
 
-def test_quantile_estimates_are_within_one_percent_in_rank(spark, data_dir):
+def test_quantile_estimates_are_within_one_percent_in_rank(spark, readings_dir):
     groups = run_sql(
-        data_dir,
+        readings_dir,
         f"""SELECT province_code, measure_name, list(value ORDER BY value) AS ordered
             FROM {MEASURE_CELLS} WHERE province_code IS NOT NULL AND value IS NOT NULL
             GROUP BY ALL""",
     )
     values = {(group["province_code"], group["measure_name"]): group["ordered"] for group in groups}
-    estimates = queries.approx_measure_quantiles(spark, data_dir).collect()
+    estimates = queries.approx_measure_quantiles(spark, readings_dir).collect()
     assert Counter(tuple(row[:2]) for row in estimates) == dict.fromkeys(values, 5)
     for province, measure, percent, size, estimate in estimates:
         ordered = values[province, measure]
@@ -100,15 +100,15 @@ def test_quantile_estimates_are_within_one_percent_in_rank(spark, data_dir):
         assert at_most >= size * (percent - 1) / 100 - 1
 
 
-def test_distinct_estimates_are_within_five_percent(spark, data_dir):
+def test_distinct_estimates_are_within_five_percent(spark, readings_dir):
     exact = run_sql(
-        data_dir,
+        readings_dir,
         """SELECT input_date, count(*) AS n, count(DISTINCT (city_code, obs_time)) AS slots,
                   list(DISTINCT city_code) AS codes
            FROM raw_readings WHERE input_date IS NOT NULL AND city_code || obs_time IS NOT NULL
            GROUP BY ALL ORDER BY input_date""",
     )
-    estimates = sorted(queries.approx_distinct_coverage(spark, data_dir).collect())
+    estimates = sorted(queries.approx_distinct_coverage(spark, readings_dir).collect())
     for estimate, day in zip(estimates, exact, strict=True):
         window = [old for old in exact if 0 <= (day["input_date"] - old["input_date"]).days < 10]
         stations = len({code for other in window for code in other["codes"]})
@@ -130,13 +130,13 @@ def assert_frequent_texts(found, counts):
         assert counts[text] >= total / 200 and abs(estimate - counts[text]) <= total / 200
 
 
-def test_frequent_bad_cells_of_the_archive(spark, data_dir):
+def test_frequent_bad_cells_of_the_archive(spark, readings_dir):
     bad_cells = run_sql(
-        data_dir,
+        readings_dir,
         f"""SELECT measure_name, list(cell) AS texts FROM {MEASURE_CELLS}
             WHERE cell IS NOT NULL AND value IS NULL GROUP BY ALL""",
     )
-    found = queries.approx_frequent_bad_cells(spark, data_dir).collect()
+    found = queries.approx_frequent_bad_cells(spark, readings_dir).collect()
     for measure in bad_cells:
         own = [row for row in found if row.measure_name == measure["measure_name"]]
         assert_frequent_texts(own, Counter(measure["texts"]))

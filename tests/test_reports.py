@@ -97,15 +97,15 @@ def test_lineages_follow_chains_but_not_blank_names_or_other_provinces(spark):
 
 
 @pytest.fixture(scope="module")
-def daily(data_dir):
-    return pd.DataFrame(run_sql(data_dir, f"FROM {DAILY}"))
+def daily(readings_dir):
+    return pd.DataFrame(run_sql(readings_dir, f"FROM {DAILY}"))
 
 
-def test_similar_stations_are_the_nearest_profiles(spark, data_dir, daily):
+def test_similar_stations_are_the_nearest_profiles(spark, readings_dir, daily):
     window = daily[daily.input_date.between(jan(59), jan(68))]
     profiles = window.pivot(index="input_date", columns=STATION, values="temperature_c")
     profiles = profiles.fillna(profiles.mean())
-    found = queries.similar_stations(spark, data_dir).collect()
+    found = queries.similar_stations(spark, readings_dir).collect()
     assert len(found) == 3 * len(profiles.columns)
     for province, city, place, *other, distance in found:
         distances = np.sqrt((profiles.sub(profiles[province, city], axis=0) ** 2).sum())
@@ -113,10 +113,10 @@ def test_similar_stations_are_the_nearest_profiles(spark, data_dir, daily):
         assert distance == pytest.approx(sorted(distances)[place])
 
 
-def test_clusters_are_those_of_ten_plain_iterations(spark, data_dir):
+def test_clusters_are_those_of_ten_plain_iterations(spark, readings_dir):
     means = ", ".join(f"avg({number(name)}) AS {name}" for name in similarity.CLIMATE_MEASURES)
     statement = f"SELECT city_code, {means} FROM raw_readings GROUP BY 1 ORDER BY 2, 1"
-    stations = pd.DataFrame(run_sql(data_dir, statement)).dropna().set_index("city_code")
+    stations = pd.DataFrame(run_sql(readings_dir, statement)).dropna().set_index("city_code")
     points = (stations - stations.mean()) / stations.std(ddof=0)
     zones = np.arange(len(points)) * 5 // len(points)
     for _ in range(10):
@@ -124,7 +124,7 @@ def test_clusters_are_those_of_ten_plain_iterations(spark, data_dir):
         distances = np.linalg.norm(points.values[:, None] - centres.values, axis=2)
         zones = centres.index.values[distances.argmin(axis=1)]
     assert_rows(
-        queries.station_climate_clusters(spark, data_dir),
+        queries.station_climate_clusters(spark, readings_dir),
         "city_code cluster_no cluster_size",
         zip(points.index, zones, np.bincount(zones)[zones]),
     )
@@ -138,12 +138,12 @@ def test_identical_stations_end_in_the_lowest_cluster(spark):
     assert_rows(clusters, "city_code cluster_no cluster_size", [(code, 0, 3) for code in "abc"])
 
 
-def test_offsets_are_those_of_ten_plain_iterations(spark, data_dir, daily):
+def test_offsets_are_those_of_ten_plain_iterations(spark, readings_dir, daily):
     temperatures, offsets = daily.set_index([*STATION, "input_date"]).temperature_c, 0
     for _ in range(10):
         levels = (temperatures - offsets).groupby(["province_code", "input_date"]).transform("mean")
         offsets = (temperatures - levels).groupby(STATION).transform("mean")
     expected = offsets.groupby(STATION).agg(["size", "first"])
-    found = sorted(queries.station_offsets(spark, data_dir).collect())
+    found = sorted(queries.station_offsets(spark, readings_dir).collect())
     assert [row[:2] for row in found] == list(expected.index)
     assert np.array([row[2:] for row in found]) == pytest.approx(expected.values, abs=1e-6)
