@@ -36,6 +36,12 @@ def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    """Input tables large enough to measure a model's accuracy on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="module", params=["sample", "made-up"])
 def readings_dir(request, spark, data_dir, tmp_path_factory):
     """In turn the sample input tables, and tables that hold only odd, made-up readings."""
@@ -51,3 +57,19 @@ def readings_dir(request, spark, data_dir, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make Spark treat every table as too large to broadcast, and kilobytes as large partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
