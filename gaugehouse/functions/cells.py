@@ -18,6 +18,11 @@ def number(cell: str) -> Column:
     return F.when(is_numeric(cell), F.col(cell).cast("double"))
 
 
+def numeric_text(cell: str) -> Column:
+    """The named text column without its padding if it holds a plain number, or else null."""
+    return F.when(is_numeric(cell), F.trim(cell))
+
+
 def fingerprint(*columns: str) -> Column:
     """A 64-bit hash by which rows of one key can be told apart without shuffling their text.
 

@@ -1,22 +1,88 @@
-"""Sums and means that do not depend on row order or on binary rounding.
+"""Sums, differences and means that do not depend on row order or on binary rounding.
 
-Measures travel as doubles, but 1.00 and 1.01 must average to 1.01 however the rows are split.
-These functions therefore add whole numbers, which is exact for values of up to nine digits
-before the point and six after it. Decimals appear once per group, not once per row.
+The cells 1.00 and 1.01 must average to 1.01 however the rows are split, and 1.0049996 must round
+down. So the digits of a cell's text are read as three whole numbers, which add up exactly and about
+as fast as doubles: its ``whole`` part, the first nine decimals (``nanos``) and the next nine
+(``attos``). That is more than a double can show on either side of the point.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-MILLION = 1_000_000
-TOTAL_TYPE = "decimal(38,6)"
+EXACT_TYPE = "struct<whole: double, nanos: bigint, attos: bigint>"
+MOST_PLACES = 6
 
+_PARTS = ("whole", "nanos", "attos")
+_DIGITS, _BILLION = 9, 1_000_000_000
 
-def millionths(value: Column) -> Column:
-    """``value`` as a whole number of millionths, which doubles add and subtract exactly."""
-    return F.rint(value * MILLION)
+
+def exact(text: Column) -> Column:
+    """A cell's ``numeric_text`` as a number of ``EXACT_TYPE``; its ``whole`` is null for null."""
+    point, sign = F.instr(text, "."), F.when(text.startswith("-"), -1).otherwise(1)
+
+    def decimals(skipped: int) -> Column:
+        digits = F.rpad(F.substring(text, point + (skipped + 1), _DIGITS), _DIGITS, "0")
+        present = (point > 0) & (F.octet_length(text) > point + skipped)
+        return F.when(present, sign * digits.cast("long")).otherwise(0)
+
+    return _number(F.substring_index(text, ".", 1).cast("double"), decimals(0), decimals(_DIGITS))
+
+
+def exact_sum(number: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function: the sum of exact numbers, which may be sums themselves."""
+    sums = (F.sum(number[part]) for part in _PARTS)
+    return _number(*(total if over is None else total.over(over) for total in sums))
+
+
+def weighted_sum(*terms: tuple[Column, Column | int]) -> Column:
+    """The sum of exact numbers, each times a whole number. A null number counts as zero."""
+    return _number(
+        *(sum(F.zeroifnull(number[part]) * weight for number, weight in terms) for part in _PARTS)
+    )
+
+
+def comparable(number: Column) -> Column:
+    """The same number with its carries passed on, so that numbers sort by value."""
+    attos = F.pmod(number["attos"], _BILLION)
+    all_nanos = number["nanos"] + F.call_function("div", number["attos"] - attos, F.lit(_BILLION))
+    nanos = F.pmod(all_nanos, _BILLION)
+    return _number(number["whole"] + (all_nanos - nanos) / _BILLION, nanos, attos)
+
+
+def as_double(number: Column, divisor: Column | int = 1) -> Column:
+    """An exact number, or its quotient, as a double. Equal values give equal doubles."""
+    value = number["whole"].try_cast("decimal(19,0)") + _fraction(number)
+    # A double of twenty digits has no room for the fraction anyway.
+    quotients = (F.try_divide(total, F.lit(divisor)) for total in (value, number["whole"]))
+    return F.coalesce(*(quotient.cast("double") for quotient in quotients))
+
+
+def rounded_mean(total: Column, count: Column, places: int = 2) -> Column:
+    """An exact ``total`` divided by ``count``, rounded half away from zero; null for no values."""
+    if not 0 <= places <= MOST_PLACES:
+        raise ValueError(f"means are rounded to between 0 and {MOST_PLACES} places")
+    # Only whole halves of the last place can tip the rounding, so the rest is cut off.
+    per_unit = 2 * 10**places
+    fraction = _fraction(total) * per_unit
+    below = total["whole"] * per_unit + F.floor(fraction).cast("double")
+    halves = below + ((below < 0) & (fraction % 1 != 0)).cast("int")
+    return _nearest_whole(halves, count) / 10**places
+
+
+def exact_mean(text: Column, places: int = 2) -> Column:
+    """Aggregate: the rounded mean of a cell's ``numeric_text``; null without values."""
+    return rounded_mean(exact_sum(exact(text)), F.count(text), places)
+
+
+def exceeds_by(text: Column, other: Column, margin: float) -> Column:
+    """Whether one ``numeric_text`` is greater than another by more than ``margin``."""
+    roughly = text.cast("double") - other.cast("double")
+    exactly = text.try_cast("decimal(37,18)") - other.try_cast("decimal(37,18)")
+    # Doubles rule out nearly all pairs, and decide those too large for a decimal.
+    beyond = F.coalesce(exactly > F.lit(Decimal(str(margin))), roughly > margin)
+    return (roughly > margin - 1) & beyond
 
 
 def hundredths(value: Column) -> Column:
@@ -24,31 +90,23 @@ def hundredths(value: Column) -> Column:
     return F.rint(value * 100)
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate: the sum as a decimal.
-
-    Whole units and fractions are added apart, so a group may hold trillions of rows.
-    """
-    whole = F.rint(value)
-    units = F.sum(whole).try_cast("decimal(31,0)")
-    fractions = F.sum(millionths(value - whole).try_cast("long")).cast("decimal(19,0)")
-    return units + fractions * F.lit(Decimal(1) / MILLION)
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """A ratio of whole numbers, rounded half away from zero to two places."""
+    return _nearest_whole(numerator * 200, denominator) / 100
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """A decimal ``total`` divided by ``count``, rounded half away from zero to two places."""
-    # These types leave the quotient twenty places, too many to be mistaken for a tie.
-    quotient = F.try_divide(total.try_cast("decimal(24,6)"), count.cast("decimal(14,0)"))
-    too_large_to_round = F.try_divide(total.cast("double"), count)
-    return F.coalesce(F.round(quotient, 2).cast("double"), too_large_to_round)
+def _number(*parts: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(_PARTS, parts)))
 
 
-def exact_mean(value: Column) -> Column:
-    """Aggregate: the mean rounded half away from zero to two places; null without values."""
-    return rounded_mean(exact_sum(value), F.count(value))
+def _fraction(number: Column) -> Column:
+    nanos, attos = (number[part].cast("decimal(19,0)") for part in _PARTS[1:])
+    fraction = nanos * F.lit(Decimal("1E-9")) + attos * F.lit(Decimal("1E-18"))
+    return fraction.cast("decimal(29,18)")
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """A ratio of whole numbers, rounded like ``rounded_mean`` but cheap enough for every row."""
-    size = F.floor((F.abs(numerator) * 200 + denominator) / (denominator * 2))
-    return F.signum(numerator).cast("long") * size / 100
+def _nearest_whole(halves: Column, count: Column) -> Column:
+    """``halves / 2 / count``, rounded half away from zero."""
+    size = F.try_divide(F.abs(halves) + count, count * 2)
+    # Adding zero turns a negative zero into a plain one.
+    return F.signum(halves) * (size - size % 1) + 0.0

@@ -16,7 +16,7 @@ MINUTE_OF_DAY = "(TRY_CAST(obs_time[1:2] AS INT) * 60 + TRY_CAST(obs_time[4:5] A
 INSTANT = f"(input_date::TIMESTAMP + to_minutes({MINUTE_OF_DAY}))"
 
 
-def number(cell: str, data_type: str = "DECIMAL(24, 6)") -> str:
+def number(cell: str, data_type: str = "DECIMAL(28, 10)") -> str:
     """The number in a text cell, or null."""
     text = f"trim({cell}, ' ')"
     return (
@@ -27,8 +27,9 @@ def number(cell: str, data_type: str = "DECIMAL(24, 6)") -> str:
 
 def mean(value: str) -> str:
     """The exact mean of a decimal, rounded half away from zero to two places."""
-    total, count = f"sum((({value}) * 1000000)::HUGEINT)", f"nullif(count({value}), 0)"
-    return f"(sign({total}) * ((abs({total}) + 5000 * {count}) // (10000 * {count})) / 100)"
+    total = f"sum((({value}) * {10**10})::HUGEINT)"
+    hundredth = f"({10**8} * nullif(count({value}), 0))"
+    return f"(sign({total}) * ((abs({total}) + {hundredth} // 2) // {hundredth}) / 100)"
 
 
 def daily_means(readings: str = "raw_readings") -> str:

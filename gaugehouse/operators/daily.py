@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.exact import exact_sum, rounded_mean
+from gaugehouse.functions.exact import exact, exact_sum, rounded_mean
 from gaugehouse.operators.compass import translate_directions
-from gaugehouse.operators.staging import safe_cast, without_nulls
+from gaugehouse.operators.staging import numeric_texts, without_nulls
 from gaugehouse.schemas import DIRECTIONS, MEASURES, STATION_DAY
 
 
@@ -28,28 +28,30 @@ def measure_totals(
     Totals of different batches can be added up before ``means_of_totals`` finishes them.
     """
     return (
-        safe_cast(readings, measures)
+        numeric_texts(readings, measures)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("readings"),
-            *(exact_sum(F.col(name)).alias(f"{name}_total") for name in measures),
+            *(exact_sum(exact(F.col(name))).alias(f"{name}_total") for name in measures),
             *(F.count(name).alias(f"{name}_count") for name in measures),
         )
     )
 
 
-def means_of_totals(measures: Sequence[str] = MEASURES) -> list[Column]:
+def means_of_totals(measures: Sequence[str] = MEASURES, places: int = 2) -> list[Column]:
     """The rounded mean of each measure of ``measure_totals``, under the measure's name."""
     return [
-        rounded_mean(F.col(f"{name}_total"), F.col(f"{name}_count")).alias(name)
+        rounded_mean(F.col(f"{name}_total"), F.col(f"{name}_count"), places).alias(name)
         for name in measures
     ]
 
 
-def daily_means(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Each station-day's mean of each measure to two places; null without a numeric cell."""
+def daily_means(
+    readings: DataFrame, measures: Sequence[str] = MEASURES, places: int = 2
+) -> DataFrame:
+    """Each station-day's rounded mean of each measure; null without a numeric cell."""
     totals = measure_totals(station_day_rows(readings), STATION_DAY, measures)
-    return totals.select(*STATION_DAY, *means_of_totals(measures))
+    return totals.select(*STATION_DAY, *means_of_totals(measures, places))
 
 
 def daily_temperatures(readings: DataFrame) -> DataFrame:
@@ -94,13 +96,13 @@ def prevailing_winds(counts: DataFrame, directions: DataFrame) -> DataFrame:
     return translate_directions(dominant, DIRECTIONS, directions)
 
 
-def daily_summary(readings: DataFrame, directions: DataFrame) -> DataFrame:
+def daily_summary(readings: DataFrame, directions: DataFrame, places: int = 2) -> DataFrame:
     """Each station-day's mean readings and prevailing winds: the rows of the daily fact.
 
     The two sides read different cells and end up partitioned alike, so the join adds no shuffle.
     """
     winds = prevailing_winds(direction_counts(readings), directions)
-    return daily_means(readings).join(winds, STATION_DAY)
+    return daily_means(readings, places=places).join(winds, STATION_DAY)
 
 
 def _most_frequent_first() -> list[Column]:

@@ -1,4 +1,4 @@
-"""Ten-minute time series of stations, as rows of ``(city_code, slot, value)``.
+"""Ten-minute time series of stations, as rows of ``(city_code, slot, value, cell)``.
 
 Windows over a series never hold a station's whole record. They run over blocks of 32 days, which
 overlap by as much as the calculation looks back or ahead, so the longest record is as parallel as
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.cells import is_numeric
 from gaugehouse.functions.clock import SLOTS_PER_DAY, is_slot_time, slot_number
-from gaugehouse.functions.exact import MILLION, millionths
+from gaugehouse.functions.exact import as_double, exact, exact_sum
 from gaugehouse.operators.merge import greatest_per_key
 from gaugehouse.operators.staging import without_nulls
 
@@ -28,12 +28,10 @@ def timed_readings(readings: DataFrame) -> DataFrame:
 
 
 def measured_points(readings: DataFrame, measure: str) -> DataFrame:
-    """Every delivery of a numeric ``value`` of ``measure``, repeats and corrections included."""
-    return (
-        timed_readings(readings)
-        .where(is_numeric(measure))
-        .select("city_code", "slot", "loaded_at", F.col(measure).cast("double").alias("value"))
-    )
+    """Every numeric delivery of ``measure``, as a ``value`` and as the text of its ``cell``."""
+    numeric = timed_readings(readings).where(is_numeric(measure))
+    value, cell = F.col(measure).cast("double").alias("value"), F.trim(measure).alias("cell")
+    return numeric.select("city_code", "slot", "loaded_at", value, cell)
 
 
 def station_series(readings: DataFrame, measure: str) -> DataFrame:
@@ -72,14 +70,14 @@ def runs(series: DataFrame, max_gap: int, same_value: bool = False, min_span: in
         F.col("slot").alias("last_slot"),
         F.lit(1).alias("points"),
         "value",
-        millionths(F.col("value")).alias("total"),
+        exact(F.col("cell")).alias("total"),
     )
     first, last = F.col("first_slot"), F.col("last_slot")
     long_enough = last - first >= min_span
     at_edge = _block(first - max_gap) != _block(last + max_gap)
     pieces = _join_spans(points, ["city_code", "block"], max_gap, same_value)
     whole = _join_spans(pieces.where(long_enough | at_edge), ["city_code"], max_gap, same_value)
-    return whole.where(long_enough).withColumn("total", F.col("total") / MILLION)
+    return whole.where(long_enough).withColumn("total", as_double(F.col("total")))
 
 
 def _join_spans(
@@ -102,7 +100,7 @@ def _join_spans(
             F.max("last_slot").alias("last_slot"),
             F.sum("points").alias("points"),
             F.max("value").alias("value"),
-            F.sum("total").alias("total"),
+            exact_sum(F.col("total")).alias("total"),
         )
         .drop("run")
     )

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.errors import SchemaChanged
-from gaugehouse.functions.cells import number
+from gaugehouse.functions.cells import number, numeric_text
 from gaugehouse.functions.clock import is_slot_time, slot_instant, slot_number
+from gaugehouse.functions.exact import exact, rounded_mean
 from gaugehouse.operators.compass import translate_directions
 from gaugehouse.schemas import DIRECTIONS, MEASURES, STATION_DAY
 from gaugehouse.sources.table import quoted
@@ -55,6 +56,22 @@ def safe_cast(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     return rows.withColumns({column: number(column) for column in columns})
 
 
+def numeric_texts(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Like ``safe_cast``, but numbers stay text, from which exact sums read every digit."""
+    return rows.withColumns({column: numeric_text(column) for column in columns})
+
+
+def round_measures(rows: DataFrame, columns: Sequence[str] = MEASURES, scale: int = 2) -> DataFrame:
+    """Round numbers, or text cells, half away from zero to ``scale`` places."""
+
+    def rounded(column: str) -> Column:
+        if dict(rows.dtypes)[column] == "string":
+            return rounded_mean(exact(numeric_text(column)), F.lit(1), scale)
+        return F.round(column, scale)
+
+    return rows.withColumns({column: rounded(column) for column in columns})
+
+
 def cell_counts(
     readings: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.exact import rounded_mean
+from gaugehouse.functions.exact import exact_sum, rounded_mean
 from gaugehouse.operators.daily import measure_totals, station_day_rows
 from gaugehouse.operators.incremental import marks_before
 from gaugehouse.operators.staging import without_nulls
@@ -37,14 +37,14 @@ def daily_fact_drift(readings: DataFrame) -> DataFrame:
     per_load = measure_totals(rows, [*STATION_DAY, "loaded_at"], ["temperature_c"])
     total, count = F.col("temperature_c_total"), F.col("temperature_c_count")
     on_time = F.col("high_mark").isNull() | (F.col("input_date") > F.col("high_mark"))
-    stored = rounded_mean(F.sum(F.when(on_time, total)), F.sum(F.when(on_time, count)))
+    stored = rounded_mean(exact_sum(F.when(on_time, total)), F.sum(F.when(on_time, count)))
     compared = (
         per_load.join(broadcast_if_small(marks_before(rows)), "loaded_at")
         .groupBy(STATION_DAY)
         .agg(
             F.bool_or(on_time).alias("is_stored"),
             stored.alias("stored_c"),
-            rounded_mean(F.sum(total), F.sum(count)).alias("rebuilt_c"),
+            rounded_mean(exact_sum(total), F.sum(count)).alias("rebuilt_c"),
         )
     )
     agrees = F.col("stored_c").eqNullSafe(F.col("rebuilt_c"))

@@ -1,10 +1,10 @@
 """Faults of the stations themselves: silences, stuck thermometers, spikes, gaps and odd days."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import SLOT_MINUTES, SLOTS_PER_HOUR, slot_instant
-from gaugehouse.functions.exact import MILLION, hundredths, millionths, rounded_ratio
+from gaugehouse.functions.exact import exact, exceeds_by, hundredths, rounded_mean, weighted_sum
 from gaugehouse.operators.quantiles import histogram_percentiles
 from gaugehouse.operators.series import (
     BLOCK_SLOTS,
@@ -65,24 +65,27 @@ def stuck_sensor_runs(readings: DataFrame, min_hours: int = 3) -> DataFrame:
 def temperature_spikes(readings: DataFrame, jump_c: float = 5) -> DataFrame:
     """The points more than ``jump_c`` above, or below, both neighbours within the hour."""
     series = in_blocks(station_series(readings, "temperature_c"), SLOTS_PER_HOUR, SLOTS_PER_HOUR)
-    order, slot, value = block_order(), F.col("slot"), F.col("value")
+    order, slot = block_order(), F.col("slot")
     neighboured = series.withColumns(
         {
-            "previous_c": F.lag(value).over(order),
-            "next_c": F.lead(value).over(order),
+            "previous": F.lag("cell").over(order),
+            "next": F.lead("cell").over(order),
             "since": slot - F.lag(slot).over(order),
             "until": F.lead(slot).over(order) - slot,
         }
     )
+
+    def far_above(high: str, low: str) -> Column:
+        return exceeds_by(F.col(high), F.col(low), jump_c)
+
     close = (F.col("since") <= SLOTS_PER_HOUR) & (F.col("until") <= SLOTS_PER_HOUR)
-    neighbours = ["previous_c", "next_c"]
-    jump = F.greatest(value - F.greatest(*neighbours), F.least(*neighbours) - value)
-    too_far = millionths(jump) > round(jump_c * MILLION)
-    return neighboured.where(F.col("is_own") & close & too_far).select(
+    peak = far_above("cell", "previous") & far_above("cell", "next")
+    dip = far_above("previous", "cell") & far_above("next", "cell")
+    return neighboured.where(F.col("is_own") & close & (peak | dip)).select(
         "city_code",
         slot_instant(slot).alias("observed_at"),
-        value.alias("temperature_c"),
-        *neighbours,
+        F.col("value").alias("temperature_c"),
+        *(F.col(side).cast("double").alias(f"{side}_c") for side in ("previous", "next")),
     )
 
 
@@ -94,16 +97,16 @@ def temperature_gap_fill(readings: DataFrame, max_gap: int = SLOTS_PER_HOUR) ->
     stretches = series.withColumns(
         {
             "steps": F.when(gap <= max_gap, gap).otherwise(1),
-            "start": millionths(F.col("value")),
-            "end": millionths(F.coalesce(F.lead("value").over(order), "value")),
+            "start": exact(F.col("cell")),
+            "end": F.lead(exact(F.col("cell"))).over(order),
         }
     ).where("is_own")
     step, steps = F.col("step"), F.col("steps")
-    weighted = F.col("start") * (steps - step) + F.col("end") * step
+    weighted = weighted_sum((F.col("start"), steps - step), (F.col("end"), step))
     return stretches.withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1))).select(
         "city_code",
         slot_instant(F.col("slot") + step).alias("observed_at"),
-        rounded_ratio(weighted, steps * MILLION).alias("temperature_c"),
+        rounded_mean(weighted, steps).alias("temperature_c"),
         (step > 0).alias("is_filled"),
     )
 

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.cells import number
 from gaugehouse.functions.clock import SLOTS_PER_HOUR, is_slot_time, slot_instant
-from gaugehouse.functions.exact import MILLION, exact_mean, exact_sum, millionths
+from gaugehouse.functions.exact import (
+    as_double,
+    comparable,
+    exact,
+    exact_sum,
+    hundredths,
+    rounded_ratio,
+    weighted_sum,
+)
 from gaugehouse.operators.daily import station_day_rows
 from gaugehouse.operators.dimensions import with_city_en, with_province_en
 from gaugehouse.operators.quantiles import histogram_percentiles
 from gaugehouse.operators.series import block_order, in_blocks, station_series
-from gaugehouse.operators.staging import cell_counts, safe_cast, without_nulls
+from gaugehouse.operators.staging import cell_counts, numeric_texts, without_nulls
 from gaugehouse.schemas import STATION, STATION_DAY
 
 
@@ -24,34 +32,39 @@ def daily_extremes_and_totals(readings: DataFrame) -> DataFrame:
     measures = ["temperature_c", "wind_speed_max", "precipitation_mm", "daylight_minutes"]
 
     def loaded_last(name: str) -> Column:
-        delivery = F.when(F.col(name).isNotNull(), F.struct("loaded_at", name))
-        return F.max(delivery)[name].alias(name)
+        cell = F.col(name)
+        delivery = F.struct("loaded_at", cell.cast("double").alias("value"), cell.alias("cell"))
+        return F.max(F.when(cell.isNotNull(), delivery)).alias(name)
+
+    def total(name: str) -> Column:
+        return as_double(exact_sum(exact(F.col(f"{name}.cell"))))
 
     slots = (
-        safe_cast(station_day_rows(readings).where(is_slot_time(F.col("obs_time"))), measures)
+        numeric_texts(station_day_rows(readings).where(is_slot_time(F.col("obs_time"))), measures)
         .groupBy("city_code", "obs_time", "input_date", "province_code")
         .agg(*map(loaded_last, measures))
     )
-    temperature = F.col("temperature_c")
+    temperature = F.col("temperature_c.value")
     warmest = F.min(F.when(temperature.isNotNull(), F.struct(-temperature, "obs_time")))
     return slots.groupBy(STATION_DAY).agg(
         F.min(temperature).alias("low_c"),
         F.max(temperature).alias("high_c"),
         warmest["obs_time"].alias("high_time"),
-        F.max("wind_speed_max").alias("peak_wind"),
-        exact_sum(F.col("precipitation_mm")).cast("double").alias("rain_mm"),
-        exact_sum(F.col("daylight_minutes")).cast("double").alias("sunshine_minutes"),
+        F.max("wind_speed_max.value").alias("peak_wind"),
+        total("precipitation_mm").alias("rain_mm"),
+        total("daylight_minutes").alias("sunshine_minutes"),
     )
 
 
 def province_rollup(daily: DataFrame, province_names: DataFrame) -> DataFrame:
     """Daily temperatures by province and day, with subtotals for each and a grand total."""
     grains = F.lit(["province_day", "province", "day", "all"])
+    mean = rounded_ratio(F.sum(hundredths(F.col("temperature_c"))), F.count("*") * 100)
     totals = daily.cube("province_code", "input_date").agg(
         grains[F.grouping_id()].alias("grain"),
         F.count("*").alias("station_days"),
         F.count_distinct("city_code").alias("stations"),
-        exact_mean(F.col("temperature_c")).alias("mean_c"),
+        mean.alias("mean_c"),
         F.min("temperature_c").alias("min_c"),
         F.max("temperature_c").alias("max_c"),
     )
@@ -96,26 +109,27 @@ def rolling_rain_peaks(readings: DataFrame, window_hours: Sequence[int] = (1, 3,
     """
     series = station_series(readings, "precipitation_mm")
     blocks = in_blocks(series, look_back=max(window_hours) * SLOTS_PER_HOUR).withColumn(
-        "rain", millionths(F.col("value"))
+        "rain", exact(F.col("cell"))
     )
 
-    def within(hours: int, aggregate: Column) -> Column:
-        def running(end: int) -> Column:
-            return aggregate.over(block_order().rangeBetween(Window.unboundedPreceding, end))
+    def total_until(hours_ago: int) -> Column:
+        span = block_order().rangeBetween(Window.unboundedPreceding, -hours_ago * SLOTS_PER_HOUR)
+        rain, count = exact_sum(F.col("rain"), span), F.count("*").over(span)
+        return F.struct(rain.alias("rain"), count.alias("readings"))
 
-        return running(0) - F.coalesce(running(-hours * SLOTS_PER_HOUR), F.lit(0))
-
-    periods = {
-        f"last_{hours}_hours": F.struct(
-            within(hours, F.sum("rain")).alias("rain"),
+    def period(hours: int) -> Column:
+        now, before = F.col("until_0"), F.col(f"until_{hours}")
+        return F.struct(
+            comparable(weighted_sum((now["rain"], 1), (before["rain"], -1))).alias("rain"),
             (-F.col("slot")).alias("earliness"),
-            within(hours, F.count("*")).alias("readings"),
+            (now["readings"] - before["readings"]).alias("readings"),
             F.lit(hours).alias("window_hours"),
         )
-        for hours in window_hours
-    }
+
+    periods = {f"last_{hours}_hours": period(hours) for hours in window_hours}
     peaks = (
-        blocks.withColumns(periods)
+        blocks.withColumns({f"until_{hours}": total_until(hours) for hours in (0, *window_hours)})
+        .withColumns(periods)
         .where("is_own")
         .groupBy("city_code")
         .agg(F.array(*map(F.max, periods)).alias("peaks"))
@@ -123,7 +137,7 @@ def rolling_rain_peaks(readings: DataFrame, window_hours: Sequence[int] = (1, 3,
     return peaks.select("city_code", F.inline("peaks")).select(
         "city_code",
         "window_hours",
-        (F.col("rain") / MILLION).alias("rain_mm"),
+        as_double(F.col("rain")).alias("rain_mm"),
         slot_instant(-F.col("earliness")).alias("ended_at"),
         "readings",
     )

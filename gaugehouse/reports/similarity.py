@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.forecast.features import station_windows
-from gaugehouse.functions.exact import MILLION, exact_sum
+from gaugehouse.functions.exact import as_double, exact, exact_sum
 from gaugehouse.operators.ids import consecutive_ids
 from gaugehouse.operators.neighbours import nearest_neighbours
-from gaugehouse.operators.staging import safe_cast, without_nulls
+from gaugehouse.operators.staging import numeric_texts, without_nulls
 from gaugehouse.runtime import broadcast_if_small, pin
 from gaugehouse.schemas import STATION
 
@@ -37,12 +37,11 @@ def climate_clusters(readings: DataFrame, zones: int = 5, iterations: int = 10)
     It starts from equal bands of temperature, so the zones are reproducible. Each iteration is one
     aggregate over the table of stations, of which only the centres are collected.
     """
-    # Whole millionths divide into equal doubles wherever two exact means are equal.
     means = (
-        (F.try_divide((exact_sum(F.col(name)) * MILLION).cast("double"), F.count(name))).alias(name)
+        as_double(exact_sum(exact(F.col(name))), F.count(name)).alias(name)
         for name in CLIMATE_MEASURES
     )
-    measured = safe_cast(without_nulls(readings, ["city_code"]), CLIMATE_MEASURES)
+    measured = numeric_texts(without_nulls(readings, ["city_code"]), CLIMATE_MEASURES)
     stations = pin(without_nulls(measured.groupBy("city_code").agg(*means), CLIMATE_MEASURES))
     count, *moments = stations.agg(
         F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in CLIMATE_MEASURES)

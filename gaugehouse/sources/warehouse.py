@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.files import Folder
-from gaugehouse.functions.exact import TOTAL_TYPE
+from gaugehouse.functions.exact import EXACT_TYPE
 from gaugehouse.runtime import scratch_path
 from gaugehouse.schemas import (
     LOOKUP_SCHEMAS,
@@ -32,7 +32,7 @@ def _by_day(schema: str, day_column: str = "input_date") -> Layout:
 
 
 def _totals(*measures: str) -> str:
-    columns = (f"{name}_total {TOTAL_TYPE}, {name}_count bigint" for name in measures)
+    columns = (f"{name}_total {EXACT_TYPE}, {name}_count bigint" for name in measures)
     return ", ".join(columns)
 
 
@@ -81,7 +81,7 @@ LAYOUTS = {
         "city_code string, observed_at timestamp_ntz, temperature_c double, loaded_at timestamp_ntz"
     ),
     "stream.wet_readings": _by_day(
-        "fell_on date, city_code string, slot bigint, value double", "fell_on"
+        "fell_on date, city_code string, slot bigint, value double, cell string", "fell_on"
     ),
     "stream.rain_events": _by_day(
         "city_code string, started_at timestamp_ntz, ended_at timestamp_ntz, "

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.forecast.issued import usable_forecasts
 from gaugehouse.functions.cells import is_numeric
-from gaugehouse.functions.exact import exact_sum, rounded_mean
+from gaugehouse.functions.exact import exact, exact_sum, rounded_mean
 from gaugehouse.operators.daily import station_day_rows
 from gaugehouse.operators.merge import merge_into
 from gaugehouse.schemas import STATION_DAY
@@ -28,7 +28,7 @@ def maintain_temperatures(
     measured = (
         station_day_rows(readings)
         .where(is_numeric("temperature_c"))
-        .select(*STATION_DAY, temperature.cast("double"))
+        .select(*STATION_DAY, F.trim(temperature).alias("temperature_c"))
     )
     latest_forecast = F.max(F.struct("issued_at", "as_of", "forecast_c")).alias("latest")
     total, count = "temperature_c_total", "temperature_c_count"
@@ -39,10 +39,10 @@ def maintain_temperatures(
 
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
         new = per_station_day(
-            rows, exact_sum(temperature).alias(total), F.count(temperature).alias(count)
+            rows, exact_sum(exact(temperature)).alias(total), F.count(temperature).alias(count)
         )
         both = stored.select(new.columns).union(new)
-        merged = per_station_day(both, F.sum(total).alias(total), F.sum(count).alias(count))
+        merged = per_station_day(both, exact_sum(F.col(total)).alias(total), F.sum(count).alias(count))
         actual = rounded_mean(F.col(total), F.col(count))
         return merged.withColumns(
             {"temperature_c": F.coalesce(actual, "forecast_c"), "is_forecast": F.col(count) == 0}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.cells import number
+from gaugehouse.functions.cells import number, numeric_text
 from gaugehouse.functions.clock import (
     SLOTS_PER_DAY,
     SLOTS_PER_HOUR,
@@ -14,7 +14,7 @@ from gaugehouse.functions.clock import (
     slot_instant,
     slot_number,
 )
-from gaugehouse.functions.exact import exact_mean
+from gaugehouse.functions.exact import exact_mean, exact_sum
 from gaugehouse.operators.daily import (
     direction_counts,
     means_of_totals,
@@ -74,7 +74,7 @@ def maintain_hourly_province(
     hourly = (
         without_nulls(readings, ["input_date", "province_code"])
         .where(is_slot_time(time))
-        .withColumn("temperature_c", number("temperature_c"))
+        .withColumn("temperature_c", numeric_text("temperature_c"))
         .groupBy("input_date", "province_code", hour.alias("hour"))
         .agg(
             F.count("*").alias("readings"),
@@ -153,15 +153,18 @@ def maintain_rain_events(
         events.replace_days(chains.where(F.col("ended_on") >= reopened_from), reopened)
 
     rain = measured_points(readings, "precipitation_mm").where(F.col("value") > 0)
-    stream = rain.select(calendar_day("slot").alias("fell_on"), "city_code", "slot", "value")
+    stream = rain.drop("loaded_at").withColumn("fell_on", calendar_day("slot"))
     return start("rain_events", stream, warehouse, update, every)
 
 
 def _add_up(batch: Batch, table: Table, amounts: DataFrame, keys: list[str]) -> set[Day] | None:
     """Add a batch's amounts to the stored ones and return their days, unless that was done."""
 
+    def added(name: str) -> Column:
+        return exact_sum(F.col(name)) if name.endswith("_total") else F.sum(name)
+
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in new.columns if name not in keys)
+        sums = (added(name).alias(name) for name in new.columns if name not in keys)
         return stored.unionByName(new).groupBy(keys).agg(*sums)
 
     return batch.once(table, lambda progress: merge_into(table, amounts, combine, progress))

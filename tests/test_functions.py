@@ -5,10 +5,12 @@ from collections import defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import clock, exact, markup, urls
-from gaugehouse.functions.cells import number
+from gaugehouse.functions.cells import number, numeric_text
+from gaugehouse.operators.staging import round_measures
 from tests.support import frame
 
 
@@ -23,24 +25,28 @@ def test_only_plain_numbers_are_numbers(spark):
     assert evaluate(spark, number("x"), [*good, *bad]) == {**good, **dict.fromkeys(bad)}
 
 
-def test_exact_mean_agrees_with_decimal_arithmetic(spark):
+@pytest.mark.parametrize("places", [0, 2, 6])
+def test_exact_mean_agrees_with_decimal_arithmetic(spark, places):
     draw = random.Random(1)
     groups = defaultdict(list, tie=["1.00", "1.01"], negative_tie=["-1.00", "-1.01"])
     groups["just_below_tie"] = ["1.005"] * 999 + ["1.004999"]
     groups["huge"] = ["1" + "0" * 20, "3" + "0" * 20]
+    groups["seven_places"], groups["negative"] = ["1.0049996"], ["-1.004" + "9" * 20]
+    groups["tie_in_last_place"] = ["+0.004999999999999999", " 0.005000000000000001 "]
+    groups["mixed_signs"] = ["-3.000000000000000001", "0.990000000000000002"]
     for _ in range(3000):
         groups[str(draw.randrange(1000))].append(f"{draw.uniform(-50, 1100):.{draw.randrange(4)}f}")
     cells = frame(spark, [(g, x) for g, xs in groups.items() for x in xs], "g string, x string")
 
-    found = dict(cells.groupBy("g").agg(exact.exact_mean(number("x"))).collect())
+    found = dict(cells.groupBy("g").agg(exact.exact_mean(numeric_text("x"), places)).collect())
 
     for group, texts in groups.items():
         mean = sum(map(Decimal, texts)) / len(texts)
-        assert found[group] == float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)), group
+        assert found[group] == float(mean.quantize(Decimal(10) ** -places, ROUND_HALF_UP)), group
 
 
 def test_rounded_mean_tells_a_near_tie_among_a_trillion_rows(spark):
-    total, count = F.lit(Decimal("1004999999999.999999")), F.lit(10**12)
+    total, count = exact.exact(F.lit("1004999999999.999999")), F.lit(10**12)
     assert spark.range(1).select(exact.rounded_mean(total, count)).first()[0] == 1.0
 
 
@@ -49,6 +55,12 @@ def test_rounded_ratio_goes_half_away_from_zero(spark):
     assert ratios == {1005: 1.01, -1005: -1.01, -4: 0.0}
 
 
+def test_measures_are_rounded_half_away_from_zero_to_any_scale(spark):
+    rows = frame(spark, [(1.005, "-2.5", "1.0049996", "--")], "a double, b string, c string, d string")
+    assert tuple(round_measures(rows, rows.columns).first()) == (1.01, -2.5, 1.0, None)
+    assert tuple(round_measures(rows, ["a", "b"], 0).first()) == (1.0, -3.0, "1.0049996", "--")
+
+
 def test_exactly_144_times_are_slots(spark):
     times = [f"{hour:02}:{minute:02}" for hour in range(26) for minute in range(0, 70, 5)]
     found = evaluate(spark, clock.is_slot_time(F.col("x")), [*times, "7:20", "07:20\n", ""])

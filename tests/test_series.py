@@ -23,7 +23,8 @@ EDGES = [datetime(1970, 1, 1) + SLOT * BLOCK_SLOTS * block for block in (617, 61
 def series():
     """For each station, its points in order of time."""
     draw, stations = random.Random(9), {}
-    values = [Decimal(text) for text in ("0.3", "5.3", "5.31", "-7.005", "11")]
+    texts = ("0.3", "5.3", "5.31", "-7.005", "11", "5.3000004", "1.0049999999996")
+    values = list(map(Decimal, texts))
     for code in map(str, range(40)):
         stations[code], value = [], values[0]
         for edge in EDGES:
