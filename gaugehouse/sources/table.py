@@ -3,7 +3,7 @@
 Spark writes each change to a new folder. A numbered commit file, renamed into place afterwards,
 lists the folders that make up the table. Readers see only committed folders, so a job may read
 the table it replaces, and a job that dies leaves the table as it was. There is one writer per
-table at a time.
+table at a time. Only the newest commit file is ever read, so older ones may be expired.
 """
 
 import json
@@ -66,7 +66,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed, even if it held no rows."""
-        return self._folder.exists(_commit_file(1))
+        return self._head().version > 0
 
     def progress(self, name: str) -> int | str | None:
         return self._head().progress.get(name)
@@ -169,19 +169,10 @@ class Table:
             raise ConcurrentWrite(f"{self._folder.location} changed during the write") from taken
 
     def _head(self) -> _Commit:
-        """The newest commit, found by bisection because a stream leaves too many to list."""
-        found, absent = 0, 1
-        while self._folder.exists(_commit_file(absent)):
-            found, absent = absent, absent * 2
-        while absent - found > 1:
-            middle = (found + absent) // 2
-            if self._folder.exists(_commit_file(middle)):
-                found = middle
-            else:
-                absent = middle
-        if not found:
+        newest = self._folder.last_entry("commits", "*.json")
+        if newest is None:
             return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(found))))
+        return _Commit(**json.loads(self._folder.read_text(f"commits/{newest}")))
 
     def _declared_schema(self) -> StructType | None:
         if self.layout.schema is None:

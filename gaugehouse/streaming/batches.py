@@ -1,5 +1,6 @@
 """Starting a stream, and making each of its batches take effect exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.errors import OutOfOrderRun
+from gaugehouse.files import Folder
 from gaugehouse.sources.table import Day, Progress, Table
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -16,19 +18,24 @@ class Batch:
     """One micro-batch. After a stop, Spark hands the last unfinished one over again."""
 
     stream: str
+    checkpoint_id: str
     number: int
     rows: DataFrame
 
     def once(self, table: Table, write: Callable[[Progress], set[Day]]) -> set[Day] | None:
         """Call ``write`` unless ``table`` has this batch; it must commit the progress it gets.
 
-        Writes that are harmless to repeat, such as upserts, need not go through here.
+        A new checkpoint counts from 0 again and starts over with the input, so a table accepts
+        batches only from the checkpoint that it began with. Writes that are harmless to repeat,
+        such as upserts, need not go through here.
         """
         name = f"stream.{self.stream}"
-        applied = table.progress(name)
-        if applied is not None and applied > self.number:
-            raise OutOfOrderRun(f"the checkpoint of {name} is older than its table; was it lost?")
-        return None if applied == self.number else write({name: self.number})
+        applied, origin = table.progress(name), table.progress(f"{name}.checkpoint")
+        if applied is not None and (origin != self.checkpoint_id or applied > self.number):
+            raise OutOfOrderRun(f"the checkpoint of {name} does not match its table; was it lost?")
+        if applied == self.number:
+            return None
+        return write({name: self.number, f"{name}.checkpoint": self.checkpoint_id})
 
 
 def start(
@@ -45,10 +52,15 @@ def start(
     through what has arrived and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    checkpoint = Folder(warehouse.spark, warehouse.path("checkpoints", name))
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        handle(Batch(name, json.loads(checkpoint.read_text("metadata"))["id"], number, rows))
+
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path("checkpoints", name))
-        .foreachBatch(lambda rows, number: handle(Batch(name, number, rows)))
+        .option("checkpointLocation", checkpoint.location)
+        .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
     )

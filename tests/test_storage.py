@@ -171,3 +171,13 @@ def test_rows_beyond_the_broadcast_limit_are_pinned_whole(spark):
     small, large = (broadcast_if_small(spark.range(size), limit=3) for size in (3, 10))
     assert (small.count(), bool(small.inputFiles())) == (3, False)
     assert (large.count(), bool(large.inputFiles())) == (10, True)
+
+
+def test_old_commit_files_may_be_expired(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    for old in sorted(tmp_path.glob("commits/*.json"))[:-1]:
+        old.unlink()
+    table.append(spark.range(3, 4))
+    assert table.exists() and sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]

@@ -12,6 +12,7 @@ from gaugehouse.errors import OutOfOrderRun
 from gaugehouse.functions.sql import STATION_HISTORY
 from gaugehouse.plans.sql import LOADED_FILES_SQL
 from gaugehouse.sources.table import Table
+from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming import sql
 from gaugehouse.streaming.batches import Batch
 from tests.support import (
@@ -19,7 +20,9 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    csv_text,
     jan,
+    reading,
     reading_at,
     run_sql,
 )
@@ -91,7 +94,7 @@ def test_a_batch_is_applied_once_and_a_lost_checkpoint_is_noticed(spark, warehou
     table = warehouse.table("stream.numbers")
 
     def apply(number):
-        batch = Batch("numbers", number, spark.range(1))
+        batch = Batch("numbers", "checkpoint", number, spark.range(1))
         batch.once(table, lambda progress: table.append(batch.rows, progress))
 
     for number in (0, 1, 1):
@@ -101,6 +104,23 @@ def test_a_batch_is_applied_once_and_a_lost_checkpoint_is_noticed(spark, warehou
     assert table.read().count() == 2
 
 
+def test_a_fresh_checkpoint_after_one_batch_is_refused(warehouse, deliver, drain, monkeypatch):
+    def land(number):
+        file = (number, f"{number}.csv", at(9), csv_text(reading(number)))
+        deliver("landed_files", arrow_table([file], "landed_files"))
+        drain("landed-files")
+
+    def path_with_other_checkpoints(self, *parts):
+        return "/".join([self.location, *(part.replace("checkpoints", "fresh") for part in parts)])
+
+    land(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="it lost"):
+        patch.setattr(Warehouse, "path", path_with_other_checkpoints)
+        land(2)
+    land(3)
+    assert_rows(warehouse.read("raw.readings"), "file_id", [(1,), (2,), (3,)])
+
+
 def test_a_late_reading_joins_rain_events_that_began_days_earlier(warehouse, deliver, drain):
     def rain(*moments):
         rows = [reading_at(moment, precipitation_mm="0.1") for moment in moments]
