@@ -26,7 +26,7 @@ from gaugehouse.sources import queries as source_queries
 from gaugehouse.sources.dataset import read_as_delivered, read_input, read_texts, stream_input
 from gaugehouse.sources.landed_files import read_folder
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming import history, product, summaries
+from gaugehouse.streaming import history, product, rain, summaries
 from gaugehouse.streaming import ingest as stream_ingest
 from gaugehouse.streaming import queries as stream_queries
 
@@ -54,7 +54,7 @@ STREAMS = {
     "daily-fact": (summaries.maintain_daily_fact, ["raw_readings"], ["directions"]),
     "hourly-province": (summaries.maintain_hourly_province, ["raw_readings"], ["province_names"]),
     "current-conditions": (summaries.maintain_current_conditions, ["raw_readings"], []),
-    "rain-events": (summaries.maintain_rain_events, ["raw_readings"], []),
+    "rain-events": (rain.maintain_rain_events, ["raw_readings"], []),
     "station-history": (history.maintain_station_history, ["raw_cities"], []),
     "temperatures": (product.maintain_temperatures, ["issued_forecasts", "raw_readings"], []),
 }

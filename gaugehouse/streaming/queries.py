@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugehouse.schemas import STATION_DAY
 from gaugehouse.sources.dataset import read_input, stream_input
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming import history, ingest, product, summaries
+from gaugehouse.streaming import history, ingest, product, rain, summaries
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's rain events, as kept from a stream of readings."""
     warehouse, readings = Warehouse.scratch(spark), stream_input(spark, data_dir, "raw_readings")
-    summaries.maintain_rain_events(warehouse, readings).awaitTermination()
+    rain.maintain_rain_events(warehouse, readings).awaitTermination()
     return warehouse.read("stream.rain_events").drop("ended_on")
 
 

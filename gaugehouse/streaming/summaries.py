@@ -1,19 +1,11 @@
 """Streams that keep summaries of the readings current."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.functions.cells import number, numeric_text
-from gaugehouse.functions.clock import (
-    SLOTS_PER_DAY,
-    SLOTS_PER_HOUR,
-    is_slot_time,
-    slot_instant,
-    slot_number,
-)
+from gaugehouse.functions.clock import SLOTS_PER_HOUR, is_slot_time, slot_instant, slot_number
 from gaugehouse.functions.exact import exact_mean, exact_sum
 from gaugehouse.operators.daily import (
     direction_counts,
@@ -24,8 +16,8 @@ from gaugehouse.operators.daily import (
 )
 from gaugehouse.operators.dimensions import with_province_en
 from gaugehouse.operators.incremental import distinct_days
-from gaugehouse.operators.merge import greatest_per_key, merge_into, upsert
-from gaugehouse.operators.series import measured_points, runs
+from gaugehouse.operators.merge import greatest_per_key, merge_into
+from gaugehouse.operators.series import measured_points
 from gaugehouse.operators.staging import without_nulls
 from gaugehouse.runtime import concurrently
 from gaugehouse.schemas import CELLS, STATION_DAY
@@ -120,43 +112,6 @@ def maintain_current_conditions(
     return start("current_conditions", points, warehouse, update, every)
 
 
-def maintain_rain_events(
-    warehouse: Warehouse, readings: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``stream.rain_events``: chains of a station's wet instants at most an hour apart.
-
-    A late reading can lengthen or join events, but only those that end on or after the day before
-    its own. These are chained again from the stored wet instants; earlier ones are left alone.
-    """
-    wet, events = warehouse.table("stream.wet_readings"), warehouse.table("stream.rain_events")
-
-    def calendar_day(slot: str) -> Column:
-        return F.date_from_unix_date(F.floor(F.col(slot) / SLOTS_PER_DAY).cast("int"))
-
-    def update(batch: Batch) -> None:
-        touched = upsert(wet, batch.rows, ["city_code", "slot"], ["value"])
-        if not touched:
-            return
-        reopened_from = min(touched) - timedelta(days=1)
-        reopened = {day for day in events.days() if day >= reopened_from}
-        first_start = events.read(reopened).agg(F.min("started_at").cast("date")).first()[0]
-        needed_from = min(first_start or reopened_from, reopened_from)
-        instants = wet.read({day for day in wet.days() if day >= needed_from})
-        chains = runs(instants, max_gap=SLOTS_PER_HOUR).select(
-            "city_code",
-            slot_instant(F.col("first_slot")).alias("started_at"),
-            slot_instant(F.col("last_slot")).alias("ended_at"),
-            F.col("points").alias("wet_readings"),
-            F.col("total").alias("rain_mm"),
-            calendar_day("last_slot").alias("ended_on"),
-        )
-        events.replace_days(chains.where(F.col("ended_on") >= reopened_from), reopened)
-
-    rain = measured_points(readings, "precipitation_mm").where(F.col("value") > 0)
-    stream = rain.drop("loaded_at").withColumn("fell_on", calendar_day("slot"))
-    return start("rain_events", stream, warehouse, update, every)
-
-
 def _add_up(batch: Batch, table: Table, amounts: DataFrame, keys: list[str]) -> set[Day] | None:
     """Add a batch's amounts to the stored ones and return their days, unless that was done."""
 

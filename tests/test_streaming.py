@@ -13,6 +13,7 @@ from gaugehouse.functions.sql import STATION_HISTORY
 from gaugehouse.plans.sql import LOADED_FILES_SQL
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
+from gaugehouse.streaming import rain as rain_stream
 from gaugehouse.streaming import sql
 from gaugehouse.streaming.batches import Batch
 from tests.support import (
@@ -138,6 +139,25 @@ def test_a_late_reading_joins_rain_events_that_began_days_earlier(warehouse, del
     )
 
 
+def test_a_late_reading_chains_only_its_own_station_and_hour(warehouse, deliver, drain, monkeypatch):
+    def rain(*instants):
+        rows = [reading_at(moment, city=city, precipitation_mm="1") for city, moment in instants]
+        deliver("raw_readings", arrow_table(rows, "raw_readings"))
+        drain("rain-events")
+
+    def counting(instants, chain=rain_stream._chain):
+        chained.append(instants.count())
+        return chain(instants)
+
+    chained = []
+    rain(*((city, at(day, 12)) for city in "ab" for day in (1, 2, 3)))
+    monkeypatch.setattr(rain_stream, "_chain", counting)
+    rain(("a", at(1, 13)))
+    assert chained == [2]
+    events = [("a", 2), ("a", 1), ("a", 1), *[("b", 1)] * 3]
+    assert_rows(warehouse.read("stream.rain_events"), "city_code wet_readings", events)
+
+
 def test_a_late_list_takes_its_place_in_the_history(warehouse, deliver, drain):
     for days, code in [((1, 3), "a"), ((2,), "b")]:
         rows = [(jan(day), code, "name", "01", "url") for day in days]
