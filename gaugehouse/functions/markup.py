@@ -4,11 +4,15 @@ Every repetition in these patterns is possessive or lazy over a single character
 broken page cannot overflow the stack of the JVM's pattern matcher.
 """
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The named entities that are decoded, besides all numeric ones.
-ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
+# All named entities of HTML. Spark searches a map from its start, so the usual ones come first.
+_ENTITY_NAMES = ("amp;", "lt;", "gt;", "quot;", "nbsp;", *html5)
+_ENTITIES = json.dumps({name[:-1]: html5[name] for name in _ENTITY_NAMES if name.endswith(";")})
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
@@ -42,11 +46,11 @@ def attribute(tag: Column, name: str) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode entities once, so "&amp;lt;" gives "&lt;". Unknown ones stay as text."""
-    named = F.map_from_arrays(F.lit(list(ENTITIES)), F.lit(list(ENTITIES.values())))
+    named = F.from_json(F.lit(_ENTITIES), "map<string, string>")
 
     def decode(piece: Column) -> Column:
         name = F.regexp_extract(piece, r"\A&(\w++);", 1)
-        character = F.coalesce(F.try_element_at(named, name), _numbered_character(piece))
+        character = F.when(name != "", named[name]).otherwise(_numbered_character(piece))
         rest = F.substr(piece, F.instr(piece, ";") + 1)
         return F.coalesce(F.when(piece.startswith("&"), F.concat(character, rest)), piece)
 

@@ -1,19 +1,22 @@
 """The lookup of compass points: English names and bearings for the source's direction labels."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.runtime import broadcast_if_small
 
-MOST_COMPASS_POINTS = 360
+_MOST_INLINED_POINTS = 360
 
 
+@lru_cache(maxsize=4)
 def compass_points(directions: DataFrame) -> DataFrame:
     """One row per ``label`` with its ``direction_en`` and ``bearing``, ready to be joined.
 
-    The bearing is the first number of the ``degrees`` text, which has a decimal comma.
+    The bearing is the first number of the ``degrees`` text, which has a decimal comma. A job that
+    passes the same DataFrame again does not read it again.
     """
     first_number = F.regexp_extract("degrees", "[0-9]+(?:,[0-9]+)?", 0)
     bearing = F.translate(first_number, ",", ".").try_cast("double").alias("bearing")
@@ -39,11 +42,12 @@ def translate_directions(
 def with_every_compass_point(rows: DataFrame, directions: DataFrame) -> DataFrame:
     """Repeat each row once per compass point, or once with nulls if there are none.
 
-    The points are checked to be few and become a constant, so this needs no join.
+    The points of any real compass become a constant, which needs no join.
     """
-    points = directions.select("direction_ja", "direction_en").take(MOST_COMPASS_POINTS + 1)
-    if len(points) > MOST_COMPASS_POINTS:
-        raise ValueError(f"a compass has at most {MOST_COMPASS_POINTS} points")
+    names = directions.select("direction_ja", "direction_en")
+    points = names.take(_MOST_INLINED_POINTS + 1)
+    if len(points) > _MOST_INLINED_POINTS:
+        return rows.join(broadcast_if_small(names), F.lit(True))
     compass = F.arrays_zip(
         *(
             F.lit([point[name] for point in points]).cast("array<string>").alias(name)

@@ -83,6 +83,14 @@ def cell_counts(
     return cells.groupBy(*keys, "measure_name", "cell").count().withColumn("value", number("cell"))
 
 
+def value_counts(
+    readings: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """``cell_counts`` by ``value``, so that a group's endless junk texts become one null row."""
+    by_value = cell_counts(readings, keys, measures).groupBy(*keys, "measure_name", "value")
+    return by_value.agg(F.sum("count").alias("count"))
+
+
 def typed_readings(readings: DataFrame, directions: DataFrame) -> DataFrame:
     """Every reading with an instant, numeric measures and English wind directions."""
     time = F.col("obs_time")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.cells import is_numeric
 from gaugehouse.operators.quantiles import histogram_percentiles
-from gaugehouse.operators.staging import cell_counts, without_nulls
+from gaugehouse.operators.staging import value_counts, without_nulls
 from gaugehouse.schemas import MEASURES
 
 # 2 ** 15 registers: 32 KB a sketch, and a standard error of 0.6 percent.
@@ -21,11 +21,11 @@ def measure_quantiles(
 ) -> DataFrame:
     """Percentiles of each measure in each province, with the number of values.
 
-    The summary here is a histogram of cell texts. For readings of fixed resolution it is faster
+    The summary here is a histogram of the values. For readings of fixed resolution it is faster
     than a quantile sketch, merges on many tasks instead of one, and has no error at all.
     """
     group = ["province_code", "measure_name"]
-    histogram = cell_counts(without_nulls(readings, ["province_code"]), ["province_code"])
+    histogram = value_counts(without_nulls(readings, ["province_code"]), ["province_code"])
     wanted = {str(percent): percent for percent in percents}
     found = histogram_percentiles(histogram, group, wanted, interpolate=False)
     return found.unpivot([*group, "size"], list(wanted), "pct", "estimate").select(

@@ -20,7 +20,7 @@ from gaugehouse.operators.daily import station_day_rows
 from gaugehouse.operators.dimensions import with_city_en, with_province_en
 from gaugehouse.operators.quantiles import histogram_percentiles
 from gaugehouse.operators.series import block_order, in_blocks, station_series
-from gaugehouse.operators.staging import cell_counts, numeric_texts, without_nulls
+from gaugehouse.operators.staging import numeric_texts, value_counts, without_nulls
 from gaugehouse.schemas import STATION, STATION_DAY
 
 
@@ -84,7 +84,7 @@ def province_rollup(daily: DataFrame, province_names: DataFrame) -> DataFrame:
 def province_percentiles(readings: DataFrame) -> DataFrame:
     """The exact 5th, 50th and 95th percentile of each province's ten-minute temperatures."""
     province = ["province_code"]
-    histogram = cell_counts(without_nulls(readings, province), province, ["temperature_c"])
+    histogram = value_counts(without_nulls(readings, province), province, ["temperature_c"])
     wanted = {"p05_c": 5, "median_c": 50, "p95_c": 95}
     percentiles = histogram_percentiles(histogram, province, wanted)
     return percentiles.withColumnRenamed("size", "readings")

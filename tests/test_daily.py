@@ -75,11 +75,10 @@ def test_a_code_in_two_provinces_gives_two_station_days(spark):
     assert_rows(daily_summary(rows, compass(spark)), "province_code", [("01",), ("02",)])
 
 
-def test_pairing_with_compass_points_is_bounded_and_keeps_rows(spark):
+def test_pairing_with_a_compass_of_any_size_keeps_rows(spark):
     rows, points = spark.range(2), compass(spark)
     assert with_every_compass_point(rows, points).distinct().count() == 2 * points.count()
     unpaired = with_every_compass_point(rows, points.limit(0))
     assert_rows(unpaired, "id direction_ja direction_en", [(0, None, None), (1, None, None)])
     too_many = frame(spark, [(n, "x", str(n), "0") for n in range(361)], "directions")
-    with pytest.raises(ValueError):
-        with_every_compass_point(rows, too_many)
+    assert with_every_compass_point(rows, too_many).count() == 2 * too_many.count()

@@ -11,6 +11,7 @@ from gaugehouse.operators.ids import consecutive_ids
 from gaugehouse.operators.incremental import load_decisions, marks_before
 from gaugehouse.operators.neighbours import nearest_neighbours
 from gaugehouse.operators.quantiles import histogram_percentiles
+from gaugehouse.operators.staging import value_counts
 from tests.support import assert_rows, at, frame, jan, reading, readings
 
 
@@ -36,6 +37,13 @@ def test_percentiles_are_exact(spark):
         assert percentiles == pytest.approx(np.percentile(groups[group], list(wanted.values())))
 
 
+def test_junk_and_spelling_do_not_lengthen_a_histogram(spark):
+    cells = ["1.5", " +01.50", *(f"note {number}" for number in range(50))]
+    rows = readings(spark, *(reading(temperature_c=cell) for cell in cells))
+    histogram = value_counts(rows, ["province_code"], ["temperature_c"])
+    assert_rows(histogram, "value count", [(1.5, 2), (None, 50)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = [(node, node + 1) for node in range(300)]
     hub = [(1000, node) for node in range(1001, 1500)]

@@ -95,6 +95,7 @@ def test_entities_are_decoded_once(spark):
     decoded = {
         "&lt;a&gt; &quot;b&#39; &amp;c": "<a> \"b' &c",
         "&amp;lt;&#38;amp;": "&lt;&amp;",
+        "5&deg;C &times; &hearts;&NotEqual;": "5°C × ♥≠",
         "&#21271;&#x20BB7;;": "北𠮷;",
     }
     unchanged = ["", "a & b; c", "&&", "&amp", "&what;", "&#0;", "&#xD800;", "&#9999999;", None]
