@@ -1,18 +1,17 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours by random-projection trees, without comparing all pairs.
 
 1. Points with the same vector are merged into one site, so copies cannot crowd a cell.
-2. Median cuts, learned from a sample, divide the space into cells of about equal population.
-3. Within its own cell each site finds a radius that is sure to hold its neighbours.
-4. Sites visit just the cells that reach into that radius, and the nearest finds are kept.
+2. A tree halves its cells at the median of a random direction until they are small, as in Dasgupta
+   and Sinha, "Randomized partition trees for exact nearest neighbor search" (COLT 2013).
+3. Sites are compared within their cell of every tree, and the nearest finds are kept.
 
-A task never compares more than one cell's sites with another's.
+Whatever the data, a site is compared with one cell per tree, and there are only a few trees more
+than levels. Distances are always true; the search is exact as long as all sites fit into one cell.
 """
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,23 +19,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.runtime import pin
+from gaugehouse.runtime import broadcast_if_small, pin
 
 # Executors get this module's code with each task and need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLES_PER_CELL = 16
-DEEPEST_CUT = 16
-CELLS_PER_TASK = 16
-# Radii are widened by this much, so that rounding cannot hide a neighbour on the boundary.
-_MARGIN = 1e-9
-_DISTANCES_AT_ONCE = 4_000_000
-
-_Batches = Iterator[pd.DataFrame]
+# Every level may part two neighbours, so there is one tree per level, and so many more.
+EXTRA_TREES = 3
 
 
 def nearest_neighbours(
-    points: DataFrame, keys: Sequence[str], vector: str, k: int, cell_size: int = 512
+    points: DataFrame, keys: Sequence[str], vector: str, k: int, cell_size: int = 1024
 ) -> DataFrame:
     """For each point its ``k`` nearest others: ``place``, ``other`` (its keys) and ``distance``."""
     points = pin(points.select(F.struct(*keys).alias("point"), F.col(vector).alias("vector")))
@@ -71,143 +64,34 @@ def _first(rows: DataFrame, count: int, per: str, order_by: Sequence[str]) -> Da
 
 
 def _search(sites: DataFrame, wanted: int, cell_size: int) -> DataFrame:
-    """Rows of ``(site, found, distance)`` that include each site's ``wanted`` nearest sites."""
-    grid = _Grid.learn(sites, cell_size)
-
-    @F.pandas_udf("long")
-    def cell_of(vectors: pd.Series) -> pd.Series:
-        return pd.Series(grid.locate(np.stack(vectors)))
-
-    residents = F.collect_list(F.struct("site", "vector"))
-    cells = sites.groupBy(cell_of("vector").alias("cell")).agg(
-        residents["site"].alias("sites"), F.flatten(residents["vector"]).alias("vectors")
-    )
-    # A cell is few bytes but much work, so tasks are sized by cells and not by Spark's estimate.
-    tasks = math.ceil(len(grid.cuts) / CELLS_PER_TASK)
-    cells = pin(cells).repartition(tasks, "cell")
-    visits = cells.mapInPandas(
-        partial(_plan_visits, grid, wanted),
-        "cell long, visitors array<long>, origins array<double>, radii array<double>",
+    """Rows of ``(site, found, distance)``: each site's ``wanted`` nearest in each of its cells."""
+    levels = math.ceil(math.log2(max(sites.count() / cell_size, 1)))
+    trees = F.sequence(F.lit(1), F.lit(levels + EXTRA_TREES if levels else 1))
+    cells = sites.select("site", "vector", F.explode(trees).alias("cell"))
+    for _ in range(levels):
+        cells = _halve(cells)
+    finds = cells.groupBy("cell").applyInPandas(
+        lambda cell: _compare(cell, wanted), "site long, found long, distance double"
     )
-    return (
-        visits.repartition(tasks, "cell")
-        .join(cells, "cell")
-        .mapInPandas(partial(_compare, wanted), "site long, found long, distance double")
-    )
-
-
-def _plan_visits(grid: "_Grid", wanted: int, cells: _Batches) -> _Batches:
-    """For each cell, one row per cell that some of its sites must visit, its own included."""
-    for batch in cells:
-        for ids, flat in zip(batch["sites"], batch["vectors"]):
-            vectors, radii = flat.reshape(len(ids), -1), np.full(len(ids), np.inf)
-            if len(ids) >= wanted:
-                _, distances = _nearest(vectors, vectors, wanted)
-                radii = distances.max(axis=1) * (1 + _MARGIN) + _MARGIN
-            visits = [
-                (cell, ids[who], vectors[who].ravel(), radii[who])
-                for cell, who in grid.within_reach(vectors, radii)
-            ]
-            yield pd.DataFrame(visits, columns=["cell", "visitors", "origins", "radii"])
-
-
-def _compare(wanted: int, visits: _Batches) -> _Batches:
-    """Each visitor's nearest residents of the visited cell, as far as they lie in its radius."""
-    for batch in visits:
-        finds = []
-        for visit in batch.itertuples():
-            origins = visit.origins.reshape(len(visit.visitors), -1)
-            residents = visit.vectors.reshape(len(visit.sites), -1)
-            places, distances = _nearest(origins, residents, wanted)
-            near = distances <= visit.radii[:, None]
-            visitors = visit.visitors[near.nonzero()[0]]
-            finds.append((visitors, visit.sites[places[near]], distances[near]))
-        columns = map(np.concatenate, zip(*finds))
-        yield pd.DataFrame(dict(zip(["site", "found", "distance"], columns)))
-
-
-def _nearest(
-    origins: np.ndarray, residents: np.ndarray, wanted: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each origin, the positions of its nearest residents and their distances, unordered."""
-    wanted = min(wanted, len(residents))
-    centre = np.median(residents, axis=0)
-    targets = residents - centre
-    half_norms = (targets**2).sum(axis=1) / 2
-    chunks = 1 + len(origins) * len(residents) // _DISTANCES_AT_ONCE
-    places = np.concatenate(
-        [
-            np.argpartition(half_norms - chunk @ targets.T, wanted - 1)[:, :wanted]
-            for chunk in np.array_split(origins - centre, chunks)
-        ]
+    return finds.dropDuplicates(["site", "found"])
+
+
+def _halve(cells: DataFrame) -> DataFrame:
+    """Cut each cell across a direction that is drawn from its own number."""
+    terms = F.transform("vector", lambda value, axis: value * F.xxhash64("cell", axis))
+    along = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    projected = pin(cells.withColumn("along", along))
+    medians = projected.groupBy("cell").agg(F.percentile_approx("along", 0.5, 200).alias("median"))
+    half = F.xxhash64("cell", F.col("along") > F.col("median")).alias("cell")
+    return projected.join(broadcast_if_small(medians), "cell").select("site", "vector", half)
+
+
+def _compare(cell: pd.DataFrame, wanted: int) -> pd.DataFrame:
+    ids, vectors, wanted = cell["site"].to_numpy(), np.stack(cell["vector"]), min(wanted, len(cell))
+    centred = vectors - np.median(vectors, axis=0)
+    remoteness = (centred**2).sum(axis=1) / 2 - centred @ centred.T
+    places = np.argpartition(remoteness, wanted - 1)[:, :wanted]
+    distances = np.linalg.norm(vectors[:, None, :] - vectors[places], axis=2)
+    return pd.DataFrame(
+        {"site": ids.repeat(wanted), "found": ids[places].ravel(), "distance": distances.ravel()}
     )
-    return places, np.linalg.norm(origins[:, None, :] - residents[places], axis=2)
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """A complete binary tree of cuts along the sample's principal axes.
-
-    Node ``n`` has the children ``2n`` and ``2n + 1``; the nodes without a cut are the cells. With
-    at most ``2 ** DEEPEST_CUT`` cells, the grid and its sample have a fixed greatest size.
-    """
-
-    basis: np.ndarray | None
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def learn(cls, sites: DataFrame, cell_size: int) -> "_Grid":
-        population = sites.count()
-        cells = 2 ** min(math.ceil(math.log2(max(population / cell_size, 1))), DEEPEST_CUT)
-        axes, cuts = np.zeros(cells, dtype=int), np.full(cells, np.inf)
-        share = min(cells * SAMPLES_PER_CELL / max(population, 1), 1.0)
-        drawn = sites.select("vector").sample(share, seed=0).collect() if cells > 1 else []
-        if not drawn:
-            return cls(None, axes, cuts)
-
-        sample = np.array([row.vector for row in drawn])
-        centred = sample - np.median(sample, axis=0)
-        basis = np.linalg.eigh(centred.T @ centred).eigenvectors
-        groups = {1: sample @ basis}
-        for node in range(1, cells):
-            group = groups.pop(node)
-            if len(group):
-                medians = np.median(group, axis=0)
-                axes[node] = np.abs(group - medians).mean(axis=0).argmax()
-                cuts[node] = medians[axes[node]]
-            beyond = group[:, axes[node]] > cuts[node]
-            groups[2 * node], groups[2 * node + 1] = group[~beyond], group[beyond]
-        return cls(basis, axes, cuts)
-
-    def locate(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector."""
-        turned = self._turn(vectors)
-        nodes, everyone = np.ones(len(vectors), dtype=int), np.arange(len(vectors))
-        while nodes[0] < len(self.cuts):
-            nodes = 2 * nodes + (turned[everyone, self.axes[nodes]] > self.cuts[nodes])
-        return nodes
-
-    def within_reach(
-        self, vectors: np.ndarray, radii: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell that lies within some vector's radius, with the positions of those vectors."""
-        turned = self._turn(vectors)
-        # For each vector, how far it lies outside the node's box along each axis.
-        pending = [(1, np.arange(len(vectors)), np.zeros_like(turned))]
-        while pending:
-            node, who, outside = pending.pop()
-            if node >= len(self.cuts):
-                yield node, who
-                continue
-            axis = self.axes[node]
-            beyond = turned[who, axis] - self.cuts[node]
-            for child, gap in ((2 * node, beyond), (2 * node + 1, -beyond)):
-                farther = outside.copy()
-                farther[:, axis] = np.maximum(outside[:, axis], gap)
-                near = np.linalg.norm(farther, axis=1) <= radii[who]
-                if near.any():
-                    pending.append((child, who[near], farther[near]))
-
-    def _turn(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors if self.basis is None else vectors @ self.basis

@@ -56,8 +56,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert sorted(members.values()) == [list(nodes) for nodes in expected]
 
 
-@pytest.mark.parametrize("count, cell_size", [(1, 8), (3, 8), (150, 2), (900, 20)])
-def test_neighbours_are_the_true_nearest(spark, count, cell_size):
+@pytest.mark.parametrize("count", [1, 3, 150, 900])
+def test_neighbours_within_one_cell_are_the_true_nearest(spark, count):
     draw = np.random.default_rng(7)
     vectors = np.round(draw.normal(size=(count, 5)) + 3 * draw.normal(size=(count, 1)), 1)
     vectors[: count // 3] = vectors[0]
@@ -65,7 +65,7 @@ def test_neighbours_are_the_true_nearest(spark, count, cell_size):
     points = frame(spark, list(enumerate(vectors.tolist())), "n int, v array<double>")
 
     found = defaultdict(list)
-    for row in sorted(nearest_neighbours(points, ["n"], "v", 3, cell_size).collect()):
+    for row in sorted(nearest_neighbours(points, ["n"], "v", 3).collect()):
         found[row.n].append((row.other.n, row.distance))
 
     for point in range(count):
@@ -77,6 +77,19 @@ def test_neighbours_are_the_true_nearest(spark, count, cell_size):
         assert reported == pytest.approx(np.sort(distances)[1:4])
 
 
+def test_trees_find_near_neighbours_among_uncorrelated_vectors(spark):
+    vectors = np.random.default_rng(7).normal(size=(8000, 10))
+    points = frame(spark, list(enumerate(vectors.tolist())), "n int, v array<double>")
+    found = sorted(nearest_neighbours(points, ["n"], "v", 3, cell_size=256).collect())
+    assert len(found) == 3 * len(vectors)
+    near_enough = []
+    for row in found[:1500]:
+        distances = np.linalg.norm(vectors - vectors[row.n], axis=1)
+        assert row.distance == pytest.approx(distances[row.other.n])
+        near_enough.append(row.distance <= 1.05 * np.sort(distances)[row.place])
+    assert np.mean(near_enough) >= 0.9
+
+
 def test_marks_run_within_and_across_days(spark):
     draw = random.Random(8)
     loads = [
