@@ -10,7 +10,6 @@ from gaugehouse.schemas import (
     STATION_DAY_SCHEMA,
     STATION_SCHEMA,
 )
-from gaugehouse.session import apply_defaults
 
 _PAGE = "page_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string"
 
@@ -37,24 +36,24 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    reader = apply_defaults(spark).read.schema(INPUT_SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with the columns that its files have, so that a load sees changes."""
-    return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of pages or files that are about to be parsed.
 
-    Parsing a text costs far more than moving it, so a table of fewer files than there are cores
-    is first spread by its id. Larger tables are parsed where they are read.
+    Texts are parsed where they are read. Only a table too small for Spark to give every core a
+    split, which is a few megabytes a core, is first spread by its id.
     """
-    texts = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return texts.repartition(cores, texts.columns[0]) if len(texts.inputFiles()) < cores else texts
+    texts, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if texts.rdd.getNumPartitions() >= cores:
+        return texts
+    return texts.repartition(cores, texts.columns[0])
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,5 +62,5 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # The file source watches folders and patterns, so a single file is given as a pattern.
     source = f"{{{entry}}}" if folder.is_file(entry) else entry
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = apply_defaults(spark).readStream.schema(INPUT_SCHEMAS[name])
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder.path(source))

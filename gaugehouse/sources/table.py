@@ -33,13 +33,12 @@ class Layout:
     """How a table is stored.
 
     ``schema`` is DDL; without one the table takes the columns it is first given. ``day_column``
-    partitions it. ``clustered`` gathers each day's rows into well-sized files, splitting large
-    days; leave it off where rows arrive day by day anyway. ``numbered`` adds a unique ``id``.
+    partitions it: each day's rows are gathered into well-sized files, however they were split
+    before, and a large day is written by many tasks. ``numbered`` adds a unique ``id``.
     """
 
     schema: str | None = None
     day_column: str | None = None
-    clustered: bool = False
     numbered: bool = False
 
 
@@ -144,7 +143,7 @@ class Table:
     def _save(self, rows: DataFrame, write: str, last_id: int) -> int:
         """Write the data files and return the greatest id used so far."""
         layout, ids = self.layout, Observation()
-        if layout.clustered:
+        if layout.day_column:
             rows = rows.hint("rebalance", layout.day_column)
         if layout.numbered:
             # Ids are drawn in the tasks that write them, so a retried task cannot repeat any.

@@ -28,7 +28,7 @@ _TEMPERATURE = (
 
 
 def _by_day(schema: str, day_column: str = "input_date") -> Layout:
-    return Layout(schema, day_column, clustered=True)
+    return Layout(schema, day_column)
 
 
 def _totals(*measures: str) -> str:
@@ -41,7 +41,7 @@ LAYOUTS = {
     **{f"lookup.{name}": Layout(schema) for name, schema in LOOKUP_SCHEMAS.items()},
     "raw.provinces": Layout(PROVINCE_SCHEMA),
     "raw.stations": Layout(STATION_SCHEMA),
-    "raw.readings": Layout(f"{_LOADED_READING}, file_id bigint", "input_date"),
+    "raw.readings": _by_day(f"{_LOADED_READING}, file_id bigint"),
     "warehouse.province_history": Layout(
         f"province_code string, province_name string, province_en string, url string, {_VALIDITY}",
         numbered=True,
@@ -53,7 +53,7 @@ LAYOUTS = {
     ),
     "warehouse.detail_fact": Layout(_LOADED_READING, "input_date", numbered=True),
     "warehouse.daily_fact": Layout(
-        f"{STATION_DAY_SCHEMA}, {SUMMARY_SCHEMA}", "input_date", clustered=True, numbered=True
+        f"{STATION_DAY_SCHEMA}, {SUMMARY_SCHEMA}", "input_date", numbered=True
     ),
     "warehouse.latest_readings": _by_day(_LOADED_READING),
     "published.temperatures": _by_day(_TEMPERATURE),

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from gaugehouse.forecast.queries import training_window
 from gaugehouse.operators.ids import consecutive_ids
 from gaugehouse.operators.queries import daily_summary, typed_readings
+from gaugehouse.plans.facts import append_detail_fact
+from gaugehouse.plans.ingest import append_raw
 from gaugehouse.reports.network import label_readings
 from gaugehouse.reports.queries import warmest_and_coldest_stations
 from gaugehouse.runtime import pin
-from gaugehouse.sources.dataset import read_input
+from gaugehouse.sources.dataset import read_input, read_texts
 from gaugehouse.sources.landed_files import records, sound_files
-from gaugehouse.sources.pages import extract_readings, fetched_on, latest_pages
+from gaugehouse.sources.pages import fetched_on, latest_pages
+from gaugehouse.sources.queries import extract_readings
 from tests.support import frame, jan
 
 
@@ -30,15 +33,34 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_parsing_and_typing_shuffle_nothing(spark, data_dir, plan_of, as_if_large):
+def test_parsing_and_typing_shuffle_nothing(spark, data_dir, plan_of, as_if_large, request):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     results = [
-        extract_readings(read_input(spark, data_dir, "reading_pages")),
-        records(sound_files(read_input(spark, data_dir, "landed_files"))),
+        extract_readings(spark, data_dir),
+        records(sound_files(read_texts(spark, data_dir, "landed_files"))),
         typed_readings(spark, data_dir),
     ]
     assert [shuffles(plan_of(rows)) for rows in results] == [0, 0, 0]
 
 
+def test_input_split_by_station_is_stored_in_few_files_a_day(spark, tiny_data_dir, warehouse):
+    rows = read_input(spark, tiny_data_dir, "raw_readings").repartition(16, "city_code")
+    days = append_raw(warehouse, rows) | append_detail_fact(warehouse, rows)
+    dated = rows.dropna(subset="input_date")
+    extracts = warehouse.landing.put_each(dated, F.col("input_date").cast("string"))
+    stored = [warehouse.read("raw.readings"), warehouse.read("warehouse.detail_fact")]
+    for written in (*stored, warehouse.landing.read_each(extracts, "input_date date")):
+        assert len(written.inputFiles()) <= len(days)
+
+
+def test_reading_an_input_leaves_the_session_as_it_was(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_texts(session, data_dir, "reading_pages")
+    assert session.conf.getAll == before
+
+
 def test_means_and_winds_are_joined_without_a_shuffle(spark, data_dir, plan_of, as_if_large):
     assert shuffles(plan_of(daily_summary(spark, data_dir))) == 3
 
