@@ -1,6 +1,7 @@
-"""Upserts into tables that are partitioned by day."""
+"""Merging rows by key, and upserts into tables that are partitioned by day."""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ def greatest_per_key(
     return best.select(*(name if name in keys else f"best.{name}" for name in rows.columns))
 
 
+def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A full outer join of tables with one row per key, in one shuffle; null keys match."""
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    values = (F.max(column).alias(column) for column in united.columns if column not in keys)
+    return united.groupBy(*keys).agg(*values)
+
+
 def merge_into(
     table: Table,
     batch: DataFrame,

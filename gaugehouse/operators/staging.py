@@ -41,6 +41,12 @@ def project_rename(rows: DataFrame, names: Mapping[str, str] = SOURCE_COLUMN_NAM
     return rows.select(*(quoted(present[old.lower()]) for old in names)).toDF(*names.values())
 
 
+def plain_names(rows: DataFrame, names: Mapping[str, str] = SOURCE_COLUMN_NAMES) -> DataFrame:
+    """Keep all columns: the mapped ones under their new names, the others in lower case."""
+    mapped = {old.lower(): new for old, new in names.items()}
+    return rows.toDF(*(mapped.get(column.lower(), column.lower()) for column in rows.columns))
+
+
 def exclude_codes(rows: DataFrame, column: str, codes: Sequence[str]) -> DataFrame:
     """Drop the rows whose code is null or one of ``codes``."""
     return rows.where(F.col(column).isNotNull() & ~F.col(column).isin(*codes))

@@ -1,7 +1,8 @@
 """Maintaining the ten-minute detail fact and the daily fact.
 
 Both take only days later than the latest they hold, and never touch stored rows. Rows that come
-late for a stored day are therefore left out until that day is backfilled.
+late for a stored day are therefore left out until that day is backfilled. Readings may come under
+plain column names or under the source's own.
 """
 
 import logging
@@ -10,19 +11,23 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugehouse.errors import DataTestFailed
 from gaugehouse.operators.daily import daily_summary
 from gaugehouse.operators.incremental import newer_than
+from gaugehouse.operators.merge import side_by_side
+from gaugehouse.operators.staging import plain_names
 from gaugehouse.quality.checks import not_null_check, source_freshness
 from gaugehouse.runtime import concurrently
-from gaugehouse.schemas import STATION
-from gaugehouse.sources.table import Day, Table
+from gaugehouse.schemas import READING_COLUMNS, READING_SCHEMA, STATION, require_same_columns
+from gaugehouse.sources.table import Day, Progress, Table
 from gaugehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _CHECKED_THROUGH = "checked_through"
+_SOURCE_COLUMNS = "source_columns"
 
 
 def append_detail_fact(warehouse: Warehouse, readings: DataFrame) -> set[Day]:
@@ -30,22 +35,37 @@ def append_detail_fact(warehouse: Warehouse, readings: DataFrame) -> set[Day]:
 
     The first build takes every row, even those without a date.
     """
-    fact = warehouse.table("warehouse.detail_fact")
+    fact, readings = warehouse.table("warehouse.detail_fact"), plain_names(readings)
     days = fact.append(newer_than(readings, fact.latest_day()) if fact.exists() else readings)
     report_null_codes(warehouse, days)
     return days
 
 
 def append_daily_fact(
-    warehouse: Warehouse, readings: DataFrame, directions: DataFrame, through: date = date.max
+    warehouse: Warehouse,
+    readings: DataFrame,
+    directions: DataFrame,
+    through: date = date.max,
+    places: int = 2,
 ) -> set[Day]:
     """Summarize and append the newer days up to ``through``, and return them.
 
-    The days are chosen before the roll-up, so the scan skips all that is already stored.
+    The days are chosen before the roll-up, so the scan skips all that is already stored. Nothing is
+    written if the readings' columns differ from those that the fact was made from.
     """
-    fact = warehouse.table("warehouse.daily_fact")
+    fact, readings = warehouse.table("warehouse.daily_fact"), plain_names(readings)
+    if earlier := fact.progress(_SOURCE_COLUMNS):
+        require_same_columns(readings.schema, StructType.fromDDL(earlier), "the daily fact's source")
+    source = checked_source(readings)
     due = newer_than(readings, fact.latest_day()).where(F.col("input_date") <= through)
-    return fact.append(daily_summary(due, directions))
+    return fact.append(daily_summary(due, directions, places), source)
+
+
+def checked_source(readings: DataFrame) -> Progress:
+    """Require all columns of a reading, and describe the source for the daily fact's commit."""
+    needed = StructType([field for field in readings.schema if field.name in READING_COLUMNS])
+    require_same_columns(needed, StructType.fromDDL(READING_SCHEMA), "a reading")
+    return {_SOURCE_COLUMNS: readings.schema.toDDL()}
 
 
 def stored_readings(warehouse: Warehouse, days: Collection[Day] | None = None) -> DataFrame:
@@ -114,17 +134,18 @@ def run_data_tests(warehouse: Warehouse, now: datetime) -> None:
 
 
 def rows_by_day(warehouse: Warehouse) -> DataFrame:
-    """Reconcile the layers: each day's raw rows, detail rows and ids, and daily rows."""
+    """Reconcile the layers: raw rows, detail rows and ids, and daily rows by day, null included."""
 
     def counted(table: str, *counts: Column) -> DataFrame:
-        return newer_than(warehouse.read(table), None).groupBy("input_date").agg(*counts)
-
-    rows = F.count("*")
-    raw = counted("raw.readings", rows.alias("raw_rows"))
-    ids = F.count_distinct("id").alias("detail_ids")
-    detail = counted("warehouse.detail_fact", rows.alias("detail_rows"), ids)
-    daily = counted("warehouse.daily_fact", rows.alias("daily_rows"))
-    return raw.join(detail, "input_date", "full").join(daily, "input_date", "full").fillna(0)
+        return warehouse.read(table).groupBy("input_date").agg(*counts)
+
+    rows, ids = F.count("*"), F.count_distinct("id").alias("detail_ids")
+    layers = [
+        counted("raw.readings", rows.alias("raw_rows")),
+        counted("warehouse.detail_fact", rows.alias("detail_rows"), ids),
+        counted("warehouse.daily_fact", rows.alias("daily_rows")),
+    ]
+    return side_by_side(layers, ["input_date"]).fillna(0)
 
 
 def _days_after(table: Table, mark: Day) -> set[Day]:

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.clock import day_before, extract_name_of, instant
 from gaugehouse.operators.incremental import high_watermark
 from gaugehouse.operators.merge import upsert
-from gaugehouse.operators.staging import without_nulls
+from gaugehouse.operators.staging import plain_names, without_nulls
 from gaugehouse.plans.facts import append_detail_fact, readings_due, update_facts
 from gaugehouse.plans.stages import StageListener, run_stages
 from gaugehouse.runtime import concurrently
-from gaugehouse.schemas import CELLS, READING_COLUMNS, READING_KEY, READING_SCHEMA
+from gaugehouse.schemas import (
+    CELLS,
+    READING_COLUMNS,
+    READING_KEY,
+    READING_SCHEMA,
+    require_same_columns,
+)
 from gaugehouse.sources import landed_files
 from gaugehouse.sources.pages import extract_readings, latest_pages
 from gaugehouse.sources.table import Day, Progress
@@ -28,6 +34,7 @@ def append_raw(
     warehouse: Warehouse, readings: DataFrame, progress: Progress | None = None
 ) -> set[Day]:
     """Append readings to the raw table as they are, whether or not it holds them already."""
+    readings = plain_names(readings)
     if "file_id" not in readings.columns:
         readings = readings.withColumn("file_id", F.lit(None).cast("long"))
     return warehouse.table("raw.readings").append(readings, progress)
@@ -104,7 +111,8 @@ def merge_latest_readings(warehouse: Warehouse, batch: DataFrame) -> None:
 
     Rows with a null in their key are quarantined instead, each distinct row once.
     """
-    latest = warehouse.table("warehouse.latest_readings")
+    latest, batch = warehouse.table("warehouse.latest_readings"), plain_names(batch)
+    require_same_columns(batch.schema, latest.read([]).schema, "the latest readings")
     keyed = without_nulls(batch, READING_KEY)
     keyless = batch.where(" OR ".join(f"{column} IS NULL" for column in READING_KEY))
     concurrently(

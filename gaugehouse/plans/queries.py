@@ -113,7 +113,7 @@ def daily_fact_job(
 ) -> DataFrame:
     """The daily fact after a run at the time ``first_run`` and another after the last load."""
     warehouse = Warehouse.scratch(spark)
-    readings = read_input(spark, data_dir, "raw_readings")
+    readings = read_as_delivered(spark, data_dir, "raw_readings")
     directions = read_input(spark, data_dir, "directions")
     for seen in (readings.where(F.col("loaded_at") < instant(first_run)), readings):
         facts.append_daily_fact(warehouse, seen, directions)
@@ -125,7 +125,8 @@ def latest_readings_upsert(
 ) -> DataFrame:
     """The current reading per station and time, after merging the loads in two batches."""
     warehouse = Warehouse.scratch(spark)
-    for batch in _split(read_input(spark, data_dir, "raw_readings"), "loaded_at", first_run):
+    readings = read_as_delivered(spark, data_dir, "raw_readings")
+    for batch in _split(readings, "loaded_at", first_run):
         ingest.merge_latest_readings(warehouse, batch)
     return warehouse.read("warehouse.latest_readings")
 
@@ -137,7 +138,7 @@ def backfill_job(
 ) -> DataFrame:
     """Each station-day's number of readings and its temperature, after backfilling ``dates``."""
     warehouse = Warehouse.scratch(spark)
-    archive = read_input(spark, data_dir, "raw_readings")
+    archive = read_as_delivered(spark, data_dir, "raw_readings")
     directions = read_input(spark, data_dir, "directions")
     concurrently(
         spark,
@@ -164,7 +165,7 @@ def ingest_restart_job(
     nothing but the storage location.
     """
     location = scratch_path(spark)
-    loads = read_input(spark, data_dir, "raw_readings")
+    loads = read_as_delivered(spark, data_dir, "raw_readings")
     directions = read_input(spark, data_dir, "directions")
 
     def run(before: datetime | None, before_stage: StageListener | None = None) -> None:
@@ -192,7 +193,7 @@ def forecast_publish_job(
 ) -> DataFrame:
     """The published table after rolling up, forecasting and publishing on each date."""
     warehouse = Warehouse.scratch(spark)
-    readings = read_input(spark, data_dir, "raw_readings")
+    readings = read_as_delivered(spark, data_dir, "raw_readings")
     directions = read_input(spark, data_dir, "directions")
     for as_of in as_of_dates:
         facts.append_daily_fact(warehouse, readings, directions, through=as_of)

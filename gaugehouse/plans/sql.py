@@ -151,18 +151,17 @@ WHERE {HAS_KEY} GROUP BY {KEY}
 """
 
 ROWS_BY_DAY_SQL = f"""
-SELECT input_date, raw_rows, coalesce(details, 0) AS detail_rows,
-       coalesce(details, 0) AS detail_ids, coalesce(station_days, 0) AS daily_rows
-FROM (SELECT input_date, count(*) AS raw_rows FROM raw_readings GROUP BY ALL)
-LEFT JOIN (
-    SELECT input_date, count(*) AS details
-    FROM ({_admitted("2024-02-20", "2024-03-01")}) GROUP BY ALL
-) USING (input_date)
-LEFT JOIN (
-    SELECT input_date, count(DISTINCT (province_code, city_code)) AS station_days
-    FROM ({_admitted_station_days("2024-02-20", "2024-03-01")}) GROUP BY ALL
-) USING (input_date)
-WHERE input_date IS NOT NULL
+SELECT input_date, count(raw) AS raw_rows, count(detail) AS detail_rows,
+       count(detail) AS detail_ids, count(daily) AS daily_rows
+FROM (
+    SELECT input_date, 1 AS raw FROM raw_readings
+    UNION ALL BY NAME SELECT input_date, 1 AS detail FROM (
+        {_admitted("2024-02-20", "2024-03-01")}
+        UNION ALL FROM raw_readings WHERE loaded_at < '2024-02-20' AND input_date IS NULL
+    )
+    UNION ALL BY NAME SELECT DISTINCT {KEY}, 1 AS daily
+    FROM ({_admitted_station_days("2024-02-20", "2024-03-01")})
+) GROUP BY input_date
 """
 
 PUBLISHED_ROWS_SQL = _published(DAILY, "2024-03-07", "2024-03-08")

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse.errors import DataTestFailed, SchemaChanged, StageFailed
+from gaugehouse.operators.staging import SOURCE_COLUMN_NAMES
 from gaugehouse.plans import facts, ingest
 from gaugehouse.plans.backfill import backfill
+from gaugehouse.plans.queries import daily_fact_job
 from tests.support import assert_rows, at, bag, compass, csv_text, frame, jan, reading, readings
 
 DETAIL, DAILY = "warehouse.detail_fact", "warehouse.daily_fact"
@@ -66,6 +68,36 @@ def test_stored_days_of_the_daily_fact_ignore_late_rows(spark, warehouse):
     assert_rows(warehouse.read(DAILY), "input_date temperature_c", [(jan(1), 1.0), (jan(2), 2.0)])
 
 
+@pytest.mark.parametrize(
+    "change, message",
+    [
+        (lambda rows: rows.withColumnRenamed("temperature_c", "air_c"), "missing temperature_c"),
+        (lambda rows: rows.drop("humidity_pct"), "missing humidity_pct"),
+        (lambda rows: rows.withColumn("temperature_c", F.lit(1.5)), "retyped temperature_c"),
+        (lambda rows: rows.withColumn("snow_cm", F.lit("1")), "added snow_cm"),
+    ],
+)
+def test_changed_source_columns_leave_the_daily_fact_unchanged(spark, warehouse, change, message):
+    facts.append_daily_fact(warehouse, readings(spark, reading(1)), compass(spark))
+    with pytest.raises(SchemaChanged, match=message):
+        facts.append_daily_fact(warehouse, change(readings(spark, reading(2))), compass(spark))
+    assert warehouse.table(DAILY).days() == {jan(1)}
+
+
+def test_the_trial_run_notices_a_column_that_the_files_lack(spark, tmp_path):
+    readings(spark, reading()).drop("temperature_c").write.parquet(f"{tmp_path}/raw_readings.parquet")
+    compass(spark).write.parquet(f"{tmp_path}/directions.parquet")
+    with pytest.raises(SchemaChanged, match="missing temperature_c"):
+        daily_fact_job(spark, str(tmp_path))
+
+
+def test_loads_may_come_under_the_column_names_of_the_source(spark, warehouse):
+    loads = readings(spark, reading(temperature_c="2")).toDF(*SOURCE_COLUMN_NAMES, "LOADED_AT")
+    ingest.catch_up(warehouse, loads, compass(spark))
+    assert_rows(warehouse.read(DETAIL), "temperature_c loaded_at", [("2", at(2))])
+    assert_rows(warehouse.read(DAILY), "temperature_c", [(2.0,)])
+
+
 @pytest.fixture
 def ingest_night(spark, warehouse):
     row = "<tr><td>00:10</td>" + "<td>1,5</td>" * 10 + "</tr>"
