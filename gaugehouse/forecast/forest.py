@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugehouse.forecast.features import feature_rows
@@ -46,10 +46,15 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, daily: DataFrame, as_of: date, target: str = "temperature_c") -> "TrainingSet":
-        rows = pin(feature_rows(daily, as_of, target))
-        labelled, least, greatest = rows.agg(
-            F.count("label"), F.min(F.least(target, "label")), F.max(F.greatest(target, "label"))
-        ).first()
+        summary = Observation()
+        observed = feature_rows(daily, as_of, target).observe(
+            summary,
+            F.count("label"),
+            F.min(F.least(target, "label")),
+            F.max(F.greatest(target, "label")),
+        )
+        rows = pin(observed)
+        labelled, least, greatest = summary.get.values()
         examples = _examples(rows, target, labelled) if labelled else None
         return cls(rows, examples, target, as_of, least or 0.0, greatest or 0.0)
 

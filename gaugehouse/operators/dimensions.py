@@ -21,9 +21,9 @@ def real_stations(rows: DataFrame, excluded: Sequence[str] = EXCLUDED_STATION_CO
     return exclude_codes(rows, "city_code", excluded)
 
 
-def clean_stations(rows: DataFrame) -> DataFrame:
+def clean_stations(rows: DataFrame, excluded: Sequence[str] = EXCLUDED_STATION_CODES) -> DataFrame:
     """``real_stations`` without repeated rows. A code may still have several differing rows."""
-    return real_stations(rows).distinct()
+    return real_stations(rows, excluded).distinct()
 
 
 def province_dimension(provinces: DataFrame, province_names: DataFrame) -> DataFrame:
@@ -32,10 +32,12 @@ def province_dimension(provinces: DataFrame, province_names: DataFrame) -> DataF
     return named.select("province_code", "province_name", "province_en", "url")
 
 
-def station_dimension(stations: DataFrame, city_names: DataFrame) -> DataFrame:
+def station_dimension(
+    stations: DataFrame, city_names: DataFrame, excluded: Sequence[str] = EXCLUDED_STATION_CODES
+) -> DataFrame:
     """Clean a station list and add ``city_en``, once for every lookup row of the code."""
     english = city_names.select("city_code", F.col("city_name").alias("city_en"))
-    named = clean_stations(stations).join(english, "city_code", "left")
+    named = clean_stations(stations, excluded).join(english, "city_code", "left")
     return named.select("city_code", "city_name", "city_en", "province_code", "url")
 
 
@@ -56,9 +58,11 @@ def latest_list(lists: DataFrame) -> DataFrame:
     return lists.where(F.col("list_date") == newest).drop("list_date")
 
 
-def stations_in_use(station_list: DataFrame) -> DataFrame:
+def stations_in_use(
+    station_list: DataFrame, excluded: Sequence[str] = EXCLUDED_STATION_CODES
+) -> DataFrame:
     """The distinct pairs of province and station code on a list."""
-    return without_nulls(real_stations(station_list), STATION).select(STATION).distinct()
+    return without_nulls(real_stations(station_list, excluded), STATION).select(STATION).distinct()
 
 
 def lists_in_force(lists: DataFrame, days: Collection[date | None]) -> DataFrame:

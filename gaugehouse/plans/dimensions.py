@@ -1,15 +1,16 @@
 """Refreshing provinces and stations: pages to CSV, raw table, dimension view and history."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.errors import EmptyList, OutOfOrderRun
 from gaugehouse.functions.clock import EXTRACT_PREFIXES, day_before, extract_name_of
 from gaugehouse.operators.dimensions import (
+    EXCLUDED_STATION_CODES,
     province_dimension,
     real_stations,
     station_dimension,
@@ -41,8 +42,8 @@ def refresh_provinces(
 ) -> None:
     """Apply the province list of the pages fetched on ``run_date``; exposes ``dim_province``."""
     listed = extract_provinces(fetched_on(index_pages, run_date)).drop("list_date")
-    _admit(warehouse.table("warehouse.province_history"), listed, run_date)
-    _land_and_reload(warehouse, listed, "province", run_date, "raw.provinces")
+    _require_in_order(warehouse.table("warehouse.province_history"), run_date)
+    _land_and_reload(warehouse, listed, F.lit(True), "province", run_date, "raw.provinces")
     _record(warehouse, "province", PROVINCES, province_view(warehouse, province_names), run_date)
 
 
@@ -52,12 +53,14 @@ def refresh_stations(
     provinces: DataFrame,
     city_names: DataFrame,
     run_date: date,
+    excluded: Sequence[str] = EXCLUDED_STATION_CODES,
 ) -> None:
     """Apply the stations of ``provinces`` found on ``run_date``'s pages; exposes ``dim_city``."""
     listed = extract_stations(fetched_on(station_pages, run_date), provinces)
-    _admit(warehouse.table("warehouse.station_history"), real_stations(listed), run_date)
-    _land_and_reload(warehouse, listed, "city", run_date, "raw.stations")
-    _record(warehouse, "station", STATIONS, station_view(warehouse, city_names), run_date)
+    _require_in_order(warehouse.table("warehouse.station_history"), run_date)
+    is_member = ~F.col("city_code").isin(*excluded)
+    _land_and_reload(warehouse, listed, is_member, "city", run_date, "raw.stations")
+    _record(warehouse, "station", STATIONS, station_view(warehouse, city_names, excluded), run_date)
 
 
 def province_view(warehouse: Warehouse, province_names: DataFrame) -> DataFrame:
@@ -66,9 +69,11 @@ def province_view(warehouse: Warehouse, province_names: DataFrame) -> DataFrame:
     return warehouse.materialize(dimension, "dim_province", "view")
 
 
-def station_view(warehouse: Warehouse, city_names: DataFrame) -> DataFrame:
+def station_view(
+    warehouse: Warehouse, city_names: DataFrame, excluded: Sequence[str] = EXCLUDED_STATION_CODES
+) -> DataFrame:
     """Expose the stored station list, cleaned and with English names, as the view ``dim_city``."""
-    dimension = station_dimension(warehouse.read("raw.stations"), city_names)
+    dimension = station_dimension(warehouse.read("raw.stations"), city_names, excluded)
     return warehouse.materialize(dimension, "dim_city", "view")
 
 
@@ -90,14 +95,14 @@ def catch_up_stations(
     provinces_on: Callable[[date], DataFrame],
     city_names: DataFrame,
     until: date = date.max,
+    excluded: Sequence[str] = EXCLUDED_STATION_CODES,
 ) -> None:
     """Run ``refresh_stations`` for every fetch date that is due, with that date's provinces."""
-    _run_due_dates(
-        warehouse.table("warehouse.station_history"),
-        station_pages,
-        until,
-        lambda day: refresh_stations(warehouse, station_pages, provinces_on(day), city_names, day),
-    )
+
+    def refresh(day: date) -> None:
+        refresh_stations(warehouse, station_pages, provinces_on(day), city_names, day, excluded)
+
+    _run_due_dates(warehouse.table("warehouse.station_history"), station_pages, until, refresh)
 
 
 def landed_provinces(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -114,10 +119,13 @@ def landed_provinces(warehouse: Warehouse, run_date: date) -> DataFrame:
 
 
 def rebuild_station_history(
-    warehouse: Warehouse, station_lists: DataFrame, city_names: DataFrame
+    warehouse: Warehouse,
+    station_lists: DataFrame,
+    city_names: DataFrame,
+    excluded: Sequence[str] = EXCLUDED_STATION_CODES,
 ) -> None:
     """Replace the stations' history and quarantine by those of the whole archive of lists."""
-    lists = real_stations(station_lists)
+    lists = real_stations(station_lists, excluded)
     last_list = high_watermark(lists, "list_date") or date.min
     versions = with_city_en(replay_lists(lists, STATIONS), city_names)
     history = warehouse.table("warehouse.station_history")
@@ -146,18 +154,17 @@ def _last_list(history: Table) -> date:
     return date.fromisoformat(history.progress(_LAST_LIST) or date.min.isoformat())
 
 
-def _admit(history: Table, members: DataFrame, run_date: date) -> None:
+def _require_in_order(history: Table, run_date: date) -> None:
     if run_date < _last_list(history):
         raise OutOfOrderRun(f"{run_date} is before the last applied list, {_last_list(history)}")
-    if members.isEmpty():
-        raise EmptyList(f"the pages of {run_date} list nothing, so nothing was replaced")
 
 
 def _land_and_reload(
-    warehouse: Warehouse, rows: DataFrame, job: str, run_date: date, table: str
+    warehouse: Warehouse, rows: DataFrame, is_member: Column, job: str, run_date: date, table: str
 ) -> None:
     name = extract_name_of(job, day_before(run_date))
-    warehouse.landing.put(rows, name)
+    if not warehouse.landing.put(rows, name, if_any=is_member):
+        raise EmptyList(f"the pages of {run_date} list nothing, so nothing was replaced")
     raw = warehouse.table(table)
     raw.overwrite(warehouse.landing.read(name, raw.layout.schema))
 

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.files import Folder
@@ -45,11 +45,16 @@ class Landing:
     def names(self) -> list[str]:
         return self._folder.entries()
 
-    def put(self, rows: DataFrame, name: str) -> None:
-        """Land ``rows`` as one extract."""
-        draft = f"_drafts/{uuid4().hex}"
+    def put(self, rows: DataFrame, name: str, if_any: Column | None = None) -> bool:
+        """Land ``rows`` as one extract, unless none meets ``if_any``; tells whether it landed."""
+        draft, seen = f"_drafts/{uuid4().hex}", Observation()
+        if if_any is not None:
+            rows = rows.observe(seen, F.count_if(if_any).alias("rows"))
         rows.write.options(**_WRITE_OPTIONS).csv(self._folder.path(draft))
+        if if_any is not None and not seen.get.get("rows"):
+            return False
         self._publish(draft, name)
+        return True
 
     def put_each(self, rows: DataFrame, name: Column) -> list[str]:
         """Land one extract per value of ``name`` in a single pass, and return their names."""

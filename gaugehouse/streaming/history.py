@@ -1,9 +1,11 @@
 """The stations' type-2 history from a stream of list rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.operators.dimensions import real_stations
+from gaugehouse.operators.dimensions import EXCLUDED_STATION_CODES, real_stations
 from gaugehouse.operators.history import STATIONS, replay_lists, rewind
 from gaugehouse.operators.merge import merge_into
 from gaugehouse.sources.warehouse import Warehouse
@@ -11,7 +13,10 @@ from gaugehouse.streaming.batches import Batch, start
 
 
 def maintain_station_history(
-    warehouse: Warehouse, list_rows: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    list_rows: DataFrame,
+    every: str | None = None,
+    excluded: Sequence[str] = EXCLUDED_STATION_CODES,
 ) -> StreamingQuery:
     """Keep ``stream.station_history`` as if all lists had come whole and in order.
 
@@ -28,4 +33,4 @@ def maintain_station_history(
             replayed = lists.read({day for day in lists.days() if day >= earliest})
             history.overwrite(replay_lists(replayed, STATIONS, rewind(history.read(), earliest)))
 
-    return start("station_history", real_stations(list_rows), warehouse, update, every)
+    return start("station_history", real_stations(list_rows, excluded), warehouse, update, every)
