@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.errors import GaugehouseError
 from gaugehouse.forecast import queries as forecast_queries
 from gaugehouse.operators import queries as operator_queries
+from gaugehouse.operators.dimensions import EXCLUDED_STATION_CODES
 from gaugehouse.operators.history import current_members
 from gaugehouse.plans import dimensions, facts, ingest, publish
 from gaugehouse.plans import queries as job_queries
@@ -68,9 +69,9 @@ class Commands:
     data: str | None
     store: str | None
 
-    def night(self, interval_end: date) -> None:
-        """Run the whole night: provinces, stations, readings, daily fact, forecast, publication."""
-        run_night(self.spark, self.data, self.store, interval_end)
+    def night(self, interval_end: date, excluded: list[str], always_publish: bool) -> None:
+        """Run the whole night, from provinces to publication, and store its verdict."""
+        run_night(self.spark, self.data, self.store, interval_end, None, excluded, always_publish)
 
     def seed(self, seed_dir: str) -> None:
         """Replace the lookup tables by the CSV files in a folder."""
@@ -81,17 +82,16 @@ class Commands:
         pages, names = self._input("index_pages"), self._lookup("province_names")
         dimensions.catch_up_provinces(self._warehouse, pages, names, until)
 
-    def stations(self, until: date) -> None:
+    def stations(self, until: date, excluded: list[str]) -> None:
         """Refresh the stations of the stored provinces, and their history."""
         pages, names = self._input("station_pages"), self._lookup("city_names")
         provinces_on = partial(dimensions.landed_provinces, self._warehouse)
-        dimensions.catch_up_stations(self._warehouse, pages, provinces_on, names, until)
+        dimensions.catch_up_stations(self._warehouse, pages, provinces_on, names, until, excluded)
 
     def readings(self, interval_end: date) -> None:
         """Load one day's readings from the pages of the stations in use."""
-        in_use = current_members(self._warehouse.read("warehouse.station_history"))
         pages = read_texts(self.spark, self.data, "reading_pages")
-        ingest.ingest_pages(self._warehouse, pages, in_use, interval_end)
+        ingest.ingest_pages(self._warehouse, pages, self._in_use(), interval_end, allow_empty=False)
 
     def load_files(self, csv_dir: str | None, check_headers: bool) -> None:
         """Append the sound landed files to the raw table, even those loaded before."""
@@ -130,11 +130,11 @@ class Commands:
         """Run a query over the input tables; show its first rows, or write it all as Parquet."""
         _deliver(QUERIES[name](self.spark, self.data), output)
 
-    def sql(self, statement: str, output: str | None) -> None:
+    def sql(self, statement: str, output: str | None, excluded: list[str]) -> None:
         """Run Spark SQL over dim_province, dim_city and stored tables like warehouse_daily_fact."""
         self._warehouse.expose_tables()
         dimensions.province_view(self._warehouse, self._lookup("province_names"))
-        dimensions.station_view(self._warehouse, self._lookup("city_names"))
+        dimensions.station_view(self._warehouse, self._lookup("city_names"), excluded)
         _deliver(self.spark.sql(statement), output)
 
     @property
@@ -147,6 +147,9 @@ class Commands:
     def _lookup(self, name: str) -> DataFrame:
         return read_lookup(self._warehouse, self.data, name)
 
+    def _in_use(self) -> DataFrame:
+        return current_members(self._warehouse.read("warehouse.station_history"))
+
     def _files(self, csv_dir: str | None) -> DataFrame:
         if csv_dir:
             return read_folder(self.spark, csv_dir)
@@ -176,13 +179,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     csv_help = "read the CSV files of this folder instead of the landed_files table"
-    for method in (Commands.night, Commands.readings):
-        add(method).add_argument(
+    night = add(Commands.night)
+    night.add_argument(
+        "--always-publish", action="store_true", help="even if the night brings no readings"
+    )
+    for command in (night, add(Commands.readings)):
+        command.add_argument(
             "--interval-end", required=True, help="the day after the one to load", **day
         )
     add(Commands.seed, data=False).add_argument("seed_dir")
-    for method in (Commands.provinces, Commands.stations):
-        add(method).add_argument("--until", default=date.max, help="last fetch date to use", **day)
+    provinces, stations = add(Commands.provinces), add(Commands.stations)
+    for command in (provinces, stations):
+        command.add_argument("--until", default=date.max, help="last fetch date to use", **day)
     load_files = add(Commands.load_files)
     load_files.add_argument("--csv-dir", help=csv_help)
     load_files.add_argument("--check-headers", action="store_true", help="fail on changed columns")
@@ -204,6 +212,14 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for command in (query, sql):
         command.add_argument("--output", help="write Parquet to this new folder")
+    for command in (night, stations, sql):
+        command.add_argument(
+            "--excluded",
+            nargs="*",
+            default=EXCLUDED_STATION_CODES,
+            metavar="CODE",
+            help="station codes to leave out; default: %(default)s",
+        )
     return parser
 
 

@@ -13,6 +13,10 @@ class EmptyList(GaugehouseError):
     """A scrape gave no members; applying it would close every open version."""
 
 
+class NoReadings(GaugehouseError):
+    """A night's pages gave no reading although stations are in use."""
+
+
 class OutOfOrderRun(GaugehouseError):
     """A run is dated before one that has already been applied."""
 

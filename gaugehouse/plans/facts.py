@@ -115,6 +115,12 @@ def report_null_codes(warehouse: Warehouse, changed: Collection[Day] = ()) -> No
             log.warning("the detail fact has %d rows with a null %s", failures, code)
 
 
+def raw_freshness(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """One row with the raw table's ``newest_date`` and its ``status``; reads only that day."""
+    newest = stored_readings(warehouse, [warehouse.table("raw.readings").latest_day()])
+    return source_freshness(newest, now).where(F.col("grain") == "source")
+
+
 def run_data_tests(warehouse: Warehouse, now: datetime) -> None:
     """Raise ``DataTestFailed`` if the detail fact has null codes or the raw table is stale."""
     problems = [
@@ -122,8 +128,7 @@ def run_data_tests(warehouse: Warehouse, now: datetime) -> None:
         for test in not_null_check(warehouse.read("warehouse.detail_fact")).collect()
         if not test.passed
     ]
-    newest = stored_readings(warehouse, [warehouse.table("raw.readings").latest_day()])
-    source = source_freshness(newest, now).where(F.col("grain") == "source").first()
+    source = raw_freshness(warehouse, now).first()
     age = f"the newest readings are from {source.newest_date or 'no day at all'}"
     if source.status == "warn":
         log.warning("%s", age)

@@ -1,13 +1,13 @@
 """Getting readings into the warehouse: from a night's pages, landed files or waiting loads."""
 
 import logging
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.errors import NoReadings
 from gaugehouse.functions.clock import day_before, extract_name_of, instant
-from gaugehouse.operators.incremental import high_watermark
 from gaugehouse.operators.merge import upsert
 from gaugehouse.operators.staging import plain_names, without_nulls
 from gaugehouse.plans.facts import append_detail_fact, readings_due, update_facts
@@ -28,6 +28,7 @@ from gaugehouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _LOADED_BEFORE = "loaded_before"
+_LAST_NIGHT = "last_night"
 
 
 def append_raw(
@@ -41,26 +42,51 @@ def append_raw(
 
 
 def ingest_pages(
-    warehouse: Warehouse, reading_pages: DataFrame, stations: DataFrame, interval_end: date
+    warehouse: Warehouse,
+    reading_pages: DataFrame,
+    stations: DataFrame,
+    interval_end: date,
+    loads: DataFrame | None = None,
+    allow_empty: bool = True,
 ) -> set[Day]:
     """Load the day before ``interval_end`` from the pages of ``stations``, by way of CSV.
 
-    A day that is not later than the raw table's latest is skipped. The detail fact is brought up
-    to date either way, in case an earlier run stopped halfway. Returns the days that it gained.
+    Any waiting ``loads`` go first, and a day that is not later than the raw table's latest is
+    skipped. The detail fact is brought up to date either way, in case an earlier run stopped
+    halfway; the days that it gained are returned. Unless ``allow_empty``, stations without a single
+    reading raise ``NoReadings`` before any table is written.
     """
-    day, latest = day_before(interval_end), warehouse.table("raw.readings").latest_day()
-    if latest is not None and day <= latest:
-        log.info("skipping %s: the raw table reaches to %s", day, latest)
-    else:
-        name = extract_name_of("weather", day)
+    day, latest = day_before(interval_end), warehouse.table("raw.readings").latest_day() or date.min
+    if loads is not None:
+        before, newest_waiting = _waiting_extent(warehouse, loads)
+        latest = max(latest, newest_waiting)
+
+    name = extract_name_of("weather", day)
+    if day > latest:
         extract = extract_readings(latest_pages(reading_pages, stations, day))
-        warehouse.landing.put(extract.select(READING_COLUMNS), name)
-        loaded_at = instant(datetime.combine(interval_end, time()))
-        landed = warehouse.landing.read(name, READING_SCHEMA)
-        append_raw(warehouse, landed.withColumn("loaded_at", loaded_at))
+        if_any = None if allow_empty or stations.isEmpty() else F.lit(True)
+        if not warehouse.landing.put(extract.select(READING_COLUMNS), name, if_any):
+            raise NoReadings(f"the pages of {day} hold no reading of any station in use")
+    if loads is not None:
+        append_waiting_loads(warehouse, loads, before)
+    if day > latest:
+        landed = as_nightly_load(warehouse.landing.read(name, READING_SCHEMA))
+        append_raw(warehouse, landed, {_LAST_NIGHT: day.isoformat()})
+    else:
+        log.info("skipping %s: the raw table reaches to %s", day, latest)
     return append_detail_fact(warehouse, readings_due(warehouse, "warehouse.detail_fact"))
 
 
+def as_nightly_load(readings: DataFrame) -> DataFrame:
+    """Add ``loaded_at`` to readings from pages: the end of their day, however late they come."""
+    return readings.withColumn("loaded_at", F.date_add("input_date", 1).cast("timestamp_ntz"))
+
+
+def was_last_ingested(warehouse: Warehouse, day: date) -> bool:
+    """Whether ``day`` is the last one that ``ingest_pages`` has loaded."""
+    return warehouse.table("raw.readings").progress(_LAST_NIGHT) == day.isoformat()
+
+
 def load_landed_files(warehouse: Warehouse, files: DataFrame, check_headers: bool = False) -> None:
     """Append every sound file to the raw table by position, and quarantine the others whole.
 
@@ -80,14 +106,10 @@ def append_waiting_loads(
 
     ``before`` holds back later loads. How far the table has come is committed with the rows.
     """
-    mark = warehouse.table("raw.readings").progress(_LOADED_BEFORE)
-    taken_before = datetime.fromisoformat(mark) if mark else datetime.min
-    waiting = loads.where(F.col("loaded_at") >= instant(taken_before))
-    if before is None:
-        last_load = high_watermark(waiting, "loaded_at")
-        before = last_load + timedelta(microseconds=1) if last_load else taken_before
+    taken_before, before = _taken_before(warehouse), before or _waiting_extent(warehouse, loads)[0]
     if before > taken_before:
-        due = waiting.where(F.col("loaded_at") < instant(before))
+        loaded_at = F.col("loaded_at")
+        due = loads.where((loaded_at >= instant(taken_before)) & (loaded_at < instant(before)))
         append_raw(warehouse, due, {_LOADED_BEFORE: before.isoformat()})
 
 
@@ -120,3 +142,16 @@ def merge_latest_readings(warehouse: Warehouse, batch: DataFrame) -> None:
         lambda: warehouse.quarantine("readings", keyless),
         lambda: upsert(latest, keyed, READING_KEY, ["loaded_at", *CELLS]),
     )
+
+
+def _taken_before(warehouse: Warehouse) -> datetime:
+    mark = warehouse.table("raw.readings").progress(_LOADED_BEFORE)
+    return datetime.fromisoformat(mark) if mark else datetime.min
+
+
+def _waiting_extent(warehouse: Warehouse, loads: DataFrame) -> tuple[datetime, date]:
+    """A moment just after the last waiting load, and the newest day among the waiting rows."""
+    waiting = loads.where(F.col("loaded_at") >= instant(_taken_before(warehouse)))
+    last_load, newest_day = waiting.agg(F.max("loaded_at"), F.max("input_date")).first()
+    after = last_load + timedelta(microseconds=1) if last_load else datetime.min
+    return after, newest_day or date.min

@@ -1,18 +1,22 @@
 """The whole night, from stored pages to the published table."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from gaugehouse.errors import StageFailed
 from gaugehouse.functions.clock import day_before
+from gaugehouse.operators.dimensions import EXCLUDED_STATION_CODES
 from gaugehouse.operators.history import current_members
 from gaugehouse.plans.dimensions import catch_up_provinces, catch_up_stations, landed_provinces
 from gaugehouse.plans.facts import append_daily_fact, readings_due
-from gaugehouse.plans.ingest import append_waiting_loads, ingest_pages
+from gaugehouse.plans.ingest import ingest_pages, was_last_ingested
 from gaugehouse.plans.lookups import read_lookup
 from gaugehouse.plans.publish import forecast_temperatures, publish
 from gaugehouse.plans.stages import StageListener, run_stages
+from gaugehouse.plans.verdicts import record_verdict
 from gaugehouse.sources.dataset import read_as_delivered, read_input, read_texts
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -23,9 +27,16 @@ def run_night(
     location: str,
     interval_end: date,
     before_stage: StageListener | None = None,
+    excluded: Sequence[str] = EXCLUDED_STATION_CODES,
+    always_publish: bool = False,
 ) -> Warehouse:
     """Process the day before ``interval_end`` into the warehouse at ``location``.
 
+    Every night refreshes both histories and stores a verdict. It is ``skipped`` if the raw table
+    has its day from elsewhere, and ``failed`` if a stage fails, as the readings do when the pages
+    hold none. Only a ``loaded`` night forecasts and publishes, unless ``always_publish`` is set, in
+    which case a night without readings is no failure either.
+
     Stages hand over only through stored tables, and each works out from those what is left to do.
     After a failure, which names its stage, the night is simply run again.
     """
@@ -40,24 +51,31 @@ def run_night(
     def stations() -> None:
         pages = read_input(spark, data_dir, "station_pages")
         provinces_on = partial(landed_provinces, warehouse)
-        catch_up_stations(warehouse, pages, provinces_on, lookup("city_names"), run_date)
+        catch_up_stations(warehouse, pages, provinces_on, lookup("city_names"), run_date, excluded)
 
     def readings() -> None:
-        append_waiting_loads(warehouse, read_as_delivered(spark, data_dir, "raw_readings"))
+        pages = read_texts(spark, data_dir, "reading_pages")
+        loads = read_as_delivered(spark, data_dir, "raw_readings")
         in_use = current_members(warehouse.read("warehouse.station_history"))
-        ingest_pages(warehouse, read_texts(spark, data_dir, "reading_pages"), in_use, run_date)
+        ingest_pages(warehouse, pages, in_use, run_date, loads, allow_empty=always_publish)
 
     def daily_fact() -> None:
         due = readings_due(warehouse, "warehouse.daily_fact")
         append_daily_fact(warehouse, due, lookup("directions"), through=day)
 
-    stages = {
-        "provinces": provinces,
-        "stations": stations,
-        "readings": readings,
+    loading = {"provinces": provinces, "stations": stations, "readings": readings}
+    publishing = {
         "daily_fact": daily_fact,
         "forecast": lambda: forecast_temperatures(warehouse, day),
         "publish": lambda: publish(warehouse),
     }
-    run_stages(stages, before_stage)
+    try:
+        run_stages(loading, before_stage)
+        loaded = was_last_ingested(warehouse, day)
+        if loaded or always_publish:
+            run_stages(publishing, before_stage)
+    except StageFailed as failure:
+        record_verdict(warehouse, day, "failed", failure.stage)
+        raise
+    record_verdict(warehouse, day, "loaded" if loaded else "skipped")
     return warehouse

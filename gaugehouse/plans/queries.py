@@ -11,11 +11,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.errors import SchemaChanged, StageFailed
+from gaugehouse.errors import NoReadings, SchemaChanged, StageFailed
 from gaugehouse.forecast.features import training_window
 from gaugehouse.functions.clock import instant
 from gaugehouse.operators.daily import daily_temperatures, station_day_rows
-from gaugehouse.operators.dimensions import latest_list, stations_in_use
+from gaugehouse.operators.dimensions import EXCLUDED_STATION_CODES, latest_list, stations_in_use
 from gaugehouse.plans import dimensions, facts, ingest, publish
 from gaugehouse.plans.backfill import backfill
 from gaugehouse.plans.nightly import run_night
@@ -206,7 +206,32 @@ def nightly_chain_job(
     spark: SparkSession, data_dir: str, interval_end: date = date(2024, 3, 10)
 ) -> DataFrame:
     """The published table after one whole night, from the pages to the forecast."""
-    return _published(run_night(spark, data_dir, scratch_path(spark), interval_end))
+    warehouse = run_night(spark, data_dir, scratch_path(spark), interval_end, always_publish=True)
+    return _published(warehouse)
+
+
+def night_verdict_job(
+    spark: SparkSession,
+    data_dir: str,
+    interval_ends: Sequence[date] = (date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 11)),
+    excluded: Sequence[str] = EXCLUDED_STATION_CODES,
+) -> DataFrame:
+    """The verdicts of several nights on a warehouse that starts with the archive of readings."""
+    warehouse = Warehouse.scratch(spark)
+    archive = read_as_delivered(spark, data_dir, "raw_readings")
+    concurrently(
+        spark,
+        lambda: ingest.append_waiting_loads(warehouse, archive),
+        lambda: facts.append_detail_fact(warehouse, archive),
+    )
+    for interval_end in interval_ends:
+        try:
+            run_night(spark, data_dir, warehouse.location, interval_end, excluded=excluded)
+        except StageFailed as failure:
+            if not isinstance(failure.__cause__, NoReadings):
+                raise
+            log.warning("%s", failure)
+    return warehouse.read("quality.night_verdicts")
 
 
 def merge_predictions(

@@ -56,12 +56,21 @@ LAYOUTS = {
         f"{STATION_DAY_SCHEMA}, {SUMMARY_SCHEMA}", "input_date", numbered=True
     ),
     "warehouse.latest_readings": _by_day(_LOADED_READING),
+    "published.predictions": Layout(
+        f"issued_at timestamp_ntz, as_of date, {STATION_DAY_SCHEMA}, temperature_c double"
+    ),
     "published.temperatures": _by_day(_TEMPERATURE),
     "quarantine.province_conflicts": Layout(f"list_date date, {PROVINCE_SCHEMA}"),
     "quarantine.station_conflicts": Layout(f"list_date date, {STATION_SCHEMA}"),
     "quality.null_codes": Layout(
         "input_date date, column_name string, checked_rows bigint, failures bigint, passed boolean"
     ),
+    "quality.night_verdicts": _by_day(
+        "business_date date, outcome string, failed_stage string, stations_in_use bigint, "
+        "fact_rows bigint, null_provinces bigint, null_cities bigint, codes_passed boolean, "
+        "freshness string, prediction_rows bigint, published_rows bigint",
+        "business_date",
+    ),
     "quality.coverage_sketches": _by_day(
         "input_date date, row_count bigint, slots binary, stations binary"
     ),

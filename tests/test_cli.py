@@ -28,6 +28,29 @@ def test_single_commands_add_up_to_a_night(spark, tiny_data_dir, warehouse, tmp_
     assert bag(spark.read.parquet(str(tmp_path / "unlisted")))["0001",] == 1
 
 
+def test_a_night_without_pages_fails_and_keeps_what_was_published(
+    spark, tiny_data_dir, warehouse, caplog
+):
+    def night(interval_end):
+        options = ["--store", warehouse.location, "--data", tiny_data_dir, "--excluded", "N/A"]
+        return main(["night", "--interval-end", interval_end, *options])
+
+    def stored_files():
+        layers = {"raw": "readings", "warehouse": "detail_fact daily_fact"}
+        layers["published"] = "predictions temperatures"
+        tables = [f"{layer}.{name}" for layer, names in layers.items() for name in names.split()]
+        return [sorted(warehouse.read(table).inputFiles()) for table in tables]
+
+    assert night("2024-03-10") == 0
+    before = stored_files()
+    assert night("2024-03-11") == 1 and "stage 'readings' failed" in caplog.text
+    assert all(before) and stored_files() == before
+    verdicts = bag(warehouse.read("quality.night_verdicts"), "outcome", "failed_stage", "freshness")
+    assert verdicts == {("loaded", None, "pass"): 1, ("failed", "readings", "warn"): 1}
+    codes = bag(warehouse.read("warehouse.station_history"), "city_code")
+    assert ("47639",) in codes and ("N/A",) not in codes
+
+
 def test_a_refusal_becomes_the_exit_status(spark, warehouse, caplog):
     assert main(["check", "--store", warehouse.location]) == 1
     assert "newest readings" in caplog.text
