@@ -17,7 +17,7 @@ from gaugehouse.operators.dimensions import EXCLUDED_STATION_CODES
 from gaugehouse.operators.history import current_members
 from gaugehouse.plans import dimensions, facts, ingest, publish
 from gaugehouse.plans import queries as job_queries
-from gaugehouse.plans.backfill import backfill
+from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.lookups import load_seeds, read_lookup
 from gaugehouse.plans.nightly import run_night
 from gaugehouse.quality import queries as quality_queries
@@ -25,7 +25,7 @@ from gaugehouse.reports import queries as report_queries
 from gaugehouse.session import build_session
 from gaugehouse.sources import queries as source_queries
 from gaugehouse.sources.dataset import read_as_delivered, read_input, read_texts, stream_input
-from gaugehouse.sources.landed_files import read_folder
+from gaugehouse.sources.deliveries import CsvFolder
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming import history, product, rain, summaries
 from gaugehouse.streaming import ingest as stream_ingest
@@ -116,6 +116,12 @@ class Commands:
         """Replace past days in the raw table and both facts by corrected files."""
         backfill(self._warehouse, self._files(csv_dir), self._lookup("directions"), dates)
 
+    def backfill_pages(self, interval_ends: list[date]) -> None:
+        """Reload the day before each interval end from its pages, and correct what is published."""
+        pages = read_texts(self.spark, self.data, "reading_pages")
+        directions = self._lookup("directions")
+        backfill_pages(self._warehouse, pages, self._in_use(), directions, interval_ends)
+
     def check(self, now: datetime | None) -> None:
         """Fail if the detail fact has null codes or the readings are over three days old."""
         facts.run_data_tests(self._warehouse, now or datetime.now(UTC).replace(tzinfo=None))
@@ -150,9 +156,9 @@ class Commands:
     def _in_use(self) -> DataFrame:
         return current_members(self._warehouse.read("warehouse.station_history"))
 
-    def _files(self, csv_dir: str | None) -> DataFrame:
+    def _files(self, csv_dir: str | None) -> DataFrame | CsvFolder:
         if csv_dir:
-            return read_folder(self.spark, csv_dir)
+            return CsvFolder(self.spark, csv_dir)
         return read_texts(self.spark, self.data, "landed_files")
 
 
@@ -200,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     backfill_days = add(Commands.backfill)
     backfill_days.add_argument("dates", nargs="+", **day)
     backfill_days.add_argument("--csv-dir", help=csv_help)
+    add(Commands.backfill_pages).add_argument("interval_ends", nargs="+", **day)
     add(Commands.check, data=False).add_argument(
         "--now", type=datetime.fromisoformat, help="on the readings' clock; default: UTC"
     )

@@ -1,4 +1,4 @@
-"""Replacing faulty past days with corrected files."""
+"""Replacing faulty past days with corrected files, or station-days with pages fetched again."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,38 +6,91 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.clock import day_before, extract_name
 from gaugehouse.operators.daily import daily_summary
+from gaugehouse.operators.merge import merge_into
 from gaugehouse.plans.facts import report_null_codes, stored_readings, update_facts
-from gaugehouse.runtime import concurrently
-from gaugehouse.sources.landed_files import last_deliveries, records
+from gaugehouse.plans.ingest import as_nightly_load
+from gaugehouse.plans.publish import merge_actuals
+from gaugehouse.runtime import concurrently, pin
+from gaugehouse.schemas import READING_COLUMNS, READING_SCHEMA, STATION_DAY
+from gaugehouse.sources.deliveries import Deliveries, as_deliveries
+from gaugehouse.sources.pages import refetched_readings
+from gaugehouse.sources.table import Day
 from gaugehouse.sources.warehouse import Warehouse
 
+_DETAIL, _DAILY = "warehouse.detail_fact", "warehouse.daily_fact"
+
 
 def backfill(
-    warehouse: Warehouse, files: DataFrame, directions: DataFrame, dates: Collection[date]
+    warehouse: Warehouse,
+    files: DataFrame | Deliveries,
+    directions: DataFrame,
+    dates: Collection[date],
 ) -> set[date]:
     """Replace ``dates`` in the raw table and both facts, and return those that had corrections.
 
     Per file name only the last sound delivery counts, and all files are checked before any table
-    is written. Other dates keep their rows and ids. An interrupted backfill is simply run again.
+    is written. Where those dates were published already, their actuals are corrected. Other dates
+    keep their rows and ids. An interrupted backfill is simply run again.
     """
-    # Only a file in which one of the dates occurs at all is worth parsing.
-    mentions_a_date = F.col("content").rlike("|".join(day.isoformat() for day in dates))
-    relevant = last_deliveries(files).where(mentions_a_date)
-    corrections = records(relevant).where(F.col("input_date").isin(*dates))
-    days = warehouse.table("raw.readings").replace_days(corrections)
+    days = warehouse.table("raw.readings").replace_days(as_deliveries(files).corrections(dates))
     if not days:
         return days
-
-    detail = warehouse.table("warehouse.detail_fact")
-    daily = warehouse.table("warehouse.daily_fact")
-    if any(max(days) > (fact.latest_day() or date.min) for fact in (detail, daily)):
-        # Writing beyond a fact's latest day would make it skip the days in between for good.
-        update_facts(warehouse, directions)
-    corrected = stored_readings(warehouse, days)
+    _close_gap(warehouse, directions)
+    corrected, daily = stored_readings(warehouse, days), warehouse.table(_DAILY)
     concurrently(
         warehouse.spark,
-        lambda: report_null_codes(warehouse, detail.replace_days(corrected, days)),
+        lambda: report_null_codes(warehouse, warehouse.table(_DETAIL).replace_days(corrected)),
         lambda: daily.replace_days(daily_summary(corrected, directions), days),
     )
+    if published := days & warehouse.table("published.temperatures").days():
+        merge_actuals(warehouse, daily.read(published))
     return days
+
+
+def backfill_pages(
+    warehouse: Warehouse,
+    reading_pages: DataFrame,
+    stations: DataFrame,
+    directions: DataFrame,
+    interval_ends: Collection[date],
+) -> DataFrame:
+    """Reload the day before each interval end from the pages of ``stations``, however old it is.
+
+    A station-day is replaced in the raw table and both facts, and its temperature published, only
+    if it has a complete page with readings; these are returned with the ``page_id`` that counted.
+    All other rows keep their values and ids. An interrupted backfill is simply run again.
+    """
+    readings = refetched_readings(reading_pages, stations, set(map(day_before, interval_ends)))
+    replaced = pin(readings.select(*STATION_DAY, "page_id").distinct())
+    by_day = extract_name(F.lit("weather"), F.col("input_date"))
+    extracts = warehouse.landing.put_each(readings.select(READING_COLUMNS), by_day)
+    if not extracts:
+        return replaced
+
+    def swap(stored: DataFrame, new: DataFrame) -> DataFrame:
+        others = stored.join(replaced, STATION_DAY, "left_anti")
+        return others.unionByName(new, allowMissingColumns=True)
+
+    def replace_in(table: str, rows: DataFrame) -> set[Day]:
+        return merge_into(warehouse.table(table), rows, swap)
+
+    landed = warehouse.landing.read_each(extracts, READING_SCHEMA).drop("extract_name")
+    corrected, summary = as_nightly_load(landed), pin(daily_summary(landed, directions))
+    _close_gap(warehouse, directions)
+    replace_in("raw.readings", corrected)
+    concurrently(
+        warehouse.spark,
+        lambda: report_null_codes(warehouse, replace_in(_DETAIL, corrected)),
+        lambda: replace_in(_DAILY, summary),
+    )
+    merge_actuals(warehouse, summary)
+    return replaced
+
+
+def _close_gap(warehouse: Warehouse, directions: DataFrame) -> None:
+    """Writing beyond a fact's latest day would make it skip the raw days in between for good."""
+    newest = warehouse.table("raw.readings").latest_day() or date.min
+    if any(newest > (warehouse.table(fact).latest_day() or date.min) for fact in (_DETAIL, _DAILY)):
+        update_facts(warehouse, directions)

@@ -20,7 +20,8 @@ from gaugehouse.schemas import (
     READING_SCHEMA,
     require_same_columns,
 )
-from gaugehouse.sources import landed_files
+from gaugehouse.sources.deliveries import Deliveries, as_deliveries
+from gaugehouse.sources.landed_files import require_expected_headers
 from gaugehouse.sources.pages import extract_readings, latest_pages
 from gaugehouse.sources.table import Day, Progress
 from gaugehouse.sources.warehouse import Warehouse
@@ -87,16 +88,19 @@ def was_last_ingested(warehouse: Warehouse, day: date) -> bool:
     return warehouse.table("raw.readings").progress(_LAST_NIGHT) == day.isoformat()
 
 
-def load_landed_files(warehouse: Warehouse, files: DataFrame, check_headers: bool = False) -> None:
+def load_landed_files(
+    warehouse: Warehouse, files: DataFrame | Deliveries, check_headers: bool = False
+) -> None:
     """Append every sound file to the raw table by position, and quarantine the others whole.
 
     With ``check_headers``, one file with changed column names fails the load before it starts.
     """
+    deliveries = as_deliveries(files)
     if check_headers:
-        landed_files.require_expected_headers(files)
+        require_expected_headers(deliveries.headers())
     # The append comes last, so a load that fails has loaded nothing and can be run again.
-    warehouse.quarantine("files", landed_files.refused_files(files))
-    append_raw(warehouse, landed_files.records(landed_files.sound_files(files)))
+    warehouse.quarantine("files", deliveries.refused)
+    append_raw(warehouse, deliveries.records())
 
 
 def append_waiting_loads(

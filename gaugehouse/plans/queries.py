@@ -5,7 +5,7 @@ maintain a lasting warehouse, call the jobs themselves or use the command line.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,8 +16,10 @@ from gaugehouse.forecast.features import training_window
 from gaugehouse.functions.clock import instant
 from gaugehouse.operators.daily import daily_temperatures, station_day_rows
 from gaugehouse.operators.dimensions import EXCLUDED_STATION_CODES, latest_list, stations_in_use
+from gaugehouse.operators.incremental import distinct_days
+from gaugehouse.operators.merge import side_by_side
 from gaugehouse.plans import dimensions, facts, ingest, publish
-from gaugehouse.plans.backfill import backfill
+from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.nightly import run_night
 from gaugehouse.plans.stages import StageListener
 from gaugehouse.runtime import concurrently, pin, scratch_path
@@ -137,22 +139,45 @@ def backfill_job(
     dates: Sequence[date] = (date(2024, 2, 20), date(2024, 3, 3)),
 ) -> DataFrame:
     """Each station-day's number of readings and its temperature, after backfilling ``dates``."""
-    warehouse = Warehouse.scratch(spark)
-    archive = read_as_delivered(spark, data_dir, "raw_readings")
     directions = read_input(spark, data_dir, "directions")
-    concurrently(
-        spark,
-        lambda: ingest.append_raw(warehouse, archive),
-        lambda: facts.append_detail_fact(warehouse, archive),
-        lambda: facts.append_daily_fact(warehouse, archive, directions),
-    )
+    warehouse = _built_from_archive(spark, data_dir, directions)
     backfill(warehouse, read_texts(spark, data_dir, "landed_files"), directions, dates)
-    details = station_day_rows(warehouse.read("warehouse.detail_fact"))
-    counts = details.groupBy(STATION_DAY).agg(F.count("*").alias("readings"))
+    counts = _rows_per_station_day(warehouse, "warehouse.detail_fact", "readings")
     temperatures = warehouse.read("warehouse.daily_fact").select(*STATION_DAY, "temperature_c")
     return counts.join(temperatures, STATION_DAY, "left")
 
 
+def page_backfill_job(
+    spark: SparkSession,
+    data_dir: str,
+    interval_ends: Collection[date] | None = None,
+    excluded: Sequence[str] = EXCLUDED_STATION_CODES,
+) -> DataFrame:
+    """Every station-day in all layers after a backfill from pages, by default as requested."""
+    if interval_ends is None:
+        requests = read_input(spark, data_dir, "run_requests")
+        asked = requests.where("job_name = 'weather' AND run_kind = 'backfill'")
+        interval_ends = distinct_days(asked.selectExpr("date(interval_end) AS day"), "day")
+    directions = read_input(spark, data_dir, "directions")
+    warehouse = _built_from_archive(spark, data_dir, directions)
+    publish.merge_forecasts(warehouse, read_input(spark, data_dir, "issued_forecasts"))
+    publish.merge_actuals(warehouse, warehouse.read("warehouse.daily_fact"))
+
+    stations = stations_in_use(latest_list(read_input(spark, data_dir, "raw_cities")), excluded)
+    pages = read_texts(spark, data_dir, "reading_pages")
+    replaced = backfill_pages(warehouse, pages, stations, directions, interval_ends)
+
+    published_c = F.col("temperature_c").alias("published_c")
+    layers = [
+        _rows_per_station_day(warehouse, "raw.readings", "raw_rows"),
+        _rows_per_station_day(warehouse, "warehouse.detail_fact", "detail_rows"),
+        replaced,
+        warehouse.read("warehouse.daily_fact").select(*STATION_DAY, "temperature_c"),
+        warehouse.read("published.temperatures").select(*STATION_DAY, published_c, "is_forecast"),
+    ]
+    return side_by_side(layers, STATION_DAY).fillna(0, ["raw_rows", "detail_rows"])
+
+
 def ingest_restart_job(
     spark: SparkSession,
     data_dir: str,
@@ -259,6 +284,23 @@ def merge_actuals(
     return _published(warehouse).drop("actual_c")
 
 
+def _built_from_archive(spark: SparkSession, data_dir: str, directions: DataFrame) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    archive = read_as_delivered(spark, data_dir, "raw_readings")
+    concurrently(
+        spark,
+        lambda: ingest.append_raw(warehouse, archive),
+        lambda: facts.append_detail_fact(warehouse, archive),
+        lambda: facts.append_daily_fact(warehouse, archive, directions),
+    )
+    return warehouse
+
+
+def _rows_per_station_day(warehouse: Warehouse, table: str, name: str) -> DataFrame:
+    rows = station_day_rows(warehouse.read(table))
+    return rows.groupBy(STATION_DAY).agg(F.count("*").alias(name))
+
+
 def _split(rows: DataFrame, column: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
     earlier = F.col(column) < instant(moment)
     return rows.where(earlier), rows.where(~earlier)

@@ -4,11 +4,10 @@ Files are ``(file_id, file_name, landed_at, content)``: a header line, then one
 A file is checked as a whole by the task that reads it, so refusing it takes no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.errors import SchemaChanged
-from gaugehouse.files import Folder
 from gaugehouse.runtime import broadcast_if_small, pin
 from gaugehouse.schemas import READING_COLUMNS, READING_SCHEMA
 
@@ -18,41 +17,47 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{_COMMAS}}}+\z"
 _DATE_FIELD = r'\A("?)((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\1\z'
 
 # What a line can be, from harmless to worst. A file's verdict is that of its worst line.
-_SKIPPED, _GOOD, _BAD_DATE, _BAD_WIDTH = range(4)
+SKIPPED, GOOD, BAD_DATE, BAD_WIDTH = range(4)
 _VERDICTS = ["empty", "sound", "refused", "refused"]
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files of a folder as landed files, each landed when it was last modified."""
-    names = [name for name in Folder(spark, folder).entries() if name.endswith(".csv")]
-    files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in names])
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
-
-
 def sound_files(files: DataFrame) -> DataFrame:
     """The files that have records, all of the right width and with a real date or none."""
-    return files.where(F.array_max(_line_states()) == _GOOD)
+    return files.where(F.array_max(_line_states()) == GOOD)
 
 
-def records(sound: DataFrame) -> DataFrame:
-    """The records of sound files, read by position, with ``loaded_at`` and ``file_id``."""
-    lines = sound.select("file_id", "landed_at", F.posexplode(_lines()).alias("i", "line"))
-    parsed = lines.where(_is_record(F.col("line"), F.col("i"))).withColumn(
-        "record", F.from_csv("line", READING_SCHEMA, {"escape": '"'})
-    )
+def record_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` after the header that is not empty, with ``file_id`` and ``landed_at``."""
+    lines = files.select("file_id", "landed_at", F.posexplode(_lines()).alias("i", "line"))
+    return lines.where(_is_record(F.col("line"), F.col("i"))).drop("i")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Read sound ``record_lines`` by position, into readings with ``loaded_at`` and ``file_id``."""
+    parsed = lines.withColumn("record", F.from_csv("line", READING_SCHEMA, {"escape": '"'}))
     return parsed.select("record.*", F.col("landed_at").alias("loaded_at"), "file_id")
 
 
-def last_deliveries(files: DataFrame) -> DataFrame:
-    """For each file name, the sound file that landed last."""
-    last = F.max(F.struct("landed_at", "file_id")).alias("last")
-    chosen = sound_files(files).groupBy("file_name").agg(last).select("last.file_id")
-    return files.join(pin(chosen), "file_id", "left_semi")
+def records(sound: DataFrame) -> DataFrame:
+    """The readings of sound files."""
+    return parse_lines(record_lines(sound))
+
+
+def record_state(line: Column) -> Column:
+    """Whether a record is ``GOOD``, or has a ``BAD_WIDTH`` or else a ``BAD_DATE``."""
+    # Few lines have quotes, and in the others counting commas is much cheaper than matching.
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    fits = F.when(line.contains('"'), line.rlike(_RECORD)).otherwise(commas == _COMMAS)
+    start = F.substring_index(line, ",", 1)
+    has_date = F.regexp_extract(start, _DATE_FIELD, 2).try_cast("date").isNotNull()
+    return F.when(~fits, BAD_WIDTH).when(has_date | start.isin("", '""'), GOOD).otherwise(BAD_DATE)
+
+
+def refusal_reason() -> Column:
+    """Say why a file is refused, from its counts of records and faults."""
+    wording = "%d records of the wrong width and %d with a bad date"
+    faults = F.format_string(wording, "bad_width", "bad_dates")
+    return F.when(F.col("records") > 0, faults).otherwise("no records")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -66,10 +71,10 @@ def inspect_files(files: DataFrame) -> DataFrame:
         return F.nullif(F.array_position(states, kind), F.lit(0))
 
     findings = {
-        "records": lines_that_are(_GOOD, _BAD_DATE, _BAD_WIDTH),
-        "bad_width": lines_that_are(_BAD_WIDTH),
-        "bad_dates": lines_that_are(_BAD_DATE),
-        "first_bad_line": F.least(first_line(_BAD_WIDTH), first_line(_BAD_DATE)),
+        "records": lines_that_are(GOOD, BAD_DATE, BAD_WIDTH),
+        "bad_width": lines_that_are(BAD_WIDTH),
+        "bad_dates": lines_that_are(BAD_DATE),
+        "first_bad_line": F.least(first_line(BAD_WIDTH), first_line(BAD_DATE)),
         "verdict": F.lit(_VERDICTS)[F.array_max(states)],
     }
     return files.withColumn("states", _line_states()).withColumns(findings).drop("states")
@@ -77,14 +82,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The files that load nothing, each with a ``reason``."""
-    faults = F.format_string(
-        "%d records of the wrong width and %d with a bad date, the first on line %d",
-        "bad_width",
-        "bad_dates",
-        "first_bad_line",
-    )
-    reason = F.when(F.col("records") == 0, "no records").otherwise(faults)
-    unsound = files.where(F.array_max(_line_states()) != _GOOD)
+    reason = F.concat_ws(", the first on line ", refusal_reason(), "first_bad_line")
+    unsound = files.where(F.array_max(_line_states()) != GOOD)
     return inspect_files(unsound).select(*files.columns, reason.alias("reason"))
 
 
@@ -147,16 +146,6 @@ def _is_record(line: Column, position: Column) -> Column:
 
 def _line_states() -> Column:
     def state(line: Column, position: Column) -> Column:
-        # Few lines have quotes, and in the others counting commas is much cheaper than matching.
-        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-        fits = F.when(line.contains('"'), line.rlike(_RECORD)).otherwise(commas == _COMMAS)
-        start = F.substring_index(line, ",", 1)
-        has_date = F.regexp_extract(start, _DATE_FIELD, 2).try_cast("date").isNotNull()
-        return (
-            F.when(~_is_record(line, position), _SKIPPED)
-            .when(~fits, _BAD_WIDTH)
-            .when(has_date | start.isin("", '""'), _GOOD)
-            .otherwise(_BAD_DATE)
-        )
+        return F.when(_is_record(line, position), record_state(line)).otherwise(SKIPPED)
 
     return F.transform(_lines(), state)

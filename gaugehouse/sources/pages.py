@@ -5,6 +5,7 @@ page is taken apart by the task that reads it. Fetching is left to whatever cons
 ``request_manifest`` and ``refetch_list``.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from gaugehouse.functions import markup
 from gaugehouse.functions.cells import empty_as_null
 from gaugehouse.functions.clock import instant
 from gaugehouse.functions.urls import query_parameter, requested_date
-from gaugehouse.runtime import broadcast_if_small
+from gaugehouse.runtime import broadcast_if_small, pin
 from gaugehouse.schemas import CELLS, STATION, STATION_DAY
 
 READINGS_URL = "https://obs.example.org/stats/tenmin"
@@ -80,32 +81,45 @@ def extract_stations(station_pages: DataFrame, provinces: DataFrame) -> DataFram
     return links.select("city_code", "city_name", "province_code", "url")
 
 
-def extract_readings(reading_pages: DataFrame) -> DataFrame:
+def extract_readings(reading_pages: DataFrame, carry: Collection[str] = ()) -> DataFrame:
     """One row of text cells per complete table row of each answered station-day page.
 
-    Headers, menus and notes have other widths than a reading, and so give nothing.
+    Headers, menus and notes have other widths than a reading, and so give nothing. Columns of the
+    page that are named in ``carry`` come along.
     """
     table_rows = markup.element_contents(markup.without_comments(F.col("html")), "tr")
     cells = F.transform(table_rows, lambda row: markup.element_contents(row, "td"))
     readings = F.filter(cells, lambda row: F.size(row) == len(_ROW_COLUMNS))
     pages = _with_station_day(_answered(reading_pages)).dropna(subset=STATION_DAY)
-    found = pages.select("page_id", *STATION_DAY, F.posexplode(readings).alias("i", "cells"))
+    keys = [*carry, *STATION_DAY]
+    found = pages.select("page_id", *keys, F.posexplode(readings).alias("i", "cells"))
     cleaned = found.withColumn("texts", F.transform("cells", markup.inner_text))
     texts = (
         empty_as_null(F.col("texts")[position]).alias(name)
         for position, name in enumerate(_ROW_COLUMNS)
     )
-    return cleaned.select("page_id", (F.col("i") + 1).alias("row_no"), *STATION_DAY, *texts)
+    return cleaned.select("page_id", (F.col("i") + 1).alias("row_no"), *keys, *texts)
 
 
 def latest_pages(reading_pages: DataFrame, stations: DataFrame, day: date) -> DataFrame:
     """Each station's last answered page for ``day``. The choice is made without the page texts."""
-    candidates = _attempts(_answered(reading_pages), day)
+    candidates = _attempts(_answered(reading_pages), [day])
     latest = candidates.groupBy(STATION).agg(F.max(F.struct("fetched_at", "page_id")).alias("last"))
     chosen = latest.join(stations, STATION, "left_semi").select("last.page_id")
     return candidates.join(chosen, "page_id", "left_semi").select(*reading_pages.columns)
 
 
+def refetched_readings(
+    reading_pages: DataFrame, stations: DataFrame, days: Collection[date]
+) -> DataFrame:
+    """For ``stations`` on ``days``, the readings of the last page that is complete and has any."""
+    complete = _attempts(_answered(reading_pages), days).where(_is_complete())
+    wanted = complete.join(broadcast_if_small(stations.select(STATION)), STATION, "left_semi")
+    readings = pin(extract_readings(wanted, carry=["fetched_at"]))
+    last = F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")
+    return readings.join(readings.groupBy(STATION_DAY).agg(last), "page_id", "left_semi")
+
+
 def request_manifest(
     stations: DataFrame, first_day: date, last_day: date, base_url: str = READINGS_URL
 ) -> DataFrame:
@@ -128,11 +142,11 @@ def request_manifest(
 def refetch_list(stations: DataFrame, reading_pages: DataFrame, day: date) -> DataFrame:
     """The stations that have no complete page for ``day``, and why."""
     answered = F.col("http_status").eqNullSafe(200)
-    tried = _attempts(reading_pages, day).groupBy(STATION).agg(
+    tried = _attempts(reading_pages, [day]).groupBy(STATION).agg(
         F.count("*").alias("attempts"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.bool_or(answered).alias("answered"),
-        F.bool_or(answered & F.col("html").rlike("(?i)</html>")).alias("complete"),
+        F.bool_or(answered & _is_complete()).alias("complete"),
     )
     reason = (
         F.when(F.col("attempts").isNull(), "never_fetched")
@@ -144,17 +158,21 @@ def refetch_list(stations: DataFrame, reading_pages: DataFrame, day: date) -> Da
     return lacking.select(*STATION, attempts, "last_fetched_at", reason.alias("reason"))
 
 
+def _is_complete() -> Column:
+    return F.col("html").rlike("(?i)</html>")
+
+
 def _answered(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("http_status") == 200)
 
 
-def _attempts(reading_pages: DataFrame, day: date) -> DataFrame:
-    """The fetches of ``day``'s pages.
+def _attempts(reading_pages: DataFrame, days: Collection[date]) -> DataFrame:
+    """The fetches of the pages of ``days``.
 
     A file scan cannot skip by address. So the addresses alone are read first, to find the span of
     time in which these fetches fell, and page texts outside that span are never read.
     """
-    attempts = _with_station_day(reading_pages).where(F.col("input_date") == day)
+    attempts = _with_station_day(reading_pages).where(F.col("input_date").isin(*days))
     first, last = attempts.agg(F.min("fetched_at"), F.max("fetched_at")).first()
     if first is None:
         return attempts.limit(0)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse.errors import DataTestFailed, SchemaChanged, StageFailed
 from gaugehouse.operators.staging import SOURCE_COLUMN_NAMES
-from gaugehouse.plans import facts, ingest
-from gaugehouse.plans.backfill import backfill
+from gaugehouse.plans import facts, ingest, publish
+from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.queries import daily_fact_job
 from tests.support import assert_rows, at, bag, compass, csv_text, frame, jan, reading, readings
 
@@ -174,6 +174,34 @@ def test_a_backfill_ahead_of_the_facts_makes_them_skip_nothing(spark, warehouse)
         assert_rows(warehouse.read(table), "input_date", [(jan(1),), (jan(2),)])
 
 
+def test_a_page_backfill_replaces_only_station_days_with_a_complete_page(spark, warehouse):
+    def page(page_id, city, cell, end="</HTML>"):
+        row = "<tr><td>00:10</td>" + f"<td>{cell}</td>" * 10 + "</tr>" if cell else ""
+        url = f"?prec_no=01&block_no={city}&year=2024&month=1&day=1"
+        return page_id, url, at(50 + page_id), 200, row * 2 + end
+
+    faulty = [reading(day, city=city, temperature_c="0") for day in (1, 40) for city in "abc"]
+    ingest.catch_up(warehouse, readings(spark, *faulty, reading(1, city=None)), compass(spark))
+    publish.merge_actuals(warehouse, warehouse.read(DAILY))
+    fetched = [page(1, "a", "1"), page(2, "a", "2"), page(3, "a", "3", end=""), page(4, "a", None)]
+    pages = frame(spark, [*fetched, page(5, "b", "5", end=""), page(6, "c", "6")], "reading_pages")
+    in_use = frame(spark, [("01", "a"), ("01", "b")], "province_code string, city_code string")
+    expected = {"raw.readings": ["2"] * 2, DETAIL: ["2"] * 2, DAILY: [2.0]}
+    expected["published.temperatures"] = [2.0]
+    is_replaced = F.expr("input_date = '2024-01-01' AND city_code <=> 'a'")
+    spared = {name: bag(warehouse.read(name).where(~is_replaced)) for name in expected}
+
+    for _ in range(2):
+        counted = backfill_pages(warehouse, pages, in_use, compass(spark), [at(2, 6)])
+        assert_rows(counted, "city_code page_id", [("a", 2)])
+
+    assert warehouse.landing.names() == ["Data_Weather-20240101.csv"]
+    for name, values in expected.items():
+        assert bag(warehouse.read(name).where(~is_replaced)) == spared[name]
+        assert_rows(warehouse.read(name).where(is_replaced), "temperature_c", zip(values))
+    assert max(bag(warehouse.read(DETAIL), "id").values()) == 1
+
+
 def test_the_latest_reading_wins_in_any_order_of_batches(spark, warehouse):
     newer = [reading(loaded=5, humidity_pct="9"), reading(loaded=5, temperature_c="--")]
     older = [reading(loaded=2, temperature_c="7"), reading(2, "bad"), reading(time=None)]

@@ -5,12 +5,14 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugehouse.errors import SchemaChanged
 from gaugehouse.plans.ingest import load_landed_files
 from gaugehouse.schemas import READING_COLUMNS
 from gaugehouse.sources import landed_files
-from tests.support import assert_rows, at, csv_text, frame, jan, reading
+from gaugehouse.sources.deliveries import CsvFolder
+from tests.support import assert_rows, at, csv_text, frame, jan, reading, readings
 
 HEADER = ",".join(READING_COLUMNS)
 REST = "," * 13
@@ -86,5 +88,32 @@ def test_a_changed_header_fails_a_guarded_load_before_it_writes(spark, warehouse
 def test_a_folder_of_real_files_loads_like_the_table(spark, warehouse, tmp_path):
     (tmp_path / "one.csv").write_text(csv_text(reading(wind_direction_avg="北")), "utf-8-sig")
     (tmp_path / "notes.txt").write_text(csv_text(reading()))
-    load_landed_files(warehouse, landed_files.read_folder(spark, str(tmp_path)))
+    load_landed_files(warehouse, CsvFolder(spark, str(tmp_path)))
     assert_rows(warehouse.read("raw.readings"), "city_code wind_direction_avg", [("0001", "北")])
+
+
+def test_a_large_file_is_split_among_tasks_and_still_refused_whole(spark, warehouse, tmp_path):
+    cells = [f'"{number}, ""a"" \\"' for number in range(2000)]
+    sound = csv_text(*(reading(temperature_c=cell) for cell in cells))
+    (tmp_path / "sound.csv").write_text(sound, newline="\r\n")
+    (tmp_path / "cut short+.csv").write_text(sound + "2024-01-01,01")
+    (tmp_path / "header.csv").write_text(HEADER.replace("obs_time", "time"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    folder = CsvFolder(session, str(tmp_path))
+
+    assert len(folder.records().select(F.spark_partition_id()).distinct().collect()) > 3
+    assert_rows(folder.records(), "temperature_c", [(f'{n}, "a" \\',) for n in range(2000)])
+    wrong_width = "1 records of the wrong width and 0 with a bad date"
+    refused = [("cut short+.csv", wrong_width), ("header.csv", "no records")]
+    assert_rows(folder.refused, "file_name reason", refused)
+    with pytest.raises(SchemaChanged, match=r"added \[time\]"):
+        load_landed_files(warehouse, folder, check_headers=True)
+
+
+def test_an_extract_of_many_parts_is_one_file_under_its_own_name(spark, warehouse):
+    rows = readings(spark, reading(1), reading(1, city="2"), reading(2)).select(READING_COLUMNS)
+    warehouse.landing.put(rows.repartition(3), "Data_Weather-20240101.csv")
+    folder = CsvFolder(spark, warehouse.path("landing"))
+    assert_rows(folder.files, "file_name", [("Data_Weather-20240101.csv",)])
+    assert_rows(folder.corrections([jan(1)]), "city_code", [("0001",), ("2",)])
