@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,11 +16,13 @@ from gaugehouse.forecast import queries as forecast_queries
 from gaugehouse.operators import queries as operator_queries
 from gaugehouse.operators.dimensions import EXCLUDED_STATION_CODES
 from gaugehouse.operators.history import current_members
+from gaugehouse.operators.staging import SOURCE_COLUMN_NAMES
 from gaugehouse.plans import dimensions, facts, ingest, publish
 from gaugehouse.plans import queries as job_queries
 from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.lookups import load_seeds, read_lookup
 from gaugehouse.plans.nightly import run_night
+from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.quality import queries as quality_queries
 from gaugehouse.reports import queries as report_queries
 from gaugehouse.session import build_session
@@ -102,10 +105,15 @@ class Commands:
         loads = read_as_delivered(self.spark, self.data, "raw_readings")
         ingest.catch_up(self._warehouse, loads, self._lookup("directions"))
 
-    def daily_fact(self) -> None:
+    def daily_fact(self, places: int) -> None:
         """Append the raw table's new days to the daily fact, and do nothing else."""
         due = facts.readings_due(self._warehouse, "warehouse.daily_fact")
-        facts.append_daily_fact(self._warehouse, due, self._lookup("directions"))
+        facts.append_daily_fact(self._warehouse, due, self._lookup("directions"), places=places)
+
+    def full_refresh(self, names: dict[str, str], places: int, output: str | None) -> None:
+        """Rebuild both facts from the raw table, and show the station-days that differ."""
+        changes = full_refresh(self._warehouse, self._lookup("directions"), names, places)
+        _deliver(changes.where("change_kind != 'same'"), output)
 
     def forecast(self, as_of: date) -> None:
         """Forecast three days from the stored daily fact, and publish forecasts and actuals."""
@@ -201,7 +209,15 @@ def build_parser() -> argparse.ArgumentParser:
     load_files.add_argument("--csv-dir", help=csv_help)
     load_files.add_argument("--check-headers", action="store_true", help="fail on changed columns")
     add(Commands.catch_up)
-    add(Commands.daily_fact)
+    daily_fact, refresh = add(Commands.daily_fact), add(Commands.full_refresh)
+    for command in (daily_fact, refresh):
+        command.add_argument("--places", type=int, default=2, help="decimal places of the means")
+    refresh.add_argument(
+        "--names",
+        type=json.loads,
+        default=SOURCE_COLUMN_NAMES,
+        help="a JSON object that maps the raw table's column names to plain ones",
+    )
     add(Commands.forecast, data=False).add_argument("--as-of", required=True, **day)
     backfill_days = add(Commands.backfill)
     backfill_days.add_argument("dates", nargs="+", **day)
@@ -217,7 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     sql = add(Commands.sql)
     sql.add_argument("statement")
-    for command in (query, sql):
+    for command in (query, sql, refresh):
         command.add_argument("--output", help="write Parquet to this new folder")
     for command in (night, stations, sql):
         command.add_argument(

@@ -185,3 +185,56 @@ SELECT {KEY}, coalesce(actuals.temperature_c, forecasts.temperature_c) AS temper
 FROM (FROM {DAILY} WHERE input_date <= '2024-03-08') AS actuals
 FULL JOIN {LAST_FORECASTS} AS forecasts USING ({KEY})
 """
+
+PAGE_BACKFILL_SQL = f"""
+WITH extracted AS ({PAGE_READINGS_SQL}),
+counted AS (
+    SELECT {KEY}, page_id FROM {READING_PAGES}
+    SEMI JOIN {STATIONS_IN_USE} USING (province_code, city_code)
+    WHERE html ILIKE '%</html>%' AND page_id IN (SELECT page_id FROM extracted) AND input_date IN (
+        SELECT interval_end::DATE - 1 FROM run_requests
+        WHERE job_name = 'weather' AND run_kind = 'backfill')
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+stored AS (
+    SELECT {KEY}, count(*) AS readings, max(page_id) AS page_id,
+           {mean(number("temperature_c"))} AS temperature_c
+    FROM (
+        FROM extracted SEMI JOIN counted USING (page_id)
+        UNION ALL BY NAME FROM raw_readings ANTI JOIN counted USING ({KEY})
+    ) WHERE {HAS_KEY} GROUP BY {KEY}
+)
+SELECT {KEY}, coalesce(readings, 0) AS raw_rows, coalesce(readings, 0) AS detail_rows, page_id,
+       stored.temperature_c,
+       coalesce(stored.temperature_c, earlier.temperature_c, issued.temperature_c) AS published_c,
+       coalesce(stored.temperature_c, earlier.temperature_c) IS NULL AS is_forecast
+FROM stored LEFT JOIN {DAILY} AS earlier USING ({KEY})
+FULL JOIN {LAST_FORECASTS} AS issued USING ({KEY})
+"""
+
+# Holds where the archive ends on 2024-03-08 and only 2024-03-09 has pages after it.
+NIGHT_VERDICTS_SQL = f"""
+WITH versions AS ({_SCRAPED_STATION_HISTORY}),
+published AS ({NIGHTLY_PUBLISHED_ROWS_SQL}),
+nights(business_date, outcome, failed_stage, freshness) AS (
+    VALUES (DATE '2024-03-08', 'skipped', NULL, 'pass'),
+           (DATE '2024-03-09', 'loaded', NULL, 'pass'),
+           (DATE '2024-03-10', 'failed', 'readings', 'warn')
+),
+tested AS (
+    SELECT business_date, count(*) AS fact_rows,
+           count(*) - count(province_code) AS null_provinces,
+           count(*) - count(city_code) AS null_cities
+    FROM nights JOIN {_AFTER_THE_NIGHT} ON loaded_at IS NOT NULL OR outcome <> 'skipped'
+    GROUP BY business_date
+)
+SELECT business_date, outcome, failed_stage,
+       (SELECT count(*) FROM versions WHERE valid_from <= business_date + 1
+            AND coalesce(valid_to > business_date + 1, true)) AS stations_in_use,
+       fact_rows, null_provinces, null_cities, null_provinces + null_cities = 0 AS codes_passed,
+       freshness,
+       if(outcome = 'skipped', 0, (SELECT count(*) FROM published WHERE is_forecast))
+           AS prediction_rows,
+       if(outcome = 'skipped', 0, (SELECT count(*) FROM published)) AS published_rows
+FROM nights JOIN tested USING (business_date)
+"""

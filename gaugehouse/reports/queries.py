@@ -5,8 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.daily import daily_temperatures
-from gaugehouse.operators.dimensions import latest_list, province_dimension, station_dimension
-from gaugehouse.reports import climate, network, similarity, wind
+from gaugehouse.operators.dimensions import (
+    latest_list,
+    province_dimension,
+    station_dimension,
+    stations_in_use,
+    with_city_en,
+    with_province_en,
+)
+from gaugehouse.reports import climate, network, outlook, similarity, wind
 from gaugehouse.schemas import READING_KEY
 from gaugehouse.sources.dataset import read_input
 
@@ -129,5 +136,15 @@ def station_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.station_offsets(_daily_temperatures(spark, data_dir))
 
 
+def station_outlook(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 7)) -> DataFrame:
+    """Each station in use on a day, in English, with its last actual and three-day forecast."""
+    lists = read_input(spark, data_dir, "raw_cities")
+    stations = stations_in_use(latest_list(lists.where(lists["list_date"] <= day)))
+    stations = with_province_en(stations, read_input(spark, data_dir, "province_names"))
+    stations = with_city_en(stations, read_input(spark, data_dir, "city_names"))
+    forecasts = read_input(spark, data_dir, "issued_forecasts")
+    return outlook.station_outlook(stations, _daily_temperatures(spark, data_dir), forecasts, day)
+
+
 def _daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_temperatures(read_input(spark, data_dir, "raw_readings"))

@@ -6,8 +6,10 @@ from gaugehouse.functions.sql import (
     HAS_KEY,
     IS_SLOT,
     KEY,
+    LAST_FORECASTS,
     PROVINCE_EN,
     STATION_LISTS,
+    STATIONS_IN_USE,
     mean,
     number,
     series,
@@ -240,3 +242,25 @@ JOIN (
     FROM raw_cities GROUP BY city_code
 ) USING (city_code)
 """
+
+_LISTS_SO_FAR = "(FROM raw_cities WHERE list_date <= '2024-03-07')"
+_FORECASTS_SO_FAR = "(FROM issued_forecasts WHERE as_of <= '2024-03-07')"
+
+OUTLOOK_SQL = f"""
+SELECT province_code, city_code, province_en, city_en, actual_date, actual_c, day1_c, day2_c, day3_c
+FROM {STATIONS_IN_USE.replace("raw_cities", _LISTS_SO_FAR)}
+LEFT JOIN {PROVINCE_EN} USING (province_code)
+LEFT JOIN {CITY_EN} USING (city_code)
+LEFT JOIN (
+    SELECT province_code, city_code, max(input_date) AS actual_date,
+           arg_max(temperature_c, input_date) AS actual_c
+    FROM {DAILY} WHERE input_date <= '2024-03-07' GROUP BY ALL
+) USING (province_code, city_code)
+LEFT JOIN (
+    SELECT province_code, city_code,
+           max(temperature_c) FILTER (input_date = '2024-03-08') AS day1_c,
+           max(temperature_c) FILTER (input_date = '2024-03-09') AS day2_c,
+           max(temperature_c) FILTER (input_date = '2024-03-10') AS day3_c
+    FROM {LAST_FORECASTS.replace("issued_forecasts", _FORECASTS_SO_FAR)} GROUP BY ALL
+) USING (province_code, city_code)
+"""

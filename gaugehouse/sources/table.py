@@ -8,7 +8,7 @@ table at a time. Only the newest commit file is ever read, so older ones may be
 
 import json
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
@@ -107,6 +107,11 @@ class Table:
         """Replace all rows."""
         return self._write(rows, progress, keeps=None)
 
+    def rebuild(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
+        """Replace all rows, and take their columns as the table's from now on."""
+        undeclared = Table(self.spark, self._folder.location, replace(self.layout, schema=None))
+        return undeclared.overwrite(rows, progress)
+
     def unused_folders(self) -> list[str]:
         """Replaced or unfinished output, for a retention policy to expire while no job runs."""
         used = set(self._head().folders)

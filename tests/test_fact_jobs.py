@@ -8,6 +8,7 @@ from gaugehouse.operators.staging import SOURCE_COLUMN_NAMES
 from gaugehouse.plans import facts, ingest, publish
 from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.queries import daily_fact_job
+from gaugehouse.plans.refresh import append_new_days, full_refresh
 from tests.support import assert_rows, at, bag, compass, csv_text, frame, jan, reading, readings
 
 DETAIL, DAILY = "warehouse.detail_fact", "warehouse.daily_fact"
@@ -202,6 +203,31 @@ def test_a_page_backfill_replaces_only_station_days_with_a_complete_page(spark,
     assert max(bag(warehouse.read(DETAIL), "id").values()) == 1
 
 
+def test_a_full_refresh_takes_a_new_column_and_late_rows(spark, warehouse):
+    def store(*rows, **extra):
+        renamed = readings(spark, *rows).withColumnRenamed("temperature_c", "Air.Temp(°C)")
+        warehouse.table("raw.readings").rebuild(renamed.withColumns(extra))
+
+    settings = compass(spark), {"air.temp(°c)": "temperature_c"}, 1
+    first = [reading(1, temperature_c="1"), reading(2, temperature_c="2")]
+    store(*first)
+    full_refresh(warehouse, *settings)
+    store(*first, reading(1, temperature_c="1.1"), reading(3), SNOW=F.lit(5))
+    with pytest.raises(SchemaChanged, match="added snow"):
+        append_new_days(warehouse, *settings)
+    with pytest.raises(SchemaChanged, match="missing temperature_c"):
+        full_refresh(warehouse, compass(spark), names={})
+    assert warehouse.read(DETAIL).count() == warehouse.read(DAILY).count() == 2
+
+    assert_rows(
+        full_refresh(warehouse, *settings),
+        "input_date temperature_c detail_rows change_kind",
+        [(jan(1), 1.1, 2, "changed"), (jan(2), 2.0, 1, "same"), (jan(3), None, 1, "added")],
+    )
+    assert append_new_days(warehouse, *settings) == set()
+    assert_rows(warehouse.read(DETAIL), "snow", [(5,)] * 4)
+
+
 def test_the_latest_reading_wins_in_any_order_of_batches(spark, warehouse):
     newer = [reading(loaded=5, humidity_pct="9"), reading(loaded=5, temperature_c="--")]
     older = [reading(loaded=2, temperature_c="7"), reading(2, "bad"), reading(time=None)]

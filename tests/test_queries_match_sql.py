@@ -22,6 +22,8 @@ from gaugehouse.streaming import sql as stream_sql
 from tests.support import assert_matches_sql
 
 FULLY_STATED = [
+    (jobs.night_verdict_job, job_sql.NIGHT_VERDICTS_SQL),
+    (jobs.page_backfill_job, job_sql.PAGE_BACKFILL_SQL),
     (jobs.station_history_rebuild, job_sql.REBUILT_STATION_HISTORY_SQL),
     (jobs.landed_files_load_job, job_sql.LOADED_FILES_SQL),
     (jobs.schema_guard, job_sql.HEADER_CHANGES_SQL),
@@ -83,6 +85,7 @@ FULLY_STATED = [
     (reports.readings_as_of_station, report_sql.LABELLED_READINGS_SQL),
     (reports.network_coverage, report_sql.NETWORK_COVERAGE_SQL),
     (reports.station_lineage, report_sql.LINEAGE_SQL),
+    (reports.station_outlook, report_sql.OUTLOOK_SQL),
     (forecasts.training_window, forecast_sql.TRAINING_WINDOW_SQL),
     (forecasts.forecast_features, forecast_sql.FEATURES_SQL),
     (forecasts.smoothing_baseline, forecast_sql.SMOOTHING_SQL),
