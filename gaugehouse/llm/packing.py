@@ -26,8 +26,8 @@ from gaugehouse.llm.arrays import Ragged, offsets_of
 from gaugehouse.llm.tasks import Batches, as_struct, document_id, map_batches, whole_text
 from gaugehouse.llm.tokens import ID_TYPE, Vocabulary, encode_documents
 
-SEQUENCE_SCHEMA = (
-    "sequence_id long, harmonic_class int, ids binary, "
+_SEQUENCE_SCHEMA = (
+    "harmonic_class int, ids binary, "
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
 )
 _TOKENS_PER_BATCH = 1 << 20
@@ -100,14 +100,15 @@ class Harmonic:
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, packing: Harmonic = Harmonic()
 ) -> DataFrame:
-    """Tokenise and pack ``docs`` into rows of ``SEQUENCE_SCHEMA``; ``ids`` are not yet padded.
+    """A row per sequence: ``sequence_id``, ``harmonic_class``, unpadded ``ids`` and ``pieces``.
 
     Every id of every row lies in exactly one piece, also where ``doc_id`` is null or repeated. A
     null or empty text is just the end id. Sequence ids are unique but not consecutive, and which
     documents share a sequence depends on how the input is split.
     """
-    rows = docs.select(document_id(), whole_text(), F.spark_partition_id().alias("split"))
-    return map_batches(rows, partial(_pack_split, vocabulary, packing), SEQUENCE_SCHEMA)
+    pack = partial(_pack_split, vocabulary, packing)
+    sequences = map_batches(docs.select(document_id(), whole_text()), pack, _SEQUENCE_SCHEMA)
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -122,18 +123,12 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 
 def _pack_split(vocabulary: Vocabulary, packing: Harmonic, batches: Batches) -> Batches:
-    batches = filter(len, batches)
-    if (first := next(batches, None)) is None:
-        return
-    next_id = first["split"][0].as_py() << 32
-    encoded = encode_documents(chain([first], batches), vocabulary)
+    encoded = encode_documents(batches, vocabulary)
     sequences = packing.fill(Piece(doc_id, len(ids), 0, ids) for doc_id, ids in encoded)
-    for some in batched(sequences, max(1, _TOKENS_PER_BATCH // packing.capacity)):
-        yield _sequence_batch(some, next_id)
-        next_id += len(some)
+    return map(_sequence_batch, batched(sequences, max(1, _TOKENS_PER_BATCH // packing.capacity)))
 
 
-def _sequence_batch(sequences: Iterable[tuple[int, list[Piece]]], first_id: int) -> pa.RecordBatch:
+def _sequence_batch(sequences: Iterable[tuple[int, list[Piece]]]) -> pa.RecordBatch:
     classes, members = zip(*sequences)
     doc_ids, doc_tokens, starts, ids = zip(*chain.from_iterable(members))
     counts, lengths = np.array(list(map(len, members))), np.array(list(map(len, ids)))
@@ -147,7 +142,6 @@ def _sequence_batch(sequences: Iterable[tuple[int, list[Piece]]], first_id: int)
     )
     return pa.record_batch(
         {
-            "sequence_id": first_id + np.arange(len(classes)),
             "harmonic_class": np.array(classes, np.int32),
             "ids": Ragged(np.concatenate(ids), first_token[first_piece]).to_binary(),
             "pieces": pa.ListArray.from_arrays(first_piece.astype(np.int32), pieces),
