@@ -45,7 +45,7 @@ class Training:
     steps: int = 600
     learning_rate: float = 0.1
     weight_decay: float = 0.1
-    factor_decay: float = 2.0
+    factor_decay: float = 0.5
     seed: int = 0
 
 
@@ -126,6 +126,7 @@ def fit_machine(
     """Minimise the penalised logistic loss with Adam, at a rate that falls to zero."""
     random, toxic = np.random.default_rng(training.seed), labels.sum()
     parameters = (
+        # The smoothing leans to clean, so that nothing is toxic for want of labels.
         np.log([(toxic + 1) / (len(labels) - toxic + 2)]),
         np.zeros(len(terms), np.float32),
         random.normal(0, 0.1, (len(terms), training.rank)).astype(np.float32),
