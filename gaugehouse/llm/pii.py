@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.pii_candidates import KINDS, LABELERS, TRAITS, Evidence, candidates
+from gaugehouse.llm.pii_candidates import KINDS, LABELERS, Evidence, candidates
 from gaugehouse.llm.tasks import Batches, map_batches, per_text, text_slices, whole_text
 
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
@@ -27,11 +27,10 @@ SPANS_TYPE = "array<struct<kind string, start long, end long, confidence double>
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": "string", "start": "int64", "end": "int64", "confidence": "float64"})
 )
-_VOTES = np.array(list(LABELERS.values()))
 # Before any evidence a labeler counts as right in 16 of 20 votes. None is trusted blindly.
 _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 _RELIABILITY_RANGE = (0.55, 0.95)
-_EM_STEPS, _NEWTON_STEPS = 50, 25
+_EM_STEPS, _FITTING_STEPS, _WEIGHT_DECAY = 300, 200, 0.05
 
 
 class PersonalSpan(NamedTuple):
@@ -53,14 +52,14 @@ class SpanClassifier:
 
 
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from the votes on all candidates in ``docs``; without any, labelers count alike."""
-    schema = "kind long, votes long, traits long, count long"
+    """Learn from the votes on all candidates in ``docs``; without any, it adds no span."""
+    schema = ", ".join(f"{name} long" for name in (*Evidence._fields, "count"))
     counted = map_batches(docs.select(whole_text()), _count_evidence, schema)
     summed = counted.groupBy(*Evidence._fields).agg(F.sum("count")).collect()
     return classifier_from_counts({Evidence(*row[:-1]): row[-1] for row in sorted(summed)})
 
 
-def find_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float = 0.7) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float = 0.6) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, ordered by start and then as in ``KINDS``.
 
     Bounds are in code points, the end exclusive. Well-formed spans of ``BASE_KINDS`` are always
@@ -75,7 +74,7 @@ def find_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float
     return docs.select("doc_id", per_text(docs, find, SPANS_TYPE).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float = 0.7) -> DataFrame:
+def mask_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float = 0.6) -> DataFrame:
     """``docs`` with every span replaced by a tag such as ``[EMAIL]``.
 
     Overlapping spans share the first one's tag. Null texts and all other columns stay as they are.
@@ -105,54 +104,56 @@ def spans_in(
 def classifier_from_counts(counts: Mapping[Evidence, int]) -> SpanClassifier:
     """Estimate the labelers' reliabilities, then fit the classifier to their soft labels."""
     evidence, frequency = list(counts), np.array(list(counts.values()), float)
-    kinds, voted, _ = _unpack(evidence)
+    kinds, votes, _ = _unpack(evidence)
+    cast = np.abs(votes) * frequency[:, None]
     reliabilities = np.full((len(KINDS), len(LABELERS)), _PRIOR_RIGHT / _PRIOR_VOTES)
     for _ in range(_EM_STEPS):
-        soft_labels = _sigmoid(_weighted_votes(kinds, voted, reliabilities).sum(axis=1))
-        cast = voted * frequency[:, None]
-        right = cast * np.where(_VOTES > 0, soft_labels[:, None], 1 - soft_labels[:, None])
+        soft_labels = _sigmoid(_weighted_votes(kinds, votes, reliabilities).sum(axis=1))
+        right = cast * np.where(votes > 0, soft_labels[:, None], 1 - soft_labels[:, None])
         estimate = (kinds.T @ right + _PRIOR_RIGHT) / (kinds.T @ cast + _PRIOR_VOTES)
         reliabilities = np.clip(estimate, *_RELIABILITY_RANGE)
 
-    # Weights are drawn towards the plain weighted vote. Counts enter by their logarithm, so that
-    # boilerplate does not drown rare kinds, and spans without a vote teach nothing.
-    features = _features(evidence, reliabilities)
-    emphasis = np.log1p(frequency) * voted.any(axis=1)
-    weights = plain_vote = (np.arange(features.shape[1]) < len(LABELERS)).astype(float)
-    curvature = features.T @ (features * emphasis[:, None]) / 4 + np.eye(len(weights))
-    for _ in range(_NEWTON_STEPS):
-        errors = emphasis * (_sigmoid(features @ weights) - soft_labels)
-        weights = weights - np.linalg.solve(curvature, features.T @ errors + weights - plain_vote)
+    # Counts enter by their logarithm, so that boilerplate does not drown rare kinds. Spans without
+    # a vote teach nothing; the classifier judges them by what they resemble.
+    emphasis = np.log1p(frequency) * votes.any(axis=1)
+    weights = _fit_logistic(_features(evidence, reliabilities), soft_labels, emphasis)
     return SpanClassifier(reliabilities, weights)
 
 
+def _fit_logistic(features: np.ndarray, targets: np.ndarray, emphasis: np.ndarray) -> np.ndarray:
+    """Newton's method with a bound on the curvature, which cannot overshoot."""
+    weights = np.zeros(features.shape[1])
+    bound = features.T @ (features * emphasis[:, None]) / 4 + _WEIGHT_DECAY * np.eye(len(weights))
+    for _ in range(_FITTING_STEPS):
+        errors = emphasis * (_sigmoid(features @ weights) - targets)
+        weights -= np.linalg.solve(bound, features.T @ errors + _WEIGHT_DECAY * weights)
+    return weights
+
+
 def _count_evidence(batches: Batches) -> Batches:
     counts = Counter()
     for batch in text_slices(batches):
         for text in batch["text"].to_pylist():
             counts.update(evidence for _, evidence in candidates(text))
     if counts:
-        rows = [{**evidence._asdict(), "count": count} for evidence, count in counts.items()]
-        yield pa.RecordBatch.from_pylist(rows)
+        columns = np.array([(*evidence, count) for evidence, count in counts.items()], np.int64).T
+        yield pa.record_batch(list(columns), names=[*Evidence._fields, "count"])
 
 
 def _unpack(evidence: list[Evidence]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Matrices of zeros and ones: each candidate's kind, who voted on it, and its traits."""
-    kinds, votes, traits = np.array(evidence, int).reshape(-1, 3).T[:, :, None]
-    return (
-        (kinds == np.arange(len(KINDS))).astype(int),
-        votes >> np.arange(len(LABELERS)) & 1,
-        traits >> np.arange(len(TRAITS)) & 1,
-    )
+    """Matrices with a row per candidate: a one under its kind, its votes, and its traits."""
+    fields = np.array(evidence, int).reshape(-1, len(Evidence._fields))
+    kinds, votes, traits = np.split(fields, [1, 1 + len(LABELERS)], axis=1)
+    return (kinds == np.arange(len(KINDS))).astype(int), votes, traits
 
 
-def _weighted_votes(kinds: np.ndarray, voted: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    return voted * _VOTES * (kinds @ np.log(reliabilities / (1 - reliabilities)))
+def _weighted_votes(kinds: np.ndarray, votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
+    return votes * (kinds @ np.log(reliabilities / (1 - reliabilities)))
 
 
 def _features(evidence: list[Evidence], reliabilities: np.ndarray) -> np.ndarray:
-    kinds, voted, traits = _unpack(evidence)
-    return np.hstack([_weighted_votes(kinds, voted, reliabilities), kinds, traits])
+    kinds, votes, traits = _unpack(evidence)
+    return np.hstack([_weighted_votes(kinds, votes, reliabilities), kinds, traits])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

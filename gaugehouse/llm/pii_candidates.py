@@ -35,6 +35,9 @@ _HARMLESS_CUES = frozenset(
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_PAIR_START = re.compile(
+    r"[A-Z](?=([a-z]++ [A-Z][a-z]++)\b)(?<!\w.)(?!(?:ear|rs?|s|err|rau|adame) )"
+)
 _DATE_OR_REPEAT = re.compile(r"\d{4}-\d\d-\d\d.*|\d\d-\d\d-\d{4}.*|(.)\1*|(\w+) \2")
 _NOT_DIGIT, _WORD = re.compile(r"[^0-9]"), re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARS, _CONTEXT_WORDS = 40, 3
@@ -55,6 +58,11 @@ def _emails(text: str) -> Iterator[Span]:
         searched = domain.end() if start < domain.start() else domain.start()
 
 
+def _capitalised_pairs(text: str) -> Iterator[Span]:
+    """Every two capitalised words in a row, unless the first is a form of address."""
+    return ((match.start(), match.end(1)) for match in _PAIR_START.finditer(text))
+
+
 def _is_address(value: str) -> bool:
     parts = [part.lstrip("0") for part in value.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
@@ -102,7 +110,7 @@ class Kind:
     name: str
     trigger: str
     find: Callable[[str], Iterator[Span]]
-    well_formed: Callable[[str], bool | None] = lambda value: None
+    well_formed: Callable[[str], bool] = lambda value: True
     listed: Callable[[str], bool] = lambda value: False
     cues: str = ""
     base: bool = False
@@ -119,7 +127,6 @@ KINDS = (
         "email",
         trigger="@",
         find=_emails,
-        well_formed=lambda value: True,
         listed=lambda value: value.lower().endswith(_DOMAINS),
         cues=_MAIL_CUES,
         base=True,
@@ -156,7 +163,6 @@ KINDS = (
         find=_matches(
             r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"
         ),
-        well_formed=lambda value: True,
         cues=_MAIL_CUES,
     ),
     Kind(
@@ -202,34 +208,31 @@ KINDS = (
     Kind(
         "name",
         trigger=" ",
-        find=_matches(r"[A-Z](?<!\w.)(?!(?:ear|rs?|s|err|rau|adame) )[a-z]++ [A-Z][a-z]++\b"),
+        find=_capitalised_pairs,
         listed=_is_known_name,
         cues="dear dr frau herr madame mr mrs ms name señor señora signed",
         loose=True,
     ),
 )
 
-# Each labeler either abstains or casts this vote: 1 for personal data, -1 against.
-LABELERS = {
-    "regex_well_formed": 1,
-    "regex_malformed": -1,
-    "regex_harmless_shape": -1,
-    "gazetteer_listed": 1,
-    "gazetteer_placeholder": -1,
-    "context_cue": 1,
-    "context_harmless_cue": -1,
-    "context_unsupported": -1,
-}
-# What the span classifier sees besides the kind and the votes.
-TRAITS = ("short", "long", "mostly_digits", "assigned")
+LABELERS = ("regex", "gazetteer", "context")
 
 
 class Evidence(NamedTuple):
-    """All that is known of a candidate, as a place in ``KINDS`` and two sets of bits."""
+    """All that is known of a candidate; there are only a few thousand possible values.
+
+    ``kind`` is a place in ``KINDS``. Each labeler votes 1 for personal data, -1 against, or 0. The
+    other fields are traits of the span that only the classifier sees.
+    """
 
     kind: int
-    votes: int
-    traits: int
+    regex: int
+    gazetteer: int
+    context: int
+    is_short: bool = False
+    is_long: bool = False
+    is_mostly_digits: bool = False
+    is_assigned: bool = False
 
 
 def candidates(text: str) -> Iterator[tuple[Span, Evidence]]:
@@ -240,35 +243,34 @@ def candidates(text: str) -> Iterator[tuple[Span, Evidence]]:
         for start, end in kind.find(text):
             value, before = text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start]
             if not kind.base or kind.well_formed(value):
-                votes, traits = _votes(kind, value, before), _traits(value, before)
-                yield (start, end), Evidence(number, _bits(votes, LABELERS), _bits(traits, TRAITS))
-
-
-def _votes(kind: Kind, value: str, before: str) -> dict[str, bool]:
-    words = set(_WORD.findall(before.lower())[-_CONTEXT_WORDS:])
-    well_formed, listed = kind.well_formed(value), kind.listed(value)
-    cued = not words.isdisjoint(kind.cues.split())
-    supported = listed or cued or not kind.loose
-    return {
-        "regex_well_formed": well_formed is True and supported,
-        "regex_malformed": well_formed is False,
-        "regex_harmless_shape": bool(_DATE_OR_REPEAT.fullmatch(value)),
-        "gazetteer_listed": listed,
-        "gazetteer_placeholder": value.lower().startswith(_PLACEHOLDERS),
-        "context_cue": cued,
-        "context_harmless_cue": not words.isdisjoint(_HARMLESS_CUES),
-        "context_unsupported": not supported,
-    }
-
-
-def _traits(value: str, before: str) -> dict[str, bool]:
-    return {
-        "short": len(value) < 10,
-        "long": len(value) >= 24,
-        "mostly_digits": 2 * len(_NOT_DIGIT.sub("", value)) > len(value),
-        "assigned": before.rstrip(" \"'").endswith(("=", ":")),
-    }
-
-
-def _bits(flags: dict[str, bool], names) -> int:
-    return sum(flags[name] << place for place, name in enumerate(names))
+                yield (start, end), _evidence(number, value, before)
+
+
+def _evidence(number: int, value: str, before: str) -> Evidence:
+    kind = KINDS[number]
+    return Evidence(
+        kind=number,
+        regex=_regex_vote(kind, value),
+        gazetteer=-1 if value.lower().startswith(_PLACEHOLDERS) else int(kind.listed(value)),
+        context=_context_vote(kind, value, before),
+        is_short=len(value) < 10,
+        is_long=len(value) >= 24,
+        is_mostly_digits=2 * len(_NOT_DIGIT.sub("", value)) > len(value),
+        is_assigned=before.rstrip(" \"'").endswith(("=", ":")),
+    )
+
+
+def _regex_vote(kind: Kind, value: str) -> int:
+    if not kind.well_formed(value) or _DATE_OR_REPEAT.fullmatch(value):
+        return -1
+    return 0 if kind.loose else 1
+
+
+def _context_vote(kind: Kind, value: str, before: str) -> int:
+    """The nearest cue word decides. Without one, an unknown loose match is ordinary text."""
+    for word in reversed(_WORD.findall(before.lower())[-_CONTEXT_WORDS:]):
+        if word in kind.cues.split():
+            return 1
+        if word in _HARMLESS_CUES:
+            return -1
+    return -1 if kind.loose and not kind.listed(value) else 0
