@@ -10,7 +10,6 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,13 +30,9 @@ class Folder:
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
     def last_entry(self, name: str, pattern: str) -> str | None:
-        """The greatest name in a subfolder that matches a glob pattern, chosen within the JVM."""
-        if not self.exists(name):
-            return None
-        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        found = self._system.listStatus(self._resolve(name), matching)
-        getattr(self._jvm, "java.util.Arrays").sort(found)
-        return found[-1].getPath().getName() if len(found) else None
+        """The greatest name in a subfolder that matches a glob pattern."""
+        in_order = self._system.globStatus(self._resolve(f"{name}/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
