@@ -100,9 +100,11 @@ def _number(*parts: Column) -> Column:
 
 
 def _fraction(number: Column) -> Column:
-    nanos, attos = (number[part].cast("decimal(19,0)") for part in _PARTS[1:])
-    fraction = nanos * F.lit(Decimal("1E-9")) + attos * F.lit(Decimal("1E-18"))
-    return fraction.cast("decimal(29,18)")
+    def scaled(part: str, unit: str) -> Column:
+        # Any wider, and Spark would give up the last places to make room in later arithmetic.
+        return (number[part].cast("decimal(19,0)") * F.lit(Decimal(unit))).cast("decimal(28,18)")
+
+    return scaled("nanos", "1E-9") + scaled("attos", "1E-18")
 
 
 def _nearest_whole(halves: Column, count: Column) -> Column:
