@@ -207,7 +207,8 @@ stored AS (
 SELECT {KEY}, coalesce(readings, 0) AS raw_rows, coalesce(readings, 0) AS detail_rows, page_id,
        stored.temperature_c,
        coalesce(stored.temperature_c, earlier.temperature_c, issued.temperature_c) AS published_c,
-       coalesce(stored.temperature_c, earlier.temperature_c) IS NULL AS is_forecast
+       CASE WHEN published_c IS NOT NULL
+            THEN coalesce(stored.temperature_c, earlier.temperature_c) IS NULL END AS is_forecast
 FROM stored LEFT JOIN {DAILY} AS earlier USING ({KEY})
 FULL JOIN {LAST_FORECASTS} AS issued USING ({KEY})
 """

@@ -10,7 +10,7 @@ from gaugehouse.functions.clock import SLOTS_PER_HOUR, slot_instant
 from gaugehouse.operators.incremental import distinct_days
 from gaugehouse.operators.merge import upsert
 from gaugehouse.operators.series import measured_points, runs
-from gaugehouse.runtime import pin
+from gaugehouse.runtime import broadcast_if_small
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.batches import Batch, start
 
@@ -32,7 +32,7 @@ def maintain_rain_events(
         if not touched:
             return
         recent = {day for day in events.days() if day >= min(touched) - timedelta(days=1)}
-        stretches = pin(reopened_stretches(batch.rows, events.read(recent)))
+        stretches = broadcast_if_small(reopened_stretches(batch.rows, events.read(recent)))
         covered = F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))
         days = distinct_days(stretches.select(F.explode(covered).alias("day")), "day")
 
