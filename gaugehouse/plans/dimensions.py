@@ -178,8 +178,7 @@ def _record(
 
     def store_conflicts() -> None:
         found = conflicting_rows(snapshot.withColumn("list_date", F.lit(run_date)), dimension)
-        earlier = quarantine.read().where(F.col("list_date") != run_date)
-        quarantine.overwrite(earlier.unionByName(found.drop("row_count")))
+        quarantine.replace_days(found.drop("row_count"), [run_date])
 
     stored = history.read()
     versions = apply_snapshot(rewind(stored, run_date), snapshot, dimension, run_date)

@@ -55,7 +55,7 @@ def append_daily_fact(
     """
     fact, readings = warehouse.table("warehouse.daily_fact"), plain_names(readings)
     if earlier := fact.progress(_SOURCE_COLUMNS):
-        require_same_columns(readings.schema, StructType.fromDDL(earlier), "the daily fact's source")
+        require_same_columns(readings.schema, StructType.fromDDL(earlier), "earlier readings")
     source = checked_source(readings)
     due = newer_than(readings, fact.latest_day()).where(F.col("input_date") <= through)
     return fact.append(daily_summary(due, directions, places), source)

@@ -60,7 +60,8 @@ class Landing:
         """Land one extract per value of ``name`` in a single pass, and return their names."""
         draft = f"_drafts/{uuid4().hex}"
         gathered = rows.withColumn("extract", name).hint("rebalance", "extract")
-        gathered.write.partitionBy("extract").options(**_WRITE_OPTIONS).csv(self._folder.path(draft))
+        writer = gathered.write.partitionBy("extract")
+        writer.options(**_WRITE_OPTIONS).csv(self._folder.path(draft))
         names = [entry.removeprefix("extract=") for entry in self._folder.entries(draft)]
         for extract in names:
             self._publish(f"{draft}/extract={extract}", extract)

@@ -60,8 +60,8 @@ LAYOUTS = {
         f"issued_at timestamp_ntz, as_of date, {STATION_DAY_SCHEMA}, temperature_c double"
     ),
     "published.temperatures": _by_day(_TEMPERATURE),
-    "quarantine.province_conflicts": Layout(f"list_date date, {PROVINCE_SCHEMA}"),
-    "quarantine.station_conflicts": Layout(f"list_date date, {STATION_SCHEMA}"),
+    "quarantine.province_conflicts": _by_day(f"list_date date, {PROVINCE_SCHEMA}", "list_date"),
+    "quarantine.station_conflicts": _by_day(f"list_date date, {STATION_SCHEMA}", "list_date"),
     "quality.null_codes": Layout(
         "input_date date, column_name string, checked_rows bigint, failures bigint, passed boolean"
     ),

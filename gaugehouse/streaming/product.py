@@ -42,7 +42,9 @@ def maintain_temperatures(
             rows, exact_sum(exact(temperature)).alias(total), F.count(temperature).alias(count)
         )
         both = stored.select(new.columns).union(new)
-        merged = per_station_day(both, exact_sum(F.col(total)).alias(total), F.sum(count).alias(count))
+        merged = per_station_day(
+            both, exact_sum(F.col(total)).alias(total), F.sum(count).alias(count)
+        )
         actual = rounded_mean(F.col(total), F.col(count))
         return merged.withColumns(
             {"temperature_c": F.coalesce(actual, "forecast_c"), "is_forecast": F.col(count) == 0}

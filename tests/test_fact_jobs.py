@@ -86,7 +86,8 @@ def test_changed_source_columns_leave_the_daily_fact_unchanged(spark, warehouse,
 
 
 def test_the_trial_run_notices_a_column_that_the_files_lack(spark, tmp_path):
-    readings(spark, reading()).drop("temperature_c").write.parquet(f"{tmp_path}/raw_readings.parquet")
+    narrowed = readings(spark, reading()).drop("temperature_c")
+    narrowed.write.parquet(f"{tmp_path}/raw_readings.parquet")
     compass(spark).write.parquet(f"{tmp_path}/directions.parquet")
     with pytest.raises(SchemaChanged, match="missing temperature_c"):
         daily_fact_job(spark, str(tmp_path))

@@ -56,7 +56,8 @@ def test_rounded_ratio_goes_half_away_from_zero(spark):
 
 
 def test_measures_are_rounded_half_away_from_zero_to_any_scale(spark):
-    rows = frame(spark, [(1.005, "-2.5", "1.0049996", "--")], "a double, b string, c string, d string")
+    values = (1.005, "-2.5", "1.0049996", "--")
+    rows = frame(spark, [values], "a double, b string, c string, d string")
     assert tuple(round_measures(rows, rows.columns).first()) == (1.01, -2.5, 1.0, None)
     assert tuple(round_measures(rows, ["a", "b"], 0).first()) == (1.0, -3.0, "1.0049996", "--")
 

@@ -139,7 +139,7 @@ def test_a_late_reading_joins_rain_events_that_began_days_earlier(warehouse, del
     )
 
 
-def test_a_late_reading_chains_only_its_own_station_and_hour(warehouse, deliver, drain, monkeypatch):
+def test_a_late_reading_chains_only_its_station_and_hour(warehouse, deliver, drain, monkeypatch):
     def rain(*instants):
         rows = [reading_at(moment, city=city, precipitation_mm="1") for city, moment in instants]
         deliver("raw_readings", arrow_table(rows, "raw_readings"))
