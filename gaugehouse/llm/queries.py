@@ -52,10 +52,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main language, that language's share, and its whole mixture."""
+    """Each document's main language, that language's share, and its whole mixture as JSON."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, folds=4)
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
+    mixture = F.to_json(F.map_from_entries("mixture")).alias("mixture")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ SLICE_BYTES = 1 << 20
 # Counted for every row on top of its text, which bounds the rows in a slice of tiny texts.
 _ROW_BYTES = 256
 _ARCHIVE = "gaugehouse-tasks.zip"
+_SHIPPING = Lock()
 
 
 def whole_text() -> Column:
@@ -69,20 +70,24 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
-@lru_cache(maxsize=16)
 def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, so that they need not have it installed."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
+    """Send this library to the executors once, so that they need not have it installed."""
+    package = Path(__file__).parents[1]
     if not package.is_dir():
         return  # It was imported from an archive, which spark-submit has sent already.
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            folder = Folder(spark, scratch_path(spark))
+            folder.write_bytes(_ARCHIVE, _zipped_sources(package))
+            spark.sparkContext.addPyFile(folder.path(_ARCHIVE))
+
+
+def _zipped_sources(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, scratch_path(spark))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(folder.path(_ARCHIVE))
+    return content.getvalue()
 
 
 def _slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:

@@ -39,7 +39,7 @@ def is_held_out(doc_id, fold, folds):
 
 
 @pytest.mark.parametrize("name, least_recall", [("quality", 0.95), ("toxic", 0.9), ("lang", 0.98)])
-def test_every_class_is_recognised_among_unseen_documents(spark, large_data_dir, name, least_recall):
+def test_every_class_is_recognised_in_unseen_documents(spark, large_data_dir, name, least_recall):
     query, table, prediction, fold = QUERIES[name]
     truth, rows = sample_column(large_data_dir, table, name), query(spark, large_data_dir).collect()
     assert all(row.held_out == is_held_out(row.doc_id, *fold) for row in rows)
@@ -54,7 +54,9 @@ def test_the_labels_of_held_out_documents_change_no_score(spark, tiny_data_dir,
     query, table, _, fold = QUERIES[name]
     rows = pq.read_table(f"{tiny_data_dir}/{table}.parquet")
     wrong = {name: "xx" if name == "lang" else 1}
-    spoiled = [row | wrong if is_held_out(row["doc_id"], *fold) else row for row in rows.to_pylist()]
+    spoiled = [
+        row | wrong if is_held_out(row["doc_id"], *fold) else row for row in rows.to_pylist()
+    ]
     shutil.copyfile(f"{tiny_data_dir}/documents.parquet", tmp_path / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(spoiled, rows.schema), tmp_path / f"{table}.parquet")
     scores = [column(query(spark, folder), "score") for folder in (tiny_data_dir, str(tmp_path))]
@@ -95,7 +97,8 @@ def test_factors_learn_pairs_of_words_that_no_weights_can(spark):
     docs, known = documents(spark, texts), labels(spark, toxic[:270])
 
     def unseen_errors(rank):
-        scores = column(score_toxicity(docs, fit_toxicity(docs, known, Training(rank=rank))), "score")
+        machine = fit_toxicity(docs, known, Training(rank=rank))
+        scores = column(score_toxicity(docs, machine), "score")
         return sum((score >= 0.5) != label for score, label in zip(scores[270:], toxic[270:]))
 
     assert unseen_errors(rank=8) == 0 and unseen_errors(rank=0) >= 10
@@ -120,8 +123,8 @@ def test_mixtures_get_their_languages_and_shares(spark):
     found = sorted(identify_languages(documents(spark, texts), model).collect())
     assert model.languages == list(LANGUAGES)
     assert [row.lang_pred for row in found] == ["bb", "aa", "bb", "cc", "und", "und"]
-    shares = [{"bb": 1}, {"aa": 1}, {"bb": 0.7, "aa": 0.3}, {"cc": 0.5, "aa": 0.3, "bb": 0.2}, {}, {}]
-    for row, expected in zip(found, shares):
+    shares = [{"bb": 1}, {"aa": 1}, {"bb": 0.7, "aa": 0.3}, {"cc": 0.5, "aa": 0.3, "bb": 0.2}]
+    for row, expected in zip(found, [*shares, {}, {}]):
         assert dict(row.mixture) == pytest.approx(expected, abs=0.03)
         assert row.score == max(dict(row.mixture).values(), default=0)
 

@@ -25,7 +25,8 @@ def all_pairs_classes(texts, size):
     sets, names = [shingles(text, size) for text in texts], np.arange(len(texts))
     for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
         smaller, larger = sorted([len(ours), len(theirs)])
-        if smaller and 5 * smaller >= 4 * larger and 5 * len(ours & theirs) >= 4 * len(ours | theirs):
+        sizes_allow = smaller and 5 * smaller >= 4 * larger
+        if sizes_allow and 5 * len(ours & theirs) >= 4 * len(ours | theirs):
             names[names == max(names[one], names[other])] = min(names[one], names[other])
     return [(row, len(sets[row]), name, row == name) for row, name in enumerate(names.tolist())]
 
@@ -63,6 +64,7 @@ def test_the_number_of_trees_gives_the_recall_in_a_simulation(threshold):
     forest, draw = Forest(recall=0.95, depth=6), np.random.default_rng(1)
     shared_nodes = np.ones((forest.trees(threshold), 20_000), int)
     for _ in range(forest.depth):
-        children = shared_nodes * int(1 / threshold) + draw.binomial(shared_nodes, 1 / threshold % 1)
+        places, one_more = divmod(1 / threshold, 1)
+        children = shared_nodes * int(places) + draw.binomial(shared_nodes, one_more)
         shared_nodes = draw.binomial(children, threshold)
     assert shared_nodes[1:].any(axis=0).mean() < 0.95 < shared_nodes.any(axis=0).mean()

@@ -21,7 +21,7 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
         5: f"{prose(3)} {edited(item, 2, 2)}",
         6: f"{prose(4)} made.up@example.org",
     }
-    rows = [(doc_id, text, "en", "host", len(text)) for doc_id, text in (planted | survivors).items()]
+    rows = [(key, text, "en", "host", len(text)) for key, text in (planted | survivors).items()]
     for name, content in (("documents", rows), ("benchmark", [(0, item)])):
         pq.write_table(arrow_table(content, SCHEMAS[name]), tmp_path / f"{name}.parquet")
 
