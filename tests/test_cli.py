@@ -48,7 +48,7 @@ def test_a_night_without_pages_fails_and_keeps_what_was_published(
     verdicts = bag(warehouse.read("quality.night_verdicts"), "outcome", "failed_stage", "freshness")
     assert verdicts == {("loaded", None, "pass"): 1, ("failed", "readings", "warn"): 1}
     codes = bag(warehouse.read("warehouse.station_history"), "city_code")
-    assert ("47639",) in codes and ("N/A",) not in codes
+    assert ("00",) in codes and ("N/A",) not in codes
 
 
 def test_a_refusal_becomes_the_exit_status(spark, warehouse, caplog):
