@@ -22,7 +22,7 @@ from gaugehouse.llm.tasks import Batches, as_struct, map_batches, per_text, text
 from gaugehouse.llm.text import CharClass, char_classes, char_folding, code_points
 
 UNDETERMINED = "und"
-SEGMENT_LETTERS = 24
+SEGMENT_NGRAMS = 48
 
 _RESULT_SCHEMA = "lang_pred string, score double, mixture array<struct<lang string, share double>>"
 _BUCKET_BITS = 17
@@ -79,17 +79,22 @@ def model_from_counts(languages: list[str], counts: np.ndarray) -> LanguageModel
 
 
 def ngram_buckets(texts: pa.Array) -> Ragged:
-    """For every letter, the bucket of the trigram around it; non-word characters are all alike."""
+    """The buckets of every letter and of the trigram around it.
+
+    Trigrams tell the languages of one script apart, and letters those with thousands of characters.
+    Whatever is no part of a word counts as one and the same character.
+    """
     points = code_points(texts)
-    here = char_folding().take(points.values).astype(np.uint32)
-    before, after = np.insert(here, 0, 0), np.append(here, np.uint32(0))
+    chars = char_folding().take(points.values)
+    before, after = np.insert(chars, 0, 0), np.append(chars, np.uint16(0))
     before[points.offsets] = after[points.offsets] = 0
-    hashes = before[:-1]
-    for chars in (here, after[1:]):
-        hashes = hashes * _HASH_MULTIPLIER + chars
-    buckets = (hashes * _HASH_MULTIPLIER) >> (32 - _BUCKET_BITS)
-    is_letter = char_classes().take(points.values) >= CharClass.LETTER.value
-    return Ragged(buckets, points.offsets).keep_values(is_letter)
+    places = np.flatnonzero(char_classes().take(points.values) >= CharClass.LETTER.value)
+
+    letters = trigrams = chars[places] * _HASH_MULTIPLIER
+    for neighbours in (before[places], after[places + 1]):
+        trigrams = (trigrams + neighbours) * _HASH_MULTIPLIER
+    buckets = np.column_stack([letters, trigrams]).ravel() >> (32 - _BUCKET_BITS)
+    return Ragged(buckets, 2 * np.searchsorted(places, points.offsets))
 
 
 def identify_texts(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array:
@@ -128,8 +133,8 @@ def _count_ngrams(languages: list[str], batches: Batches) -> Batches:
 
 def _segment_likelihoods(model: LanguageModel, ngrams: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Likelihoods by language and segment, relative to the best, and each text's first segment."""
-    segments = -(-ngrams.lengths // SEGMENT_LETTERS)
-    starts = np.repeat(ngrams.offsets[:-1], segments) + SEGMENT_LETTERS * ranks_within(segments)
+    segments = -(-ngrams.lengths // SEGMENT_NGRAMS)
+    starts = np.repeat(ngrams.offsets[:-1], segments) + SEGMENT_NGRAMS * ranks_within(segments)
     buckets = ngrams.values.astype(np.intp)
     logs = np.array([np.add.reduceat(row.take(buckets), starts) for row in model.log_probabilities])
     relative = np.maximum(logs - logs.max(axis=0), -_STRONGEST_EVIDENCE)

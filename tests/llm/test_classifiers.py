@@ -129,6 +129,18 @@ def test_mixtures_get_their_languages_and_shares(spark):
         assert row.score == max(dict(row.mixture).values(), default=0)
 
 
+def test_scripts_of_many_characters_are_told_apart_without_a_known_trigram(spark):
+    # Two made-up languages that each draw on their own 500 ideographs.
+    scripts = {"x": range(0x4E00, 0x4E00 + 500), "y": range(0x6000, 0x6000 + 500)}
+
+    def texts(seed, count):
+        return [prose(seed, count, list(map(chr, points))) for points in scripts.values()]
+
+    model = fit_languages(documents(spark, texts(1, 600), langs=list(scripts)))
+    unseen = [text for seed in range(2, 12) for text in texts(seed, 2)]
+    assert column(identify_languages(documents(spark, unseen), model), "lang_pred") == [*"xy"] * 10
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         fit_languages(documents(spark, ["a"] * 3, langs=["x", "y", "z"]), max_languages=2)
