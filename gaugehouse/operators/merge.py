@@ -24,9 +24,14 @@ def greatest_per_key(
     return best.select(*(name if name in keys else f"best.{name}" for name in rows.columns))
 
 
+def stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all tables, with nulls in the columns that their own table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """A full outer join of tables with one row per key, in one shuffle; null keys match."""
-    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    united = stacked(tables)
     values = (F.max(column).alias(column) for column in united.columns if column not in keys)
     return united.groupBy(*keys).agg(*values)
 

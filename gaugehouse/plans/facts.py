@@ -30,17 +30,24 @@ _CHECKED_THROUGH = "checked_through"
 _SOURCE_COLUMNS = "source_columns"
 
 
-def append_detail_fact(warehouse: Warehouse, readings: DataFrame) -> set[Day]:
+def append_detail_fact(warehouse: Warehouse, readings: DataFrame, gather: bool = True) -> set[Day]:
     """Append the newer readings unchanged, each with an id, and return their days.
 
-    The first build takes every row, even those without a date.
+    The first build takes every row, even those without a date. See ``Table.append`` for ``gather``.
     """
     fact, readings = warehouse.table("warehouse.detail_fact"), plain_names(readings)
-    days = fact.append(newer_than(readings, fact.latest_day()) if fact.exists() else readings)
+    due = newer_than(readings, fact.latest_day()) if fact.exists() else readings
+    days = fact.append(due, gather=gather)
     report_null_codes(warehouse, days)
     return days
 
 
+def update_detail_fact(warehouse: Warehouse) -> set[Day]:
+    """Append what is due from the stored raw table, whose files are split by day already."""
+    due = readings_due(warehouse, "warehouse.detail_fact")
+    return append_detail_fact(warehouse, due, gather=False)
+
+
 def append_daily_fact(
     warehouse: Warehouse,
     readings: DataFrame,
@@ -83,7 +90,7 @@ def update_facts(warehouse: Warehouse, directions: DataFrame) -> None:
     """Bring both facts up to date with the stored raw table."""
     concurrently(
         warehouse.spark,
-        lambda: append_detail_fact(warehouse, readings_due(warehouse, "warehouse.detail_fact")),
+        lambda: update_detail_fact(warehouse),
         lambda: append_daily_fact(
             warehouse, readings_due(warehouse, "warehouse.daily_fact"), directions
         ),

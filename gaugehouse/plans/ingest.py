@@ -10,7 +10,7 @@ from gaugehouse.errors import NoReadings
 from gaugehouse.functions.clock import day_before, extract_name_of, instant
 from gaugehouse.operators.merge import upsert
 from gaugehouse.operators.staging import plain_names, without_nulls
-from gaugehouse.plans.facts import append_detail_fact, readings_due, update_facts
+from gaugehouse.plans.facts import update_detail_fact, update_facts
 from gaugehouse.plans.stages import StageListener, run_stages
 from gaugehouse.runtime import concurrently
 from gaugehouse.schemas import (
@@ -33,13 +33,13 @@ _LAST_NIGHT = "last_night"
 
 
 def append_raw(
-    warehouse: Warehouse, readings: DataFrame, progress: Progress | None = None
+    warehouse: Warehouse, readings: DataFrame, progress: Progress | None = None, gather: bool = True
 ) -> set[Day]:
     """Append readings to the raw table as they are, whether or not it holds them already."""
     readings = plain_names(readings)
     if "file_id" not in readings.columns:
         readings = readings.withColumn("file_id", F.lit(None).cast("long"))
-    return warehouse.table("raw.readings").append(readings, progress)
+    return warehouse.table("raw.readings").append(readings, progress, gather)
 
 
 def ingest_pages(
@@ -72,10 +72,10 @@ def ingest_pages(
         append_waiting_loads(warehouse, loads, before)
     if day > latest:
         landed = as_nightly_load(warehouse.landing.read(name, READING_SCHEMA))
-        append_raw(warehouse, landed, {_LAST_NIGHT: day.isoformat()})
+        append_raw(warehouse, landed, {_LAST_NIGHT: day.isoformat()}, gather=False)
     else:
         log.info("skipping %s: the raw table reaches to %s", day, latest)
-    return append_detail_fact(warehouse, readings_due(warehouse, "warehouse.detail_fact"))
+    return update_detail_fact(warehouse)
 
 
 def as_nightly_load(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.history import current_members
-from gaugehouse.operators.merge import side_by_side
+from gaugehouse.operators.merge import stacked
 from gaugehouse.plans.facts import raw_freshness, report_null_codes
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -24,25 +24,23 @@ def record_verdict(
         return F.zeroifnull(F.sum(F.when(F.col("column_name") == code, F.col(figure))))
 
     report_null_codes(warehouse)
-    null_codes = warehouse.read("quality.null_codes").agg(
-        total("checked_rows", "city_code").alias("fact_rows"),
-        total("failures", "province_code").alias("null_provinces"),
-        total("failures", "city_code").alias("null_cities"),
-        (F.count_if(~F.col("passed")) == 0).alias("codes_passed"),
-    )
     midnight = datetime.combine(day + timedelta(days=1), time())
-    freshness = raw_freshness(warehouse, midnight).select(F.col("status").alias("freshness"))
+    tests = [warehouse.read("quality.null_codes"), raw_freshness(warehouse, midnight)]
     counted = {
         "stations_in_use": current_members(warehouse.read("warehouse.station_history")),
         "prediction_rows": warehouse.read("published.predictions"),
         "published_rows": warehouse.read("published.temperatures"),
     }
-    sizes = [rows.agg(F.count("*").alias(name)) for name, rows in counted.items()]
-    verdict = side_by_side([null_codes, freshness, *sizes], keys=[]).withColumns(
-        {
-            "business_date": F.lit(day),
-            "outcome": F.lit(outcome),
-            "failed_stage": F.lit(failed_stage).cast("string"),
-        }
+    tallies = [rows.select(F.lit(1).alias(name)) for name, rows in counted.items()]
+    verdict = stacked([*tests, *tallies]).agg(
+        F.lit(day).alias("business_date"),
+        F.lit(outcome).alias("outcome"),
+        F.lit(failed_stage).cast("string").alias("failed_stage"),
+        total("checked_rows", "city_code").alias("fact_rows"),
+        total("failures", "province_code").alias("null_provinces"),
+        total("failures", "city_code").alias("null_cities"),
+        (F.count_if(~F.col("passed")) == 0).alias("codes_passed"),
+        F.max("status").alias("freshness"),
+        *(F.count(name).alias(name) for name in counted),
     )
-    warehouse.table("quality.night_verdicts").replace_days(verdict)
+    warehouse.table("quality.night_verdicts").replace_days(verdict, [day])

@@ -91,21 +91,28 @@ class Table:
         rows = reader.option("basePath", self._folder.path("data")).parquet(*paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
-        """Add rows. Fails, naming the columns, if they differ from the table's."""
-        return self._write(rows, progress, keeps=lambda day, written: True)
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, gather: bool = True
+    ) -> set[Day]:
+        """Add rows. Fails, naming the columns, if they differ from the table's.
+
+        Turn ``gather`` off to save the shuffle where the rows are split by day already.
+        """
+        return self._write(rows, progress, lambda day, written: True, gather)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[Day] = (), progress: Progress | None = None
     ) -> set[Day]:
         """Replace the days that ``rows`` hold, and empty any other of ``days``."""
-        return self._write(
-            rows, progress, keeps=lambda day, written: day not in written and day not in days
-        )
+
+        def keeps(day: Day, written: set[Day]) -> bool:
+            return day not in written and day not in days
+
+        return self._write(rows, progress, keeps, gather=len(days) != 1)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
         """Replace all rows."""
-        return self._write(rows, progress, keeps=None)
+        return self._write(rows, progress, keeps=None, gather=True)
 
     def rebuild(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
         """Replace all rows, and take their columns as the table's from now on."""
@@ -127,6 +134,7 @@ class Table:
         rows: DataFrame,
         progress: Progress | None,
         keeps: Callable[[Day, set[Day]], bool] | None,
+        gather: bool,
     ) -> set[Day]:
         head = self._head()
         if self.layout.numbered and "id" not in rows.columns:
@@ -137,6 +145,8 @@ class Table:
 
         write = f"write_id={uuid4().hex}"
         ordered = rows.selectExpr(*map(quoted, schema.names)).toDF(*schema.names)
+        if gather and self.layout.day_column:
+            ordered = ordered.hint("rebalance", self.layout.day_column)
         last_id = self._save(ordered, write, head.last_id)
         added = self._parts(write)
         written = {_day_of(name) for name in added}
@@ -148,8 +158,6 @@ class Table:
     def _save(self, rows: DataFrame, write: str, last_id: int) -> int:
         """Write the data files and return the greatest id used so far."""
         layout, ids = self.layout, Observation()
-        if layout.day_column:
-            rows = rows.hint("rebalance", layout.day_column)
         if layout.numbered:
             # Ids are drawn in the tasks that write them, so a retried task cannot repeat any.
             new_id = F.monotonically_increasing_id() + (last_id + 1)

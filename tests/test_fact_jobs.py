@@ -124,7 +124,7 @@ def test_a_night_without_pages_does_not_block_an_earlier_one(ingest_night):
 
 def test_an_ingest_that_stopped_before_the_fact_is_finished(warehouse, ingest_night, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ingest, "append_detail_fact", stop)
+        patch.setattr(ingest, "update_detail_fact", stop)
         ingest_night(jan(2))
     assert ingest_night(jan(2)) == {jan(1)}
     assert warehouse.read("raw.readings").count() == warehouse.read(DETAIL).count() == 2
