@@ -37,7 +37,7 @@ def backfill(
     days = warehouse.table("raw.readings").replace_days(as_deliveries(files).corrections(dates))
     if not days:
         return days
-    _close_gap(warehouse, directions)
+    _close_gap(warehouse, directions, max(days))
     corrected, daily = stored_readings(warehouse, days), warehouse.table(_DAILY)
     concurrently(
         warehouse.spark,
@@ -62,7 +62,8 @@ def backfill_pages(
     if it has a complete page with readings; these are returned with the ``page_id`` that counted.
     All other rows keep their values and ids. An interrupted backfill is simply run again.
     """
-    readings = refetched_readings(reading_pages, stations, set(map(day_before, interval_ends)))
+    days = set(map(day_before, interval_ends))
+    readings = refetched_readings(reading_pages, stations, days)
     replaced = pin(readings.select(*STATION_DAY, "page_id").distinct())
     by_day = extract_name(F.lit("weather"), F.col("input_date"))
     extracts = warehouse.landing.put_each(readings.select(READING_COLUMNS), by_day)
@@ -78,7 +79,7 @@ def backfill_pages(
 
     landed = warehouse.landing.read_each(extracts, READING_SCHEMA).drop("extract_name")
     corrected, summary = as_nightly_load(landed), pin(daily_summary(landed, directions))
-    _close_gap(warehouse, directions)
+    _close_gap(warehouse, directions, max(days))
     replace_in("raw.readings", corrected)
     concurrently(
         warehouse.spark,
@@ -89,8 +90,7 @@ def backfill_pages(
     return replaced
 
 
-def _close_gap(warehouse: Warehouse, directions: DataFrame) -> None:
+def _close_gap(warehouse: Warehouse, directions: DataFrame, day: date) -> None:
     """Writing beyond a fact's latest day would make it skip the raw days in between for good."""
-    newest = warehouse.table("raw.readings").latest_day() or date.min
-    if any(newest > (warehouse.table(fact).latest_day() or date.min) for fact in (_DETAIL, _DAILY)):
+    if any(day > (warehouse.table(fact).latest_day() or date.min) for fact in (_DETAIL, _DAILY)):
         update_facts(warehouse, directions)
