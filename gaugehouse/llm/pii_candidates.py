@@ -35,6 +35,7 @@ _HARMLESS_CUES = frozenset(
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_LONG_NUMBER = re.compile(r"[0-9][0-9]{12,}+")
 _PAIR_START = re.compile(
     r"[A-Z](?=([a-z]++ [A-Z][a-z]++)\b)(?<!\w.)(?!(?:ear|rs?|s|err|rau|adame) )"
 )
@@ -63,6 +64,11 @@ def _capitalised_pairs(text: str) -> Iterator[Span]:
     return ((match.start(), match.end(1)) for match in _PAIR_START.finditer(text))
 
 
+def _unbroken_cards(text: str) -> Iterator[Span]:
+    """Card numbers without separators, which the base pattern loses beside another number."""
+    return (match.span() for match in _LONG_NUMBER.finditer(text) if _is_card(match[0]))
+
+
 def _is_address(value: str) -> bool:
     parts = [part.lstrip("0") for part in value.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
@@ -165,6 +171,13 @@ KINDS = (
         ),
         cues=_MAIL_CUES,
     ),
+    Kind(
+        "account",
+        trigger=string.digits,
+        find=_unbroken_cards,
+        listed=lambda value: value.startswith(_CARD_NETWORKS),
+        cues=_ACCOUNT_CUES,
+    ),
     Kind(
         "iban",
         trigger=string.digits,
