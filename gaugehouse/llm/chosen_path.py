@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import Ragged, binary_as_rows, mix, ranks_within, rows_as_binary
+from gaugehouse.llm.components import unite
 from gaugehouse.llm.tasks import Batches, map_batches, map_groups
-from gaugehouse.runtime import pin
+from gaugehouse.runtime import broadcast_if_small, pin
 
 SIGNATURE_SIZE = 128
 _PERMUTATIONS = mix(np.arange(SIGNATURE_SIZE)).astype(np.uint32) | 1
@@ -85,7 +86,7 @@ def suspect_groups(sketches: DataFrame, threshold: float, forest: Forest) -> Dat
         if sizes.where(~is_small).isEmpty():
             break
         large = shared.where(~is_small)
-        verdicts = pin(_judge_density(large.join(sketches, "doc_id"), threshold))
+        verdicts = broadcast_if_small(_judge_density(large.join(sketches, "doc_id"), threshold))
         large = large.join(verdicts, "node")
         groups.append(large.where("dense").select("node", "doc_id", "first_id", "dense"))
         if verdicts.where("NOT dense").isEmpty():
@@ -140,7 +141,7 @@ def _compare_leaves(threshold: float, leaves: pa.RecordBatch) -> pa.RecordBatch:
     while len(rows := rows[rows + distance < node_ends[rows]]):
         apart = rows[firsts[rows] != firsts[rows + distance]]
         similar = apart[(tokens[apart] == tokens[apart + distance]).sum(axis=1) >= needed]
-        firsts = _unite(firsts, similar, similar + distance)
+        firsts = unite(firsts, similar, similar + distance)
         distance += 1
 
     grouped = np.bincount(firsts)[firsts] > 1
@@ -153,13 +154,3 @@ def _compare_leaves(threshold: float, leaves: pa.RecordBatch) -> pa.RecordBatch:
             "dense": np.zeros(len(first_ids), bool),
         }
     )
-
-
-def _unite(firsts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the groups of paired rows; ``firsts`` maps each row to the first of its group."""
-    while (firsts[left] != firsts[right]).any():
-        ends = firsts[left], firsts[right]
-        np.minimum.at(firsts, np.maximum(*ends), np.minimum(*ends))
-        while ((further := firsts[firsts]) != firsts).any():
-            firsts = further
-    return firsts

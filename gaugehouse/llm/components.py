@@ -1,8 +1,11 @@
 """Connected components of links between documents, each named after its least id."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.tasks import Batches, map_batches
 from gaugehouse.runtime import pin
 
 # Links between copies are mostly stars around a least id, which a pass by id contracts at once.
@@ -10,20 +13,20 @@ from gaugehouse.runtime import pin
 _PASSES_BY_ID = 4
 
 
-def least_reachable(links: DataFrame) -> DataFrame:
-    """Label each id in the two columns of ``links`` as ``(doc_id, component_id)``.
+def least_reachable(links: DataFrame, remainder: int = 100_000) -> DataFrame:
+    """Label each id in the two columns of ``links``, which is read twice, with a ``component_id``.
 
     A pass merges every node into its first neighbour. It is made of aggregates and plain joins,
-    so a hub is reduced before the shuffle or split by Spark. Links to self are ignored.
+    so a hub is reduced before the shuffle or split by Spark. Once the passes have left at most
+    ``remainder`` links between merged nodes, a single task joins those. Links to self are ignored.
     """
-    edges = pin(links.toDF("doc_id", "other").where("doc_id != other").distinct())
-    passes = []
-    while not edges.isEmpty():
+    edges, passes = links.toDF("doc_id", "other").where("doc_id != other"), []
+    while not passes or edges.count() > remainder:
         passes.append(pin(_leaders(edges, len(passes))))
         edges = pin(_contract(edges, passes[-1]))
 
-    labels = (passes[-1] if passes else edges).toDF("doc_id", "component_id")
-    for leaders in reversed(passes[:-1]):
+    labels = pin(map_batches(edges.coalesce(1), _join_remainder, "doc_id long, component_id long"))
+    for leaders in reversed(passes):
         labels = leaders.join(labels.toDF("leader", "component_id"), "leader", "left").select(
             "doc_id", F.coalesce("component_id", "leader").alias("component_id")
         )
@@ -34,6 +37,23 @@ def least_reachable(links: DataFrame) -> DataFrame:
     return labels.join(names, "leader").drop("leader")
 
 
+def unite(firsts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the groups of paired rows; ``firsts`` maps each row to the first of its group."""
+    while (firsts[left] != firsts[right]).any():
+        ends = firsts[left], firsts[right]
+        np.minimum.at(firsts, np.maximum(*ends), np.minimum(*ends))
+        while ((further := firsts[firsts]) != firsts).any():
+            firsts = further
+    return firsts
+
+
+def _join_remainder(batches: Batches) -> Batches:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    ids, rows = np.unique(ends, return_inverse=True)
+    firsts = unite(np.arange(len(ids)), *rows.reshape(ends.shape))
+    yield pa.record_batch({"doc_id": ids, "component_id": ids[firsts]})
+
+
 def _leaders(edges: DataFrame, number: int) -> DataFrame:
     def precedence(end: str) -> Column:
         return F.col(end) if number < _PASSES_BY_ID else F.xxhash64(F.lit(number), end)

@@ -22,7 +22,7 @@ from gaugehouse.llm.chosen_path import Forest, minhash, suspect_groups
 from gaugehouse.llm.components import least_reachable
 from gaugehouse.llm.tasks import as_struct, document_id, map_groups, per_text, whole_text
 from gaugehouse.llm.text import ascii_lower, is_blank, runs
-from gaugehouse.runtime import pin
+from gaugehouse.runtime import broadcast_if_small, pin
 
 _FINGERPRINT = ["set_sum", "set_check"]
 _SKETCH_SCHEMA = "n_shingles long, set_sum long, set_check long, signature binary, parities int"
@@ -109,7 +109,7 @@ def _near_links(docs: DataFrame, originals: DataFrame, similarity: Similarity) -
     texts = docs.select(document_id(), whole_text())
     suspects = pin(families.join(weights, "doc_id").join(texts, "doc_id").distinct())
     blocks = F.ceil(F.sum("weight") / similarity.block_shingles).alias("blocks")
-    sizes = pin(suspects.groupBy("family").agg(blocks).where("blocks > 1"))
+    sizes = broadcast_if_small(suspects.groupBy("family").agg(blocks).where("blocks > 1"))
 
     # Two independent deals make the blocks of a large family overlap, which joins most of it.
     deals = [F.pmod(F.xxhash64("doc_id", F.lit(deal)), "blocks") * 2 + deal for deal in (0, 1)]
@@ -124,7 +124,7 @@ def _near_links(docs: DataFrame, originals: DataFrame, similarity: Similarity) -
     known = least_reachable(links.join(divided, "doc_id", "left_semi"))
     pairings = _open_pairings(groups.join(divided, "doc_id"), known, similarity.block_shingles / 2)
     paired = pairings.join(suspects.select("doc_id", "text"), "doc_id")
-    return links.union(_confirm(paired, F.col("pairing"), similarity))
+    return links.union(pin(_confirm(paired, F.col("pairing"), similarity)))
 
 
 def _open_pairings(members: DataFrame, known: DataFrame, block_weight: float) -> DataFrame:
@@ -141,7 +141,7 @@ def _open_pairings(members: DataFrame, known: DataFrame, block_weight: float) ->
         F.ceil(F.max("weight") / block_weight).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer"),
     )
-    planned = members.join(pin(plans.where(F.col("outer") > 0)), "group")
+    planned = members.join(broadcast_if_small(plans.where(F.col("outer") > 0)), "group")
 
     # Blocks of the main part are numbered from -1 downwards and need not meet each other.
     in_main, draw = F.col("part") == F.col("main_part"), F.xxhash64("doc_id")
