@@ -7,6 +7,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -20,7 +21,7 @@ from gaugehouse.llm.tasks import Batches, text_slices
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS, _CACHED_WORD_LENGTH = 600_000, 40
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL, _SEPARATOR = 100, " |"
 # The last byte but one of every white space character beyond ASCII is one of these.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 _PROBE = "It's a test,  e.g. of 3.50 ways.\n\n\tÉté, (x), y!\nEnd... \n"
@@ -63,8 +64,8 @@ class WordwiseEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        self._wordwise = True
-        self._wordwise = self.encode(pa.array([_PROBE])).values.tobytes() == self._ask([_PROBE])[0]
+        self._separator, self._wordwise = self._ask(_SEPARATOR), True
+        self._wordwise = np.array_equal(self.encode(pa.array([_PROBE])).values, self._ask(_PROBE))
 
     def encode(self, texts: pa.Array) -> Ragged:
         data, offsets = Ragged.of_bytes(texts)
@@ -84,17 +85,31 @@ class WordwiseEncoder:
                 self._known.popitem()
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._ask([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= _CACHED_WORD_LENGTH:
-                    self._known[words[place]] = ids
+        learned = dict(self._ask_each([words[place] for place in missing]))
+        for place in missing:
+            found[place] = learned[words[place]]
+        self._known.update(item for item in learned.items() if len(item[0]) <= _CACHED_WORD_LENGTH)
         return found
 
-    def _ask(self, words: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _ask_each(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """A call costs more than a word, so words that can follow each other are asked together."""
+        can_join, joinable = self._wordwise and len(self._separator) == 1, []
+        for word in words:
+            if can_join and word[0] in " \n" and not word[-1].isspace() and "|" not in word:
+                joinable.append(word)
+            else:
+                yield word, self._ask(word).tobytes()
+        for some in batched(joinable, _WORDS_PER_CALL):
+            ids = self._ask(_SEPARATOR.join(some))
+            bounds = pairwise([-1, *np.flatnonzero(ids == self._separator).tolist(), len(ids)])
+            parts = [ids[separator + 1 : end].tobytes() for separator, end in bounds]
+            if len(parts) != len(some):
+                parts = [self._ask(word).tobytes() for word in some]
+            yield from zip(some, parts)
+
+    def _ask(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 _encoder = lru_cache(maxsize=1)(WordwiseEncoder)
