@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import Ragged, binary_as_rows, mix, ranks_within, rows_as_binary
 from gaugehouse.llm.components import unite
-from gaugehouse.llm.tasks import Batches, map_batches, map_groups
-from gaugehouse.runtime import broadcast_if_small, pin
+from gaugehouse.llm.tasks import Batches, map_batches, map_groups, pin_compactly
+from gaugehouse.runtime import broadcast_if_small
 
 SIGNATURE_SIZE = 128
 _PERMUTATIONS = mix(np.arange(SIGNATURE_SIZE)).astype(np.uint32) | 1
@@ -72,27 +72,29 @@ def suspect_groups(sketches: DataFrame, threshold: float, forest: Forest) -> Dat
     group is a part of a small node that similar signatures hold together, or else a whole dense
     node: a large one whose members are so alike that branching would only multiply its rows.
     """
-    signatures = sketches.select("doc_id", "signature")
-    frontier = signatures.withColumn("node", F.lit(0).cast("long"))
-    leaves, groups, copies = [], [], forest.trees(threshold)
+    frontier = sketches.select("doc_id", "signature", F.lit(0).cast("long").alias("node"))
+    leaves, groups, copies, crowded = [], [], forest.trees(threshold), None
     while True:
         branch = partial(_branch, threshold, copies)
         placed = map_batches(frontier, branch, "node long, doc_id long")
         # Sizes are aggregated and then joined back, so that Spark can split a hot node.
-        sizes = pin(placed.groupBy("node").count().where("count > 1"))
-        shared = pin(placed.join(sizes, "node"))
+        sizes = pin_compactly(placed.groupBy("node").count().where("count > 1"))
+        shared = pin_compactly(placed.join(sizes, "node"))
         is_small = F.col("count") <= forest.leaf_size
         leaves.append(shared.where(is_small).drop("count"))
         if sizes.where(~is_small).isEmpty():
             break
         large = shared.where(~is_small)
-        verdicts = broadcast_if_small(_judge_density(large.join(sketches, "doc_id"), threshold))
+        if crowded is None:
+            # Deeper levels join only the few sketches that they can need.
+            crowded = pin_compactly(sketches.join(large, "doc_id", "left_semi"))
+        verdicts = broadcast_if_small(_judge_density(large.join(crowded, "doc_id"), threshold))
         large = large.join(verdicts, "node")
         groups.append(large.where("dense").select("node", "doc_id", "first_id", "dense"))
         if verdicts.where("NOT dense").isEmpty():
             break
-        frontier = large.where("NOT dense").select("node", "doc_id").join(signatures, "doc_id")
-        copies = 1
+        sparse = large.where("NOT dense").join(crowded, "doc_id")
+        frontier, copies = pin_compactly(sparse.select(frontier.columns)), 1
 
     low_bytes = F.substring("signature", 1, SIGNATURE_SIZE).alias("signature")
     members = reduce(DataFrame.union, leaves).join(sketches.select("doc_id", low_bytes), "doc_id")

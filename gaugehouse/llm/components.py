@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.tasks import Batches, map_batches
+from gaugehouse.llm.tasks import Batches, map_batches, pin_compactly
 from gaugehouse.runtime import pin
 
 # Links between copies are mostly stars around a least id, which a pass by id contracts at once.
@@ -22,8 +22,8 @@ def least_reachable(links: DataFrame, remainder: int = 100_000) -> DataFrame:
     """
     edges, passes = links.toDF("doc_id", "other").where("doc_id != other"), []
     while not passes or edges.count() > remainder:
-        passes.append(pin(_leaders(edges, len(passes))))
-        edges = pin(_contract(edges, passes[-1]))
+        passes.append(pin_compactly(_leaders(edges, len(passes))))
+        edges = pin_compactly(_contract(edges, passes[-1]))
 
     labels = pin(map_batches(edges.coalesce(1), _join_remainder, "doc_id long, component_id long"))
     for leaders in reversed(passes):

@@ -20,14 +20,22 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.arrays import Ragged, mix, totals, window_hashes
 from gaugehouse.llm.chosen_path import Forest, minhash, suspect_groups
 from gaugehouse.llm.components import least_reachable
-from gaugehouse.llm.tasks import as_struct, document_id, map_groups, per_text, whole_text
+from gaugehouse.llm.tasks import (
+    as_struct,
+    document_id,
+    map_groups,
+    per_text,
+    pin_compactly,
+    whole_text,
+)
 from gaugehouse.llm.text import ascii_lower, is_blank, runs
 from gaugehouse.runtime import broadcast_if_small, pin
 
 _FINGERPRINT = ["set_sum", "set_check"]
 _SKETCH_SCHEMA = "n_shingles long, set_sum long, set_check long, signature binary, parities int"
-# A document weighs its shingles and this much more, which bounds the rows of a block of tiny ones.
-_ROW_WEIGHT = 200
+# A document weighs its bytes and this much more, which bounds the rows of a block of tiny ones.
+_ROW_WEIGHT = 1200
+_FEWEST_ROWS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -35,17 +43,17 @@ class Similarity:
     """Documents are linked if they share at least ``percent`` of their joint shingles.
 
     Words are parted by ASCII white space, and A to Z count as lower case. A text of fewer than
-    ``shingle_words`` words is one shingle. A task confirms about ``block_shingles`` at a time.
+    ``shingle_words`` words is one shingle. A task confirms about ``block_bytes`` of text at once.
     """
 
     shingle_words: int = 5
     percent: int = 80
     forest: Forest = Forest()
-    block_shingles: int = 500_000
+    block_bytes: int = 3_000_000
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("shingles need a word, and the percentage must be from 1 to 100")
+        if self.shingle_words < 1 or not 50 <= self.percent <= 100:
+            raise ValueError("shingles need a word, and the percentage must be from 50 to 100")
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -58,7 +66,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     sketch = per_text(docs, partial(_sketch, similarity.shingle_words), _SKETCH_SCHEMA)
     sketches = pin(docs.select(document_id(), sketch.alias("sketch")).select("doc_id", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    same_in_copies = [F.first(name).alias(name) for name in ("n_shingles", "signature", "parities")]
+    same_in_copies = [F.first(name).alias(name) for name in ("signature", "parities")]
     originals = pin(
         linkable.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("doc_id"), *same_in_copies)
     )
@@ -103,37 +111,39 @@ def _sketch(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 
 def _near_links(docs: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    groups = pin(suspect_groups(originals, similarity.percent / 100, similarity.forest))
+    groups = pin_compactly(suspect_groups(originals, similarity.percent / 100, similarity.forest))
     families = least_reachable(groups.select("doc_id", "first_id")).toDF("doc_id", "family")
-    weights = originals.select("doc_id", (F.col("n_shingles") + _ROW_WEIGHT).alias("weight"))
-    texts = docs.select(document_id(), whole_text())
-    suspects = pin(families.join(weights, "doc_id").join(texts, "doc_id").distinct())
-    blocks = F.ceil(F.sum("weight") / similarity.block_shingles).alias("blocks")
+    heaviest = F.lit(similarity.block_bytes // _FEWEST_ROWS_PER_BLOCK)
+    weight = F.least(F.octet_length("text") + _ROW_WEIGHT, heaviest).alias("weight")
+    texts = docs.select(document_id(), whole_text()).select("*", weight)
+    suspects = pin(texts.join(families, "doc_id").distinct())
+    blocks = F.ceil(F.sum("weight") / similarity.block_bytes).alias("blocks")
     sizes = broadcast_if_small(suspects.groupBy("family").agg(blocks).where("blocks > 1"))
 
     # Two independent deals make the blocks of a large family overlap, which joins most of it.
+    # Any other family has no size here, and so a single null block.
     deals = [F.pmod(F.xxhash64("doc_id", F.lit(deal)), "blocks") * 2 + deal for deal in (0, 1)]
     dealt = suspects.join(sizes, "family", "left").withColumn(
         "block", F.explode(F.array_distinct(F.array(*deals)))
     )
-    links = pin(_confirm(dealt, F.xxhash64("family", "block"), similarity))
+    links = pin_compactly(_confirm(dealt, F.xxhash64("family", "block"), similarity))
     if sizes.isEmpty():
         return links
 
     divided = suspects.join(sizes, "family", "left_semi")
     known = least_reachable(links.join(divided, "doc_id", "left_semi"))
-    pairings = _open_pairings(groups.join(divided, "doc_id"), known, similarity.block_shingles / 2)
-    paired = pairings.join(suspects.select("doc_id", "text"), "doc_id")
-    return links.union(pin(_confirm(paired, F.col("pairing"), similarity)))
+    pairings = _open_pairings(groups.join(divided, "doc_id"), known, similarity.block_bytes / 2)
+    paired = pairings.join(divided.select("doc_id", "text"), "doc_id")
+    return links.union(pin_compactly(_confirm(paired, F.col("pairing"), similarity)))
 
 
 def _open_pairings(members: DataFrame, known: DataFrame, block_weight: float) -> DataFrame:
     """Rows ``(pairing, doc_id)`` that bring together any two of a group that are not yet joined."""
     # The dense nodes of a family hold nearly the same documents, so they are handled as one.
-    group = F.when(F.col("dense"), F.xxhash64("family")).otherwise(F.col("group"))
+    group = F.when(F.col("dense"), F.xxhash64("family")).otherwise(F.col("group")).alias("group")
     part = F.coalesce("component_id", "doc_id").alias("part")
     members = members.join(known, "doc_id", "left")
-    members = pin(members.select(group.alias("group"), "doc_id", "weight", part).distinct())
+    members = pin_compactly(members.select(group, "doc_id", "weight", part).distinct())
 
     parts = members.groupBy("group", "part").agg(F.sum("weight").alias("weight"))
     plans = parts.groupBy("group").agg(
@@ -184,6 +194,7 @@ def _first_reachable(sets: Ragged, percent: int) -> np.ndarray:
         marked[sets.row(probe)] = False
         linked = 100 * shared >= percent * (sizes[probe] + sizes[unreached] - shared)
         if len(reached := unreached[linked]):
+            # Empty sets are equal to each other, but that is no link.
             firsts[reached] = firsts[probe] if sizes[probe] else reached
             stack.extend(reached[reached != probe])
             unreached, their_sets = unreached[~linked], their_sets.keep_rows(~linked)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.files import Folder
-from gaugehouse.runtime import scratch_path
+from gaugehouse.runtime import pin, scratch_path
 
 type Batches = Iterable[pa.RecordBatch]
 
@@ -60,6 +60,11 @@ def map_groups(
     return map_batches(ordered, lambda batches: map(kernel, _whole_groups(batches, key)), schema)
 
 
+def pin_compactly(rows: DataFrame) -> DataFrame:
+    """Pin a table far smaller than the corpus in a file per core, not per shuffle partition."""
+    return pin(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in _slice_bounds(batch["text"]):

@@ -54,7 +54,7 @@ def test_crowds_larger_than_a_leaf_and_a_block_lose_no_link(spark, as_if_large):
     with_passage = [f"{shared} {prose(seed, 40)}" for seed in range(10, 110)]
     their_twins = [edited(text, 2000 + seed, 1) for seed, text in enumerate(with_passage[:20])]
     texts = [*hangers_on, *crowd, *with_passage, *their_twins, *[prose(3)] * 150]
-    tight = Similarity(forest=Forest(leaf_size=8), block_shingles=6000)
+    tight = Similarity(forest=Forest(leaf_size=8), block_bytes=40_000)
     found = duplicate_classes(documents(spark, texts), tight)
     assert_rows(found, COLUMNS, all_pairs_classes(texts, 5))
 
