@@ -71,8 +71,8 @@ class TokenShards:
         Every row is written: a null or empty text as just the end id, rows with a null ``doc_id``
         first, and rows with the same one in the order of their texts.
         """
-        ranges = docs.select(document_id(), whole_text()).repartitionByRange("doc_id")
-        ordered = ranges.sortWithinPartitions("doc_id", "text")
+        ranges = docs.select(document_id(), "text").repartitionByRange("doc_id")
+        ordered = ranges.sortWithinPartitions("doc_id", "text").select("doc_id", whole_text())
         numbered = ordered.withColumn("range_number", F.spark_partition_id())
         encode = partial(_encode_range, vocabulary, shard_tokens)
         writer = map_batches(numbered, encode, SHARD_SCHEMA).write.option("maxRecordsPerFile", 1)

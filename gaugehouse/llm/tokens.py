@@ -7,24 +7,28 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gaugehouse.llm.arrays import Ragged
 from gaugehouse.llm.tasks import Batches, text_slices
+from gaugehouse.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS, _CACHED_WORD_LENGTH = 600_000, 40
+# A call costs more than a word, so words that can follow each other are asked about together.
 _WORDS_PER_CALL, _SEPARATOR = 100, " |"
+_JOINABLE = r"\A[ \n][^|]*[^|\pZ\pC]\z"
 # The last byte but one of every white space character beyond ASCII is one of these.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-_PROBE = "It's a test,  e.g. of 3.50 ways.\n\n\tÉté, (x), y!\nEnd... \n"
+_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
+_PROBE = "It's a test,  e.g. of 3.50 ways.\n\n\tÉté, f(x), Y!\nEnd... \n"
 
 
 class Vocabulary(NamedTuple):
@@ -63,7 +67,7 @@ class WordwiseEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = WordCache()
         self._separator, self._wordwise = self._ask(_SEPARATOR), True
         self._wordwise = np.array_equal(self.encode(pa.array([_PROBE])).values, self._ask(_PROBE))
 
@@ -73,39 +77,30 @@ class WordwiseEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_binary().view(pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = Ragged.of_bytes(pa.array(self._look_up(distinct), pa.binary()).take(words.indices))
+        distinct_ids = self._known.get(words.dictionary, self._ask_each)
+        ids = Ragged.of_bytes(distinct_ids.take(words.indices))
         bounds = ids.offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         return Ragged(ids.values.view(ID_TYPE), bounds)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words come early, so the older half is the one worth keeping.
-            while len(self._known) > _CACHED_WORDS // 2:
-                self._known.popitem()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        learned = dict(self._ask_each([words[place] for place in missing]))
-        for place in missing:
-            found[place] = learned[words[place]]
-        self._known.update(item for item in learned.items() if len(item[0]) <= _CACHED_WORD_LENGTH)
-        return found
-
-    def _ask_each(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """A call costs more than a word, so words that can follow each other are asked together."""
-        can_join, joinable = self._wordwise and len(self._separator) == 1, []
-        for word in words:
-            if can_join and word[0] in " \n" and not word[-1].isspace() and "|" not in word:
-                joinable.append(word)
-            else:
-                yield word, self._ask(word).tobytes()
-        for some in batched(joinable, _WORDS_PER_CALL):
-            ids = self._ask(_SEPARATOR.join(some))
-            bounds = pairwise([-1, *np.flatnonzero(ids == self._separator).tolist(), len(ids)])
-            parts = [ids[separator + 1 : end].tobytes() for separator, end in bounds]
-            if len(parts) != len(some):
-                parts = [self._ask(word).tobytes() for word in some]
-            yield from zip(some, parts)
+    def _ask_each(self, words: pa.Array) -> pa.Array:
+        joinable = pc.and_(pc.match_substring_regex(words, _JOINABLE), self._wordwise)
+        alone = pc.invert(joinable)
+        ids = pa.nulls(len(words), pa.binary())
+        ids = pc.replace_with_mask(ids, joinable, self._ask_together(words.filter(joinable)))
+        return pc.replace_with_mask(ids, alone, self._ask_one_by_one(words.filter(alone)))
+
+    def _ask_together(self, words: pa.Array) -> pa.Array:
+        if not len(words) or len(self._separator) != 1:
+            return self._ask_one_by_one(words)
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = np.concatenate([self._ask(_SEPARATOR.join(some) + _SEPARATOR) for some in calls])
+        ends = np.flatnonzero(ids == self._separator) + 1
+        if len(ends) != len(words):
+            return self._ask_one_by_one(words)
+        return Ragged(ids, np.insert(ends, 0, 0)).keep_values(ids != self._separator).to_binary()
+
+    def _ask_one_by_one(self, words: pa.Array) -> pa.Array:
+        return pa.array([self._ask(word).tobytes() for word in words.to_pylist()], pa.binary())
 
     def _ask(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -116,14 +111,13 @@ _encoder = lru_cache(maxsize=1)(WordwiseEncoder)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark where a space or line break follows a visible character, or a stop follows a letter."""
+    """Mark where a space or line break follows a visible character, or punctuation a letter."""
     earlier, before, here = data[:-2], data[1:-1], data[2:]
+    places = np.flatnonzero((here <= ord("?")) & (before > ord(" ")))
+    earlier, before, here = earlier[places], before[places], here[places]
     blank = (here == ord(" ")) | (here == ord("\n"))
-    stop = (here == ord(".")) | (here == ord(","))
-    after_letter = (before >= ord("a")) & (before <= ord("z"))
-    ends = (blank & (before > ord(" "))) | (stop & after_letter)
-    wide = np.flatnonzero(ends & (before >= 0x80))
-    ends[wide] = ~_IN_WIDE_SPACE[earlier[wide]]
+    after_visible = (before < 0x80) | ~_IN_WIDE_SPACE.take(earlier)
+    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     marks = np.zeros(len(data) + 1, bool)
-    marks[2 : len(data)] = ends
+    marks[places + 2] = (blank & after_visible) | (_PUNCTUATION.take(here) & after_letter)
     return marks

@@ -5,12 +5,15 @@ the ids are stably reordered, zeros before ones, so counting bits (rank) follows
 the planes and finding the n-th bit (select) follows it back up.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 from typing import Self
 
 import numpy as np
 
 _BLOCK_WORDS, _BLOCK_BITS = 8, 512
+# Reordering so many ids at a time keeps the work within the processor's cache.
+_CHUNK = 1 << 16
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
 
@@ -32,7 +35,7 @@ class WaveletMatrix:
         for digit in reversed(range(largest.bit_length())):
             ones = (ids & (1 << digit)) != 0
             planes.append(np.packbits(ones, bitorder="little").tobytes().ljust(plane_bytes, b"\0"))
-            ids = np.concatenate([ids.compress(~ones), ids.compress(ones)])
+            ids = np.concatenate([ids[chunk].take(places) for chunk, places in _zeros_first(ones)])
         return cls(b"".join(planes), len(ids))
 
     def decode(self) -> np.ndarray:
@@ -40,9 +43,10 @@ class WaveletMatrix:
         ids = np.zeros(self.length, np.min_scalar_type((1 << self.levels) - 1))
         for digit, plane in enumerate(self._words[::-1]):
             ones = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little")
-            zeros, merged = np.flatnonzero(ones == 0), np.empty_like(ids)
-            merged[zeros] = ids[: len(zeros)]
-            merged[np.flatnonzero(ones.view(bool))] = ids[len(zeros) :] | (1 << digit)
+            ids[self.length - np.count_nonzero(ones) :] |= 1 << digit
+            merged = np.empty_like(ids)
+            for chunk, places in _zeros_first(ones.view(bool)):
+                merged[chunk][places], ids = ids[: len(places)], ids[len(places) :]
             ids = merged
         return ids
 
@@ -111,3 +115,11 @@ class WaveletMatrix:
         bits = np.unpackbits(words[rows, word].view(np.uint8), bitorder="little").reshape(-1, 64)
         place = (bits.cumsum(axis=1, dtype=np.uint8) <= ranks[:, None]).sum(axis=1)
         return _BLOCK_BITS * blocks + 64 * word + place
+
+
+def _zeros_first(ones: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The places of all zeros and then of all ones, each counted within its chunk."""
+    for wanted in (~ones, ones):
+        for start in range(0, max(len(ones), 1), _CHUNK):
+            chunk = slice(start, start + _CHUNK)
+            yield chunk, np.flatnonzero(wanted[chunk])

@@ -15,11 +15,12 @@ from gaugehouse.llm.queries import packed_pieces, stored_token_ids
 from gaugehouse.llm.token_shards import TokenShards
 from gaugehouse.llm.tokens import Vocabulary, WordwiseEncoder
 from gaugehouse.llm.wavelet import WaveletMatrix
+from gaugehouse.llm.word_cache import WordCache
 from tests.llm.support import checksum, documents, prose, sample_column, token_ids, tokenizer
 from tests.support import assert_rows, frame
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"  \n\n\t\r.,'aZ7éΣİ北𠮷\0\x1c\x85\xa0́ 　", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r.,!|'aZ7éΣİ北𠮷\0\x1c\x85\xa0́ 　", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[WORDS, BYTES])
@@ -36,6 +37,21 @@ def test_encoding_by_words_equals_encoding_whole(encoders, texts):
         assert found.row(row).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("capacity, each_once", [(16, False), (1 << 20, True)])
+def test_a_cache_saves_work_and_never_confuses_words(capacity, each_once):
+    def backwards(words):
+        computed.extend(words.to_pylist())
+        return pa.array([word[::-1].encode() for word in words.to_pylist()], pa.binary())
+
+    cache, asked, computed, draw = WordCache(capacity), [], [], np.random.default_rng(1)
+    for size in [*[4] * 200, 90, 4]:
+        words = [f"word {number}" for number in np.unique(draw.zipf(1.3, size))]
+        found = cache.get(pa.array(words), backwards)
+        assert found.to_pylist() == [word[::-1].encode() for word in words]
+        asked += words
+    assert len(computed) < len(asked) and (len(computed) == len(set(asked))) == each_once
+
+
 def test_a_tokenizer_that_minds_word_cuts_is_given_whole_texts():
     definition = json.loads(Vocabulary.load(BYTES, 0).definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
