@@ -1,9 +1,8 @@
 """Sums, differences and means that do not depend on row order or on binary rounding.
 
 The cells 1.00 and 1.01 must average to 1.01 however the rows are split, and 1.0049996 must round
-down. So the digits of a cell's text are read as three whole numbers, which add up exactly and about
-as fast as doubles: its ``whole`` part, the first nine decimals (``nanos``) and the next nine
-(``attos``). That is more than a double can show on either side of the point.
+down. So a cell is read as three whole numbers, which add up exactly: its ``whole`` part, the first
+nine decimals (``nanos``) and the next nine (``attos``). Any further decimals are ignored.
 """
 
 from decimal import Decimal
@@ -20,14 +19,18 @@ _DIGITS, _BILLION = 9, 1_000_000_000
 
 def exact(text: Column) -> Column:
     """A cell's ``numeric_text`` as a number of ``EXACT_TYPE``; its ``whole`` is null for null."""
+    # Nearly all cells have at most eight characters, and so six decimals, which a double gives back
+    # without loss. Taking the others apart as text costs many times more.
+    is_long = F.octet_length(text) > 8
+    value = F.when(is_long, F.substring_index(text, ".", 1)).otherwise(text).cast("double")
+    millionths = F.rint((value - F.rint(value)) * 1e6).try_cast("long")
     point, sign = F.instr(text, "."), F.when(text.startswith("-"), -1).otherwise(1)
 
     def decimals(skipped: int) -> Column:
         digits = F.rpad(F.substring(text, point + (skipped + 1), _DIGITS), _DIGITS, "0")
-        present = (point > 0) & (F.octet_length(text) > point + skipped)
-        return F.when(present, sign * digits.cast("long")).otherwise(0)
+        return F.when(is_long & (point > 0), sign * digits.cast("long")).otherwise(0)
 
-    return _number(F.substring_index(text, ".", 1).cast("double"), decimals(0), decimals(_DIGITS))
+    return _number(F.rint(value), millionths * 1000 + decimals(0), decimals(_DIGITS))
 
 
 def exact_sum(number: Column, over: WindowSpec | None = None) -> Column:
