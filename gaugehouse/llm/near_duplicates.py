@@ -6,6 +6,8 @@
    the full sets. Only a spanning forest is kept, never all pairs.
 4. A family too large for one task is dealt into blocks. Where a group then still spans several
    components, those outside its largest are compared with all its members, two blocks at a time.
+5. If these outsiders are many, as pages of one template are, their rare shingles first show which
+   of them need not be compared with each other.
 """
 
 from dataclasses import dataclass
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.arrays import Ragged, mix, totals, window_hashes
 from gaugehouse.llm.chosen_path import Forest, minhash, suspect_groups
 from gaugehouse.llm.components import least_reachable
+from gaugehouse.llm.crowds import find_distinctive
 from gaugehouse.llm.tasks import (
     as_struct,
     document_id,
@@ -36,6 +39,8 @@ _SKETCH_SCHEMA = "n_shingles long, set_sum long, set_check long, signature binar
 # A document weighs its bytes and this much more, which bounds the rows of a block of tiny ones.
 _ROW_WEIGHT = 1200
 _FEWEST_ROWS_PER_BLOCK = 4
+# Up to so many blocks of outsiders, comparing them all costs less than counting their shingles.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -132,29 +137,58 @@ def _near_links(docs: DataFrame, originals: DataFrame, similarity: Similarity) -
 
     divided = suspects.join(sizes, "family", "left_semi")
     known = least_reachable(links.join(divided, "doc_id", "left_semi"))
-    pairings = _open_pairings(groups.join(divided, "doc_id"), known, similarity.block_bytes / 2)
-    paired = pairings.join(divided.select("doc_id", "text"), "doc_id")
+    members = _with_parts(groups.join(divided, "doc_id"), known)
+    texts = divided.select("doc_id", "text")
+    paired = _open_pairings(members, texts, similarity).join(texts, "doc_id")
     return links.union(pin_compactly(_confirm(paired, F.col("pairing"), similarity)))
 
 
-def _open_pairings(members: DataFrame, known: DataFrame, block_weight: float) -> DataFrame:
-    """Rows ``(pairing, doc_id)`` that bring together any two of a group that are not yet joined."""
+def _with_parts(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows ``(group, doc_id, weight, part)``; those of one part need not be compared again."""
     # The dense nodes of a family hold nearly the same documents, so they are handled as one.
     group = F.when(F.col("dense"), F.xxhash64("family")).otherwise(F.col("group")).alias("group")
     part = F.coalesce("component_id", "doc_id").alias("part")
     members = members.join(known, "doc_id", "left")
-    members = pin_compactly(members.select(group, "doc_id", "weight", part).distinct())
+    return pin_compactly(members.select(group, "doc_id", "weight", part).distinct())
+
+
+def _open_pairings(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows ``(pairing, doc_id)`` that bring together any two of a group that may yet be joined."""
+    plans = _plan_blocks(members, similarity)
+    crowded = plans.where(F.col("outer") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        return _pair_blocks(members, plans)
+
+    outsiders = members.join(crowded, "group").where("part != main_part")
+    crowds = outsiders.select("group", "doc_id").distinct().join(texts, "doc_id")
+    sets_of = partial(shingle_sets, shingle_words=similarity.shingle_words)
+    distinctive = find_distinctive(crowds, sets_of, similarity.percent)
+    # The distinctive members of a group become one part, the null one.
+    marks = distinctive.members.withColumn("distinctive", F.lit(True))
+    part = F.when(F.col("distinctive").isNull(), F.col("part"))
+    members = pin(members.join(marks, ["group", "doc_id"], "left").withColumn("part", part))
+    pairs = distinctive.pairs.select(
+        F.xxhash64("doc_id", "other"), F.explode(F.array("doc_id", "other"))
+    )
+    return _pair_blocks(members, _plan_blocks(members, similarity)).union(pairs)
+
 
+def _plan_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per group of several parts: its ``main_part``, and how many blocks it and the rest fill."""
+    block_weight = similarity.block_bytes / 2
     parts = members.groupBy("group", "part").agg(F.sum("weight").alias("weight"))
     plans = parts.groupBy("group").agg(
         F.max_by("part", "weight").alias("main_part"),
         F.ceil(F.max("weight") / block_weight).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer"),
     )
-    planned = members.join(broadcast_if_small(plans.where(F.col("outer") > 0)), "group")
+    return broadcast_if_small(plans.where(F.col("outer") > 0))
+
 
+def _pair_blocks(members: DataFrame, plans: DataFrame) -> DataFrame:
+    planned = members.join(plans, "group")
     # Blocks of the main part are numbered from -1 downwards and need not meet each other.
-    in_main, draw = F.col("part") == F.col("main_part"), F.xxhash64("doc_id")
+    in_main, draw = F.col("part").eqNullSafe(F.col("main_part")), F.xxhash64("doc_id")
     block = F.when(in_main, -1 - F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
     lowest = F.when(in_main, 0).otherwise(-F.col("inner"))
     partner = F.explode(F.array_remove(F.sequence(lowest, F.col("outer") - 1), block))

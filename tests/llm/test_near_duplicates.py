@@ -1,16 +1,18 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
 import string
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from gaugehouse.llm.chosen_path import Forest
-from gaugehouse.llm.near_duplicates import Similarity, duplicate_classes
+from gaugehouse.llm.crowds import find_distinctive
+from gaugehouse.llm.near_duplicates import Similarity, duplicate_classes, shingle_sets
 from gaugehouse.llm.queries import near_duplicate_classes
 from tests.llm.support import documents, edited, prose, sample_column, split_words, words
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 COLUMNS = "doc_id n_shingles component_id kept"
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -59,6 +61,31 @@ def test_crowds_larger_than_a_leaf_and_a_block_lose_no_link(spark, as_if_large):
     assert_rows(found, COLUMNS, all_pairs_classes(texts, 5))
 
 
+def test_pages_of_one_template_lose_no_link(spark, as_if_large):
+    template = prose(1, 160)
+    pages = [f"{template} {prose(seed, 22 + seed % 12)}" for seed in range(10, 210)]
+    twins = [edited(text, 1000 + seed, 1 + seed % 5) for seed, text in enumerate(pages[:40])]
+    near_copies = [edited(pages[50], 2000 + seed, 1) for seed in range(25)]
+    texts = [*pages, *twins, *near_copies, f"{template} {prose(2, 16)}"]
+    tight = Similarity(forest=Forest(leaf_size=8), block_bytes=40_000)
+    found = duplicate_classes(documents(spark, texts), tight)
+    assert_rows(found, COLUMNS, all_pairs_classes(texts, 5))
+
+
+def test_distinctive_members_meet_only_where_rare_shingles_allow_a_link(spark):
+    def page(*own):
+        return " ".join(f"w{number}" for number in (*range(-70, 0), *own))
+
+    rows = [(7, doc_id, page(*range(100 * doc_id, 100 * doc_id + 20))) for doc_id in range(30)]
+    at_threshold, just_below = page(*range(10, 30)), page(*range(111, 131))
+    two_texts = [(7, 32, page()), (7, 32, page(*range(50, 70)))]
+    rows += [(7, 30, at_threshold), (7, 31, just_below), *two_texts]
+    crowd = frame(spark, rows, "group long, doc_id long, text string")
+    found = find_distinctive(crowd, partial(shingle_sets, shingle_words=1), 80)
+    assert_rows(found.members, "doc_id", [(doc_id,) for doc_id in range(32)])
+    assert_rows(found.pairs, "doc_id other", [(0, 30)])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_number_of_trees_gives_the_recall_in_a_simulation(threshold):
     forest, draw = Forest(recall=0.95, depth=6), np.random.default_rng(1)
