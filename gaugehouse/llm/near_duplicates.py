@@ -90,11 +90,21 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The kept rows of ``docs`` with all their columns; of rows equal in id and text, only one."""
-    dropped = duplicate_classes(docs, similarity).where("NOT kept").select("doc_id")
-    dropped = dropped.toDF("dropped_id")
-    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """The kept rows of ``docs`` with all their columns; of rows equal in id and text, only one.
+
+    Only the rows of repeated ids are compared by their text. The others are filtered by id, where
+    they are read as long as Spark can broadcast the ids that go.
+    """
+    by_id = duplicate_classes(docs, similarity).groupBy(F.col("doc_id").alias("id"), "kept")
+    exceptions = pin(by_id.count().where("NOT kept OR count > 1"))
+
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), how)
+
+    singles, repeated = matching(exceptions, "left_anti"), exceptions.where("kept")
+    if repeated.isEmpty():
+        return singles
+    return singles.union(matching(pin(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:

@@ -9,7 +9,12 @@ import pytest
 
 from gaugehouse.llm.chosen_path import Forest
 from gaugehouse.llm.crowds import find_distinctive
-from gaugehouse.llm.near_duplicates import Similarity, duplicate_classes, shingle_sets
+from gaugehouse.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    duplicate_classes,
+    shingle_sets,
+)
 from gaugehouse.llm.queries import near_duplicate_classes
 from tests.llm.support import documents, edited, prose, sample_column, split_words, words
 from tests.support import assert_rows, frame
@@ -86,6 +91,13 @@ def test_distinctive_members_meet_only_where_rare_shingles_allow_a_link(spark):
     assert_rows(found.pairs, "doc_id other", [(0, 30)])
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, [prose(1), prose(2), prose(1), None]))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert_rows(kept, "doc_id", [(0,), (1,), (3,)])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_number_of_trees_gives_the_recall_in_a_simulation(threshold):
     forest, draw = Forest(recall=0.95, depth=6), np.random.default_rng(1)
