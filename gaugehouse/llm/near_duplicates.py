@@ -127,7 +127,8 @@ def _sketch(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 def _near_links(docs: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     groups = pin_compactly(suspect_groups(originals, similarity.percent / 100, similarity.forest))
-    families = least_reachable(groups.select("doc_id", "first_id")).toDF("doc_id", "family")
+    # Pinned, so that Spark knows their size and need not shuffle all texts to fetch a few.
+    families = pin(least_reachable(groups.select("doc_id", "first_id")).toDF("doc_id", "family"))
     heaviest = F.lit(similarity.block_bytes // _FEWEST_ROWS_PER_BLOCK)
     weight = F.least(F.octet_length("text") + _ROW_WEIGHT, heaviest).alias("weight")
     texts = docs.select(document_id(), whole_text()).select("*", weight)
