@@ -21,6 +21,8 @@ type Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 1 << 20
 # Counted for every row on top of its text, which bounds the rows in a slice of tiny texts.
 _ROW_BYTES = 256
+# Spark's own limit is 64 MB, and a batch lies in several buffers outside the executor's heap.
+_BATCH_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _ARCHIVE = "gaugehouse-tasks.zip"
 _SHIPPING = Lock()
 
@@ -36,16 +38,17 @@ def document_id() -> Column:
 
 def per_text(docs: DataFrame, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that ``kernel`` computes from the texts of ``docs``, one value for each."""
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[start:end]) for start, end in _slice_bounds(texts)])
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([kernel(some["text"]) for some in slices])
 
     return F.arrow_udf(over_slices, returns)(whole_text())
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -69,12 +72,21 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in _slice_bounds(batch["text"]):
             yield batch[start:end]
+        # Workers are reused, and numpy cannot use the freed memory that Arrow holds back.
+        pa.default_memory_pool().release_unused()
 
 
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session's owner chose a size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that they need not have it installed."""
     package = Path(__file__).parents[1]
