@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from gaugehouse.errors import ConcurrentWrite
 from gaugehouse.files import Folder
+from gaugehouse.partitions import unsorted_writes
 from gaugehouse.schemas import require_same_columns
 
 Day = date | None
@@ -164,7 +165,8 @@ class Table:
             rows = rows.withColumn("id", F.coalesce("id", new_id))
             rows = rows.observe(ids, F.max("id").alias("greatest"))
         writer = rows.write.partitionBy(layout.day_column) if layout.day_column else rows.write
-        writer.parquet(self._folder.path(f"data/{write}"))
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(self._folder.path(f"data/{write}"))
         return max(last_id, ids.get["greatest"] or 0) if layout.numbered else last_id
 
     def _parts(self, write: str) -> list[str]:

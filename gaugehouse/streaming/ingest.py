@@ -1,11 +1,14 @@
 """Streams that load rows: landed files, and readings without their copies."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.operators.incremental import distinct_days
+from gaugehouse.operators.repeats import split_repeats
+from gaugehouse.partitions import colocate, is_scattered
 from gaugehouse.runtime import concurrently
-from gaugehouse.schemas import READING_COLUMNS
+from gaugehouse.schemas import READING_COLUMNS, STATION_DAY
 from gaugehouse.sources.landed_files import records, refused_files, sound_files
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.batches import Batch, start
@@ -34,14 +37,20 @@ def drop_copies(
     """Append the first copy of each reading to ``stream.distinct_readings``.
 
     Copies share their date, so a batch is compared only with the stored rows of its own days.
+    A reading that is alone at its station and time has no copy, and skips the comparison.
     """
     table = warehouse.table("stream.distinct_readings")
 
     def append_unseen(batch: Batch) -> None:
-        unseen = batch.rows.distinct()
+        rows = batch.rows.withColumn("is_new", F.lit(True))
         if table.days():
-            unseen = unseen.subtract(table.read(distinct_days(batch.rows)))
-        table.append(unseen)
+            stored = table.read(distinct_days(batch.rows))
+            rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+        alone, rest = split_repeats(rows)
+        copies = colocate(rest, STATION_DAY).groupBy(READING_COLUMNS)
+        firsts = copies.agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+        unseen = alone.where("is_new").unionByName(firsts.hint("rebalance", "input_date"))
+        table.append(unseen.drop("is_new"), gather=is_scattered(batch.rows, "input_date"))
 
     stream = readings.select(READING_COLUMNS)
     return start("distinct_readings", stream, warehouse, append_unseen, every)
