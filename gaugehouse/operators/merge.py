@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.incremental import distinct_days
+from gaugehouse.operators.repeats import split_repeats
+from gaugehouse.partitions import colocate, is_scattered
+from gaugehouse.schemas import READING_KEY, STATION_DAY
 from gaugehouse.sources.table import Day, Progress, Table
 
 
@@ -41,21 +44,32 @@ def merge_into(
     batch: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     progress: Progress | None = None,
+    gather: bool = True,
 ) -> set[Day]:
     """Atomically replace the days that ``batch`` touches by ``combine(stored, batch)``.
 
     Other days are neither read nor written, so a merge costs the same however old the table is.
     """
     touched = distinct_days(batch, table.layout.day_column) if table.days() else set()
-    return table.replace_days(combine(table.read(touched), batch), touched, progress)
+    return table.replace_days(combine(table.read(touched), batch), touched, progress, gather)
 
 
 def upsert(
     table: Table, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str | Column]
 ) -> set[Day]:
-    """Merge so that each key keeps its row of the highest precedence. Repeating it is harmless."""
+    """Merge so that each key keeps its row of the highest precedence. Repeating it is harmless.
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return greatest_per_key(stored.unionByName(new), keys, precedence)
+    Of readings keyed by station and time, only those that may have a rival are compared.
+    """
+    of_readings = set(READING_KEY) <= set(keys)
 
-    return merge_into(table, batch, combine)
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new)
+        if not of_readings:
+            return greatest_per_key(both, keys, precedence)
+        alone, rest = split_repeats(both)
+        winners = greatest_per_key(colocate(rest, STATION_DAY), keys, precedence)
+        return alone.unionByName(winners.hint("rebalance", "input_date"))
+
+    gather = not of_readings or is_scattered(batch, "input_date")
+    return merge_into(table, batch, combine, gather=gather)

@@ -102,14 +102,18 @@ class Table:
         return self._write(rows, progress, lambda day, written: True, gather)
 
     def replace_days(
-        self, rows: DataFrame, days: Collection[Day] = (), progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[Day] = (),
+        progress: Progress | None = None,
+        gather: bool = True,
     ) -> set[Day]:
         """Replace the days that ``rows`` hold, and empty any other of ``days``."""
 
         def keeps(day: Day, written: set[Day]) -> bool:
             return day not in written and day not in days
 
-        return self._write(rows, progress, keeps, gather=len(days) != 1)
+        return self._write(rows, progress, keeps, gather and len(days) != 1)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
         """Replace all rows."""

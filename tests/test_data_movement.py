@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
+from gaugehouse.plans import ingest
 from gaugehouse.schemas import CELLS
 from gaugehouse.streaming.ingest import drop_copies
 from tests.support import bag, reading, readings
@@ -71,3 +72,13 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark):
     with unsorted_writes(session):
         assert session.conf.get(option) == "3"
     assert session.conf.get(option) == "3"
+
+
+def test_merging_readings_shuffles_only_rivals(spark, warehouse, archive):
+    changes = {"temperature_c": F.lit("-9"), "loaded_at": F.expr("loaded_at + INTERVAL 1 DAY")}
+    with Work(spark) as work:
+        for batch in (archive, archive.where("city_code = '7'").withColumns(changes)):
+            ingest.merge_latest_readings(warehouse, batch)
+    assert work.shuffled_rows < ROWS / 5
+    latest = warehouse.read("warehouse.latest_readings")
+    assert (latest.count(), latest.where("temperature_c = '-9'").count()) == (ROWS, 4 * 144)
