@@ -55,7 +55,7 @@ def append_new_days(
     def due(fact: str) -> DataFrame:
         return plain_names(facts.readings_due(warehouse, fact), names)
 
-    detailed = facts.append_detail_fact(warehouse, due(_DETAIL))
+    detailed = facts.append_detail_fact(warehouse, due(_DETAIL), gather=False)
     return detailed | facts.append_daily_fact(warehouse, due(_DAILY), directions, places=places)
 
 

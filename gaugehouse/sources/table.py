@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from gaugehouse.errors import ConcurrentWrite
 from gaugehouse.files import Folder
-from gaugehouse.partitions import unsorted_writes
+from gaugehouse.partitions import is_scattered, unsorted_writes
 from gaugehouse.schemas import require_same_columns
 
 Day = date | None
@@ -93,11 +93,12 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def append(
-        self, rows: DataFrame, progress: Progress | None = None, gather: bool = True
+        self, rows: DataFrame, progress: Progress | None = None, gather: bool | None = True
     ) -> set[Day]:
         """Add rows. Fails, naming the columns, if they differ from the table's.
 
-        Turn ``gather`` off to save the shuffle where the rows are split by day already.
+        Turn ``gather`` off to save the shuffle where the rows are split by day already. With
+        ``None``, a first pass over their days finds that out, which suits rows read from files.
         """
         return self._write(rows, progress, lambda day, written: True, gather)
 
@@ -115,14 +116,16 @@ class Table:
 
         return self._write(rows, progress, keeps, gather and len(days) != 1)
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
+    def overwrite(
+        self, rows: DataFrame, progress: Progress | None = None, gather: bool | None = True
+    ) -> set[Day]:
         """Replace all rows."""
-        return self._write(rows, progress, keeps=None, gather=True)
+        return self._write(rows, progress, keeps=None, gather=gather)
 
     def rebuild(self, rows: DataFrame, progress: Progress | None = None) -> set[Day]:
         """Replace all rows, and take their columns as the table's from now on."""
         undeclared = Table(self.spark, self._folder.location, replace(self.layout, schema=None))
-        return undeclared.overwrite(rows, progress)
+        return undeclared.overwrite(rows, progress, gather=None)
 
     def unused_folders(self) -> list[str]:
         """Replaced or unfinished output, for a retention policy to expire while no job runs."""
@@ -139,7 +142,7 @@ class Table:
         rows: DataFrame,
         progress: Progress | None,
         keeps: Callable[[Day, set[Day]], bool] | None,
-        gather: bool,
+        gather: bool | None,
     ) -> set[Day]:
         head = self._head()
         if self.layout.numbered and "id" not in rows.columns:
@@ -150,8 +153,9 @@ class Table:
 
         write = f"write_id={uuid4().hex}"
         ordered = rows.selectExpr(*map(quoted, schema.names)).toDF(*schema.names)
-        if gather and self.layout.day_column:
-            ordered = ordered.hint("rebalance", self.layout.day_column)
+        day_column = self.layout.day_column
+        if day_column and (is_scattered(ordered, day_column) if gather is None else gather):
+            ordered = ordered.hint("rebalance", day_column)
         last_id = self._save(ordered, write, head.last_id)
         added = self._parts(write)
         written = {_day_of(name) for name in added}

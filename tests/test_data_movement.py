@@ -7,9 +7,10 @@ from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
 from gaugehouse.plans import ingest
+from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.schemas import CELLS
 from gaugehouse.streaming.ingest import drop_copies
-from tests.support import bag, reading, readings
+from tests.support import bag, compass, reading, readings
 from tests.work import Work
 
 ROWS = 4 * 100 * 144
@@ -82,3 +83,17 @@ def test_merging_readings_shuffles_only_rivals(spark, warehouse, archive):
     assert work.shuffled_rows < ROWS / 5
     latest = warehouse.read("warehouse.latest_readings")
     assert (latest.count(), latest.where("temperature_c = '-9'").count()) == (ROWS, 4 * 144)
+
+
+def test_a_refresh_copies_the_readings_without_a_shuffle(spark, warehouse, archive):
+    with Work(spark) as work:
+        warehouse.table("raw.readings").rebuild(archive)
+        changes = full_refresh(warehouse, compass(spark))
+    assert work.shuffled_rows < ROWS / 4
+    assert bag(changes, "detail_rows") == {(144,): 400}
+
+
+def test_a_rebuild_still_gathers_scattered_days(warehouse, archive):
+    raw = warehouse.table("raw.readings")
+    raw.rebuild(archive.repartition(8))
+    assert (len(raw.read().inputFiles()), raw.read().count()) == (4, ROWS)
