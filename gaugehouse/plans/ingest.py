@@ -33,7 +33,10 @@ _LAST_NIGHT = "last_night"
 
 
 def append_raw(
-    warehouse: Warehouse, readings: DataFrame, progress: Progress | None = None, gather: bool = True
+    warehouse: Warehouse,
+    readings: DataFrame,
+    progress: Progress | None = None,
+    gather: bool | None = None,
 ) -> set[Day]:
     """Append readings to the raw table as they are, whether or not it holds them already."""
     readings = plain_names(readings)
@@ -100,7 +103,7 @@ def load_landed_files(
         require_expected_headers(deliveries.headers())
     # The append comes last, so a load that fails has loaded nothing and can be run again.
     warehouse.quarantine("files", deliveries.refused)
-    append_raw(warehouse, deliveries.records())
+    append_raw(warehouse, deliveries.records(), gather=True)
 
 
 def append_waiting_loads(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
-from gaugehouse.plans import ingest
+from gaugehouse.plans import facts, ingest
 from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.schemas import CELLS
 from gaugehouse.streaming.ingest import drop_copies
@@ -97,3 +97,11 @@ def test_a_rebuild_still_gathers_scattered_days(warehouse, archive):
     raw = warehouse.table("raw.readings")
     raw.rebuild(archive.repartition(8))
     assert (len(raw.read().inputFiles()), raw.read().count()) == (4, ROWS)
+
+
+def test_waiting_loads_reach_the_detail_fact_unshuffled_and_unsorted(spark, warehouse, archive):
+    with Work(spark) as work:
+        ingest.append_waiting_loads(warehouse, archive)
+        facts.update_detail_fact(warehouse)
+    assert work.shuffled_rows < ROWS / 100 and work.memory_of_writes(ROWS) == 0
+    assert warehouse.read("warehouse.detail_fact").count() == ROWS
