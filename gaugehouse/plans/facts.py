@@ -17,6 +17,7 @@ from gaugehouse.errors import DataTestFailed
 from gaugehouse.operators.daily import daily_summary
 from gaugehouse.operators.incremental import newer_than
 from gaugehouse.operators.merge import side_by_side
+from gaugehouse.operators.repeats import bit_of
 from gaugehouse.operators.staging import plain_names
 from gaugehouse.quality.checks import not_null_check, source_freshness
 from gaugehouse.runtime import concurrently
@@ -151,10 +152,16 @@ def rows_by_day(warehouse: Warehouse) -> DataFrame:
     def counted(table: str, *counts: Column) -> DataFrame:
         return warehouse.read(table).groupBy("input_date").agg(*counts)
 
-    rows, ids = F.count("*"), F.count_distinct("id").alias("detail_ids")
+    # Distinct ids are counted as bits, so up to 64 neighbouring ones travel as a single row.
+    rows, detail = F.count("*"), warehouse.read("warehouse.detail_fact")
+    words = detail.groupBy("input_date", F.shiftright("id", 6)).agg(
+        rows.alias("rows"), F.bit_count(F.bit_or(bit_of(F.col("id")))).alias("ids")
+    )
     layers = [
         counted("raw.readings", rows.alias("raw_rows")),
-        counted("warehouse.detail_fact", rows.alias("detail_rows"), ids),
+        words.groupBy("input_date").agg(
+            F.sum("rows").alias("detail_rows"), F.sum("ids").alias("detail_ids")
+        ),
         counted("warehouse.daily_fact", rows.alias("daily_rows")),
     ]
     return side_by_side(layers, ["input_date"]).fillna(0)

@@ -105,3 +105,14 @@ def test_waiting_loads_reach_the_detail_fact_unshuffled_and_unsorted(spark, ware
         facts.update_detail_fact(warehouse)
     assert work.shuffled_rows < ROWS / 100 and work.memory_of_writes(ROWS) == 0
     assert warehouse.read("warehouse.detail_fact").count() == ROWS
+
+
+def test_distinct_ids_are_counted_exactly_without_shuffling_each(spark, warehouse, archive):
+    fact = warehouse.table("warehouse.detail_fact")
+    fact.append(archive)
+    ids = F.explode(F.lit([-1, -1, -65, 63, 64, 64]).cast("array<bigint>")).alias("id")
+    fact.append(readings(spark, reading(None)).select(ids, "*"))
+    with Work(spark) as work:
+        counts = bag(facts.rows_by_day(warehouse).select("detail_rows", "detail_ids"))
+    assert counts == {(14400, 14400): 4, (6, 4): 1}
+    assert work.shuffled_rows < ROWS / 20
