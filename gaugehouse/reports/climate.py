@@ -21,7 +21,8 @@ from gaugehouse.operators.dimensions import with_city_en, with_province_en
 from gaugehouse.operators.quantiles import histogram_percentiles
 from gaugehouse.operators.series import block_order, in_blocks, station_series
 from gaugehouse.operators.staging import numeric_texts, value_counts, without_nulls
-from gaugehouse.schemas import STATION, STATION_DAY
+from gaugehouse.partitions import colocate
+from gaugehouse.schemas import READING_KEY, STATION, STATION_DAY
 
 
 def daily_extremes_and_totals(readings: DataFrame) -> DataFrame:
@@ -39,8 +40,10 @@ def daily_extremes_and_totals(readings: DataFrame) -> DataFrame:
     def total(name: str) -> Column:
         return as_double(exact_sum(exact(F.col(f"{name}.cell"))))
 
+    timed = station_day_rows(readings).where(is_slot_time(F.col("obs_time")))
+    together = colocate(timed.select(*READING_KEY, "loaded_at", *measures), STATION_DAY)
     slots = (
-        numeric_texts(station_day_rows(readings).where(is_slot_time(F.col("obs_time"))), measures)
+        numeric_texts(together, measures)
         .groupBy("city_code", "obs_time", "input_date", "province_code")
         .agg(*map(loaded_last, measures))
     )

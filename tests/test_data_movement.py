@@ -8,6 +8,7 @@ from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
 from gaugehouse.plans import facts, ingest
 from gaugehouse.plans.refresh import full_refresh
+from gaugehouse.reports import climate
 from gaugehouse.schemas import CELLS
 from gaugehouse.streaming.ingest import drop_copies
 from tests.support import bag, compass, reading, readings
@@ -116,3 +117,10 @@ def test_distinct_ids_are_counted_exactly_without_shuffling_each(spark, warehous
         counts = bag(facts.rows_by_day(warehouse).select("detail_rows", "detail_ids"))
     assert counts == {(14400, 14400): 4, (6, 4): 1}
     assert work.shuffled_rows < ROWS / 20
+
+
+def test_daily_extremes_shuffle_each_reading_once(spark, archive):
+    with Work(spark) as work:
+        days = bag(climate.daily_extremes_and_totals(archive).select("low_c", "high_c"))
+    assert days == {(0.0, 6.0): 400}
+    assert work.shuffled_rows < ROWS * 1.02
