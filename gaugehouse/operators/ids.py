@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.partitions import task_count
 from gaugehouse.runtime import pin, small_frame
 
 
@@ -14,12 +15,13 @@ def consecutive_ids(rows: DataFrame, order_by: Sequence[str], last_id: int = 0)
     Rows are sorted into ranges and numbered within each; every range is then shifted by the sizes
     of those before it. The ranges are pinned first, so that the sizes and the numbers are sure to
     describe the same split. Rows that tie in ``order_by`` may be parted by the input split they
-    came from, which keeps a mass of equal rows out of a single range.
+    came from, which keeps a mass of equal rows out of a single range. The number of ranges follows
+    the number of rows, so no task sorts more as the table grows.
     """
     order = [F.col(column).asc_nulls_last() for column in order_by]
     ranges = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(task_count(rows.sparkSession, rows.count()), *order, "_origin")
         .sortWithinPartitions(*order)
     )
     numbered = pin(

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.ids import consecutive_ids
 from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
 from gaugehouse.plans import facts, ingest
 from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.reports import climate
-from gaugehouse.schemas import CELLS
+from gaugehouse.schemas import CELLS, READING_KEY
 from gaugehouse.streaming.ingest import drop_copies
 from tests.support import bag, compass, reading, readings
 from tests.work import Work
@@ -124,3 +125,11 @@ def test_daily_extremes_shuffle_each_reading_once(spark, archive):
         days = bag(climate.daily_extremes_and_totals(archive).select("low_c", "high_c"))
     assert days == {(0.0, 6.0): 400}
     assert work.shuffled_rows < ROWS * 1.02
+
+
+def test_more_rows_are_numbered_in_more_ranges(archive, monkeypatch):
+    monkeypatch.setattr("gaugehouse.partitions.ROWS_PER_TASK", ROWS // 40)
+    numbered = consecutive_ids(archive.select(READING_KEY), READING_KEY)
+    assert len(numbered.inputFiles()) >= 40
+    ids = numbered.orderBy(READING_KEY).toArrow()["id"].to_pylist()
+    assert ids == list(range(1, ROWS + 1))
