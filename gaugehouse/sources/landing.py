@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.files import Folder
+from gaugehouse.partitions import is_scattered, unsorted_writes
 
 # UTF-8 with a header line; quotes are doubled, and padding is part of a value.
 CSV_DIALECT = {
@@ -57,11 +58,17 @@ class Landing:
         return True
 
     def put_each(self, rows: DataFrame, name: Column) -> list[str]:
-        """Land one extract per value of ``name`` in a single pass, and return their names."""
+        """Land one extract per value of ``name`` in a single write, and return their names.
+
+        The rows are shuffled only if they would otherwise make many small files.
+        """
         draft = f"_drafts/{uuid4().hex}"
-        gathered = rows.withColumn("extract", name).hint("rebalance", "extract")
-        writer = gathered.write.partitionBy("extract")
-        writer.options(**_WRITE_OPTIONS).csv(self._folder.path(draft))
+        named = rows.withColumn("extract", name)
+        if is_scattered(named, "extract"):
+            named = named.hint("rebalance", "extract")
+        writer = named.write.partitionBy("extract")
+        with unsorted_writes(rows.sparkSession):
+            writer.options(**_WRITE_OPTIONS).csv(self._folder.path(draft))
         names = [entry.removeprefix("extract=") for entry in self._folder.entries(draft)]
         for extract in names:
             self._publish(f"{draft}/extract={extract}", extract)

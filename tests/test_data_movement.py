@@ -133,3 +133,12 @@ def test_more_rows_are_numbered_in_more_ranges(archive, monkeypatch):
     assert len(numbered.inputFiles()) >= 40
     ids = numbered.orderBy(READING_KEY).toArrow()["id"].to_pylist()
     assert ids == list(range(1, ROWS + 1))
+
+
+def test_extracts_are_written_where_their_rows_are_read(spark, warehouse, archive):
+    name, rows = F.date_format("input_date", "yyyyMMdd'.csv'"), archive.drop("loaded_at")
+    with Work(spark) as work:
+        names = warehouse.landing.put_each(rows, name)
+    assert work.shuffled_rows < ROWS / 100 and work.memory_of_writes(ROWS) == 0
+    landed = warehouse.landing.read_each(names, rows.schema.toDDL())
+    assert len(names) == 4 and bag(landed.drop("extract_name")) == bag(rows)
