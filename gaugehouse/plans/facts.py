@@ -31,7 +31,9 @@ _CHECKED_THROUGH = "checked_through"
 _SOURCE_COLUMNS = "source_columns"
 
 
-def append_detail_fact(warehouse: Warehouse, readings: DataFrame, gather: bool = True) -> set[Day]:
+def append_detail_fact(
+    warehouse: Warehouse, readings: DataFrame, gather: bool | None = None
+) -> set[Day]:
     """Append the newer readings unchanged, each with an id, and return their days.
 
     The first build takes every row, even those without a date. See ``Table.append`` for ``gather``.

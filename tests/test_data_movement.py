@@ -142,3 +142,10 @@ def test_extracts_are_written_where_their_rows_are_read(spark, warehouse, archiv
     assert work.shuffled_rows < ROWS / 100 and work.memory_of_writes(ROWS) == 0
     landed = warehouse.landing.read_each(names, rows.schema.toDDL())
     assert len(names) == 4 and bag(landed.drop("extract_name")) == bag(rows)
+
+
+def test_the_detail_fact_takes_an_archive_without_a_shuffle(spark, warehouse, archive):
+    with Work(spark) as work:
+        facts.append_detail_fact(warehouse, archive)
+    assert work.shuffled_rows < ROWS / 100
+    assert bag(warehouse.read("warehouse.detail_fact").drop("id")) == bag(archive)
