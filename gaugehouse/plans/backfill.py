@@ -38,10 +38,11 @@ def backfill(
     if not days:
         return days
     _close_gap(warehouse, directions, max(days))
-    corrected, daily = stored_readings(warehouse, days), warehouse.table(_DAILY)
+    corrected = stored_readings(warehouse, days)
+    detail, daily = warehouse.table(_DETAIL), warehouse.table(_DAILY)
     concurrently(
         warehouse.spark,
-        lambda: report_null_codes(warehouse, warehouse.table(_DETAIL).replace_days(corrected)),
+        lambda: report_null_codes(warehouse, detail.replace_days(corrected, gather=False)),
         lambda: daily.replace_days(daily_summary(corrected, directions), days),
     )
     if published := days & warehouse.table("published.temperatures").days():

@@ -8,11 +8,12 @@ from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
 from gaugehouse.plans import facts, ingest
+from gaugehouse.plans.backfill import backfill
 from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.reports import climate
 from gaugehouse.schemas import CELLS, READING_KEY
 from gaugehouse.streaming.ingest import drop_copies
-from tests.support import bag, compass, reading, readings
+from tests.support import at, bag, compass, csv_text, frame, jan, reading, readings
 from tests.work import Work
 
 ROWS = 4 * 100 * 144
@@ -149,3 +150,13 @@ def test_the_detail_fact_takes_an_archive_without_a_shuffle(spark, warehouse, ar
         facts.append_detail_fact(warehouse, archive)
     assert work.shuffled_rows < ROWS / 100
     assert bag(warehouse.read("warehouse.detail_fact").drop("id")) == bag(archive)
+
+
+def test_a_backfill_of_two_days_shuffles_them_only_into_the_raw_table(spark, warehouse, archive):
+    ingest.catch_up(warehouse, archive, compass(spark))
+    text = csv_text(*[reading(1), reading(2)] * 5000)
+    files = frame(spark, [(1, "f.csv", at(9), text)], "landed_files")
+    with Work(spark) as work:
+        backfill(warehouse, files, compass(spark), [jan(1), jan(2)])
+    assert work.shuffled_rows < 11_000
+    assert warehouse.read("warehouse.detail_fact").count() == ROWS / 2 + 10_000
