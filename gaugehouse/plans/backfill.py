@@ -12,7 +12,7 @@ from gaugehouse.operators.merge import merge_into
 from gaugehouse.plans.facts import report_null_codes, stored_readings, update_facts
 from gaugehouse.plans.ingest import as_nightly_load
 from gaugehouse.plans.publish import merge_actuals
-from gaugehouse.runtime import concurrently, pin
+from gaugehouse.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, concurrently, pin
 from gaugehouse.schemas import READING_COLUMNS, READING_SCHEMA, STATION_DAY
 from gaugehouse.sources.deliveries import Deliveries, as_deliveries
 from gaugehouse.sources.pages import refetched_readings
@@ -71,12 +71,16 @@ def backfill_pages(
     if not extracts:
         return replaced
 
+    station_days = broadcast_if_small(replaced.select(STATION_DAY))
+    # Stored rows stay split by day, unless the join has too many keys to broadcast.
+    gather = replaced.count() > BROADCAST_ROW_LIMIT
+
     def swap(stored: DataFrame, new: DataFrame) -> DataFrame:
-        others = stored.join(replaced, STATION_DAY, "left_anti")
-        return others.unionByName(new, allowMissingColumns=True)
+        others = stored.join(station_days, STATION_DAY, "left_anti")
+        return others.unionByName(new.hint("rebalance", "input_date"), allowMissingColumns=True)
 
     def replace_in(table: str, rows: DataFrame) -> set[Day]:
-        return merge_into(warehouse.table(table), rows, swap)
+        return merge_into(warehouse.table(table), rows, swap, gather=gather)
 
     landed = warehouse.landing.read_each(extracts, READING_SCHEMA).drop("extract_name")
     corrected, summary = as_nightly_load(landed), pin(daily_summary(landed, directions))

@@ -8,7 +8,7 @@ from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
 from gaugehouse.plans import facts, ingest
-from gaugehouse.plans.backfill import backfill
+from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.reports import climate
 from gaugehouse.schemas import CELLS, READING_KEY
@@ -160,3 +160,15 @@ def test_a_backfill_of_two_days_shuffles_them_only_into_the_raw_table(spark, war
         backfill(warehouse, files, compass(spark), [jan(1), jan(2)])
     assert work.shuffled_rows < 11_000
     assert warehouse.read("warehouse.detail_fact").count() == ROWS / 2 + 10_000
+
+
+def test_a_page_backfill_does_not_shuffle_the_other_stations(spark, warehouse, archive):
+    ingest.catch_up(warehouse, archive, compass(spark))
+    url = "https://obs.example.org/stats/tenmin?prec_no=01&block_no=7&year=2024&month=1&day="
+    html = f"<html><tr><td>12:00</td>{'<td>1</td>' * 10}</tr></html>"
+    pages = frame(spark, [(n, f"{url}{n}", at(9), 200, html) for n in (1, 2)], "reading_pages")
+    stations = frame(spark, [("01", "7")], "province_code string, city_code string")
+    with Work(spark) as work:
+        backfill_pages(warehouse, pages, stations, compass(spark), [jan(2), jan(3)])
+    assert work.shuffled_rows < ROWS / 100
+    assert warehouse.read("warehouse.detail_fact").count() == ROWS - 2 * 143
