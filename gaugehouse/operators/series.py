@@ -15,6 +15,7 @@ from gaugehouse.functions.clock import SLOTS_PER_DAY, is_slot_time, slot_number
 from gaugehouse.functions.exact import as_double, exact, exact_sum
 from gaugehouse.operators.merge import greatest_per_key
 from gaugehouse.operators.staging import without_nulls
+from gaugehouse.partitions import colocate
 
 BLOCK_SLOTS = 32 * SLOTS_PER_DAY
 
@@ -34,10 +35,17 @@ def measured_points(readings: DataFrame, measure: str) -> DataFrame:
     return numeric.select("city_code", "slot", "loaded_at", value, cell)
 
 
-def station_series(readings: DataFrame, measure: str) -> DataFrame:
-    """One point per station and instant: the value loaded last, and of those the greatest."""
-    points = measured_points(readings, measure)
-    return greatest_per_key(points, ["city_code", "slot"], ["loaded_at", "value"]).drop("loaded_at")
+def station_series(readings: DataFrame, measure: str, look_back: int | None = None) -> DataFrame:
+    """One point per station and instant: the value loaded last, and of those the greatest.
+
+    With ``look_back`` the points come ``in_blocks``, and choosing them shares one shuffle, into
+    tasks of bounded size, with the ``block_order`` windows that follow.
+    """
+    points, keys = measured_points(readings, measure), ["city_code", "slot"]
+    if look_back is not None:
+        points = colocate(in_blocks(points, look_back), ["city_code", "block"])
+        keys = ["city_code", "block", "slot"]
+    return greatest_per_key(points, keys, ["loaded_at", "value"]).drop("loaded_at")
 
 
 def in_blocks(series: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:

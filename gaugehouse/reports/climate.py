@@ -19,7 +19,7 @@ from gaugehouse.functions.exact import (
 from gaugehouse.operators.daily import station_day_rows
 from gaugehouse.operators.dimensions import with_city_en, with_province_en
 from gaugehouse.operators.quantiles import histogram_percentiles
-from gaugehouse.operators.series import block_order, in_blocks, station_series
+from gaugehouse.operators.series import block_order, station_series
 from gaugehouse.operators.staging import numeric_texts, value_counts, without_nulls
 from gaugehouse.partitions import colocate
 from gaugehouse.schemas import READING_KEY, STATION, STATION_DAY
@@ -110,10 +110,8 @@ def rolling_rain_peaks(readings: DataFrame, window_hours: Sequence[int] = (1, 3,
 
     A period's total is the difference of two running totals, so its length costs nothing.
     """
-    series = station_series(readings, "precipitation_mm")
-    blocks = in_blocks(series, look_back=max(window_hours) * SLOTS_PER_HOUR).withColumn(
-        "rain", exact(F.col("cell"))
-    )
+    series = station_series(readings, "precipitation_mm", max(window_hours) * SLOTS_PER_HOUR)
+    blocks = series.withColumn("rain", exact(F.col("cell")))
 
     def total_until(hours_ago: int) -> Column:
         span = block_order().rangeBetween(Window.unboundedPreceding, -hours_ago * SLOTS_PER_HOUR)

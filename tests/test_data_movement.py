@@ -172,3 +172,11 @@ def test_a_page_backfill_does_not_shuffle_the_other_stations(spark, warehouse, a
         backfill_pages(warehouse, pages, stations, compass(spark), [jan(2), jan(3)])
     assert work.shuffled_rows < ROWS / 100
     assert warehouse.read("warehouse.detail_fact").count() == ROWS - 2 * 143
+
+
+def test_rain_peaks_shuffle_each_reading_once(spark, archive):
+    steady = archive.withColumn("precipitation_mm", F.lit("0.5"))
+    with Work(spark) as work:
+        peaks = bag(climate.rolling_rain_peaks(steady).select("window_hours", "rain_mm"))
+    assert peaks == {(1, 3.0): 100, (3, 9.0): 100, (24, 72.0): 100}
+    assert work.shuffled_rows < ROWS * 1.02
