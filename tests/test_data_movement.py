@@ -180,3 +180,10 @@ def test_rain_peaks_shuffle_each_reading_once(spark, archive):
         peaks = bag(climate.rolling_rain_peaks(steady).select("window_hours", "rain_mm"))
     assert peaks == {(1, 3.0): 100, (3, 9.0): 100, (24, 72.0): 100}
     assert work.shuffled_rows < ROWS * 1.02
+
+
+def test_the_raw_table_takes_an_archive_without_a_shuffle(spark, warehouse, archive):
+    with Work(spark) as work:
+        ingest.append_raw(warehouse, archive)
+    assert work.shuffled_rows < ROWS / 100
+    assert bag(facts.stored_readings(warehouse)) == bag(archive)
