@@ -10,6 +10,7 @@ from gaugehouse.functions.cells import fingerprint
 from gaugehouse.functions.clock import SLOTS_PER_DAY, instant, is_slot_time, slot_of_day
 from gaugehouse.operators.daily import station_day_rows
 from gaugehouse.operators.staging import cell_counts
+from gaugehouse.partitions import colocate
 from gaugehouse.schemas import CELLS, STATION, STATION_DAY
 
 
@@ -70,10 +71,13 @@ def cell_quality_profile(readings: DataFrame) -> DataFrame:
 def day_completeness(readings: DataFrame) -> DataFrame:
     """Set each station-day against its 144 slots: missing, repeated and contradictory readings."""
     time = F.col("obs_time")
+    narrow = station_day_rows(readings).select(
+        *STATION_DAY,
+        F.when(is_slot_time(time), slot_of_day(time)).alias("slot"),
+        fingerprint(*CELLS).alias("cells"),
+    )
     slots = (
-        station_day_rows(readings)
-        .withColumn("slot", F.when(is_slot_time(time), slot_of_day(time)))
-        .withColumn("cells", fingerprint(*CELLS))
+        colocate(narrow, STATION_DAY)
         .groupBy(*STATION_DAY, "slot")
         .agg(F.count("*").alias("rows"), (F.min("cells") != F.max("cells")).alias("conflicts"))
     )

@@ -10,6 +10,7 @@ from gaugehouse.partitions import colocate, unsorted_writes
 from gaugehouse.plans import facts, ingest
 from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.refresh import full_refresh
+from gaugehouse.quality.checks import day_completeness
 from gaugehouse.reports import climate
 from gaugehouse.schemas import CELLS, READING_KEY
 from gaugehouse.streaming.ingest import drop_copies
@@ -187,3 +188,10 @@ def test_the_raw_table_takes_an_archive_without_a_shuffle(spark, warehouse, arch
         ingest.append_raw(warehouse, archive)
     assert work.shuffled_rows < ROWS / 100
     assert bag(facts.stored_readings(warehouse)) == bag(archive)
+
+
+def test_completeness_shuffles_each_reading_once(spark, archive):
+    with Work(spark) as work:
+        days = bag(day_completeness(archive).select("filled_slots", "conflicting_slots"))
+    assert days == {(144, 0): 400}
+    assert work.shuffled_rows < ROWS * 1.02
