@@ -12,6 +12,7 @@ from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.quality.checks import day_completeness
 from gaugehouse.reports import climate
+from gaugehouse.runtime import pin
 from gaugehouse.schemas import CELLS, READING_KEY
 from gaugehouse.streaming.ingest import drop_copies
 from tests.support import at, bag, compass, csv_text, frame, jan, reading, readings
@@ -195,3 +196,13 @@ def test_completeness_shuffles_each_reading_once(spark, archive):
         days = bag(day_completeness(archive).select("filled_slots", "conflicting_slots"))
     assert days == {(144, 0): 400}
     assert work.shuffled_rows < ROWS * 1.02
+
+
+def test_interleaved_days_get_unique_ids_without_a_sort(spark, warehouse, archive):
+    mixed = pin(archive.coalesce(1).sortWithinPartitions("obs_time", "city_code"))
+    with Work(spark) as work:
+        facts.append_detail_fact(warehouse, mixed.where("input_date < '2024-01-03'"))
+        facts.append_detail_fact(warehouse, mixed)
+    assert work.memory_of_writes(ROWS / 2) == 0
+    fact = warehouse.read("warehouse.detail_fact")
+    assert fact.count() == fact.select("id").distinct().count() == ROWS
