@@ -45,6 +45,18 @@ def append_detail_fact(
     return days
 
 
+def start_detail_fact(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Append an archive of readings, and return all of its rows for loading into other tables.
+
+    A first build stores every row. They then come from the fact's files, which are split by day, so
+    the next load need not gather them again.
+    """
+    fact = warehouse.table("warehouse.detail_fact")
+    first_build = not fact.exists()
+    append_detail_fact(warehouse, archive)
+    return fact.read().select(plain_names(archive).columns) if first_build else archive
+
+
 def update_detail_fact(warehouse: Warehouse) -> set[Day]:
     """Append what is due from the stored raw table, whose files are split by day already."""
     due = readings_due(warehouse, "warehouse.detail_fact")

@@ -10,7 +10,7 @@ from gaugehouse.errors import NoReadings
 from gaugehouse.functions.clock import day_before, extract_name_of, instant
 from gaugehouse.operators.merge import upsert
 from gaugehouse.operators.staging import plain_names, without_nulls
-from gaugehouse.plans.facts import update_detail_fact, update_facts
+from gaugehouse.plans.facts import start_detail_fact, update_detail_fact, update_facts
 from gaugehouse.plans.stages import StageListener, run_stages
 from gaugehouse.runtime import concurrently
 from gaugehouse.schemas import (
@@ -45,6 +45,11 @@ def append_raw(
     return warehouse.table("raw.readings").append(readings, progress, gather)
 
 
+def load_archive(warehouse: Warehouse, archive: DataFrame) -> None:
+    """Start the raw table and the detail fact from an archive, gathering its days once for both."""
+    append_raw(warehouse, start_detail_fact(warehouse, archive))
+
+
 def ingest_pages(
     warehouse: Warehouse,
     reading_pages: DataFrame,

@@ -70,12 +70,7 @@ def readings_ingest_job(
 ) -> DataFrame:
     """The rows that one night's pages add to a detail fact that starts as the raw readings."""
     warehouse = Warehouse.scratch(spark)
-    archive = read_as_delivered(spark, data_dir, "raw_readings")
-    concurrently(
-        spark,
-        lambda: ingest.append_raw(warehouse, archive),
-        lambda: facts.append_detail_fact(warehouse, archive),
-    )
+    ingest.load_archive(warehouse, read_as_delivered(spark, data_dir, "raw_readings"))
     stations = stations_in_use(latest_list(read_input(spark, data_dir, "raw_cities")))
     pages = read_texts(spark, data_dir, "reading_pages")
     days = ingest.ingest_pages(warehouse, pages, stations, interval_end)
@@ -244,11 +239,7 @@ def night_verdict_job(
     """The verdicts of several nights on a warehouse that starts with the archive of readings."""
     warehouse = Warehouse.scratch(spark)
     archive = read_as_delivered(spark, data_dir, "raw_readings")
-    concurrently(
-        spark,
-        lambda: ingest.append_waiting_loads(warehouse, archive),
-        lambda: facts.append_detail_fact(warehouse, archive),
-    )
+    ingest.append_waiting_loads(warehouse, facts.start_detail_fact(warehouse, archive))
     for interval_end in interval_ends:
         try:
             run_night(spark, data_dir, warehouse.location, interval_end, excluded=excluded)
@@ -289,8 +280,7 @@ def _built_from_archive(spark: SparkSession, data_dir: str, directions: DataFram
     archive = read_as_delivered(spark, data_dir, "raw_readings")
     concurrently(
         spark,
-        lambda: ingest.append_raw(warehouse, archive),
-        lambda: facts.append_detail_fact(warehouse, archive),
+        lambda: ingest.load_archive(warehouse, archive),
         lambda: facts.append_daily_fact(warehouse, archive, directions),
     )
     return warehouse

@@ -1,13 +1,15 @@
 """How much the jobs shuffle, sort and hold in one task. All readings are made up for the test."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gaugehouse.errors import SchemaChanged
 from gaugehouse.operators.ids import consecutive_ids
 from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
 from gaugehouse.partitions import colocate, unsorted_writes
-from gaugehouse.plans import facts, ingest
+from gaugehouse.plans import facts, ingest, queries
 from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.refresh import full_refresh
 from gaugehouse.quality.checks import day_completeness
@@ -15,7 +17,7 @@ from gaugehouse.reports import climate
 from gaugehouse.runtime import pin
 from gaugehouse.schemas import CELLS, READING_KEY
 from gaugehouse.streaming.ingest import drop_copies
-from tests.support import at, bag, compass, csv_text, frame, jan, reading, readings
+from tests.support import arrow_table, at, bag, compass, csv_text, frame, jan, reading, readings
 from tests.work import Work
 
 ROWS = 4 * 100 * 144
@@ -206,3 +208,36 @@ def test_interleaved_days_get_unique_ids_without_a_sort(spark, warehouse, archiv
     assert work.memory_of_writes(ROWS / 2) == 0
     fact = warehouse.read("warehouse.detail_fact")
     assert fact.count() == fact.select("id").distinct().count() == ROWS
+
+
+def test_an_ingest_gathers_a_scattered_archive_only_once(spark, archive, tmp_path):
+    archive.repartition(8, "city_code").write.parquet(str(tmp_path / "raw_readings.parquet"))
+    for name in ("raw_cities", "reading_pages"):
+        pq.write_table(arrow_table([], name), tmp_path / f"{name}.parquet")
+    with Work(spark) as work:
+        assert queries.readings_ingest_job(spark, str(tmp_path)).isEmpty()
+    assert ROWS <= work.shuffled_rows < ROWS * 1.02
+
+
+def test_an_archive_reaches_both_tables_whole(spark, warehouse, archive):
+    odd = readings(spark, *[reading(None, None, None), reading(1, "7:5")] * 2)
+    scattered = pin(stacked([archive, odd]).repartition(8, "city_code"))
+    ingest.load_archive(warehouse, scattered)
+    fact = warehouse.read("warehouse.detail_fact")
+    assert bag(facts.stored_readings(warehouse)) == bag(fact.drop("id")) == bag(scattered)
+    assert (len(fact.inputFiles()), fact.select("id").distinct().count()) == (5, ROWS + 4)
+
+
+def test_the_raw_table_gets_the_archived_days_that_the_fact_skips(spark, warehouse):
+    facts.append_detail_fact(warehouse, readings(spark, reading(2)))
+    early_and_late = readings(spark, reading(1), reading(3))
+    ingest.load_archive(warehouse, early_and_late)
+    assert bag(facts.stored_readings(warehouse)) == bag(early_and_late)
+    assert warehouse.table("warehouse.detail_fact").days() == {jan(2), jan(3)}
+
+
+def test_an_archive_with_a_column_that_the_fact_lacks_is_refused(spark, warehouse):
+    with_file = readings(spark, reading(1)).withColumn("file_id", F.lit(1).cast("long"))
+    with pytest.raises(SchemaChanged, match="added file_id"):
+        ingest.load_archive(warehouse, with_file)
+    assert not warehouse.table("warehouse.detail_fact").exists()
