@@ -40,12 +40,24 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def is_scattered(rows: DataFrame, column: str) -> bool:
-    """Whether writing a file per task and value of ``column`` would make needlessly small files."""
-    files = rows.select(F.spark_partition_id().alias("task"), F.col(column).alias("value"))
-    by_value = files.groupBy("task", "value").count().groupBy("value")
-    sizes = by_value.agg((F.count("*") - 1).alias("extra_files"), F.sum("count").alias("rows"))
-    extra_files, total = sizes.agg(F.sum("extra_files"), F.sum("rows")).first()
-    return bool(total) and extra_files * FEWEST_ROWS_PER_FILE > total
+    """Whether rows need gathering before a write that makes a file per task and ``column`` value.
+
+    They do if the files would be needlessly small, or if a task has too many values to keep their
+    files open and too many rows to sort them instead.
+    """
+    places = rows.select(F.spark_partition_id().alias("task"), F.col(column).alias("value"))
+    files = places.groupBy("task", "value").count()
+    sizes = files.groupingSets([["task"], ["value"]], "task", "value").agg(
+        F.count("*").alias("files"), F.sum("count").alias("rows")
+    )
+    of_value = F.col("task").isNull()
+    long_sort = (F.col("files") >= MOST_OPEN_FILES) & (F.col("rows") > ROWS_PER_TASK)
+    extra_files, total, overfull = sizes.agg(
+        F.sum(F.when(of_value, F.col("files") - 1)),
+        F.sum(F.when(of_value, F.col("rows"))),
+        F.bool_or(~of_value & long_sort),
+    ).first()
+    return bool(total) and (overfull or extra_files * FEWEST_ROWS_PER_FILE > total)
 
 
 @contextmanager

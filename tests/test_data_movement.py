@@ -1,5 +1,7 @@
 """How much the jobs shuffle, sort and hold in one task. All readings are made up for the test."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from gaugehouse.errors import SchemaChanged
 from gaugehouse.operators.ids import consecutive_ids
 from gaugehouse.operators.merge import stacked
 from gaugehouse.operators.repeats import split_repeats
-from gaugehouse.partitions import colocate, unsorted_writes
+from gaugehouse.partitions import MOST_OPEN_FILES, colocate, is_scattered, unsorted_writes
 from gaugehouse.plans import facts, ingest, queries
 from gaugehouse.plans.backfill import backfill, backfill_pages
 from gaugehouse.plans.refresh import full_refresh
@@ -241,3 +243,35 @@ def test_an_archive_with_a_column_that_the_fact_lacks_is_refused(spark, warehous
     with pytest.raises(SchemaChanged, match="added file_id"):
         ingest.load_archive(warehouse, with_file)
     assert not warehouse.table("warehouse.detail_fact").exists()
+
+
+def over_days(archive, days):
+    """The readings in one task, dealt over so many days."""
+    day = F.expr(f"date_add(date'2024-01-01', int(city_code) % {days})")
+    return archive.coalesce(1).withColumn("input_date", day)
+
+
+def test_no_task_is_left_to_sort_a_long_archive(warehouse, archive, as_if_large, monkeypatch):
+    monkeypatch.setattr("gaugehouse.partitions.ROWS_PER_TASK", ROWS // 4)
+    long_archive = over_days(archive, 100)
+    facts.append_detail_fact(warehouse, long_archive)
+    fact = warehouse.read("warehouse.detail_fact")
+    files_by_task = Counter(path.rpartition("/part-")[2][:5] for path in fact.inputFiles())
+    assert max(files_by_task.values()) < MOST_OPEN_FILES
+    assert bag(fact.drop("id")) == bag(long_archive)
+    assert fact.select("id").distinct().count() == ROWS
+
+
+@pytest.mark.parametrize(
+    ("days", "rows_per_task", "gathered"),
+    [
+        (MOST_OPEN_FILES, ROWS - 1, True),
+        (MOST_OPEN_FILES - 1, ROWS - 1, False),
+        (MOST_OPEN_FILES, ROWS, False),
+    ],
+)
+def test_a_task_is_relieved_only_of_a_long_sort(
+    archive, monkeypatch, days, rows_per_task, gathered
+):
+    monkeypatch.setattr("gaugehouse.partitions.ROWS_PER_TASK", rows_per_task)
+    assert is_scattered(over_days(archive, days), "input_date") is gathered
